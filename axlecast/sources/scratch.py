@@ -1,0 +1,45 @@
+"""Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
+
+from __future__ import annotations
+
+import tempfile
+from threading import Lock
+
+from pyspark.sql import DataFrame, SparkSession
+
+from axlecast.sources import files
+
+_choosing_folder = Lock()
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    with _choosing_folder:
+        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if not folder:
+            if context.master.partition("[")[0] != "local":
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+            folder = tempfile.mkdtemp(prefix="axlecast-")
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(folder)
+    return folder
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder that lasts as long as the application."""
+    return files.make_transient_folder(spark, _shared_folder(spark))
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute narrow rows once, for several later readers."""
+    _shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute wide rows once, as Parquet, so that later readers can skip the columns they don't need."""
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
