@@ -18,7 +18,7 @@ from axlecast.operators.ranking import as_tallies, average_precision
 
 MAX_ROUNDS = 500
 PATIENCE = 5
-_FIRST_BUDGET = 16
+_FIRST_BUDGET = 24
 _BUDGET_GROWTH = 2
 
 

@@ -95,7 +95,7 @@ def early_stopping_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _for_each_horizon(spark, tables_dir, job)
 
 
-def tune_and_select_model(spark: SparkSession, tables_dir: str, trials: int = 4) -> DataFrame:
+def tune_and_select_model(spark: SparkSession, tables_dir: str, trials: int = 3) -> DataFrame:
     """The tuning job with a short search: every trial's settings and scores, and which one was saved."""
 
     def job(table_path: str, horizon: Horizon) -> DataFrame:
