@@ -14,7 +14,7 @@ from axlecast.plans.cleaning import WAGON_MONTH
 from axlecast.plans.features import daily_measures, monthly_features
 from axlecast.sources.csv_files import read_csv
 from axlecast.sources.deliveries import Deliveries
-from axlecast.sources.schemas import LABELS, REQUESTS, FleetData
+from axlecast.sources.schemas import FLEET_SOURCES, LABELS, REQUESTS, FleetData
 from axlecast.sources.tables import KeyedTable, Table
 
 # Late rows arrive within about 45 days, so they mostly concern the last two stored months.
@@ -81,6 +81,18 @@ def refresh_features(
     return table.read()
 
 
+def refresh_from_deliveries(spark: SparkSession, raw_dir: str, period: Period, output_dir: str) -> DataFrame:
+    """Merge the batches that arrived since the last run into ``<output_dir>/monthly_features``.
+
+    Batch numbers must rise, and a batch must be complete in all sources before the job sees it.
+    """
+    deliveries = Deliveries(spark, raw_dir)
+    newest = max(batch for source in FLEET_SOURCES for batch in deliveries.batches(source))
+    merged = [int(version.tag.split("_")[1]) for version in feature_table(spark, output_dir).versions() if version.tag]
+    is_delivered = F.col("batch") > max(merged) if merged else F.lit(True)
+    return refresh_features(deliveries.fleet(), is_delivered, f"batch_{newest}_to_{period.end}", period, output_dir)
+
+
 def compact_table(spark: SparkSession, table_path: str, output_dir: str) -> DataFrame:
     """Store a training table in its narrowest types as ``<output_dir>/training_table``, and return those types."""
     rows = Table(spark, table_path).read()
