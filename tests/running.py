@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,6 @@ def run_ahead(spark: SparkSession, tables_dir: str, queries: Iterable[Query]) ->
     pool = ThreadPoolExecutor(5)
     started = {query: pool.submit(run, query) for query in queries}
     try:
-        yield lambda query: run(query) if started[query].cancel() else started[query].result()
+        yield cache(lambda query: run(query) if started[query].cancel() else started[query].result())
     finally:
         pool.shutdown(cancel_futures=True)
