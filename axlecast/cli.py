@@ -9,9 +9,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from axlecast.domain import HORIZONS, Horizon, Period
-from axlecast.jobs import end_to_end, features, grading, loading, scoring, training, tuning
+from axlecast.domain import HORIZONS, Period
+from axlecast.jobs import end_to_end, features, grading, intake, loading, scoring, training, tuning
 from axlecast.session import build_session
+from axlecast.sources.schemas import FLEET_SOURCES, LABELS, REQUESTS
 
 
 def grade(spark: SparkSession, truth_path: str, forecast_paths: Sequence[str], output_dir: str) -> DataFrame:
@@ -20,6 +21,7 @@ def grade(spark: SparkSession, truth_path: str, forecast_paths: Sequence[str], o
 
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
+    "admit": intake.admit_export,
     "load": loading.load_deliveries,
     "load-labels": loading.load_label_files,
     "merge-wagons": loading.upsert_wagon_params,
@@ -42,14 +44,21 @@ def period(text: str) -> Period:
     return Period(date.fromisoformat(start), date.fromisoformat(end))
 
 
-def horizon(name: str) -> Horizon:
-    return HORIZONS[[known.name for known in HORIZONS].index(name)]
+def _one_of(choices: Sequence) -> dict:
+    names = [choice.name for choice in choices]
+
+    def name(text: str):
+        return choices[names.index(text)]
+
+    return {"type": name, "metavar": "{" + ",".join(names) + "}"}
 
 
 # How to read the parameters that aren't plain text.
 _OPTIONS = {
     "period": {"type": period, "metavar": "FIRST_DAY..LAST_DAY"},
-    "horizon": {"type": horizon, "metavar": "{" + ",".join(known.name for known in HORIZONS) + "}"},
+    "horizon": _one_of(HORIZONS),
+    "source": _one_of([*FLEET_SOURCES, LABELS, REQUESTS]),
+    "batch": {"type": int},
     "prediction_month": {"type": date.fromisoformat},
     "first_day": {"type": date.fromisoformat},
     "trials": {"type": int},

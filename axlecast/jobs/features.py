@@ -61,7 +61,12 @@ def build_scoring_table(
 
 
 def refresh_features(
-    fleet: FleetData, is_delivered: Column, delivery: str, period: Period, output_dir: str, open_months: int = OPEN_MONTHS
+    fleet: FleetData,
+    is_delivered: Column,
+    delivery: str,
+    period: Period,
+    output_dir: str,
+    open_months: int = OPEN_MONTHS,
 ) -> DataFrame:
     """Merge a delivery into ``<output_dir>/monthly_features``, unless it is in there already; return the table.
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from axlecast.domain import Horizon
 from axlecast.functions.decisions import decide
 from axlecast.models import evaluation
-from axlecast.models.boosting import BoostedTrees, Settings
-from axlecast.models.early_stopping import Fold, StoppedFit, fit_with_early_stopping
+from axlecast.models.boosting import Settings
+from axlecast.models.early_stopping import Fold, fit_with_early_stopping
+from axlecast.models.evaluation import in_subset
 from axlecast.models.explain import explain, top_features
 from axlecast.models.store import BASE_VERSION, ModelStore, SavedModel
 from axlecast.operators.confusion import OUTCOMES, classification_report
@@ -31,19 +32,17 @@ def load_examples(spark: SparkSession, table_path: str, horizon: Horizon) -> Dat
     return materialize(split_examples(feature_matrix(Table(spark, table_path).read(), [horizon])))
 
 
-def save_model(trees: BoostedTrees, examples: DataFrame, horizon: Horizon, models_dir: str, version: str) -> SavedModel:
-    """Save trees together with the threshold that does best on the valid examples."""
-    scores = evaluation.score_held_out(trees, examples)
-    store = ModelStore(examples.sparkSession, models_dir)
-    return store.save(horizon, version, trees, evaluation.choose_threshold(scores), scores)
-
-
 def fit_and_save(
     examples: DataFrame, horizon: Horizon, models_dir: str, settings: Settings = Settings()
-) -> tuple[SavedModel, StoppedFit]:
-    """Fit on training folds 1 to 4, stop early on fold 0, and save the best round as the base version."""
-    stopped = fit_with_early_stopping(Fold.of(examples, 0), settings)
-    return save_model(stopped.trees, examples, horizon, models_dir, BASE_VERSION), stopped
+) -> tuple[SavedModel, list[float]]:
+    """Fit on training folds 1 to 4 and stop early on fold 0; return the model and its curve on that fold.
+
+    The best round is saved as the base version, with the threshold that does best on the valid examples.
+    """
+    trees, curve = fit_with_early_stopping(Fold.of(examples, 0), settings)
+    scores = evaluation.score_held_out(trees, examples)
+    threshold = evaluation.choose_threshold(in_subset(scores, "valid"))
+    return ModelStore(examples.sparkSession, models_dir).save(horizon, BASE_VERSION, trees, threshold, scores), curve
 
 
 def report_table(spark: SparkSession, reports_dir: str, horizon: Horizon, name: str) -> Table:
@@ -72,14 +71,14 @@ def train_and_evaluate(
         return report_table(spark, reports_dir, horizon, name).replace(rows)
 
     def report_thresholds() -> None:
-        store("threshold_curve", evaluation.validation_curve(scores))
+        store("threshold_curve", evaluation.threshold_curve(in_subset(scores, "valid")))
 
     def report_quality() -> None:
         quality = store("quality", evaluation.quality_by_subset(scores, model.threshold).select(*_QUALITY_COLUMNS))
-        store("classification_report", classification_report(quality.where(F.col("subset") == "test"), ["horizon"]))
+        store("classification_report", classification_report(in_subset(quality, "test"), ["horizon"]))
 
     def report_attributions() -> None:
-        explained = explain(model, examples.where(F.col("subset") == "test"))
+        explained = explain(model, in_subset(examples, "test"))
         stored = store("attributions", explained.select("horizon", "seq", "log_odds", "base_value", "attributions"))
         store("top_features", top_features(stored))
 
@@ -89,7 +88,12 @@ def train_and_evaluate(
 
 
 def evaluate_saved_model(
-    spark: SparkSession, table_path: str, horizon: Horizon, models_dir: str, reports_dir: str, version: str = BASE_VERSION
+    spark: SparkSession,
+    table_path: str,
+    horizon: Horizon,
+    models_dir: str,
+    reports_dir: str,
+    version: str = BASE_VERSION,
 ) -> DataFrame:
     """Load a model, choose its threshold anew, and store its quality as ``<reports_dir>/<horizon>/evaluation``.
 
@@ -107,7 +111,7 @@ def evaluate_saved_model(
         .groupBy("subset")
         .agg(F.max(F.abs(F.col("probability") - F.col("saved_probability"))).alias("reload_difference"))
     )
-    quality = evaluation.quality_by_subset(scores, evaluation.choose_threshold(scores))
+    quality = evaluation.quality_by_subset(scores, evaluation.choose_threshold(in_subset(scores, "valid")))
     report = quality.join(differences, "subset").select(*_QUALITY_COLUMNS, "reload_difference")
     return report_table(spark, reports_dir, horizon, "evaluation").replace(report)
 

@@ -69,7 +69,8 @@ def training_set(examples: DataFrame) -> DataFrame:
     busy_cluster = min(ceil(rows / _MIN_PARTITION_ROWS), shuffle_partitions(examples.sparkSession))
     partitions = max(busy_cluster, ceil(rows / _MAX_PARTITION_ROWS))
     laid_out = examples.repartition(partitions, "seq").sortWithinPartitions("seq")
-    return checkpoint(laid_out.select(array_to_vector(without_missing()).alias("vector"), "label", weight.alias("weight")))
+    vector = array_to_vector(without_missing())
+    return checkpoint(laid_out.select(vector.alias("vector"), "label", weight.alias("weight")))
 
 
 def fit(training: DataFrame, settings: Settings, rounds: int) -> BoostedTrees:

@@ -18,8 +18,8 @@ from axlecast.operators.ranking import as_tallies, average_precision
 
 MAX_ROUNDS = 500
 PATIENCE = 5
-_FIRST_BUDGET = 24
-_BUDGET_GROWTH = 2
+# Model sizes to try before the largest. Most fits stop within the first.
+_BUDGETS = (32, 64, 160)
 
 
 class Fold(NamedTuple):
@@ -54,21 +54,23 @@ def stopping_round(curve: Sequence[float], patience: int = PATIENCE) -> int | No
     return next((end for end in range(1, len(curve) + 1) if end - best_round(curve[:end]) >= patience), None)
 
 
-def precision_by_round(trees: BoostedTrees, examples: DataFrame) -> list[float]:
-    scored = average_precision(as_tallies(trees.score_by_round(examples), "log_odds"), ["round_no"])
-    by_round = {row.round_no: row.average_precision for row in scored.collect()}
+def precision_by_round(trees: BoostedTrees, examples: DataFrame, first_round: int = 1) -> list[float]:
+    """The unweighted average precision on the examples after each round from ``first_round`` on."""
+    stages = trees.score_by_round(examples).where(F.col("round_no") >= first_round)
+    measured = average_precision(as_tallies(stages, "log_odds"), ["round_no"])
+    by_round = {row.round_no: row.average_precision for row in measured.collect()}
     # Rounding keeps the order of summation from passing for an improvement.
-    return [round(by_round.get(round_no, 0.0), 12) for round_no in range(1, trees.rounds + 1)]
+    return [round(by_round.get(round_no, 0.0), 12) for round_no in range(first_round, trees.rounds + 1)]
 
 
 def fit_with_early_stopping(
     fold: Fold, settings: Settings, max_rounds: int = MAX_ROUNDS, patience: int = PATIENCE
 ) -> StoppedFit:
-    budget = min(_FIRST_BUDGET, max_rounds)
-    while True:
+    """Grow trees until ``patience`` rounds bring no better held-out average precision, and keep the best round."""
+    for budget in (*(size for size in _BUDGETS if size < max_rounds), max_rounds):
         trees = fit(fold.training, settings, budget)
         curve = precision_by_round(trees, fold.held_out)
-        stop = stopping_round(curve, patience)
-        if stop or budget == max_rounds:
-            return StoppedFit(trees.truncated(best_round(curve[:stop])), curve[:stop])
-        budget = min(budget * _BUDGET_GROWTH, max_rounds)
+        if stop := stopping_round(curve, patience):
+            curve = curve[:stop]
+            break
+    return StoppedFit(trees.truncated(best_round(curve)), curve)

@@ -31,13 +31,17 @@ def score_held_out(trees: BoostedTrees, examples: DataFrame) -> DataFrame:
     return checkpoint(scored.select("horizon", "seq", "label", "subset", "probability", features_hash))
 
 
-def validation_curve(scores: DataFrame) -> DataFrame:
-    return threshold_sweep(as_tallies(scores.where(F.col("subset") == "valid"), "probability"), ["horizon"])
+def in_subset(examples: DataFrame, subset: str) -> DataFrame:
+    return examples.where(F.col("subset") == subset)
+
+
+def threshold_curve(scores: DataFrame) -> DataFrame:
+    return threshold_sweep(as_tallies(scores, "probability"), ["horizon"])
 
 
 def choose_threshold(scores: DataFrame) -> float:
-    """The lowest grid threshold with the highest F1 on one horizon's valid examples."""
-    chosen = best_thresholds(validation_curve(scores), ["horizon"]).where("chosen").select("threshold").collect()
+    """The lowest grid threshold with the highest F1 on one horizon's scored examples; 0 if there are none."""
+    chosen = best_thresholds(threshold_curve(scores), ["horizon"]).where("chosen").select("threshold").collect()
     return chosen[0].threshold if chosen else 0.0
 
 

@@ -51,6 +51,7 @@ class FallingCounter:
         once. Missing days are generated after the shuffle, and nothing is joined at daily grain.
         """
         day, value = F.col(self.day), F.col(self.value)
+        is_reading, is_opening = F.col(self.order).isNotNull(), day == period.eve
         entity_facts = [name for name in entities.columns if name != self.entity]
         daily_facts = [name for name in day_facts.columns if name not in (self.entity, self.day)] if day_facts else []
 
@@ -61,18 +62,20 @@ class FallingCounter:
         ]
         previous = {
             "_last_known": value,
-            "_last_reading": F.when(F.col(self.order).isNotNull(), F.struct(day, value)),
+            "_last_reading": F.when(is_reading | is_opening, F.struct(day, value)),
             "_last_opening": F.col("_opening"),
         }
         if daily_facts:
             parts.append(day_facts.select(self.entity, self.day, F.struct(day, *daily_facts).alias("_facts")))
             previous["_last_facts"] = F.col("_facts")
-        timeline = timelines.scan(union_all(parts), previous=previous, following={"_next_known": value, "_next_day": day})
+        following = {"_next_known": value, "_next_day": day}
+        timeline = timelines.scan(union_all(parts), previous=previous, following=following)
 
         # A day's last row stands for that day and for the empty days up to the next row.
         span = F.datediff(F.coalesce("_next_day", F.lit(period.morrow)), day)
         opening = F.coalesce("_opening", "_last_opening")
-        expanded = timeline.where(opening.isNotNull() & (F.col(self.order).isNotNull() | (span > 0))).withColumn(
+        was_opened = is_opening | F.col("_last_reading").isNotNull()
+        expanded = timeline.where(was_opened & (is_reading | (span > 0))).withColumn(
             "_offset", F.explode(F.sequence(F.lit(0), F.greatest(span - 1, F.lit(0))))
         )
 

@@ -42,14 +42,16 @@ class OrderedGroups:
         totals: Mapping[str, Column] | None = None,
         previous: Mapping[str, Column] | None = None,
         following: Mapping[str, Column] | None = None,
+        earliest: Mapping[str, Column] | None = None,
     ) -> DataFrame:
-        """Add one column per entry of the three mappings.
+        """Add one column per entry of the mappings.
 
         ``totals``: the sum of a non-null expression up to and including the row.
         ``previous`` and ``following``: its nearest non-null value strictly before or after the row.
+        ``earliest``: its first non-null value in the group, if that is strictly before the row.
         """
-        outputs = _Outputs(totals or {}, previous or {}, following or {})
-        if not self.cuts and self.keys:
+        outputs = _Outputs(totals or {}, previous or {}, following or {}, earliest or {})
+        if not self.cuts:
             return self._window(rows, self.keys, outputs)
 
         sliced = rows.withColumn(_SLICE, self._slice_number(rows))
@@ -107,10 +109,11 @@ class _Outputs:
     totals: Mapping[str, Column]
     previous: Mapping[str, Column]
     following: Mapping[str, Column]
+    earliest: Mapping[str, Column]
 
     @property
     def inputs(self) -> dict[str, Column]:
-        return {**self.totals, **self.previous, **self.following}
+        return {**self.totals, **self.previous, **self.following, **self.earliest}
 
     def over(self, window: WindowSpec, last_summed: int = Window.currentRow) -> dict[str, Column]:
         """The window expressions, each reading a column that holds its input under its own name.
@@ -119,10 +122,12 @@ class _Outputs:
         the end of the partition would be rescanned for every row.
         """
         so_far = window.rowsBetween(Window.unboundedPreceding, last_summed)
+        before = window.rowsBetween(Window.unboundedPreceding, -1)
         return {
             **{name: F.sum(name).over(so_far) for name in self.totals},
             **{name: F.expr(f"lag({name}) IGNORE NULLS").over(window) for name in self.previous},
             **{name: F.expr(f"lead({name}) IGNORE NULLS").over(window) for name in self.following},
+            **{name: F.first(name, ignorenulls=True).over(before) for name in self.earliest},
         }
 
     def summaries(self, position: Column) -> list[Column]:
@@ -131,14 +136,16 @@ class _Outputs:
         def where_known(value: Column) -> Column:
             return F.when(value.isNotNull(), position)
 
+        firsts = {**self.following, **self.earliest}
         return [
             *(F.sum(value).alias(name) for name, value in self.totals.items()),
             *(F.max_by(value, where_known(value)).alias(name) for name, value in self.previous.items()),
-            *(F.min_by(value, where_known(value)).alias(name) for name, value in self.following.items()),
+            *(F.min_by(value, where_known(value)).alias(name) for name, value in firsts.items()),
         ]
 
     def with_carried(self) -> dict[str, Column]:
         return {
             **{name: F.col(name) + F.coalesce(_carried(name), F.lit(0)) for name in self.totals},
             **{name: F.coalesce(name, _carried(name)) for name in (*self.previous, *self.following)},
+            **{name: F.coalesce(_carried(name), name) for name in self.earliest},
         }

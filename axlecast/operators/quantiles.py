@@ -28,5 +28,6 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 def with_tile(rows: DataFrame, order: Sequence[str], tiles: int, name: str) -> DataFrame:
     """Sort all n rows and put the k-th, counted from 0, in group 1 + ``tiles`` * k / n, rounded down."""
-    tile = F.expr(f"1 + ({tiles} * (_place - 1)) div {max(rows.count(), 1)}L").cast("int")
-    return number_rows(rows, [], order, "_place").withColumn(name, tile).drop("_place")
+    one_group = checkpoint(rows.withColumn("_group", F.lit(0)))
+    tile = F.expr(f"1 + ({tiles} * (_place - 1)) div {max(one_group.count(), 1)}L").cast("int")
+    return number_rows(one_group, ["_group"], order, "_place").select(*rows.columns, tile.alias(name))

@@ -73,13 +73,14 @@ def ranking_quality(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def approx_average_precision(tallies: DataFrame, keys: Sequence[str], bins: int = SUMMARY_BINS) -> DataFrame:
-    """``average_precision`` from a histogram of at most ``bins`` + 1 rows per group, with no sort of the scores.
+    """``average_precision`` from a histogram of about ``bins`` rows per group; scores are never sorted or shuffled.
 
     Bin edges are the scores of randomly drawn positives, so however the scores cluster, a bin holds
     about 1 / ``bins`` of the positives. Only their order within a bin is lost, and the error is of the
-    order of log(``bins``) / ``bins``.
+    order of log(``bins``) / ``bins``. The draw hashes whole rows, so tallies should differ in some column.
     """
-    tallies = checkpoint(merge_tallies(tallies, [*keys, "score"]))
+    draw = F.xxhash64(*tallies.columns).alias("_draw")
+    tallies = checkpoint(tallies.select(*keys, "score", "positives", "negatives", draw))
     binned = lookup_small(tallies, checkpoint(_bin_edges(tallies, keys, bins)), keys, null_safe=True)
     # A binary search as a chain of projections stays in generated code, which doesn't copy the edges per row.
     binned = binned.withColumn("_bin", F.lit(0))
@@ -95,14 +96,14 @@ def approx_average_precision(tallies: DataFrame, keys: Sequence[str], bins: int
 
 
 def _bin_edges(tallies: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
-    """Hash distinct scores into ``bins`` urns and draw one from each, with odds in proportion to its positives."""
-    uniform = (F.pmod(F.xxhash64("score"), F.lit(_UNIFORM_STEPS)) + 1) / _UNIFORM_STEPS
+    """Deal the tallies into ``bins`` urns and draw one from each, with odds in proportion to its positives."""
+    uniform = (F.pmod("_draw", F.lit(_UNIFORM_STEPS)) + 1) / _UNIFORM_STEPS
     return (
         tallies.where(F.col("positives") > 0)
-        .groupBy(*keys, F.pmod(F.hash("score"), F.lit(bins)))
+        .groupBy(*keys, F.pmod(F.hash("_draw"), F.lit(bins)))
         .agg(F.min_by("score", -F.log(uniform) / F.col("positives")).alias("_edge"))
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_edge")).alias("_edges"))
+        .agg(F.sort_array(F.collect_set("_edge")).alias("_edges"))
     )
 
 

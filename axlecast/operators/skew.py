@@ -17,6 +17,8 @@ from axlecast.session import shuffle_partitions
 MIN_SLICE_ROWS_SETTING = "spark.axlecast.minSliceRows"
 MIN_SLICE_ROWS = 10_000
 SLICES_PER_PARTITION = 8
+# With fewer slices than this, one task gets through all rows sooner than a sample could be drawn.
+MIN_SLICES = 10
 MAX_SLICES = 8_192
 SAMPLES_PER_SLICE = 32
 
@@ -29,7 +31,7 @@ class Cut(NamedTuple):
 
 
 def key_hash(keys: Sequence[str | Column]) -> Column:
-    return F.xxhash64(F.lit(0), *keys)
+    return F.xxhash64(*keys)
 
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> list[Cut]:
@@ -42,10 +44,10 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -
     spark = rows.sparkSession
     row_count = rows.count()
     min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-    slices = min(row_count // min_slice_rows, SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
-    if slices < 2:
+    if row_count < MIN_SLICES * min_slice_rows:
         return []
 
+    slices = min(row_count // min_slice_rows, SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
     sample_size = min(slices * SAMPLES_PER_SLICE, row_count)
     sample = (
         rows.select(*keys, *order)
@@ -57,3 +59,11 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -
     )
     marks = [Cut(*row) for row in sample[:: sample_size // slices]]
     return [mark for before, mark in pairwise(marks) if mark.key_hash == before.key_hash]
+
+
+def cluster_if_even(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle by ``keys`` if none is hot, so that all later steps on these or finer keys need no shuffle of their own.
+
+    With a hot key the rows are left as they are, and each later aggregate shrinks it before its shuffle.
+    """
+    return rows if find_cuts(rows, keys) else rows.repartition(*keys)

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from axlecast.domain import TEN_DAYS, Period
+from axlecast.domain import FEATURES, TEN_DAYS, Period
 from axlecast.functions.checks import first_that_applies, is_month_start, month_of
+from axlecast.functions.decisions import flag
 from axlecast.functions.mileage import fall
 from axlecast.operators.joins import lookup, union_all
+from axlecast.operators.ranking import as_tallies, average_precision
 from axlecast.plans import cleaning, panel
 from axlecast.plans.cleaning import WAGON_MONTH
-from axlecast.plans.examples import labelled_by_horizon
+from axlecast.plans.examples import feature_list, labelled_by_horizon, with_previous_month
 from axlecast.plans.features import rows_per_day
 from axlecast.plans.month_ends import month_end_mileage
 from axlecast.sources.schemas import FleetData
@@ -135,3 +137,51 @@ def label_repair_agreement(labels: DataFrame, planned_repairs: DataFrame) -> Dat
             (F.count_if(labelled == recorded) / F.count("*")).alias("agreement"),
         )
     )
+
+
+def label_conflicts(labels: DataFrame) -> DataFrame:
+    """Per horizon, the wagon-months that are labelled both 0 and 1, and the label that came last."""
+    return (
+        labelled_by_horizon(cleaning.with_wagon(labels).where(is_month_start("month")))
+        .groupBy("horizon", *WAGON_MONTH)
+        .agg(
+            F.count_if(F.col("label") == 1).alias("positives"),
+            F.count_if(F.col("label") == 0).alias("negatives"),
+            F.max_by("label", "seq").alias("last_label"),
+        )
+        .where((F.col("positives") > 0) & (F.col("negatives") > 0))
+    )
+
+
+def leakage_effect(labels: DataFrame, readings: DataFrame, period: Period) -> DataFrame:
+    """Per horizon, how well least mileage predicts repairs when it is ``filled`` and when it is ``past_only``.
+
+    Both rank the same examples: those with a known reading before their month. The difference is
+    quality that training sees but a real forecast cannot have.
+    """
+    fillings = {"filled": F.col("month_ost_prob"), "past_only": F.col("before_end.ost_prob")}
+    month_ends = month_end_mileage(readings, period).where(F.col("before_end").isNotNull())
+    urgencies = month_ends.select(*WAGON_MONTH, *((-mileage).alias(name) for name, mileage in fillings.items()))
+    examples = labelled_by_horizon(with_previous_month(labels, urgencies))
+    by_filling = examples.unpivot(["horizon", "label"], list(fillings), "filling", "urgency")
+    return average_precision(as_tallies(by_filling, "urgency"), ["horizon", "filling"])
+
+
+def feature_drift(features: DataFrame, period: Period) -> DataFrame:
+    """Per feature, how the last month, which is forecast from, differs from the earlier ones, which are trained on.
+
+    ``shift`` is the change of the mean, in standard deviations of the earlier months.
+    """
+    is_latest, value = F.col("month_to_predict") == period.next_month, F.col("value")
+    values = features.select(is_latest.alias("is_latest"), F.posexplode(feature_list()).alias("position", "value"))
+    earlier, latest = ~F.col("is_latest"), F.col("is_latest")
+    summary = values.groupBy("position").agg(
+        F.avg(F.when(earlier, flag(value.isNull()))).alias("earlier_missing_share"),
+        F.avg(F.when(latest, flag(value.isNull()))).alias("latest_missing_share"),
+        F.avg(F.when(earlier, value)).alias("earlier_mean"),
+        F.avg(F.when(latest, value)).alias("latest_mean"),
+        F.stddev_pop(F.when(earlier, value)).alias("earlier_std"),
+    )
+    shift = F.try_divide(F.col("latest_mean") - F.col("earlier_mean"), "earlier_std")
+    name = F.lit(list(FEATURES))[F.col("position")]
+    return summary.select(name.alias("feature"), "*", shift.alias("shift")).drop("position")

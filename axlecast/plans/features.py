@@ -126,7 +126,8 @@ def daily_measures(fleet: FleetData, period: Period) -> DataFrame:
     There an entry appears once per movement report of its day. Those rows are counted rather than
     produced, so one aggregate over the mileage entries gives all measures.
     """
-    entries, _ = panel.mileage_entries(fleet.readings, period, day_facts=panel.day_events(fleet, period))
+    events = panel.day_events(panel.enriched_reports(fleet, period), fleet.planned_repairs, period)
+    entries, _ = panel.mileage_entries(fleet.readings, period, day_facts=events)
     panel_rows = panel.at_least_one("movement_rows")
     repairs = {"plan_repair_count_month": F.sum(F.when(F.col("planned_repair"), panel_rows))}
     return _by_month(entries, {**_usage(panel_rows), **repairs, **_payload()}, _closing_mileage(period))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from axlecast.domain import TARGETS, Period
@@ -15,6 +15,7 @@ from axlecast.plans.cleaning import WAGON_MONTH
 from axlecast.plans.examples import labelled_by_horizon, with_previous_month
 from axlecast.sources.scratch import checkpoint
 
+_PACE_DAYS = 30
 # 2**13 registers give a standard error of about 1.1 %, in 8 KB per group.
 _SKETCH_BITS = 13
 # A quantile's rank is off by at most one part in this many.
@@ -67,7 +68,7 @@ def repair_rate_by_mileage_decile(labels: DataFrame, monthly: DataFrame) -> Data
     mileage = monthly.select(*WAGON_MONTH, "max_ost_prob")
     examples = with_previous_month(labels.where(is_binary(*TARGETS)), mileage).select("seq", "max_ost_prob", *TARGETS)
     return (
-        with_tile(checkpoint(examples), ["max_ost_prob", "seq"], 10, "decile")
+        with_tile(examples, ["max_ost_prob", "seq"], 10, "decile")
         .groupBy("decile")
         .agg(
             F.count("*").alias("examples"),
@@ -87,6 +88,33 @@ def mileage_baseline_quality(labels: DataFrame, monthly: DataFrame) -> DataFrame
     return quality.withColumn("best_cutoff", 0.0 - F.col("best_score")).drop("best_score")
 
 
+def mileage_runout(readings: DataFrame, period: Period, pace_days: int = _PACE_DAYS) -> DataFrame:
+    """Per wagon with a known reading: its last one, its recent pace, and the days that its mileage will last.
+
+    The pace is the fall of the counter per day between those known days that end in the period's last
+    ``pace_days``. Stretches over which the counter rose say nothing of the distance and are left out.
+    """
+    by_day = Window.partitionBy("wagnum").orderBy("repdate")
+    steps = panel.known_stretches(readings, period).withColumns(
+        {
+            "run": F.lag("ost_prob").over(by_day) - F.col("ost_prob"),
+            "days": F.datediff("repdate", F.lag("repdate").over(by_day)),
+        }
+    )
+    counts = (F.col("run") >= 0) & (F.datediff(F.lit(period.end), "repdate") < pace_days)
+    days_left = F.when(F.col("ost_prob") <= 0, 0.0).otherwise(F.try_divide("ost_prob", "km_per_day"))
+    return (
+        steps.where(F.col("ost_prob").isNotNull())
+        .groupBy("wagnum")
+        .agg(
+            F.max("repdate").alias("repdate"),
+            F.max_by("ost_prob", "repdate").alias("ost_prob"),
+            (F.sum(F.when(counts, F.col("run"))) / F.sum(F.when(counts, F.col("days")))).alias("km_per_day"),
+        )
+        .withColumn("days_left", days_left)
+    )
+
+
 def approx_wagons_per_cargo(movements: DataFrame, period: Period) -> DataFrame:
     """About how many wagons carried each cargo, per month and over ``all`` months, from merged sketches."""
     monthly = (

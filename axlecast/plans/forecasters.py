@@ -26,12 +26,7 @@ def _keyed(rows: DataFrame) -> DataFrame:
     return cleaning.with_wagon(rows).where(F.col("month").isNotNull())
 
 
-def count_scores(scores: DataFrame) -> DataFrame:
-    """The distinct score rows that have a key, each with its number of ``copies``."""
-    return _keyed(scores).groupBy(*scores.columns).agg(F.count("*").alias("copies"))
-
-
-def count_labels(labels: DataFrame) -> DataFrame:
+def _count_labels(labels: DataFrame) -> DataFrame:
     """Per wagon and month, ``<horizon>_positives`` and ``<horizon>_negatives``."""
     counts = [
         F.count_if(F.col(horizon.target) == label).alias(f"{horizon.name}_{name}")
@@ -50,9 +45,15 @@ def _pair(scores: DataFrame, label_counts: DataFrame) -> DataFrame:
             "negatives": F.col("copies") * F.col(f"{horizon.name}_negatives"),
         }
 
-    salts = salt_count(_keyed(scores), WAGON_MONTH)
+    keyed = _keyed(scores)
+    salts = salt_count(keyed, WAGON_MONTH)
+    if salts is None:
+        counted = keyed.withColumn("copies", F.lit(1))
+    else:
+        # A hot key may consist of exact copies, which salting alone would leave together.
+        counted = keyed.groupBy(*scores.columns).agg(F.count("*").alias("copies"))
     return (
-        salted_join(count_scores(scores), label_counts, WAGON_MONTH, "inner", salts)
+        salted_join(counted, label_counts, WAGON_MONTH, "inner", salts)
         .select("*", per_horizon(tally))
         .where(F.col("score").between(0, 1) & (F.col("positives") + F.col("negatives") > 0))
     )
@@ -63,7 +64,7 @@ def scored_labels(scores: DataFrame, labels: DataFrame) -> DataFrame:
 
     Repeats on either side multiply the counts; the pairs themselves are never produced.
     """
-    return _pair(scores, count_labels(labels))
+    return _pair(scores, _count_labels(labels))
 
 
 def at_fixed_thresholds(tallies: DataFrame, keys: list[str]) -> DataFrame:
@@ -74,7 +75,7 @@ def at_fixed_thresholds(tallies: DataFrame, keys: list[str]) -> DataFrame:
 def quality_by_wagon_type(scores: DataFrame, labels: DataFrame, params: DataFrame) -> DataFrame:
     """Precision, recall and F1 per forecaster, horizon and wagon type; unknown types form one null group."""
     wagon_types = cleaning.latest_params(params).select("wagnum", "rod_id")
-    tallies = _pair(scores, count_labels(labels).join(wagon_types, "wagnum", "left"))
+    tallies = _pair(scores, _count_labels(labels).join(wagon_types, "wagnum", "left"))
     return at_fixed_thresholds(tallies, [*FORECASTER, "rod_id"]).withColumns(decision_quality())
 
 
@@ -88,6 +89,17 @@ def score_stability(tallies: DataFrame) -> DataFrame:
     return ranked.select(*summaries.columns, (F.col("model") == F.col("winner")).alias("selected"))
 
 
+def score_calibration(tallies: DataFrame, bands: int = 10) -> DataFrame:
+    """Per forecaster, horizon and equally wide ``band`` of scores: the mean score beside the real repair rate."""
+    pairs = F.col("positives") + F.col("negatives")
+    band = F.least(F.floor(F.col("score") * bands), F.lit(bands - 1)).cast("int")
+    return tallies.groupBy(*FORECASTER, band.alias("band")).agg(
+        F.sum(pairs).alias("pair_count"),
+        (F.sum(F.col("score") * pairs) / F.sum(pairs)).alias("mean_score"),
+        (F.sum("positives") / F.sum(pairs)).alias("repair_rate"),
+    )
+
+
 def fixed_decisions(scores: DataFrame) -> DataFrame:
     """Every score row as 0/1 decisions under the standing thresholds; a missing score gives 0."""
     decisions = (decide(F.col(horizon.score), horizon.threshold).alias(horizon.target) for horizon in HORIZONS)

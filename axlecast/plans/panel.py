@@ -10,13 +10,15 @@ from axlecast.functions.mileage import fall, full_mileage, speed
 from axlecast.operators.counters import FallingCounter
 from axlecast.operators.joins import salt_count, salted_join, union_all
 from axlecast.operators.ordered import OrderedGroups
+from axlecast.operators.skew import cluster_if_even
 from axlecast.plans import cleaning
 from axlecast.plans.cleaning import WAGON_DAY
 from axlecast.sources.schemas import FleetData
 
 MILEAGE = FallingCounter(entity="wagnum", day="repdate", order="seq", value="ost_prob")
 
-_REPORTS_PER_CHUNK = 1_000
+_LOAD = ("isload", "fr_id")
+_REPORTS_PER_CHUNK = 100
 
 
 def at_least_one(count: str) -> Column:
@@ -58,12 +60,12 @@ def _entries_with_norms(
     norms = cleaning.latest_params(params).select("wagnum", full_mileage(F.col("norma_km")).alias("norm"))
     entries, timelines = mileage_entries(readings, period, wagon_facts=norms, day_facts=day_facts)
     from_norm = F.col("ost_prob").isNull() & F.col("norm").isNotNull()
-    filled = {"ost_prob": F.coalesce("ost_prob", "norm"), "origin": F.when(from_norm, "norm").otherwise(F.col("origin"))}
-    return entries.withColumns(filled).drop("norm"), timelines
+    origin = F.when(from_norm, "norm").otherwise(F.col("origin"))
+    return entries.withColumns({"ost_prob": F.coalesce("ost_prob", "norm"), "origin": origin}).drop("norm"), timelines
 
 
 def _first_load(arrival: str) -> list[Column]:
-    return [F.min_by(name, arrival).alias(name) for name in ("isload", "fr_id")]
+    return [F.min_by(name, arrival).alias(name) for name in _LOAD]
 
 
 def first_loads(movements: DataFrame, period: Period) -> DataFrame:
@@ -71,10 +73,15 @@ def first_loads(movements: DataFrame, period: Period) -> DataFrame:
     return cleaning.movement_reports(movements, period).groupBy(*WAGON_DAY).agg(*_first_load("seq"))
 
 
-def day_events(fleet: FleetData, period: Period) -> DataFrame:
-    """Per wagon-day with any: its enriched ``movement_rows``, its first load, and ``planned_repair``."""
-    reports = cleaning.enrich_reports(cleaning.movement_reports(fleet.movements, period), fleet.cargo)
-    repairs = cleaning.planned_repair_days(fleet.planned_repairs, period).withColumn("planned_repair", F.lit(True))
+def enriched_reports(fleet: FleetData, period: Period) -> DataFrame:
+    """The period's enriched movement reports, ready for further steps by wagon and day."""
+    reports = cluster_if_even(cleaning.movement_reports(fleet.movements, period), WAGON_DAY)
+    return cleaning.enrich_reports(reports, fleet.cargo)
+
+
+def day_events(reports: DataFrame, planned_repairs: DataFrame, period: Period) -> DataFrame:
+    """Per wagon-day with any: its enriched reports as ``movement_rows``, its first load, and ``planned_repair``."""
+    repairs = cleaning.planned_repair_days(planned_repairs, period).withColumn("planned_repair", F.lit(True))
     return (
         union_all([reports, repairs])
         .groupBy(*WAGON_DAY)
@@ -101,32 +108,29 @@ def fill_daily_mileage(readings: DataFrame, params: DataFrame, period: Period) -
 
 
 def daily_panel(fleet: FleetData, period: Period) -> DataFrame:
-    """Each mileage entry once per enriched movement report of its day; the first of them gets the distance."""
-    entries, timelines = _entries_with_norms(fleet.readings, fleet.params, period, day_events(fleet, period))
+    """Each mileage entry once per enriched movement report of its day; the first of them gets the distance.
+
+    Entries already hold their day's first report, so only the rare days with more find partners in
+    the join. In case a day has very many of either, its reports are joined chunk by chunk and its
+    entries are salted.
+    """
+    reports = enriched_reports(fleet, period)
+    events = day_events(reports, fleet.planned_repairs, period)
+    entries, timelines = _entries_with_norms(fleet.readings, fleet.params, period, events)
     panel_rows = at_least_one("movement_rows")
     closing_value = F.when(closes_month(period), F.col("ost_prob"))
     entries = timelines.scan(entries, totals={"last_row_no": panel_rows}, following={"next_closing": closing_value})
 
-    # Entries already hold their day's first report, so only the rare days with more need to be joined.
-    # A day's reports are joined chunk by chunk and its entries are salted, in case it has very many of either.
-    raw_reports = cleaning.movement_reports(fleet.movements, period)
-    in_arrival_order = OrderedGroups.measure(raw_reports.withColumnRenamed("seq", "first_seq"), WAGON_DAY, ["first_seq"])
-    reports = (
-        in_arrival_order.scan(
-            cleaning.enrich_reports(raw_reports, fleet.cargo).select(*WAGON_DAY, "isload", "fr_id", "first_seq"),
-            totals={"report_no": F.lit(1)},
-            following={"next_seq": F.col("first_seq")},
-        )
-        .where((F.col("report_no") > 1) | F.col("next_seq").isNotNull())
-        .select(*WAGON_DAY, _chunk_of(F.col("report_no")).alias("chunk"), "report_no", _load().alias("load"))
+    paired = salted_join(
+        entries.withColumn("chunk", F.explode(F.sequence(F.lit(0), _chunk_of(panel_rows)))),
+        _reports_of_crowded_days(reports, cleaning.movement_reports(fleet.movements, period)),
+        [*WAGON_DAY, "chunk"],
+        "left",
+        salt_count(cleaning.usable_readings(fleet.readings, period), WAGON_DAY),
     )
-    chunked = entries.withColumn("chunk", F.explode(F.sequence(F.lit(0), _chunk_of(panel_rows))))
-    salts = salt_count(cleaning.usable_readings(fleet.readings, period), WAGON_DAY)
-    paired = salted_join(chunked, reports, [*WAGON_DAY, "chunk"], "left", salts)
-
     report_no = at_least_one("report_no")
     distance = F.when(report_no == 1, F.col("distance")).otherwise(0.0)
-    load = F.coalesce("load", _load())
+    load = F.coalesce("load", F.struct(*_LOAD))
     return paired.select(
         "wagnum",
         (F.col("last_row_no") - panel_rows + report_no).alias("row_no"),
@@ -135,18 +139,22 @@ def daily_panel(fleet: FleetData, period: Period) -> DataFrame:
         distance.alias("distance"),
         speed(distance).alias("avg_speed"),
         F.coalesce(closing_value, "next_closing").alias("month_ost_prob"),
-        load["isload"].alias("isload"),
-        load["fr_id"].alias("fr_id"),
+        *(load[name].alias(name) for name in _LOAD),
         F.coalesce("planned_repair", F.lit(False)).alias("planned_repair"),
     )
 
 
-def _chunk_of(report_no: Column) -> Column:
-    return F.floor((report_no - 1) / _REPORTS_PER_CHUNK)
+def _reports_of_crowded_days(reports: DataFrame, raw_reports: DataFrame) -> DataFrame:
+    """The enriched reports of wagon-days with more than one, numbered in their order of arrival."""
+    days = OrderedGroups.measure(raw_reports.withColumnRenamed("seq", "first_seq"), WAGON_DAY, ["first_seq"])
+    numbered = days.scan(reports, totals={"report_no": F.lit(1)}, following={"next_seq": F.col("first_seq")})
+    return numbered.where((F.col("report_no") > 1) | F.col("next_seq").isNotNull()).select(
+        *WAGON_DAY, _chunk_of(F.col("report_no")).alias("chunk"), "report_no", F.struct(*_LOAD).alias("load")
+    )
 
 
-def _load() -> Column:
-    return F.struct("isload", "fr_id")
+def _chunk_of(report_no: Column) -> Column:
+    return F.floor((report_no - 1) / _REPORTS_PER_CHUNK)
 
 
 def known_stretches(readings: DataFrame, period: Period) -> DataFrame:

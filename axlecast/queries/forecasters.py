@@ -62,6 +62,11 @@ def score_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecasters.score_stability(_scored_labels(spark, tables_dir))
 
 
+def score_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether a forecaster's scores can be read as chances: the real repair rate in each tenth of the scale."""
+    return forecasters.score_calibration(_scored_labels(spark, tables_dir))
+
+
 def threshold_carryover(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The F1 that a threshold chosen on earlier months achieves in the next one, against the best possible."""
     return thresholds.carry_thresholds_forward(_scored_labels(spark, tables_dir), FORECASTER, "month")

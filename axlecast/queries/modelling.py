@@ -87,10 +87,10 @@ def early_stopping_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def job(table_path: str, horizon: Horizon) -> DataFrame:
         labelled = training.load_examples(spark, table_path, horizon)
-        model, stopped = training.fit_and_save(labelled, horizon, scratch_folder(spark))
+        model, curve = training.fit_and_save(labelled, horizon, scratch_folder(spark))
         best = model.trees.rounds
-        curve = [(horizon.name, number, score, number == best) for number, score in enumerate(stopped.curve, start=1)]
-        return small_frame(spark, curve, "horizon string, round_no int, valid_ap double, is_best boolean")
+        rows = [(horizon.name, number, score, number == best) for number, score in enumerate(curve, start=1)]
+        return small_frame(spark, rows, "horizon string, round_no int, valid_ap double, is_best boolean")
 
     return _for_each_horizon(spark, tables_dir, job)
 
@@ -137,7 +137,7 @@ def explain_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 15 features that move each horizon's score the most on the test examples."""
-    return explain.top_features(_explained_examples(spark, tables_dir).where(F.col("subset") == "test"))
+    return explain.top_features(evaluation.in_subset(_explained_examples(spark, tables_dir), "test"))
 
 
 def monthly_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:

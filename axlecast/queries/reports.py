@@ -41,6 +41,26 @@ def label_repair_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.label_repair_agreement(*read_tables(spark, tables_dir, LABELS, PLANNED_REPAIRS))
 
 
+def label_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wagon-months whose repeated labels contradict each other, and so teach the model both answers."""
+    return audits.label_conflicts(read_table(spark, tables_dir, LABELS))
+
+
+def leakage_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much filling month-end mileage from later readings changes its power to predict repairs."""
+    return audits.leakage_effect(*read_tables(spark, tables_dir, LABELS, READINGS), DEFAULT_PERIOD)
+
+
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each feature of the month that is forecast from has moved away from the training months."""
+    return audits.feature_drift(monthly_features(read_fleet(spark, tables_dir), DEFAULT_PERIOD), DEFAULT_PERIOD)
+
+
+def mileage_runout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For how many more days each wagon's mileage will last at its recent pace."""
+    return fleet_reports.mileage_runout(read_table(spark, tables_dir, READINGS), DEFAULT_PERIOD)
+
+
 def cargo_haulage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cargo and month: the mileage it used up, the typical daily run and the wagon that carried it farthest."""
     return fleet_reports.cargo_haulage(*read_tables(spark, tables_dir, READINGS, MOVEMENTS), DEFAULT_PERIOD)

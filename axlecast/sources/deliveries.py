@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from axlecast.session import concurrently, small_frame
 from axlecast.sources import files
+from axlecast.sources.csv_files import read_csv, write_csv
 from axlecast.sources.schemas import FLEET_SOURCES, FleetData, Source
 
 
@@ -21,6 +22,19 @@ class DeliveryError(ValueError):
     """A source or one of its required columns is missing."""
 
 
+def check_columns(path: str, present: Sequence[str], required: Sequence[str]) -> None:
+    if missing := [name for name in required if name not in present]:
+        raise DeliveryError(f"{path} lacks the required columns {', '.join(missing)}")
+
+
+def write_source(source: Source, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write rows in the format in which their source is delivered."""
+    if source.is_csv:
+        write_csv(rows, path, partition_by)
+    else:
+        rows.write.partitionBy(*partition_by).parquet(path)
+
+
 @dataclass(frozen=True)
 class Deliveries:
     spark: SparkSession
@@ -48,14 +62,17 @@ class Deliveries:
         if not folders:
             return small_frame(self.spark, [], source.schema)
         for folder in folders:
-            self._check_columns(folder, source.required if required is None else required)
+            check_columns(folder, self.spark.read.parquet(folder).columns, required or source.required)
         return source.conform(self.spark.read.schema(source.schema).option("basePath", root).parquet(*folders))
 
     def fleet(self) -> FleetData:
         return FleetData(*concurrently(self.spark, self.read, FLEET_SOURCES))
 
-    def _check_columns(self, folder: str, required: Sequence[str]) -> None:
-        present = self.spark.read.parquet(folder).columns
-        missing = [name for name in required if name not in present]
-        if missing:
-            raise DeliveryError(f"{folder} lacks the required columns {', '.join(missing)}")
+    def add(self, source: Source, batch: int, rows: DataFrame) -> DataFrame:
+        """Write a new batch, or the one request list, and return it as read back. Fails if it exists."""
+        root = f"{self.root}/{source.name}"
+        has_batches = "batch" in source.columns
+        with files.creating(self.spark, f"{root}/batch={batch}" if has_batches else root) as draft:
+            write_source(source, rows.drop("batch"), draft)
+        stored = read_csv(self.spark, root, source) if source.is_csv else self.read(source, [batch])
+        return stored.where(stored.batch == batch) if has_batches else stored

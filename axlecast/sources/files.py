@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -31,26 +33,29 @@ def footprint(spark: SparkSession, path: str) -> tuple[int, int]:
 
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a file that appears whole or not at all."""
+@contextmanager
+def creating(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a hidden path to write a file or folder to, which then appears at ``path`` whole or not at all."""
     system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}")
-    stream = system.create(draft, False)
-    try:
-        stream.write(bytearray(text.encode()))
-    finally:
-        stream.close()
-    if not system.rename(draft, location):
+    if system.exists(location):
+        raise FileExistsError(f"{path} already exists")
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
+    yield draft
+    if not system.rename(_locate(spark, draft)[1], location):
         raise OSError(f"Could not create {path}")
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    with creating(spark, path) as draft:
+        system, location = _locate(spark, draft)
+        with closing(system.create(location, False)) as stream:
+            stream.write(bytearray(text.encode()))
+
+
 def make_transient_folder(spark: SparkSession, parent: str) -> str:
     """Create a folder with a fresh name, which goes away when the application exits."""
     path = f"{parent}/axlecast-{uuid4().hex}"

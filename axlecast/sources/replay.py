@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from axlecast.session import concurrently
 from axlecast.sources import files
 from axlecast.sources.csv_files import to_folder_name, write_csv
+from axlecast.sources.deliveries import write_source
 from axlecast.sources.inbox import Inbox
-from axlecast.sources.schemas import LABELS, REQUESTS, Source
+from axlecast.sources.schemas import Source
 from axlecast.sources.scratch import scratch_folder
 from axlecast.sources.snapshot import read_table
 
@@ -24,12 +25,8 @@ def as_deliveries(spark: SparkSession, tables_dir: str, sources: Iterable[Source
     raw_dir = scratch_folder(spark)
 
     def deliver(source: Source) -> None:
-        rows = read_table(spark, tables_dir, source)
         by_batch = ["batch"] if "batch" in source.columns else []
-        if source in (LABELS, REQUESTS):
-            write_csv(rows, f"{raw_dir}/{source.name}", by_batch)
-        else:
-            rows.write.partitionBy(*by_batch).parquet(f"{raw_dir}/{source.name}")
+        write_source(source, read_table(spark, tables_dir, source), f"{raw_dir}/{source.name}", by_batch)
 
     concurrently(spark, deliver, sources)
     return raw_dir

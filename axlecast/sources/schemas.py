@@ -22,6 +22,7 @@ class Source:
     columns: Mapping[str, str]
     key: str = "wagnum"
     optional: tuple[str, ...] = ()
+    is_csv: bool = False
 
     @property
     def schema(self) -> str:
@@ -124,9 +125,11 @@ CARGO = Source("cargo_types", {"fr_id": "bigint", **CARGO_ATTRIBUTES, "batch": "
 LABELS = Source(
     "repair_labels",
     {"seq": "bigint", "batch": "int", "wagnum": "bigint", "month": "date", "target_month": "int", "target_day": "int"},
+    is_csv=True,
 )
 
-REQUESTS = Source("forecast_requests", {"seq": "bigint", "wagnum": "bigint", "month": "date"})
+# The wagons and months to forecast.
+REQUESTS = Source("forecast_requests", {"seq": "bigint", "wagnum": "bigint", "month": "date"}, is_csv=True)
 
 # Scores that outside forecasters gave for past months.
 SCORES = Source(

@@ -21,9 +21,11 @@ def _is_inexact(kind: pa.DataType) -> bool:
     return pa.types.is_floating(kind) or pa.types.is_list(kind)
 
 
-def _in_order(table: pa.Table) -> pa.Table:
-    sortable = sorted((field for field in table.schema if not pa.types.is_list(field.type)), key=lambda f: _is_inexact(f.type))
-    return table.sort_by([(field.name, "ascending") for field in sortable])
+def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
+    """Sorted by the exact columns first, so that rounding cannot change the order."""
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    fields = sorted(table.schema, key=lambda field: _is_inexact(field.type))
+    return table.sort_by([(field.name, "ascending") for field in fields if not pa.types.is_list(field.type)])
 
 
 def _types(table: pa.Table) -> list[tuple[str, pa.DataType]]:
@@ -32,7 +34,7 @@ def _types(table: pa.Table) -> list[tuple[str, pa.DataType]]:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows in any order. Doubles may differ by rounding, but null isn't NaN."""
-    actual, expected = (_in_order(rows.toArrow() if isinstance(rows, DataFrame) else rows) for rows in (actual, expected))
+    actual, expected = _in_order(actual), _in_order(expected)
     assert _types(actual) == _types(expected), f"{_types(actual)} instead of {_types(expected)}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for field in expected.schema:

@@ -35,6 +35,8 @@ _EDGE_DAYS = [
     )
 ]
 _MONTHS = [date(2022, month, 1) for month in range(8, 13)] + [date(2023, month, 1) for month in range(1, 5)]
+_THRESHOLDS = [1.0, 0.701702, 0.655656, 7 * (1 / 999)]
+_MISWRITTEN_MONTHS = [" 2022-09-01 ", "2022-09-01\n", "2022-13-01", "2022-9-1"]
 _NAMES = ["plain", "Plain", "01", "with space (ö).csv", "a/b=c%2F*", ""]
 
 
@@ -79,7 +81,7 @@ def write_odd_fleet(folder: Path, seed: int = 1) -> str:
     cargo = mostly(one_of(1, 1, 1, 2, 3, 4), None, 99)
     target = mostly(one_of(0, 0, 1), None, -1, 2)
     size = mostly(one_of(20.5, 60.0, 150.0), None, nan, -0.0)
-    score = mostly(lambda: round(random.random(), 2), None, nan, -0.0, 1.0, 1.5, -1.0, 0.701702, 0.655656, 7 * (1 / 999))
+    score = mostly(lambda: round(random.random(), 2), None, nan, -0.0, 1.5, -1.0, *_THRESHOLDS)
     flag = one_of(0, 0, 1, None)
     flag_text = mostly(one_of("0", "1", " 1 "), None, "", "1.0", "01", "1\t", "1\n", "１", 'a,"b"\\', "x" * 3000)
 
@@ -108,8 +110,8 @@ def write_odd_fleet(folder: Path, seed: int = 1) -> str:
         srok_sl=one_of(date(2022, 10, 1), date(2040, 1, 1), None),
         design=one_of("A-1", "a-1", "A-1 ", "é", "é", "Ａ", "\U0001f527", "", None),
     )
-    station = one_of(7, 8, None)
-    write(schemas.PLANNED_REPAIRS, 150, wagnum=wagon, rem_month=day, st_id_send=station, st_id_rem=station, distance=size)
+    depot = one_of(7, 8, None)
+    write(schemas.PLANNED_REPAIRS, 150, wagnum=wagon, rem_month=day, st_id_send=depot, st_id_rem=depot, distance=size)
     write(
         schemas.RUNNING_REPAIRS,
         300,
@@ -118,12 +120,13 @@ def write_odd_fleet(folder: Path, seed: int = 1) -> str:
         fault_code=one_of("B1", "b1", "B1 ", None),
         remark=one_of(None, "", "x" * 30_000, "x" * 30_000 + "y"),
     )
-    write(schemas.MOVEMENTS, 1_500, wagnum=wagon, plan_date=day, isload=flag, fr_id=cargo, last_fr_id=cargo, st_id=station)
+    load = {"isload": flag, "fr_id": cargo, "last_fr_id": cargo}
+    write(schemas.MOVEMENTS, 1_500, wagnum=wagon, plan_date=day, st_id=depot, **load)
     write(schemas.CARGO, 8, extra=[{"fr_class": 2}], fr_id=one_of(1, 2, 3, 4), fr_class=one_of(1, 1, None), naval=flag)
     write(schemas.LABELS, 600, wagnum=wagon, month=month, target_month=target, target_day=target)
     write(schemas.REQUESTS, 150, wagnum=wagon, month=mostly(one_of(date(2023, 3, 1)), None, *_MONTHS[-3:]))
     write(schemas.SCORES, 500, wagnum=wagon, month=month, model=one_of(*_NAMES), p_month=score, p_day=score)
-    month_text = mostly(lambda: str(random.choice(_MONTHS)), None, " 2022-09-01 ", "2022-09-01\n", "2022-13-01", "2022-9-1")
+    month_text = mostly(lambda: str(random.choice(_MONTHS)), None, *_MISWRITTEN_MONTHS)
     write(
         schemas.SUBMISSIONS,
         600,

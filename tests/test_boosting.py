@@ -19,6 +19,7 @@ from axlecast.session import small_frame
 from tests.by_hand import average_precision_by_hand
 from tests.comparison import assert_same_rows
 
+ODD_VALUES = [None, nan, inf, -inf]
 SHALLOW = Settings(depth=2, min_leaf_rows=5)
 
 
@@ -27,7 +28,7 @@ def examples(spark):
     random = Random(2)
 
     def example(seq):
-        features = [random.choice([None, nan, inf, -inf]) if random.random() < 0.05 else random.random() for _ in FEATURES]
+        features = [random.choice(ODD_VALUES) if random.random() < 0.05 else random.random() for _ in FEATURES]
         features[3] = random.random()
         label = int(features[3] + random.gauss(0, 0.1) < 0.15)
         return seq, seq, date(2023, 1 + seq % 3, 1), seq % 5, label, features
@@ -79,7 +80,7 @@ def test_early_stopping_keeps_the_best_model_whatever_the_budget(examples, monke
     scored = stopped.trees.score(fold.held_out).select("probability", "label").collect()
     assert average_precision_by_hand(*zip(*scored)) == pytest.approx(stopped.best_ap)
 
-    monkeypatch.setattr(early_stopping, "_FIRST_BUDGET", 2)
+    monkeypatch.setattr(early_stopping, "_BUDGETS", (2, 4))
     assert fit_with_early_stopping(fold, SHALLOW, max_rounds=8).curve == stopped.curve
 
 

@@ -38,6 +38,10 @@ DEFINITIONS = {
     reports.month_end_leakage: "month_end_leakage",
     reports.mileage_resets: "mileage_resets",
     reports.label_repair_agreement: "label_repair_agreement",
+    reports.label_conflicts: "label_conflicts",
+    reports.leakage_effect: "leakage_effect",
+    reports.feature_drift: "feature_drift",
+    reports.mileage_runout: "mileage_runout",
     reports.cargo_haulage: "cargo_haulage",
     reports.fleet_utilization: "fleet_utilization",
     reports.repair_rate_by_mileage_decile: "repair_rate_by_mileage_decile",
@@ -49,6 +53,7 @@ DEFINITIONS = {
     forecasters.best_thresholds: "best_thresholds",
     forecasters.classification_report: "classification_report",
     forecasters.score_stability: "score_stability",
+    forecasters.score_calibration: "score_calibration",
     forecasters.threshold_carryover: "threshold_carryover",
     forecasters.grade_submissions: "grade_submissions",
     modelling.class_weights: "class_weights",

@@ -69,7 +69,7 @@ def test_the_objective_uses_the_population_spread(spark):
 
 def test_estimate_is_close_however_scores_cluster_or_repeat(spark):
     random = Random(5)
-    shapes = {"even": lambda u: u, "tiny": lambda u: u * 1e-200, "narrow": lambda u: 0.5 + u * 1e-9, "copies": lambda u: u}
+    shapes = {"even": float, "tiny": lambda u: u * 1e-200, "narrow": lambda u: 0.5 + u * 1e-9, "copies": float}
     rows = []
     for shape, squeeze in shapes.items():
         for _ in range(40_000):

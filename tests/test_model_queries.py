@@ -77,7 +77,8 @@ def test_early_stopping_curve(horizon_rows):
     curve = list(rows.valid_ap)
     assert list(rows.round_no) == list(range(1, stopping_round(curve) + 1))
     assert list(rows.round_no[rows.is_best]) == [best_round(curve)]
-    held_out = horizon_rows(modelling.train_and_evaluate).merge(horizon_rows(modelling.stratified_folds)).query("fold == 0")
+    first_fold = horizon_rows(modelling.stratified_folds).query("fold == 0")
+    held_out = horizon_rows(modelling.train_and_evaluate).merge(first_fold)
     assert average_precision_by_hand(held_out.probability, held_out.label) == pytest.approx(max(curve))
 
 

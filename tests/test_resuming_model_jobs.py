@@ -59,7 +59,7 @@ def test_the_search_resumes_after_its_finished_trials(spark, small_tables, tmp_p
     table_path = store_training_table(spark, small_tables)
 
     def search():
-        return tuning.tune_and_select_model(spark, table_path, MONTH, f"{tmp_path}/models", f"{tmp_path}/study", trials=3)
+        return tuning.tune_and_select_model(spark, table_path, MONTH, f"{tmp_path}/models", str(tmp_path), trials=3)
 
     with stopped_at("from-2"):
         search()

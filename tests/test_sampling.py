@@ -17,7 +17,8 @@ from tests.comparison import assert_same_rows, run_sql
 
 
 def examples(spark, count=1_000):
-    return small_frame(spark, [("month", n, int(n < count / 10)) for n in range(count)], "horizon string, seq bigint, label int")
+    rows = [("month", seq, int(seq < count / 10)) for seq in range(count)]
+    return small_frame(spark, rows, "horizon string, seq bigint, label int")
 
 
 @given(st.dictionaries(st.integers(0, 5), st.integers(1, 10**15), min_size=1), st.fractions(0, 1))
@@ -35,8 +36,8 @@ def test_the_rare_class_is_weighted_by_the_square_root():
 
 def test_subsets_and_folds_keep_the_class_mix(spark):
     rows = split_examples(examples(spark)).collect()
-    sizes = Counter((row.subset, row.label) for row in rows)
-    assert sizes == {("train", 0): 720, ("train", 1): 80, ("valid", 0): 144, ("valid", 1): 16, ("test", 0): 36, ("test", 1): 4}
+    assert Counter(row.subset for row in rows) == {"train": 800, "valid": 160, "test": 40}
+    assert Counter(row.subset for row in rows if row.label == 1) == {"train": 80, "valid": 16, "test": 4}
     assert Counter(row.fold for row in rows if row.label == 1) == {None: 20, 0: 16, 1: 16, 2: 16, 3: 16, 4: 16}
     held_out = [row.seq for row in rows if row.fold is None]
     assert sum(held_out) / len(held_out) == pytest.approx(500, abs=60)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from axlecast.operators import joins
 from axlecast.operators.dedup import keep_last
-from axlecast.operators.ordered import OrderedGroups, number_rows, scan
+from axlecast.operators.ordered import OrderedGroups, scan
 from axlecast.operators.quantiles import exact_median, with_tile
 from axlecast.operators.skew import find_cuts
 from axlecast.session import small_frame
@@ -30,14 +30,17 @@ def skewed_rows(count=900):
     return rows
 
 
+def first_known(values, places):
+    return next((values[place] for place in places if values[place] is not None), None)
+
+
 def scan_by_hand(rows):
     for _, group in groupby(sorted(rows, key=lambda row: (str(row[0]), row[1])), key=lambda row: row[0]):
         group = list(group)
         values = [value for _, _, value in group]
         for at, row in enumerate(group):
-            before = next((value for value in reversed(values[max(at - 500, 0) : at]) if value is not None), None)
-            after = next((value for value in values[at + 1 : at + 500] if value is not None), None)
-            yield (*row, at + 1, before, after)
+            backwards, onwards, from_start = range(at - 1, -1, -1), range(at + 1, len(group)), range(at)
+            yield (*row, at + 1, *(first_known(values, places) for places in (backwards, onwards, from_start)))
 
 
 def largest_task_share(rows):
@@ -67,15 +70,12 @@ def test_scan_matches_a_loop(request, session, count):
     assert bool(groups.cuts) == (session == "slicing_spark")
 
     value = F.col("value")
-    scanned = groups.scan(frame, totals={"n": F.lit(1)}, previous={"before": value}, following={"after": value})
+    scanned = groups.scan(
+        frame, totals={"n": F.lit(1)}, previous={"before": value}, following={"after": value}, earliest={"first": value}
+    )
     assert Counter(map(tuple, scanned.collect())) == Counter(scan_by_hand(rows))
 
 
-def test_rows_are_numbered_without_keys(slicing_spark):
-    numbered = number_rows(small_frame(slicing_spark, skewed_rows(), SCHEMA), [], ["place"], "n")
-    assert all(row.n == row.place + 1 for row in numbered.collect())
-
-
 def test_even_keys_are_not_cut(spark):
     assert find_cuts(spark.range(200_000).withColumn("key", F.col("id") % 1_000), ["key"], ["id"]) == []
 

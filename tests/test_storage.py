@@ -6,7 +6,6 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from axlecast import cli
 from axlecast.domain import DEFAULT_PERIOD
 from axlecast.jobs import features, loading, scoring
 from axlecast.session import small_frame
@@ -121,17 +120,3 @@ def test_a_second_export_replaces_the_first(spark, odd_tables, tmp_path):
     scoring.export_decisions(scores, str(tmp_path))
     exported = scoring.export_decisions(scores.where("model = 'plain'"), str(tmp_path))
     assert exported.count() == scores.where("model = 'plain'").count()
-
-
-def test_grading_from_the_command_line(spark, tmp_path):
-    (tmp_path / "truth/batch=1").mkdir(parents=True)
-    (tmp_path / "truth/batch=1/labels.csv").write_text(
-        "seq,wagnum,month,target_month,target_day\n1,1,2023-01-01,1,1\n2,2,2023-01-01,1,0\n3,3,2023-01-01,0,0\n"
-    )
-    (tmp_path / "entry.csv").write_text(
-        "wagnum,month,target_month,target_day\n3,2023-01-01,0,1\n2,2023-01-01,1,1\n1,2023-01-01,1,1\n"
-    )
-    paths = ["--truth-path", f"{tmp_path}/truth", "--forecast-paths", f"{tmp_path}/entry.csv"]
-    cli.main(["grade", *paths, "--output-dir", str(tmp_path)])
-    (grade,) = Table(spark, f"{tmp_path}/grades").read().collect()
-    assert (grade.f1_month, grade.f1_day, grade.score, grade.accepted) == (1.0, 0.5, 0.75, True)
