@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from axlecast.domain import Period
+from axlecast.domain import TARGETS, Period
 from axlecast.operators.compaction import build_dictionary, encode
 from axlecast.operators.joins import union_all
 from axlecast.plans import validation
@@ -62,27 +62,28 @@ def _load_report(stored: Mapping[Source, DataFrame]) -> DataFrame:
     )
 
 
-def _store_checked(checked: DataFrame, is_sound: Column, path: str) -> DataFrame:
-    """Store rows in the partitions ``outcome=accepted`` and ``outcome=quarantined``, in one pass and one commit."""
-    outcome = F.when(is_sound, ACCEPTED).otherwise(QUARANTINED)
-    return Table(checked.sparkSession, path, partition_by=["outcome"]).replace(checked.withColumn("outcome", outcome))
-
-
 def load_label_files(spark: SparkSession, raw_dir: str, output_dir: str) -> DataFrame:
-    """Check the label and request files, store each by outcome, and return all rows with their ``status``.
+    """Check the label and request files, and return all rows as stored, with their ``status``.
 
-    A field that isn't of its column's type is read as null, which sends its row to quarantine.
+    Sound rows go to ``<output_dir>/labels`` and ``<output_dir>/requests``, and the others to
+    ``<output_dir>/quarantine``. A field that isn't of its column's type is read as null.
     """
     deliveries = Deliveries(spark, raw_dir)
-    feeds = {"labels": (LABELS, validation.check_labels), "requests": (REQUESTS, validation.check_requests)}
+    labels, requests = (read_csv(spark, deliveries.folder(feed), feed, lenient=True) for feed in (LABELS, REQUESTS))
+    checked = {"labels": validation.check_labels(labels), "requests": validation.check_requests(requests)}
+    checked = {name: rows.withColumn("source", F.lit(name)) for name, rows in checked.items()}
+
+    is_sound = F.col("status") == OK
+    outputs = {name: rows.where(is_sound) for name, rows in checked.items()}
+    outputs["quarantine"] = union_all(checked.values()).where(~is_sound)
+    stored = concurrently(spark, lambda name: Table(spark, f"{output_dir}/{name}").replace(outputs[name]), outputs)
+    return union_all(stored).select("source", "seq", "wagnum", "month", *TARGETS, "status")
 
-    def load(name: str) -> DataFrame:
-        source, check = feeds[name]
-        checked = check(read_csv(spark, deliveries.folder(source), source, lenient=True))
-        return _store_checked(checked, F.col("status") == OK, f"{output_dir}/{name}").withColumn("source", F.lit(name))
 
-    stored = union_all(concurrently(spark, load, feeds))
-    return stored.select("source", "seq", "wagnum", "month", "target_month", "target_day", "status")
+def _store_checked(checked: DataFrame, is_sound: Column, path: str) -> DataFrame:
+    """Store rows in the partitions ``outcome=accepted`` and ``outcome=quarantined``, in one pass and one commit."""
+    outcome = F.when(is_sound, ACCEPTED).otherwise(QUARANTINED)
+    return Table(checked.sparkSession, path, partition_by=["outcome"]).replace(checked.withColumn("outcome", outcome))
 
 
 def validate_readings(readings: DataFrame, period: Period, output_dir: str) -> DataFrame:

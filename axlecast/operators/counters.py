@@ -1,10 +1,15 @@
-"""Turning sparse readings of a falling counter into a gap-free daily series."""
+"""Turning sparse readings of a falling counter into a gap-free daily series.
+
+Readings, facts and one opening row per entity are merged into a timeline that is sorted once.
+Missing days are generated after that shuffle, and nothing is joined at daily grain.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from axlecast.domain import Period
@@ -14,72 +19,51 @@ from axlecast.operators.joins import union_all
 from axlecast.operators.ordered import OrderedGroups
 
 
+class DailySeries(NamedTuple):
+    entries: DataFrame
+    timelines: OrderedGroups
+
+    def scan(self, **outputs: dict[str, Column]) -> DataFrame:
+        """The entries with further running columns, as ``OrderedGroups.scan`` adds them."""
+        return self.timelines.scan(self.entries, **outputs)
+
+
 @dataclass(frozen=True)
 class FallingCounter:
-    """Names the columns of a counter's readings. ``order`` is non-null and sorts a day's readings."""
+    """Names the columns of a counter's readings, and the column for its ``usage``.
+
+    ``order`` is non-null and sorts a day's readings.
+    """
 
     entity: str
     day: str
     order: str
     value: str
+    usage: str
 
     def timelines(self, readings: DataFrame) -> OrderedGroups:
         """Each entity's rows in time order. It serves for any rows that add at most a few per day to these."""
         return OrderedGroups.measure(readings, [self.entity], [self.day, self.order])
 
     def fill_days(
-        self,
-        readings: DataFrame,
-        timelines: OrderedGroups,
-        entities: DataFrame,
-        period: Period,
-        day_facts: DataFrame | None = None,
-    ) -> DataFrame:
+        self, readings: DataFrame, entities: DataFrame, period: Period, day_facts: DataFrame | None = None
+    ) -> DailySeries:
         """One entry per reading, and one per day of the period on which an entity has none.
 
-        ``readings`` lie within the period, and ``entities`` has one row for each entity to report on.
-        Besides the counter's four columns, an entry has:
+        ``readings`` lie within the period. ``entities`` has one row for each of their entities and
+        for any other to report on. Besides the readings' four columns, an entry has:
 
         - ``origin``: where its value is from. The first that exists of the entry's own ``reading``,
           the ``next`` known value, the ``previous`` one and ``none``.
-        - ``fall``: how far the value fell from the entry before; 0 if it didn't.
+        - the usage: how far the value fell from the entry before; 0 if it didn't.
         - ``closes_day``: whether it is the day's last entry.
         - the other columns of ``entities``, and of ``day_facts``, which has at most one row per
           entity and day of the period.
-
-        Readings, facts and one opening row per entity are merged into a timeline that is sorted
-        once. Missing days are generated after the shuffle, and nothing is joined at daily grain.
         """
-        day, value = F.col(self.day), F.col(self.value)
-        is_reading, is_opening = F.col(self.order).isNotNull(), day == period.eve
-        entity_facts = [name for name in entities.columns if name != self.entity]
-        daily_facts = [name for name in day_facts.columns if name not in (self.entity, self.day)] if day_facts else []
+        timelines = self.timelines(readings)
+        timeline = self._timeline(timelines, readings, entities, period, day_facts)
+        day, value, offset = F.col(self.day), F.col(self.value), F.col("_offset")
 
-        eve = F.lit(period.eve).alias(self.day)
-        parts = [
-            readings.select(self.entity, self.day, self.order, self.value),
-            entities.select(self.entity, eve, F.struct(eve, *entity_facts).alias("_opening")),
-        ]
-        previous = {
-            "_last_known": value,
-            "_last_reading": F.when(is_reading | is_opening, F.struct(day, value)),
-            "_last_opening": F.col("_opening"),
-        }
-        if daily_facts:
-            parts.append(day_facts.select(self.entity, self.day, F.struct(day, *daily_facts).alias("_facts")))
-            previous["_last_facts"] = F.col("_facts")
-        following = {"_next_known": value, "_next_day": day}
-        timeline = timelines.scan(union_all(parts), previous=previous, following=following)
-
-        # A day's last row stands for that day and for the empty days up to the next row.
-        span = F.datediff(F.coalesce("_next_day", F.lit(period.morrow)), day)
-        opening = F.coalesce("_opening", "_last_opening")
-        was_opened = is_opening | F.col("_last_reading").isNotNull()
-        expanded = timeline.where(was_opened & (is_reading | (span > 0))).withColumn(
-            "_offset", F.explode(F.sequence(F.lit(0), F.greatest(span - 1, F.lit(0))))
-        )
-
-        offset, last_reading, facts = F.col("_offset"), F.col("_last_reading"), F.coalesce("_facts", "_last_facts")
         sources = {
             "reading": F.when(offset == 0, value),
             "next": F.col("_next_known"),
@@ -87,17 +71,65 @@ class FallingCounter:
         }
         filled = F.coalesce(*sources.values())
         # A filled entry already has the value of the one after it, so only a known reading is followed by a fall.
-        reading_just_before = F.when(offset == 1, value).when(
-            (offset == 0) & (F.datediff(day, last_reading[self.day]) <= 1), last_reading[self.value]
-        )
-        return expanded.select(
+        last_reading = F.col("_last_reading")
+        follows_last_reading = (offset == 0) & (F.datediff(day, last_reading[self.day]) <= 1)
+        reading_just_before = F.when(offset == 1, value).when(follows_last_reading, last_reading[self.value])
+
+        opening, facts = F.coalesce("_opening", "_last_opening"), F.coalesce("_facts", "_last_facts")
+        has_facts = (offset == 0) & (facts[self.day] == day)
+        entries = self._spread_over_days(timeline, period).select(
             self.entity,
             F.date_add(day, offset).alias(self.day),
             F.when(offset == 0, F.col(self.order)).alias(self.order),
             filled.alias(self.value),
             first_that_applies({name: known.isNotNull() for name, known in sources.items()}, "none").alias("origin"),
-            fall(reading_just_before, filled).alias("fall"),
-            (span > 0).alias("closes_day"),
-            *(opening[name].alias(name) for name in entity_facts),
-            *(F.when((offset == 0) & (facts[self.day] == day), facts[name]).alias(name) for name in daily_facts),
-        ).where(day >= period.start)
+            fall(reading_just_before, filled).alias(self.usage),
+            (F.col("_span") > 0).alias("closes_day"),
+            *(opening[name].alias(name) for name in self._fact_names(entities)),
+            *(F.when(has_facts, facts[name]).alias(name) for name in self._fact_names(day_facts)),
+        )
+        return DailySeries(entries.where(day >= period.start), timelines)
+
+    def _fact_names(self, facts: DataFrame | None) -> list[str]:
+        return [] if facts is None else [name for name in facts.columns if name not in (self.entity, self.day)]
+
+    def _timeline(
+        self,
+        timelines: OrderedGroups,
+        readings: DataFrame,
+        entities: DataFrame,
+        period: Period,
+        day_facts: DataFrame | None,
+    ) -> DataFrame:
+        """All rows with their neighbours. Having no ``order``, a day's facts come before its readings.
+
+        An entity's opening row is dated the eve of the period, and counts as a reading without a value.
+        """
+        day, value, eve = F.col(self.day), F.col(self.value), F.lit(period.eve).alias(self.day)
+        parts = [
+            readings.select(self.entity, self.day, self.order, self.value),
+            entities.select(self.entity, eve, F.struct(eve, *self._fact_names(entities)).alias("_opening")),
+        ]
+        previous = {
+            "_last_known": value,
+            "_last_reading": F.when(F.col(self.order).isNotNull() | (day == period.eve), F.struct(day, value)),
+            "_last_opening": F.col("_opening"),
+        }
+        if day_facts is not None:
+            facts = F.struct(day, *self._fact_names(day_facts))
+            parts.append(day_facts.select(self.entity, self.day, facts.alias("_facts")))
+            previous["_last_facts"] = F.col("_facts")
+        return timelines.scan(union_all(parts), previous=previous, following={"_next_known": value, "_next_day": day})
+
+    def _spread_over_days(self, timeline: DataFrame, period: Period) -> DataFrame:
+        """Repeat a day's last row for the empty days up to the next row, counted by ``_offset``.
+
+        Facts stay as a row only on a day without readings, and only for an entity that was opened.
+        """
+        day, span = F.col(self.day), F.col("_span")
+        was_opened = (day == period.eve) | F.col("_last_reading").isNotNull()
+        return (
+            timeline.withColumn("_span", F.datediff(F.coalesce("_next_day", F.lit(period.morrow)), day))
+            .where(was_opened & (F.col(self.order).isNotNull() | (span > 0)))
+            .withColumn("_offset", F.explode(F.sequence(F.lit(0), F.greatest(span - 1, F.lit(0)))))
+        )

@@ -17,7 +17,7 @@ from axlecast.session import shuffle_partitions
 MIN_SLICE_ROWS_SETTING = "spark.axlecast.minSliceRows"
 MIN_SLICE_ROWS = 10_000
 SLICES_PER_PARTITION = 8
-# With fewer slices than this, one task gets through all rows sooner than a sample could be drawn.
+# With fewer slices than this, one task gets through all rows sooner than they could be divided.
 MIN_SLICES = 10
 MAX_SLICES = 8_192
 SAMPLES_PER_SLICE = 32
@@ -35,29 +35,36 @@ def key_hash(keys: Sequence[str | Column]) -> Column:
 
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> list[Cut]:
-    """Cuts that leave no key with more than two slices' worth of rows in one piece.
+    """Cuts that leave no key with more than about two slices' worth of rows in one piece.
 
     A slice is a fraction of what one shuffle partition holds on average. Keys smaller than a slice
     get no cut, so evenly spread data gives an empty list. Cuts come sorted by keys and order,
-    with those columns as JSON in ``position``, and there are fewer than ``MAX_SLICES`` of them.
+    with those columns as JSON in ``position``, and ``MAX_SLICES`` bounds their number.
     """
     spark = rows.sparkSession
-    row_count = rows.count()
     min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-    if row_count < MIN_SLICES * min_slice_rows:
-        return []
+    max_slices = min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
+    fraction = min(SAMPLES_PER_SLICE / min_slice_rows, 1.0)
 
-    slices = min(row_count // min_slice_rows, SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
-    sample_size = min(slices * SAMPLES_PER_SLICE, row_count)
+    # One scan gives both a sample of bounded size, one row from each urn, and an estimate of the row count.
+    urns = max_slices * SAMPLES_PER_SLICE
     sample = (
         rows.select(*keys, *order)
-        .sample(sample_size / row_count, seed=0)
-        .orderBy(*keys, *order)
-        .limit(2 * sample_size)
-        .select(key_hash(keys), F.to_json(F.struct(*keys, *order)))
+        .sample(fraction, seed=0)
+        .select(F.struct(*keys, *order).alias("row"), (F.rand(1) * urns).alias("draw"))
+        .groupBy(F.floor("draw"))
+        .agg(F.min_by("row", "draw").alias("row"), F.count("*").alias("sampled"))
+        .orderBy("row")
+        .limit(urns)
+        .select(key_hash([F.col("row")[key] for key in keys]), F.to_json("row"), "sampled")
         .collect()
     )
-    marks = [Cut(*row) for row in sample[:: sample_size // slices]]
+    full_slices = int(sum(urn.sampled for urn in sample) / fraction / min_slice_rows)
+    if full_slices < MIN_SLICES:
+        return []
+
+    stride = max(len(sample) // min(full_slices, max_slices), 1)
+    marks = [Cut(hashed_key, position) for hashed_key, position, _ in sample[::stride]]
     return [mark for before, mark in pairwise(marks) if mark.key_hash == before.key_hash]
 
 

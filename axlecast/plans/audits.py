@@ -23,9 +23,9 @@ _LAST_DAY_OF_SHORT_HORIZON = 10
 
 def panel_fanout(fleet: FleetData, period: Period) -> DataFrame:
     """The wagon-days that have more than one row in the daily panel, and why."""
-    reports = cleaning.enrich_reports(cleaning.movement_reports(fleet.movements, period), fleet.cargo)
-    crowded = rows_per_day(cleaning.usable_readings(fleet.readings, period), reports).where(F.col("panel_rows") > 1)
-    return crowded.join(cleaning.distinct_wagons(fleet.readings), "wagnum")
+    readings = cleaning.usable_readings(fleet.readings, period)
+    days = rows_per_day(readings, cleaning.movement_reports(fleet.movements, period), fleet.cargo)
+    return days.where(F.col("panel_rows") > 1).join(cleaning.distinct_wagons(fleet.readings), "wagnum")
 
 
 def unmatched_wagons(fleet: FleetData, labels: DataFrame, requests: DataFrame) -> DataFrame:

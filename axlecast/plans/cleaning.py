@@ -101,13 +101,28 @@ def movement_reports(movements: DataFrame, period: Period | None = None) -> Data
     return reports.where(period.contains("repdate")) if period else reports
 
 
+def distinct_reports(reports: DataFrame) -> DataFrame:
+    """Each different report once, with ``first_seq``: when it first arrived."""
+    return reports.groupBy(*REPORT_COLUMNS).agg(F.min("seq").alias("first_seq"))
+
+
+def cargo_variants(cargo: DataFrame) -> DataFrame:
+    """The distinct sets of attributes that are listed for each cargo. A null id is a cargo of its own."""
+    return cargo.select("fr_id", *CARGO_ATTRIBUTES).distinct()
+
+
 def with_cargo(reports: DataFrame, cargo: DataFrame) -> DataFrame:
-    """Each report once per distinct set of attributes listed for its cargo, or once with nulls."""
-    variants = cargo.select("fr_id", *CARGO_ATTRIBUTES).distinct()
-    return lookup_small(reports, variants, ["fr_id"], null_safe=True)
+    """Each report once per variant of its cargo, or once with null attributes."""
+    return lookup_small(reports, cargo_variants(cargo), ["fr_id"], null_safe=True)
+
+
+def with_row_counts(reports: DataFrame, cargo: DataFrame) -> DataFrame:
+    """Add ``movement_rows``: how many rows ``with_cargo`` would make of the report."""
+    counts = cargo_variants(cargo).groupBy("fr_id").agg(F.count("*").alias("movement_rows"))
+    return lookup_small(reports, counts, ["fr_id"], null_safe=True).fillna(1, ["movement_rows"])
 
 
-def enrich_reports(reports: DataFrame, cargo: DataFrame) -> DataFrame:
-    """Distinct reports with their cargo's attributes, and ``first_seq``: when each first arrived."""
-    distinct = reports.groupBy(*REPORT_COLUMNS).agg(F.min("seq").alias("first_seq"))
-    return with_cargo(distinct, cargo).select(*REPORT_COLUMNS, *CARGO_ATTRIBUTES, "first_seq")
+def enrich_movements(movements: DataFrame, cargo: DataFrame) -> DataFrame:
+    """The distinct reports of any date with their cargo's attributes."""
+    enriched = with_cargo(distinct_reports(movement_reports(movements)), cargo)
+    return enriched.select(*REPORT_COLUMNS, *CARGO_ATTRIBUTES, "first_seq")

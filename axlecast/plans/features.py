@@ -51,23 +51,24 @@ def _by_month(days: DataFrame, measures: Mapping[str, Column], *others: Column)
 
 def monthly_usage(readings: DataFrame, params: DataFrame, period: Period) -> DataFrame:
     """Standing and moving days, speed and distance on the moving ones, and the mileage left."""
-    entries, _ = panel.mileage_entries(readings, period)
+    entries = panel.mileage_series(readings, period).entries
     months = _by_month(entries, _usage(F.lit(1)), _closing_mileage(period))
     return _with_attributes(months, params).select(*WAGON_MONTH, *USAGE_FEATURES)
 
 
 def monthly_payload(readings: DataFrame, movements: DataFrame, period: Period) -> DataFrame:
     """On how many moving days a wagon was loaded, and how many different cargoes it had on moving days."""
-    entries, _ = panel.mileage_entries(readings, period, day_facts=panel.first_loads(movements, period))
+    entries = panel.mileage_series(readings, period, day_facts=panel.first_loads(movements, period)).entries
     return _by_month(entries, _payload())
 
 
-def rows_per_day(readings: DataFrame, enriched_reports: DataFrame) -> DataFrame:
+def rows_per_day(readings: DataFrame, reports: DataFrame, cargo: DataFrame) -> DataFrame:
     """Per wagon-day with either: its ``reading_rows``, its ``movement_rows`` and the ``panel_rows`` they make."""
-    days = union_all([readings.select(*WAGON_DAY, "seq"), enriched_reports.select(*WAGON_DAY, "first_seq")])
     return (
-        days.groupBy(*WAGON_DAY)
-        .agg(F.count("seq").alias("reading_rows"), F.count("first_seq").alias("movement_rows"))
+        union_all([readings, cleaning.with_row_counts(cleaning.distinct_reports(reports), cargo)])
+        .fillna(0, ["movement_rows"])
+        .groupBy(*WAGON_DAY)
+        .agg(F.count("seq").alias("reading_rows"), F.sum("movement_rows").alias("movement_rows"))
         .withColumn("panel_rows", panel.at_least_one("reading_rows") * panel.at_least_one("movement_rows"))
     )
 
@@ -81,7 +82,8 @@ def monthly_repair_counts(fleet: FleetData, period: Period) -> DataFrame:
 
     day_rows = rows_per_day(
         on_repair_days(cleaning.usable_readings(fleet.readings, period)),
-        cleaning.enrich_reports(on_repair_days(cleaning.movement_reports(fleet.movements, period)), fleet.cargo),
+        on_repair_days(cleaning.movement_reports(fleet.movements, period)),
+        fleet.cargo,
     )
     planned = _by_month(
         repair_days.join(day_rows, WAGON_DAY, "left"),
@@ -126,8 +128,8 @@ def daily_measures(fleet: FleetData, period: Period) -> DataFrame:
     There an entry appears once per movement report of its day. Those rows are counted rather than
     produced, so one aggregate over the mileage entries gives all measures.
     """
-    events = panel.day_events(panel.enriched_reports(fleet, period), fleet.planned_repairs, period)
-    entries, _ = panel.mileage_entries(fleet.readings, period, day_facts=events)
+    events = panel.day_events(panel.period_reports(fleet.movements, period), fleet, period)
+    entries = panel.mileage_series(fleet.readings, period, day_facts=events).entries
     panel_rows = panel.at_least_one("movement_rows")
     repairs = {"plan_repair_count_month": F.sum(F.when(F.col("planned_repair"), panel_rows))}
     return _by_month(entries, {**_usage(panel_rows), **repairs, **_payload()}, _closing_mileage(period))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from axlecast.domain import Period
 from axlecast.functions.mileage import fall, full_mileage, speed
-from axlecast.operators.counters import FallingCounter
+from axlecast.operators.counters import DailySeries, FallingCounter
 from axlecast.operators.joins import salt_count, salted_join, union_all
 from axlecast.operators.ordered import OrderedGroups
 from axlecast.operators.skew import cluster_if_even
@@ -15,7 +15,7 @@ from axlecast.plans import cleaning
 from axlecast.plans.cleaning import WAGON_DAY
 from axlecast.sources.schemas import FleetData
 
-MILEAGE = FallingCounter(entity="wagnum", day="repdate", order="seq", value="ost_prob")
+MILEAGE = FallingCounter(entity="wagnum", day="repdate", order="seq", value="ost_prob", usage="distance")
 
 _LOAD = ("isload", "fr_id")
 _REPORTS_PER_CHUNK = 100
@@ -31,37 +31,33 @@ def closes_month(period: Period) -> Column:
     return F.col("closes_day") & (F.col("repdate") == F.least(F.last_day("repdate"), F.lit(period.end)))
 
 
-def mileage_entries(
+def mileage_series(
     readings: DataFrame, period: Period, *, wagon_facts: DataFrame | None = None, day_facts: DataFrame | None = None
-) -> tuple[DataFrame, OrderedGroups]:
-    """The fleet's gap-free mileage entries with their ``distance``, and the order in which they stand.
+) -> DailySeries:
+    """The fleet's gap-free mileage entries with their ``distance``.
 
     Entries carry the columns of ``wagon_facts`` and ``day_facts``, which have one row per key.
     """
     fleet = cleaning.distinct_wagons(readings)
     if wagon_facts is not None:
         fleet = fleet.join(wagon_facts, "wagnum", "left")
-    usable = cleaning.usable_readings(readings, period)
-    timelines = MILEAGE.timelines(usable)
-    entries = MILEAGE.fill_days(usable, timelines, fleet, period, day_facts)
-    return entries.withColumnRenamed("fall", "distance"), timelines
+    return MILEAGE.fill_days(cleaning.usable_readings(readings, period), fleet, period, day_facts)
 
 
 def runs(readings: DataFrame, period: Period, **facts: DataFrame) -> DataFrame:
     """The mileage entries on which a wagon moved."""
-    entries, _ = mileage_entries(readings, period, **facts)
-    return entries.where(F.col("distance") > 0)
+    return mileage_series(readings, period, **facts).entries.where(F.col("distance") > 0)
 
 
-def _entries_with_norms(
+def _series_with_norms(
     readings: DataFrame, params: DataFrame, period: Period, day_facts: DataFrame | None = None
-) -> tuple[DataFrame, OrderedGroups]:
-    """``mileage_entries``, where a wagon without any known reading is taken to have its whole norm left."""
+) -> DailySeries:
+    """``mileage_series``, where a wagon without any known reading is taken to have its whole norm left."""
     norms = cleaning.latest_params(params).select("wagnum", full_mileage(F.col("norma_km")).alias("norm"))
-    entries, timelines = mileage_entries(readings, period, wagon_facts=norms, day_facts=day_facts)
-    from_norm = F.col("ost_prob").isNull() & F.col("norm").isNotNull()
-    origin = F.when(from_norm, "norm").otherwise(F.col("origin"))
-    return entries.withColumns({"ost_prob": F.coalesce("ost_prob", "norm"), "origin": origin}).drop("norm"), timelines
+    entries, timelines = mileage_series(readings, period, wagon_facts=norms, day_facts=day_facts)
+    origin = F.when(F.col("ost_prob").isNull() & F.col("norm").isNotNull(), "norm").otherwise(F.col("origin"))
+    filled = entries.withColumns({"ost_prob": F.coalesce("ost_prob", "norm"), "origin": origin})
+    return DailySeries(filled.drop("norm"), timelines)
 
 
 def _first_load(arrival: str) -> list[Column]:
@@ -73,20 +69,19 @@ def first_loads(movements: DataFrame, period: Period) -> DataFrame:
     return cleaning.movement_reports(movements, period).groupBy(*WAGON_DAY).agg(*_first_load("seq"))
 
 
-def enriched_reports(fleet: FleetData, period: Period) -> DataFrame:
-    """The period's enriched movement reports, ready for further steps by wagon and day."""
-    reports = cluster_if_even(cleaning.movement_reports(fleet.movements, period), WAGON_DAY)
-    return cleaning.enrich_reports(reports, fleet.cargo)
+def period_reports(movements: DataFrame, period: Period) -> DataFrame:
+    """The period's distinct movement reports, partitioned for further steps by wagon and day."""
+    return cleaning.distinct_reports(cluster_if_even(cleaning.movement_reports(movements, period), WAGON_DAY))
 
 
-def day_events(reports: DataFrame, planned_repairs: DataFrame, period: Period) -> DataFrame:
-    """Per wagon-day with any: its enriched reports as ``movement_rows``, its first load, and ``planned_repair``."""
-    repairs = cleaning.planned_repair_days(planned_repairs, period).withColumn("planned_repair", F.lit(True))
+def day_events(reports: DataFrame, fleet: FleetData, period: Period) -> DataFrame:
+    """Per wagon-day with distinct reports or a repair: ``movement_rows``, its first load and ``planned_repair``."""
+    repairs = cleaning.planned_repair_days(fleet.planned_repairs, period).withColumn("planned_repair", F.lit(True))
     return (
-        union_all([reports, repairs])
+        union_all([cleaning.with_row_counts(reports, fleet.cargo), repairs])
         .groupBy(*WAGON_DAY)
         .agg(
-            F.count("first_seq").alias("movement_rows"),
+            F.sum("movement_rows").alias("movement_rows"),
             *_first_load("first_seq"),
             F.max("planned_repair").alias("planned_repair"),
         )
@@ -95,16 +90,9 @@ def day_events(reports: DataFrame, planned_repairs: DataFrame, period: Period) -
 
 def fill_daily_mileage(readings: DataFrame, params: DataFrame, period: Period) -> DataFrame:
     """Every fleet wagon's numbered mileage entries, with the ``origin`` of each value."""
-    entries, timelines = _entries_with_norms(readings, params, period)
-    return timelines.scan(entries, totals={"row_no": F.lit(1)}).select(
-        "wagnum",
-        "row_no",
-        "repdate",
-        "ost_prob",
-        "origin",
-        "distance",
-        speed(F.col("distance")).alias("avg_speed"),
-    )
+    numbered = _series_with_norms(readings, params, period).scan(totals={"row_no": F.lit(1)})
+    avg_speed = speed(F.col("distance")).alias("avg_speed")
+    return numbered.select("wagnum", "row_no", "repdate", "ost_prob", "origin", "distance", avg_speed)
 
 
 def daily_panel(fleet: FleetData, period: Period) -> DataFrame:
@@ -114,16 +102,15 @@ def daily_panel(fleet: FleetData, period: Period) -> DataFrame:
     the join. In case a day has very many of either, its reports are joined chunk by chunk and its
     entries are salted.
     """
-    reports = enriched_reports(fleet, period)
-    events = day_events(reports, fleet.planned_repairs, period)
-    entries, timelines = _entries_with_norms(fleet.readings, fleet.params, period, events)
+    reports = period_reports(fleet.movements, period)
+    series = _series_with_norms(fleet.readings, fleet.params, period, day_events(reports, fleet, period))
     panel_rows = at_least_one("movement_rows")
     closing_value = F.when(closes_month(period), F.col("ost_prob"))
-    entries = timelines.scan(entries, totals={"last_row_no": panel_rows}, following={"next_closing": closing_value})
+    entries = series.scan(totals={"last_row_no": panel_rows}, following={"next_closing": closing_value})
 
     paired = salted_join(
         entries.withColumn("chunk", F.explode(F.sequence(F.lit(0), _chunk_of(panel_rows)))),
-        _reports_of_crowded_days(reports, cleaning.movement_reports(fleet.movements, period)),
+        _reports_of_crowded_days(reports, fleet, period),
         [*WAGON_DAY, "chunk"],
         "left",
         salt_count(cleaning.usable_readings(fleet.readings, period), WAGON_DAY),
@@ -144,10 +131,12 @@ def daily_panel(fleet: FleetData, period: Period) -> DataFrame:
     )
 
 
-def _reports_of_crowded_days(reports: DataFrame, raw_reports: DataFrame) -> DataFrame:
+def _reports_of_crowded_days(reports: DataFrame, fleet: FleetData, period: Period) -> DataFrame:
     """The enriched reports of wagon-days with more than one, numbered in their order of arrival."""
-    days = OrderedGroups.measure(raw_reports.withColumnRenamed("seq", "first_seq"), WAGON_DAY, ["first_seq"])
-    numbered = days.scan(reports, totals={"report_no": F.lit(1)}, following={"next_seq": F.col("first_seq")})
+    raw_reports = cleaning.movement_reports(fleet.movements, period).withColumnRenamed("seq", "first_seq")
+    days = OrderedGroups.measure(raw_reports, WAGON_DAY, ["first_seq"])
+    enriched = cleaning.with_cargo(reports, fleet.cargo)
+    numbered = days.scan(enriched, totals={"report_no": F.lit(1)}, following={"next_seq": F.col("first_seq")})
     return numbered.where((F.col("report_no") > 1) | F.col("next_seq").isNotNull()).select(
         *WAGON_DAY, _chunk_of(F.col("report_no")).alias("chunk"), "report_no", F.struct(*_LOAD).alias("load")
     )

@@ -13,7 +13,7 @@ from axlecast.plans import cleaning
 from axlecast.sources import schemas
 from axlecast.sources.replay import as_deliveries
 from axlecast.sources.scratch import scratch_folder
-from axlecast.sources.snapshot import read_table
+from axlecast.sources.snapshot import read_table, read_tables
 
 
 def load_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,8 +62,7 @@ def running_repair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enrich_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The distinct movement reports with their cargo's attributes."""
-    reports = cleaning.movement_reports(read_table(spark, tables_dir, schemas.MOVEMENTS))
-    return cleaning.enrich_reports(reports, read_table(spark, tables_dir, schemas.CARGO))
+    return cleaning.enrich_movements(*read_tables(spark, tables_dir, schemas.MOVEMENTS, schemas.CARGO))
 
 
 def profile_raw_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,6 +24,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         map={
             "spark.ui.enabled": "false",
             "spark.sql.session.timeZone": "UTC",
+            # Otherwise a long-running stream would keep the checkpoints of all its micro-batches.
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             # Recording a call site per column expression makes wide plans slow to build.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from axlecast.sources.schemas import Source
 from axlecast.sources.versions import VersionedFolder
 
-_DIALECT = {
+DIALECT = {
     "header": True,
+    "enforceSchema": False,
     "dateFormat": "yyyy-MM-dd",
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -28,12 +29,12 @@ def read_csv(
     line breaks within quoted fields, at the price that one file can't be divided among tasks.
     """
     mode = "PERMISSIVE" if lenient else "FAILFAST"
-    rows = spark.read.csv(path, source.schema, enforceSchema=False, mode=mode, multiLine=multi_line, **_DIALECT)
+    rows = spark.read.csv(path, source.schema, mode=mode, multiLine=multi_line, **DIALECT)
     return source.conform(rows)
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    rows.write.partitionBy(*partition_by).csv(path, **_DIALECT)
+    rows.write.options(**DIALECT).partitionBy(*partition_by).csv(path)
 
 
 def publish_csv(rows: DataFrame, path: str, tag: str = "", partition_by: Sequence[str] = ()) -> str:

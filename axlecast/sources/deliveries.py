@@ -10,11 +10,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from axlecast.session import concurrently, small_frame
 from axlecast.sources import files
-from axlecast.sources.csv_files import read_csv, write_csv
+from axlecast.sources.csv_files import DIALECT, read_csv
 from axlecast.sources.schemas import FLEET_SOURCES, FleetData, Source
 
 
@@ -27,12 +27,9 @@ def check_columns(path: str, present: Sequence[str], required: Sequence[str]) ->
         raise DeliveryError(f"{path} lacks the required columns {', '.join(missing)}")
 
 
-def write_source(source: Source, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write rows in the format in which their source is delivered."""
-    if source.is_csv:
-        write_csv(rows, path, partition_by)
-    else:
-        rows.write.partitionBy(*partition_by).parquet(path)
+def writer(source: Source, rows: DataFrame) -> DataFrameWriter:
+    """A writer for the format in which a source is delivered."""
+    return rows.write.format("csv").options(**DIALECT) if source.is_csv else rows.write.format("parquet")
 
 
 @dataclass(frozen=True)
@@ -73,6 +70,6 @@ class Deliveries:
         root = f"{self.root}/{source.name}"
         has_batches = "batch" in source.columns
         with files.creating(self.spark, f"{root}/batch={batch}" if has_batches else root) as draft:
-            write_source(source, rows.drop("batch"), draft)
+            writer(source, rows.drop("batch")).save(draft)
         stored = read_csv(self.spark, root, source) if source.is_csv else self.read(source, [batch])
         return stored.where(stored.batch == batch) if has_batches else stored

@@ -6,12 +6,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from axlecast.sources.csv_files import DIALECT
 from axlecast.sources.schemas import Source
 
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder in which Parquet files arrive. ``files_per_batch`` limits the size of a micro-batch."""
+    """A folder in which a source's files arrive. ``files_per_batch`` limits the size of a micro-batch."""
 
     path: str
     files_per_batch: int | None = None
@@ -20,4 +21,4 @@ class Inbox:
         reader = spark.readStream.schema(source.schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return source.conform(reader.parquet(self.path))
+        return source.conform(reader.csv(self.path, **DIALECT) if source.is_csv else reader.parquet(self.path))

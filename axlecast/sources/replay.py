@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from axlecast.session import concurrently
 from axlecast.sources import files
 from axlecast.sources.csv_files import to_folder_name, write_csv
-from axlecast.sources.deliveries import write_source
+from axlecast.sources.deliveries import writer
 from axlecast.sources.inbox import Inbox
 from axlecast.sources.schemas import Source
 from axlecast.sources.scratch import scratch_folder
@@ -26,7 +26,7 @@ def as_deliveries(spark: SparkSession, tables_dir: str, sources: Iterable[Source
 
     def deliver(source: Source) -> None:
         by_batch = ["batch"] if "batch" in source.columns else []
-        write_source(source, read_table(spark, tables_dir, source), f"{raw_dir}/{source.name}", by_batch)
+        writer(source, read_table(spark, tables_dir, source)).partitionBy(by_batch).save(f"{raw_dir}/{source.name}")
 
     concurrently(spark, deliver, sources)
     return raw_dir
@@ -36,7 +36,7 @@ def as_inbox(spark: SparkSession, tables_dir: str, source: Source, deliveries: i
     """Cut a source into files that a stream picks up in about ``deliveries`` micro-batches."""
     rows = read_table(spark, tables_dir, source)
     path = f"{scratch_folder(spark)}/{source.name}"
-    rows.write.option("maxRecordsPerFile", ceil(rows.count() / deliveries)).parquet(path)
+    writer(source, rows).option("maxRecordsPerFile", ceil(rows.count() / deliveries)).save(path)
     return Inbox(path, files_per_batch=ceil(len(files.glob(spark, f"{path}/part-*")) / deliveries))
 
 

@@ -18,8 +18,7 @@ def enriched_movements(spark: SparkSession, movements: Inbox, cargo: DataFrame,
     table = monthly_table(spark, f"{output_dir}/enriched_movements")
 
     def absorb(arrived: DataFrame, tag: str) -> None:
-        enriched = cleaning.enrich_reports(cleaning.movement_reports(arrived), cargo)
-        append_unseen(table, enriched.drop("first_seq"), "repdate", tag)
+        append_unseen(table, cleaning.enrich_movements(arrived, cargo).drop("first_seq"), "repdate", tag)
 
     return StreamJob(movements.stream(spark, MOVEMENTS), absorb, table)
 

@@ -100,9 +100,10 @@ def test_a_missing_source_fails_the_jobs(spark, odd_tables, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-def test_a_wrong_header_fails_the_read(spark, tmp_path):
-    (tmp_path / "requests.csv").write_text("wagnum,seq,month\n5,1,2023-03-01\n")
-    with pytest.raises(Exception, match="header does not conform"):
+@pytest.mark.parametrize("text", ["wagnum,seq,month\n5,1,2023-03-01\n", "seq,wagnum\n1,5\n"])
+def test_a_wrong_header_fails_the_read(spark, tmp_path, text):
+    (tmp_path / "requests.csv").write_text(text)
+    with pytest.raises(Exception, match="CSV header"):
         read_csv(spark, str(tmp_path), schemas.REQUESTS).collect()
 
 
