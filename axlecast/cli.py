@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import json
 from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from axlecast.domain import HORIZONS, Period
 from axlecast.jobs import end_to_end, features, grading, intake, loading, scoring, training, tuning
+from axlecast.models.boosting import Settings
 from axlecast.session import build_session
 from axlecast.sources.schemas import FLEET_SOURCES, LABELS, REQUESTS
 
@@ -44,6 +46,10 @@ def period(text: str) -> Period:
     return Period(date.fromisoformat(start), date.fromisoformat(end))
 
 
+def settings(text: str) -> Settings:
+    return Settings(**{name: json.loads(value) for name, value in (pair.split("=") for pair in text.split(","))})
+
+
 def _one_of(choices: Sequence) -> dict:
     names = [choice.name for choice in choices]
 
@@ -61,10 +67,11 @@ _OPTIONS = {
     "batch": {"type": int},
     "prediction_month": {"type": date.fromisoformat},
     "first_day": {"type": date.fromisoformat},
+    "settings": {"type": settings, "metavar": "depth=7,max_rounds=100,..."},
     "trials": {"type": int},
+    "max_rounds": {"type": int},
     "forecast_paths": {"nargs": "+"},
 }
-_SET_IN_CODE_ONLY = ("spark", "settings")
 
 
 def build_parser() -> ArgumentParser:
@@ -74,7 +81,7 @@ def build_parser() -> ArgumentParser:
         purpose = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         for parameter in inspect.signature(job).parameters.values():
-            if parameter.name not in _SET_IN_CODE_ONLY:
+            if parameter.name != "spark":
                 need = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
                 option = "--" + parameter.name.replace("_", "-")
                 command.add_argument(option, **need, **_OPTIONS.get(parameter.name, {}))
@@ -83,4 +90,4 @@ def build_parser() -> ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    JOBS[options.pop("job")](build_session(), **options).show()
+    JOBS[options.pop("job")](build_session(), **options).show(truncate=False)

@@ -12,7 +12,7 @@ from axlecast.operators.compaction import narrow, narrowest_types
 from axlecast.plans import examples, refresh
 from axlecast.plans.cleaning import WAGON_MONTH
 from axlecast.plans.features import daily_measures, monthly_features
-from axlecast.sources.csv_files import read_csv
+from axlecast.sources.csv_files import read_list
 from axlecast.sources.deliveries import Deliveries
 from axlecast.sources.schemas import FLEET_SOURCES, LABELS, REQUESTS, FleetData
 from axlecast.sources.tables import KeyedTable, Table
@@ -36,7 +36,7 @@ def feature_table(spark: SparkSession, output_dir: str) -> KeyedTable:
 def build_training_table(spark: SparkSession, raw_dir: str, period: Period, output_dir: str) -> DataFrame:
     """Store every label with the features of the month before it as ``<output_dir>/training_table``."""
     deliveries = Deliveries(spark, raw_dir)
-    labels = read_csv(spark, deliveries.folder(LABELS), LABELS)
+    labels = read_list(spark, deliveries.folder(LABELS), LABELS)
     rows = examples.training_table(labels, monthly_features(deliveries.fleet(), period))
     return training_table(spark, output_dir).replace(rows)
 
@@ -56,7 +56,7 @@ def build_scoring_table(
     if prediction_month.day != 1:
         raise ValueError(f"The prediction month must be given by its first day, not {prediction_month}")
     features = monthly_features(Deliveries(spark, raw_dir).fleet(), Period(first_day, prediction_month - timedelta(1)))
-    rows = examples.scoring_table(read_csv(spark, requests_path, REQUESTS), features, prediction_month)
+    rows = examples.scoring_table(read_list(spark, requests_path, REQUESTS), features, prediction_month)
     return scoring_table(spark, output_dir).replace(rows)
 
 

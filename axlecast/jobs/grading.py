@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from axlecast.operators.joins import union_all
 from axlecast.plans.grading import grade
 from axlecast.session import small_frame
-from axlecast.sources.csv_files import read_csv
+from axlecast.sources.csv_files import read_csv, read_list
 from axlecast.sources.schemas import FORECAST, LABELS, SUBMISSIONS, Source
 from axlecast.sources.tables import Table
 
@@ -33,5 +33,5 @@ def grade_submissions(
     """
     forecasts = [_read_lines(spark, name, path) for name, path in forecast_paths.items()]
     submissions = union_all(forecasts or [small_frame(spark, [], SUBMISSIONS.schema)])
-    labels = read_csv(spark, truth_path, LABELS, lenient=True)
+    labels = read_list(spark, truth_path, LABELS, lenient=True)
     return Table(spark, f"{output_dir}/grades").replace(grade(submissions, labels))

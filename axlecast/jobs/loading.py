@@ -14,7 +14,7 @@ from axlecast.plans import validation
 from axlecast.plans.cleaning import merge_params
 from axlecast.plans.validation import OK
 from axlecast.session import concurrently, small_frame
-from axlecast.sources.csv_files import read_csv
+from axlecast.sources.csv_files import read_list
 from axlecast.sources.deliveries import Deliveries
 from axlecast.sources.schemas import FLEET_SOURCES, LABELS, PARAMS, REQUESTS, WAGONS, Source
 from axlecast.sources.tables import Table
@@ -69,7 +69,7 @@ def load_label_files(spark: SparkSession, raw_dir: str, output_dir: str) -> Data
     ``<output_dir>/quarantine``. A field that isn't of its column's type is read as null.
     """
     deliveries = Deliveries(spark, raw_dir)
-    labels, requests = (read_csv(spark, deliveries.folder(feed), feed, lenient=True) for feed in (LABELS, REQUESTS))
+    labels, requests = (read_list(spark, deliveries.folder(feed), feed, lenient=True) for feed in (LABELS, REQUESTS))
     checked = {"labels": validation.check_labels(labels), "requests": validation.check_requests(requests)}
     checked = {name: rows.withColumn("source", F.lit(name)) for name, rows in checked.items()}
 

@@ -35,11 +35,14 @@ _LOG_ODDS_RESOLUTION = 1e10
 
 @dataclass(frozen=True)
 class Settings:
+    """``feature_share`` of the features is offered to each split, and ``row_share`` of the rows to each tree."""
+
     depth: int = 6
     learning_rate: float = 0.1
     feature_share: float = 0.7
     row_share: float = 0.8
     min_leaf_rows: int = 20
+    max_rounds: int = 500
     seed: int = SEED
 
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from axlecast.models.boosting import BoostedTrees, Settings, fit, training_set
 from axlecast.operators.ranking import as_tallies, average_precision
 
-MAX_ROUNDS = 500
 PATIENCE = 5
 # Model sizes to try before the largest. Most fits stop within the first.
 _BUDGETS = (32, 64, 160)
@@ -63,11 +62,9 @@ def precision_by_round(trees: BoostedTrees, examples: DataFrame, first_round: in
     return [round(by_round.get(round_no, 0.0), 12) for round_no in range(first_round, trees.rounds + 1)]
 
 
-def fit_with_early_stopping(
-    fold: Fold, settings: Settings, max_rounds: int = MAX_ROUNDS, patience: int = PATIENCE
-) -> StoppedFit:
+def fit_with_early_stopping(fold: Fold, settings: Settings, patience: int = PATIENCE) -> StoppedFit:
     """Grow trees until ``patience`` rounds bring no better held-out average precision, and keep the best round."""
-    for budget in (*(size for size in _BUDGETS if size < max_rounds), max_rounds):
+    for budget in (*(size for size in _BUDGETS if size < settings.max_rounds), settings.max_rounds):
         trees = fit(fold.training, settings, budget)
         curve = precision_by_round(trees, fold.held_out)
         if stop := stopping_round(curve, patience):

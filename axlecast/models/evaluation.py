@@ -19,8 +19,6 @@ from axlecast.operators.thresholds import best_thresholds, threshold_sweep
 from axlecast.session import concurrently, small_frame
 from axlecast.sources.scratch import checkpoint
 
-BACKTEST_ROUNDS = 15
-
 _BACKTEST_SCHEMA = "seq bigint, wagnum bigint, label_month date, label int, train_rows bigint, probability double"
 
 
@@ -65,17 +63,17 @@ def cross_validation_scores(examples: DataFrame, settings: Settings) -> DataFram
     return checkpoint(union_all(concurrently(examples.sparkSession, fit_and_score, range(FOLDS))))
 
 
-def backtest(examples: DataFrame, settings: Settings, rounds: int = BACKTEST_ROUNDS) -> DataFrame:
+def backtest(examples: DataFrame, settings: Settings) -> DataFrame:
     """Score each label month but the first by a model fitted to all ``train_rows`` of the earlier months.
 
-    Nothing is held out, so the number of rounds is fixed rather than found by early stopping.
+    Nothing is held out, so there is no early stop and every fit takes ``settings.max_rounds``.
     """
     spark = examples.sparkSession
     sizes = dict(sorted(examples.groupBy("label_month").count().collect()))
     earlier_rows = dict(zip(list(sizes)[1:], accumulate(sizes.values())))
 
     def fit_and_score(month: date) -> DataFrame:
-        trees = fit(training_set(examples.where(F.col("label_month") < month)), settings, rounds)
+        trees = fit(training_set(examples.where(F.col("label_month") < month)), settings, settings.max_rounds)
         train_rows = F.lit(earlier_rows[month]).cast("bigint").alias("train_rows")
         scored = trees.score(examples.where(F.col("label_month") == month))
         return scored.select("seq", "wagnum", "label_month", "label", train_rows, "probability")

@@ -54,6 +54,7 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -
         .select(F.struct(*keys, *order).alias("row"), (F.rand(1) * urns).alias("draw"))
         .groupBy(F.floor("draw"))
         .agg(F.min_by("row", "draw").alias("row"), F.count("*").alias("sampled"))
+        # The limit cuts nothing off. It lets the urns be sorted without another pass over the rows.
         .orderBy("row")
         .limit(urns)
         .select(key_hash([F.col("row")[key] for key in keys]), F.to_json("row"), "sampled")

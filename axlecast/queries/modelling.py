@@ -27,6 +27,10 @@ from axlecast.sources.schemas import FLEET_SOURCES, LABELS, READINGS, REQUESTS
 from axlecast.sources.scratch import checkpoint, materialize, scratch_folder
 from axlecast.sources.snapshot import read_table, read_tables
 
+# Each query fits its models afresh, so they get a short budget: later trees add little held-out
+# precision. The jobs themselves default to the full one.
+SHORT_FIT = Settings(max_rounds=24)
+
 
 def _example_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checkpoint(examples.example_labels(*read_tables(spark, tables_dir, LABELS, READINGS), DEFAULT_PERIOD))
@@ -57,7 +61,8 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The modelling job: fit, test, explain and save a model per horizon; every example's score and decision."""
 
     def job(table_path: str, horizon: Horizon) -> DataFrame:
-        return training.train_and_evaluate(spark, table_path, horizon, scratch_folder(spark), scratch_folder(spark))
+        models_dir, reports_dir = scratch_folder(spark), scratch_folder(spark)
+        return training.train_and_evaluate(spark, table_path, horizon, models_dir, reports_dir, SHORT_FIT)
 
     return _for_each_horizon(spark, tables_dir, job)
 
@@ -67,7 +72,7 @@ def evaluate_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def job(table_path: str, horizon: Horizon) -> DataFrame:
         models_dir = scratch_folder(spark)
-        training.fit_and_save(training.load_examples(spark, table_path, horizon), horizon, models_dir)
+        training.fit_and_save(training.load_examples(spark, table_path, horizon), horizon, models_dir, SHORT_FIT)
         return training.evaluate_saved_model(spark, table_path, horizon, models_dir, scratch_folder(spark))
 
     return _for_each_horizon(spark, tables_dir, job)
@@ -77,7 +82,7 @@ def cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Out-of-fold scores of the training examples, with each fold's quality and the tuning objective."""
 
     def job(table_path: str, horizon: Horizon) -> DataFrame:
-        return training.cross_validate(spark, table_path, horizon, scratch_folder(spark))
+        return training.cross_validate(spark, table_path, horizon, scratch_folder(spark), SHORT_FIT)
 
     return _for_each_horizon(spark, tables_dir, job)
 
@@ -99,8 +104,8 @@ def tune_and_select_model(spark: SparkSession, tables_dir: str, trials: int = 3)
     """The tuning job with a short search: every trial's settings and scores, and which one was saved."""
 
     def job(table_path: str, horizon: Horizon) -> DataFrame:
-        models_dir, study_dir = scratch_folder(spark), scratch_folder(spark)
-        return tuning.tune_and_select_model(spark, table_path, horizon, models_dir, study_dir, trials)
+        models, study = scratch_folder(spark), scratch_folder(spark)
+        return tuning.tune_and_select_model(spark, table_path, horizon, models, study, trials, SHORT_FIT.max_rounds)
 
     return _for_each_horizon(spark, tables_dir, job).drop("row_share", "min_leaf_rows")
 
@@ -123,7 +128,7 @@ def prune_trials(spark: SparkSession, tables_dir: str, trials: int = 9) -> DataF
 def _explained_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     def job(table_path: str, horizon: Horizon) -> DataFrame:
         labelled = training.load_examples(spark, table_path, horizon)
-        model, _ = training.fit_and_save(labelled, horizon, scratch_folder(spark))
+        model, _ = training.fit_and_save(labelled, horizon, scratch_folder(spark), SHORT_FIT)
         return explain.explain(model, labelled)
 
     return _for_each_horizon(spark, tables_dir, job)
@@ -143,7 +148,7 @@ def top_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The forecast tested as it is used: each month scored by a model that saw earlier months only."""
     labelled = materialize(examples.feature_matrix(labelled_features(spark, tables_dir), [MONTH]))
-    return evaluation.backtest(labelled, Settings())
+    return evaluation.backtest(labelled, SHORT_FIT)
 
 
 class Deployment(NamedTuple):
@@ -160,7 +165,9 @@ class Deployment(NamedTuple):
         table.replace(examples.training_table(read_table(spark, tables_dir, LABELS), features))
 
         def fit(horizon: Horizon) -> SavedModel:
-            return training.fit_and_save(training.load_examples(spark, table.path, horizon), horizon, models_dir)[0]
+            labelled = training.load_examples(spark, table.path, horizon)
+            model, _ = training.fit_and_save(labelled, horizon, models_dir, SHORT_FIT)
+            return model
 
         return cls(features, models_dir, concurrently(spark, fit, horizons))
 
@@ -190,4 +197,5 @@ def explain_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages in one run, from delivery folders to the lines of the forecast file."""
     raw_dir, work = as_deliveries(spark, tables_dir, [*FLEET_SOURCES, LABELS, REQUESTS]), scratch_folder(spark)
-    return end_to_end.forecast_end_to_end(spark, raw_dir, f"{work}/processed", f"{work}/models", f"{work}/output")
+    folders = (f"{work}/{name}" for name in ("processed", "models", "output"))
+    return end_to_end.forecast_end_to_end(spark, raw_dir, *folders, settings=SHORT_FIT)

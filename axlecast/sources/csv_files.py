@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from axlecast.sources.arrival import number_csv_lines
 from axlecast.sources.schemas import Source
 from axlecast.sources.versions import VersionedFolder
 
@@ -33,6 +36,21 @@ def read_csv(
     return source.conform(rows)
 
 
+def read_list(spark: SparkSession, path: str, source: Source, *, lenient: bool = False) -> DataFrame:
+    """``read_csv`` for labels or requests, which fails at once if the header lacks a column.
+
+    A list that has no ``seq`` is numbered by line, and one outside batch folders has no ``batch``.
+    """
+    first_line = spark.read.text(path).head()
+    if first_line is None:
+        return read_csv(spark, path, source)
+    present = [*next(csv.reader([first_line.value])), *first_line.asDict()]
+    source.check_columns(path, [*present, "seq"])
+    as_written = replace(source, columns={name: kind for name, kind in source.columns.items() if name in present})
+    rows = read_csv(spark, path, as_written, lenient=lenient)
+    return rows if "seq" in present else number_csv_lines(rows)
+
+
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     rows.write.options(**DIALECT).partitionBy(*partition_by).csv(path)
 
@@ -44,11 +62,8 @@ def publish_csv(rows: DataFrame, path: str, tag: str = "", partition_by: Sequenc
     return folder
 
 
-def to_folder_name(text: str) -> Column:
-    """Free text as plain ASCII, which every file system and locale can hold."""
-    return F.url_encode(text)
-
-
-def from_folder_name(folder: str) -> Column:
-    """The inverse of ``to_folder_name`` for non-null text; Spark reads an empty name back as null."""
-    return F.coalesce(F.url_decode(folder), F.lit(""))
+def folder_name(text: str) -> Column:
+    """A name for free text that any file system can hold: the text if it is plain, else a hint of it and a digest."""
+    hint = F.substring(F.regexp_replace(F.lower(text), "[^a-z0-9]+", "_"), 1, 40)
+    is_plain = (hint == F.col(text)) & (hint != "")
+    return F.when(is_plain, hint).otherwise(F.concat_ws("-", hint, F.substring(F.sha2(text, 256), 1, 24)))

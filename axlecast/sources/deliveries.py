@@ -15,16 +15,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from axlecast.session import concurrently, small_frame
 from axlecast.sources import files
 from axlecast.sources.csv_files import DIALECT, read_csv
-from axlecast.sources.schemas import FLEET_SOURCES, FleetData, Source
-
-
-class DeliveryError(ValueError):
-    """A source or one of its required columns is missing."""
-
-
-def check_columns(path: str, present: Sequence[str], required: Sequence[str]) -> None:
-    if missing := [name for name in required if name not in present]:
-        raise DeliveryError(f"{path} lacks the required columns {', '.join(missing)}")
+from axlecast.sources.schemas import FLEET_SOURCES, DeliveryError, FleetData, Source
 
 
 def writer(source: Source, rows: DataFrame) -> DataFrameWriter:
@@ -59,7 +50,7 @@ class Deliveries:
         if not folders:
             return small_frame(self.spark, [], source.schema)
         for folder in folders:
-            check_columns(folder, self.spark.read.parquet(folder).columns, required or source.required)
+            source.check_columns(folder, self.spark.read.parquet(folder).columns, required)
         return source.conform(self.spark.read.schema(source.schema).option("basePath", root).parquet(*folders))
 
     def fleet(self) -> FleetData:

@@ -4,21 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from math import ceil
-from urllib.parse import unquote, unquote_plus
 
 from pyspark.sql import DataFrame, SparkSession
 
 from axlecast.session import concurrently
 from axlecast.sources import files
-from axlecast.sources.csv_files import to_folder_name, write_csv
+from axlecast.sources.csv_files import folder_name, write_csv
 from axlecast.sources.deliveries import writer
 from axlecast.sources.inbox import Inbox
 from axlecast.sources.schemas import Source
 from axlecast.sources.scratch import scratch_folder
 from axlecast.sources.snapshot import read_table
 
-_EMPTY_FOLDER_NAME = "__HIVE_DEFAULT_PARTITION__"
-
 
 def as_deliveries(spark: SparkSession, tables_dir: str, sources: Iterable[Source]) -> str:
     """Write the sources as a raw folder that ``Deliveries`` reads, and return its path."""
@@ -42,11 +39,8 @@ def as_inbox(spark: SparkSession, tables_dir: str, source: Source, deliveries: i
 
 def as_forecast_files(submissions: DataFrame) -> dict[str, str]:
     """Write each handed-in file's lines as CSV, in their order, and return the path of each by its name."""
-    spark = submissions.sparkSession
-    root = f"{scratch_folder(spark)}/forecasts"
-    lines = submissions.withColumn("file_name", to_folder_name("file_name")).orderBy("file_name", "seq")
+    root = f"{scratch_folder(submissions.sparkSession)}/forecasts"
+    lines = submissions.withColumn("file_name", folder_name("file_name")).orderBy("file_name", "seq")
     write_csv(lines.drop("seq"), root, ["file_name"])
-    folders = files.glob(spark, f"{root}/file_name=*")
-    # Spark escapes folder names once more.
-    names = (unquote_plus(unquote(folder.rpartition("file_name=")[2])) for folder in folders)
-    return {"" if name == _EMPTY_FOLDER_NAME else name: folder for name, folder in zip(names, folders, strict=True)}
+    names = submissions.select("file_name").distinct().select("file_name", folder_name("file_name"))
+    return {name: f"{root}/file_name={folder}" for name, folder in names.collect()}

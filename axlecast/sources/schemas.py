@@ -6,7 +6,7 @@ source's order of arrival. No other column is unique or free of nulls.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,6 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+class DeliveryError(ValueError):
+    """A source or one of its required columns is missing."""
+
+
 @dataclass(frozen=True, eq=False)
 class Source:
     """A source's name and column types. The features can do without its ``optional`` columns."""
@@ -28,10 +32,11 @@ class Source:
     def schema(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
-    @property
-    def required(self) -> list[str]:
-        """Columns that a delivery's files must have; ``batch`` comes from the folder's name."""
-        return [name for name in self.columns if name != "batch" and name not in self.optional]
+    def check_columns(self, path: str, present: Sequence[str], required: Sequence[str] | None = None) -> None:
+        """By default all columns are required but the optional ones and ``batch``, which folder names give."""
+        required = required or [name for name in self.columns if name != "batch" and name not in self.optional]
+        if missing := [name for name in required if name not in present]:
+            raise DeliveryError(f"{path} lacks the required columns {', '.join(missing)}")
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns in order, with NaN turned into null, since both mean missing."""

@@ -37,7 +37,8 @@ _EDGE_DAYS = [
 _MONTHS = [date(2022, month, 1) for month in range(8, 13)] + [date(2023, month, 1) for month in range(1, 5)]
 _THRESHOLDS = [1.0, 0.701702, 0.655656, 7 * (1 / 999)]
 _MISWRITTEN_MONTHS = [" 2022-09-01 ", "2022-09-01\n", "2022-13-01", "2022-9-1"]
-_NAMES = ["plain", "Plain", "01", "with space (ö).csv", "a/b=c%2F*", ""]
+_MISWRITTEN_FLAGS = ["", "1.0", "01", "1\t", "1\n", "1\r", "\r\n0", "1\0", "１", '"1"', 'a,"b"\\', "x" * 3000]
+_NAMES = ["plain", "Plain", "01", "with space (ö).csv", "a/b=c%2F*", "", "ж" * 300]
 
 
 def write_table(folder: Path, source: Source, rows: Iterable[Mapping]) -> None:
@@ -83,7 +84,7 @@ def write_odd_fleet(folder: Path, seed: int = 1) -> str:
     size = mostly(one_of(20.5, 60.0, 150.0), None, nan, -0.0)
     score = mostly(lambda: round(random.random(), 2), None, nan, -0.0, 1.5, -1.0, *_THRESHOLDS)
     flag = one_of(0, 0, 1, None)
-    flag_text = mostly(one_of("0", "1", " 1 "), None, "", "1.0", "01", "1\t", "1\n", "１", 'a,"b"\\', "x" * 3000)
+    flag_text = mostly(one_of("0", "1", " 1 "), None, *_MISWRITTEN_FLAGS)
 
     write(
         schemas.READINGS,

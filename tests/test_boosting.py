@@ -20,7 +20,7 @@ from tests.by_hand import average_precision_by_hand
 from tests.comparison import assert_same_rows
 
 ODD_VALUES = [None, nan, inf, -inf]
-SHALLOW = Settings(depth=2, min_leaf_rows=5)
+SHALLOW = Settings(depth=2, min_leaf_rows=5, max_rounds=8)
 
 
 @pytest.fixture(scope="module")
@@ -75,13 +75,13 @@ def test_each_stage_equals_the_truncated_model_and_a_shorter_fit(examples, trees
 
 def test_early_stopping_keeps_the_best_model_whatever_the_budget(examples, monkeypatch):
     fold = Fold.of(examples, 0)
-    stopped = fit_with_early_stopping(fold, SHALLOW, max_rounds=8)
+    stopped = fit_with_early_stopping(fold, SHALLOW)
     assert stopped.trees.rounds == best_round(stopped.curve)
     scored = stopped.trees.score(fold.held_out).select("probability", "label").collect()
     assert average_precision_by_hand(*zip(*scored)) == pytest.approx(stopped.best_ap)
 
     monkeypatch.setattr(early_stopping, "_BUDGETS", (2, 4))
-    assert fit_with_early_stopping(fold, SHALLOW, max_rounds=8).curve == stopped.curve
+    assert fit_with_early_stopping(fold, SHALLOW).curve == stopped.curve
 
 
 def test_saved_models_score_alike_and_check_their_features(spark, examples, trees, tmp_path):
@@ -113,7 +113,7 @@ def test_backtest_sees_only_earlier_labels_and_copes_with_one_class(examples):
     def scores(march_label):
         month = F.month("label_month")
         label = F.when(month == 1, 0).when(month == 3, march_label).otherwise(F.col("label"))
-        return backtest(examples.withColumn("label", label), SHALLOW, rounds=2).drop("label").toArrow()
+        return backtest(examples.withColumn("label", label), SHALLOW).drop("label").toArrow()
 
     tested = scores(F.col("label"))
     assert_same_rows(scores(1 - F.col("label")), tested)

@@ -7,7 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from axlecast import cli
+from axlecast.domain import TEN_DAYS
 from axlecast.jobs.features import feature_table
+from axlecast.models.boosting import Settings
 from axlecast.queries.definitions import definition
 from axlecast.sources.csv_files import read_csv
 from axlecast.sources.deliveries import Deliveries
@@ -28,6 +30,12 @@ def test_every_job_explains_itself(job, capsys):
     assert f"axlecast {job}" in capsys.readouterr().out
 
 
+def test_options_are_read_as_the_jobs_types():
+    paths = ["--table-path=t", "--models-dir=m", "--reports-dir=r"]
+    options = cli.build_parser().parse_args(["train", *paths, "--horizon=day", "--settings=depth=7,row_share=0.5"])
+    assert (options.horizon, options.settings) == (TEN_DAYS, Settings(depth=7, row_share=0.5))
+
+
 def test_exports_are_typed_and_numbered_by_batch_file_and_row(spark, tmp_path):
     for path, values in {"late/a": [4], "early/b": [3], "early/a": [1, 2]}.items():
         rows = [{"ost_prob": n, "repdate": datetime(2022, 8, 1), "wagnum": 7, "month": 8, "note": "x"} for n in values]
@@ -61,13 +69,12 @@ def test_features_follow_the_batches_as_they_arrive(spark, odd_tables, tmp_path)
 
 
 def test_grading_pairs_lines_by_key(spark, tmp_path):
-    (tmp_path / "truth/batch=1").mkdir(parents=True)
-    (tmp_path / "truth/batch=1/labels.csv").write_text(
-        "seq,wagnum,month,target_month,target_day\n1,1,2023-01-01,1,1\n2,2,2023-01-01,1,0\n3,3,2023-01-01,0,0\n"
+    (tmp_path / "truth.csv").write_text(
+        "wagnum,month,target_month,target_day\n1,2023-01-01,1,1\n2,2023-01-01,1,0\n3,2023-01-01,0,0\n"
     )
     (tmp_path / "entry.csv").write_text(
         "wagnum,month,target_month,target_day\n3,2023-01-01,0,1\n2,2023-01-01,1,1\n1,2023-01-01,1,1\n"
     )
-    run("grade", truth_path=tmp_path / "truth", forecast_paths=tmp_path / "entry.csv", output_dir=tmp_path)
+    run("grade", truth_path=tmp_path / "truth.csv", forecast_paths=tmp_path / "entry.csv", output_dir=tmp_path)
     (grade,) = Table(spark, f"{tmp_path}/grades").read().collect()
     assert (grade.f1_month, grade.f1_day, grade.score, grade.accepted) == (1.0, 0.5, 0.75, True)

@@ -10,9 +10,10 @@ from axlecast.domain import DEFAULT_PERIOD
 from axlecast.jobs import features, loading, scoring
 from axlecast.session import small_frame
 from axlecast.sources import schemas, tables
-from axlecast.sources.csv_files import read_csv
-from axlecast.sources.deliveries import Deliveries, DeliveryError
+from axlecast.sources.csv_files import read_csv, read_list
+from axlecast.sources.deliveries import Deliveries
 from axlecast.sources.replay import as_deliveries
+from axlecast.sources.schemas import DeliveryError
 from axlecast.sources.scratch import scratch_folder
 from axlecast.sources.snapshot import read_table
 from axlecast.sources.tables import KeyedTable, Table
@@ -107,6 +108,23 @@ def test_a_wrong_header_fails_the_read(spark, tmp_path, text):
         read_csv(spark, str(tmp_path), schemas.REQUESTS).collect()
 
 
+def test_a_list_that_lacks_a_column_is_refused_at_once(spark, tmp_path):
+    (tmp_path / "labels.csv").write_text("wagnum,month,target_month\n5,2023-03-01,1\n")
+    with pytest.raises(DeliveryError, match="target_day"):
+        read_list(spark, str(tmp_path), schemas.LABELS)
+
+
+def test_lists_without_seq_are_numbered_by_batch_and_line_across_blocks(spark, tmp_path):
+    for batch, wagons in {10: range(301, 401), 2: range(1, 301)}.items():
+        lines = ["wagnum,month,target_month,target_day", *(f"{wagnum},2023-01-01,0,0" for wagnum in wagons)]
+        (tmp_path / f"batch={batch}").mkdir()
+        (tmp_path / f"batch={batch}/labels.csv").write_text("\n".join(lines))
+    in_small_blocks = spark.newSession()
+    in_small_blocks.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    labels = read_list(in_small_blocks, str(tmp_path), schemas.LABELS).collect()
+    assert sorted((row.seq, row.wagnum) for row in labels) == [(n, n) for n in range(1, 401)]
+
+
 def test_every_reading_is_accepted_or_quarantined(spark, odd_tables, tmp_path):
     readings = read_table(spark, odd_tables, schemas.READINGS)
     loading.validate_readings(readings, DEFAULT_PERIOD, str(tmp_path))
