@@ -7,14 +7,20 @@ import json
 from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 from datetime import date
+from importlib import import_module
+from typing import get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
-from axlecast.domain import HORIZONS, Period
-from axlecast.jobs import end_to_end, features, grading, intake, loading, scoring, training, tuning
+from axlecast.domain import HORIZONS, Horizon, Period
+from axlecast.jobs import end_to_end, explaining, features, grading, intake, loading, scoring, training, tuning
 from axlecast.models.boosting import Settings
 from axlecast.session import build_session
-from axlecast.sources.schemas import FLEET_SOURCES, LABELS, REQUESTS
+from axlecast.sources.inbox import Inbox
+from axlecast.sources.schemas import FLEET_SOURCES, LABELS, REQUESTS, Source
+from axlecast.sources.tables import Table
+from axlecast.streaming import forecasts, mileage, reports
+from axlecast.streaming.sinks import StreamJob
 
 
 def grade(spark: SparkSession, truth_path: str, forecast_paths: Sequence[str], output_dir: str) -> DataFrame:
@@ -22,7 +28,14 @@ def grade(spark: SparkSession, truth_path: str, forecast_paths: Sequence[str], o
     return grading.grade_submissions(spark, truth_path, {path: path for path in forecast_paths}, output_dir)
 
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
+def query(spark: SparkSession, name: str, tables_dir: str, output_dir: str) -> DataFrame:
+    """Run a query such as ``reports.reading_gaps`` on a snapshot, and store it under its name in ``output_dir``."""
+    module, _, function = name.partition(".")
+    rows = getattr(import_module(f"axlecast.queries.{module}"), function)(spark, tables_dir)
+    return Table(spark, f"{output_dir}/{function}").replace(rows)
+
+
+JOBS: dict[str, Callable[..., DataFrame | StreamJob]] = {
     "admit": intake.admit_export,
     "load": loading.load_deliveries,
     "load-labels": loading.load_label_files,
@@ -32,12 +45,24 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "refresh": features.refresh_from_deliveries,
     "compact": features.compact_table,
     "train": training.train_and_evaluate,
+    "stopping-curve": training.early_stopping_curve,
     "evaluate": training.evaluate_saved_model,
     "cross-validate": training.cross_validate,
+    "backtest": training.monthly_backtest,
     "tune": tuning.tune_and_select_model,
+    "prune": tuning.prune_trials,
+    "explain": explaining.explain_examples,
+    "explain-requests": explaining.explain_requests,
     "score": scoring.score_requests,
     "forecast": end_to_end.forecast_end_to_end,
     "grade": grade,
+    "stream-mileage": mileage.latest_mileage,
+    "stream-usage": mileage.monthly_usage,
+    "stream-movements": reports.enriched_movements,
+    "stream-repairs": reports.running_repair_counts,
+    "stream-requests": forecasts.scored_requests,
+    "stream-quality": forecasts.forecast_quality,
+    "query": query,
 }
 
 
@@ -50,44 +75,44 @@ def settings(text: str) -> Settings:
     return Settings(**{name: json.loads(value) for name, value in (pair.split("=") for pair in text.split(","))})
 
 
-def _one_of(choices: Sequence) -> dict:
+def _one_of(choices: Sequence[Horizon | Source]) -> dict:
     names = [choice.name for choice in choices]
 
-    def name(text: str):
+    def name(text: str) -> Horizon | Source:
         return choices[names.index(text)]
 
     return {"type": name, "metavar": "{" + ",".join(names) + "}"}
 
 
-# How to read the parameters that aren't plain text.
+# How to read the types of parameter that aren't plain text.
 _OPTIONS = {
-    "period": {"type": period, "metavar": "FIRST_DAY..LAST_DAY"},
-    "horizon": _one_of(HORIZONS),
-    "source": _one_of([*FLEET_SOURCES, LABELS, REQUESTS]),
-    "batch": {"type": int},
-    "prediction_month": {"type": date.fromisoformat},
-    "first_day": {"type": date.fromisoformat},
-    "settings": {"type": settings, "metavar": "depth=7,max_rounds=100,..."},
-    "trials": {"type": int},
-    "max_rounds": {"type": int},
-    "forecast_paths": {"nargs": "+"},
+    int: {"type": int},
+    date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    Sequence[str]: {"nargs": "+"},
+    Horizon: _one_of(HORIZONS),
+    Inbox: {"type": Inbox, "metavar": "FOLDER"},
+    Period: {"type": period, "metavar": "FIRST_DAY..LAST_DAY"},
+    Settings: {"type": settings, "metavar": "depth=7,max_rounds=100,..."},
+    Source: _one_of([*FLEET_SOURCES, LABELS, REQUESTS]),
 }
 
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="axlecast", description="Forecast which rail freight wagons go to planned repair.")
-    commands = parser.add_subparsers(dest="job", required=True)
+    commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
-        purpose = inspect.getdoc(job).replace("``", "")
+        purpose, types = inspect.getdoc(job).replace("``", ""), get_type_hints(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         for parameter in inspect.signature(job).parameters.values():
-            if parameter.name != "spark":
+            if types[parameter.name] is not SparkSession:
                 need = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
                 option = "--" + parameter.name.replace("_", "-")
-                command.add_argument(option, **need, **_OPTIONS.get(parameter.name, {}))
+                command.add_argument(option, **need, **_OPTIONS.get(types[parameter.name], {}))
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run a job and show the first rows of its result. A stream takes in the files that are there, and stops."""
     options = vars(build_parser().parse_args(arguments))
-    JOBS[options.pop("job")](build_session(), **options).show(truncate=False)
+    result = JOBS[options.pop("job")](build_session(), **options)
+    (result.catch_up() if isinstance(result, StreamJob) else result).show(truncate=False)

@@ -1,4 +1,4 @@
-"""Jobs that fit, judge and cross-validate one horizon's model on the stored training table."""
+"""Jobs that fit, evaluate and cross-validate one horizon's model on the stored training table."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ from axlecast.models.store import BASE_VERSION, ModelStore, SavedModel
 from axlecast.operators.confusion import OUTCOMES, classification_report
 from axlecast.operators.ranking import as_tallies, average_precision, summarize_folds
 from axlecast.plans.examples import feature_matrix, split_examples
-from axlecast.session import concurrently
+from axlecast.session import concurrently, small_frame
 from axlecast.sources.scratch import checkpoint, materialize
 from axlecast.sources.tables import Table
 
@@ -87,6 +87,21 @@ def train_and_evaluate(
     return model.trees.score(examples).select("horizon", "seq", "label", "subset", "probability").withColumns(outcome)
 
 
+def early_stopping_curve(
+    spark: SparkSession,
+    table_path: str,
+    horizon: Horizon,
+    models_dir: str,
+    reports_dir: str,
+    settings: Settings = Settings(),
+) -> DataFrame:
+    """Fit and save a model, and store each round's held-out quality as ``<reports_dir>/<horizon>/stopping_curve``."""
+    model, curve = fit_and_save(load_examples(spark, table_path, horizon), horizon, models_dir, settings)
+    rows = [(horizon.name, number, score, number == model.trees.rounds) for number, score in enumerate(curve, start=1)]
+    schema = "horizon string, round_no int, valid_ap double, is_best boolean"
+    return report_table(spark, reports_dir, horizon, "stopping_curve").replace(small_frame(spark, rows, schema))
+
+
 def evaluate_saved_model(
     spark: SparkSession,
     table_path: str,
@@ -131,6 +146,17 @@ def cross_validate(
         by_fit.join(summarize_folds(by_fit, ["held_out"]), "held_out")
     )
     # Two rows per fold.
-    judged = scores.join(F.broadcast(report), ["held_out_fold", "held_out"]).where("held_out")
+    out_of_fold = scores.join(F.broadcast(report), ["held_out_fold", "held_out"]).where("held_out")
     fold_ap = F.col("average_precision").alias("fold_ap")
-    return judged.select("horizon", "seq", "label", "fold", "probability", fold_ap, "objective")
+    return out_of_fold.select("horizon", "seq", "label", "fold", "probability", fold_ap, "objective")
+
+
+def monthly_backtest(
+    spark: SparkSession, table_path: str, horizon: Horizon, reports_dir: str, settings: Settings
+) -> DataFrame:
+    """Store each month's scores by a model of the earlier months as ``<reports_dir>/<horizon>/backtest``.
+
+    These fits have nothing to stop early on, so set ``max_rounds`` to about the size of the saved model.
+    """
+    scores = evaluation.backtest(feature_matrix(Table(spark, table_path).read(), [horizon]), settings)
+    return report_table(spark, reports_dir, horizon, "backtest").replace(scores)

@@ -1,7 +1,7 @@
 """Stopping the boosting when held-out average precision no longer improves.
 
 MLlib can only stop on its own loss, without patience, and cannot continue a fitted model. So a batch
-of trees is grown, all its stages are judged in one pass, and only if the rule hasn't fired yet is a
+of trees is grown, all its stages are scored in one pass, and only if the rule hasn't fired yet is a
 longer model grown. With the same seed, that one starts with the same trees.
 """
 

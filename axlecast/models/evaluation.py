@@ -1,4 +1,4 @@
-"""Judging models on examples that they weren't fitted to."""
+"""Evaluating models on examples that they weren't fitted to."""
 
 from __future__ import annotations
 

@@ -66,15 +66,15 @@ def carry_thresholds_forward(tallies: DataFrame, keys: Sequence[str], period: st
     """
     earlier = Window.partitionBy(*keys, "grid_index").orderBy(period).rowsBetween(Window.unboundedPreceding, -1)
     past = {f"_past_{count}": F.sum(count).over(earlier) for count in ("tp", "fp", "fn")}
-    preference = F.struct(f1(*map(F.col, past)), -F.col("grid_index"))
+    merit = F.struct(f1(*map(F.col, past)), -F.col("grid_index"))
     return (
         threshold_sweep(tallies, [*keys, period])
         .withColumns(past)
         .where(F.col("_past_tp").isNotNull())
         .groupBy(*keys, period)
         .agg(
-            F.max_by("threshold", preference).alias("threshold"),
-            F.max_by("f1_score", preference).alias("f1_score"),
+            F.max_by("threshold", merit).alias("threshold"),
+            F.max_by("f1_score", merit).alias("f1_score"),
             F.max("f1_score").alias("best_f1"),
         )
     )

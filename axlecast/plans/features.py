@@ -51,7 +51,16 @@ def _by_month(days: DataFrame, measures: Mapping[str, Column], *others: Column)
 
 def monthly_usage(readings: DataFrame, params: DataFrame, period: Period) -> DataFrame:
     """Standing and moving days, speed and distance on the moving ones, and the mileage left."""
-    entries = panel.mileage_series(readings, period).entries
+    return _usage_features(panel.mileage_series(readings, period).entries, params, period)
+
+
+def monthly_usage_past_only(readings: DataFrame, params: DataFrame, period: Period) -> DataFrame:
+    """``monthly_usage`` of the mileage as known on each day: no later reading counts, and no day counts twice."""
+    days = panel.fill_mileage_past_only(readings, period).withColumn("closes_day", F.lit(True))
+    return _usage_features(days, params, period)
+
+
+def _usage_features(entries: DataFrame, params: DataFrame, period: Period) -> DataFrame:
     months = _by_month(entries, _usage(F.lit(1)), _closing_mileage(period))
     return _with_attributes(months, params).select(*WAGON_MONTH, *USAGE_FEATURES)
 

@@ -1,4 +1,4 @@
-"""Judging the scores that outside forecasters logged against the labels."""
+"""Measuring the scores that outside forecasters logged against the labels."""
 
 from __future__ import annotations
 

@@ -38,6 +38,11 @@ def monthly_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.monthly_usage(*read_tables(spark, tables_dir, READINGS, PARAMS), DEFAULT_PERIOD)
 
 
+def monthly_usage_past_only(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The usage features as they could be known at the end of each month, without any later reading."""
+    return features.monthly_usage_past_only(*read_tables(spark, tables_dir, READINGS, PARAMS), DEFAULT_PERIOD)
+
+
 def monthly_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per wagon and month: its loaded moving days and its number of different cargoes."""
     return features.monthly_payload(*read_tables(spark, tables_dir, READINGS, MOVEMENTS), DEFAULT_PERIOD)

@@ -1,30 +1,26 @@
-"""Splitting the examples, and fitting, tuning, judging, explaining and applying the models."""
+"""Splitting the examples, and fitting, tuning, evaluating, explaining and applying the models."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from axlecast.domain import DEFAULT_PERIOD, HORIZONS, MONTH, Horizon
-from axlecast.jobs import end_to_end, scoring, training, tuning
-from axlecast.jobs import features as feature_jobs
-from axlecast.models import evaluation, explain
+from axlecast.jobs import end_to_end, explaining, scoring, training, tuning
+from axlecast.jobs.features import feature_table, scoring_table, training_table
+from axlecast.models import explain
 from axlecast.models.boosting import Settings
-from axlecast.models.early_stopping import Fold
-from axlecast.models.store import SavedModel
-from axlecast.models.tuning import successive_halving
+from axlecast.models.evaluation import in_subset
 from axlecast.operators.joins import union_all
 from axlecast.operators.sampling import with_class_weights
 from axlecast.plans import examples
-from axlecast.queries.features import labelled_features, monthly_features, store_training_table
-from axlecast.session import concurrently, small_frame
+from axlecast.queries.features import monthly_features, store_training_table
+from axlecast.session import concurrently
 from axlecast.sources.deliveries import Deliveries
 from axlecast.sources.replay import as_deliveries
 from axlecast.sources.schemas import FLEET_SOURCES, LABELS, READINGS, REQUESTS
-from axlecast.sources.scratch import checkpoint, materialize, scratch_folder
+from axlecast.sources.scratch import checkpoint, scratch_folder
 from axlecast.sources.snapshot import read_table, read_tables
 
 # Each query fits its models afresh, so they get a short budget: later trees add little held-out
@@ -51,18 +47,21 @@ def class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_class_weights(_example_labels(spark, tables_dir), group="horizon", label="label")
 
 
-def _for_each_horizon(spark: SparkSession, tables_dir: str, job: Callable[[str, Horizon], DataFrame]) -> DataFrame:
-    """Store the training table, and run a job on its path for both horizons side by side."""
-    table_path = store_training_table(spark, tables_dir)
-    return union_all(concurrently(spark, lambda horizon: job(table_path, horizon), HORIZONS))
+def _for_each_horizon(spark: SparkSession, tables_dir: str, job: Callable[[str, Horizon, str], DataFrame]) -> DataFrame:
+    """Run a job for both horizons side by side, given the stored training table and a folder to write to."""
+    table_path, work = store_training_table(spark, tables_dir), scratch_folder(spark)
+    return union_all(concurrently(spark, lambda horizon: job(table_path, horizon, work), HORIZONS))
+
+
+def _save_model(spark: SparkSession, table_path: str, horizon: Horizon, models_dir: str) -> None:
+    training.fit_and_save(training.load_examples(spark, table_path, horizon), horizon, models_dir, SHORT_FIT)
 
 
 def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The modelling job: fit, test, explain and save a model per horizon; every example's score and decision."""
 
-    def job(table_path: str, horizon: Horizon) -> DataFrame:
-        models_dir, reports_dir = scratch_folder(spark), scratch_folder(spark)
-        return training.train_and_evaluate(spark, table_path, horizon, models_dir, reports_dir, SHORT_FIT)
+    def job(table_path: str, horizon: Horizon, work: str) -> DataFrame:
+        return training.train_and_evaluate(spark, table_path, horizon, work, work, SHORT_FIT)
 
     return _for_each_horizon(spark, tables_dir, job)
 
@@ -70,10 +69,9 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def evaluate_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The validation and test quality of each horizon's model after saving and loading it."""
 
-    def job(table_path: str, horizon: Horizon) -> DataFrame:
-        models_dir = scratch_folder(spark)
-        training.fit_and_save(training.load_examples(spark, table_path, horizon), horizon, models_dir, SHORT_FIT)
-        return training.evaluate_saved_model(spark, table_path, horizon, models_dir, scratch_folder(spark))
+    def job(table_path: str, horizon: Horizon, work: str) -> DataFrame:
+        _save_model(spark, table_path, horizon, work)
+        return training.evaluate_saved_model(spark, table_path, horizon, work, work)
 
     return _for_each_horizon(spark, tables_dir, job)
 
@@ -81,8 +79,8 @@ def evaluate_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Out-of-fold scores of the training examples, with each fold's quality and the tuning objective."""
 
-    def job(table_path: str, horizon: Horizon) -> DataFrame:
-        return training.cross_validate(spark, table_path, horizon, scratch_folder(spark), SHORT_FIT)
+    def job(table_path: str, horizon: Horizon, work: str) -> DataFrame:
+        return training.cross_validate(spark, table_path, horizon, work, SHORT_FIT)
 
     return _for_each_horizon(spark, tables_dir, job)
 
@@ -90,12 +88,8 @@ def cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def early_stopping_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out average precision after each boosting round up to the stop; the best one's model is saved."""
 
-    def job(table_path: str, horizon: Horizon) -> DataFrame:
-        labelled = training.load_examples(spark, table_path, horizon)
-        model, curve = training.fit_and_save(labelled, horizon, scratch_folder(spark))
-        best = model.trees.rounds
-        rows = [(horizon.name, number, score, number == best) for number, score in enumerate(curve, start=1)]
-        return small_frame(spark, rows, "horizon string, round_no int, valid_ap double, is_best boolean")
+    def job(table_path: str, horizon: Horizon, work: str) -> DataFrame:
+        return training.early_stopping_curve(spark, table_path, horizon, work, work)
 
     return _for_each_horizon(spark, tables_dir, job)
 
@@ -103,95 +97,76 @@ def early_stopping_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tune_and_select_model(spark: SparkSession, tables_dir: str, trials: int = 3) -> DataFrame:
     """The tuning job with a short search: every trial's settings and scores, and which one was saved."""
 
-    def job(table_path: str, horizon: Horizon) -> DataFrame:
-        models, study = scratch_folder(spark), scratch_folder(spark)
-        return tuning.tune_and_select_model(spark, table_path, horizon, models, study, trials, SHORT_FIT.max_rounds)
+    def job(table_path: str, horizon: Horizon, work: str) -> DataFrame:
+        return tuning.tune_and_select_model(spark, table_path, horizon, work, work, trials, SHORT_FIT.max_rounds)
 
     return _for_each_horizon(spark, tables_dir, job).drop("row_share", "min_leaf_rows")
 
 
 def prune_trials(spark: SparkSession, tables_dir: str, trials: int = 9) -> DataFrame:
     """A short successive halving: each stage's trials with their held-out quality, and which go on."""
-    schema = "horizon string, stage int, trial int, depth int, learning_rate double, rounds int, valid_ap double"
-
-    def job(table_path: str, horizon: Horizon) -> DataFrame:
-        fold = Fold.of(training.load_examples(spark, table_path, horizon), 0)
-        results = [
-            (horizon.name, stage, trial, settings.depth, settings.learning_rate, rounds, valid_ap, kept)
-            for stage, trial, settings, rounds, valid_ap, kept in successive_halving(fold, horizon, trials)
-        ]
-        return small_frame(spark, results, f"{schema}, kept boolean")
-
-    return _for_each_horizon(spark, tables_dir, job)
 
-
-def _explained_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    def job(table_path: str, horizon: Horizon) -> DataFrame:
-        labelled = training.load_examples(spark, table_path, horizon)
-        model, _ = training.fit_and_save(labelled, horizon, scratch_folder(spark), SHORT_FIT)
-        return explain.explain(model, labelled)
+    def job(table_path: str, horizon: Horizon, work: str) -> DataFrame:
+        return tuning.prune_trials(spark, table_path, horizon, work, trials)
 
     return _for_each_horizon(spark, tables_dir, job)
 
 
 def explain_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every example's repair score, attributed to its 28 features."""
-    explained = _explained_examples(spark, tables_dir)
-    return explained.select("horizon", "seq", "probability", "log_odds", "base_value", "attributions")
+
+    def job(table_path: str, horizon: Horizon, work: str) -> DataFrame:
+        _save_model(spark, table_path, horizon, work)
+        return explaining.explain_examples(spark, table_path, horizon, work, work)
+
+    return _for_each_horizon(spark, tables_dir, job)
 
 
 def top_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 15 features that move each horizon's score the most on the test examples."""
-    return explain.top_features(evaluation.in_subset(_explained_examples(spark, tables_dir), "test"))
-
 
-def monthly_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The forecast tested as it is used: each month scored by a model that saw earlier months only."""
-    labelled = materialize(examples.feature_matrix(labelled_features(spark, tables_dir), [MONTH]))
-    return evaluation.backtest(labelled, SHORT_FIT)
+    def job(table_path: str, horizon: Horizon, work: str) -> DataFrame:
+        labelled = training.load_examples(spark, table_path, horizon)
+        model, _ = training.fit_and_save(labelled, horizon, work, SHORT_FIT)
+        return explain.top_features(explain.explain(model, in_subset(labelled, "test")))
 
+    return _for_each_horizon(spark, tables_dir, job)
 
-class Deployment(NamedTuple):
-    """What it takes to answer requests: stored monthly features and saved models."""
 
-    features: DataFrame
-    models_dir: str
-    models: list[SavedModel]
+def monthly_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The forecast tested as it is used: each month scored by a model that saw earlier months only."""
+    table_path = store_training_table(spark, tables_dir)
+    return training.monthly_backtest(spark, table_path, MONTH, scratch_folder(spark), SHORT_FIT)
 
-    @classmethod
-    def of(cls, spark: SparkSession, tables_dir: str, horizons: Sequence[Horizon] = HORIZONS) -> Deployment:
-        features, models_dir = materialize(monthly_features(spark, tables_dir)), scratch_folder(spark)
-        table = feature_jobs.training_table(spark, scratch_folder(spark))
-        table.replace(examples.training_table(read_table(spark, tables_dir, LABELS), features))
 
-        def fit(horizon: Horizon) -> SavedModel:
-            labelled = training.load_examples(spark, table.path, horizon)
-            model, _ = training.fit_and_save(labelled, horizon, models_dir, SHORT_FIT)
-            return model
+def store_features_and_models(spark: SparkSession, tables_dir: str, horizons: Sequence[Horizon] = HORIZONS) -> str:
+    """Store what it takes to answer requests, and return the folder that holds it."""
+    work = scratch_folder(spark)
+    features = feature_table(spark, work).replace(monthly_features(spark, tables_dir))
+    table = training_table(spark, work)
+    table.replace(examples.training_table(read_table(spark, tables_dir, LABELS), features))
+    concurrently(spark, lambda horizon: _save_model(spark, table.path, horizon, work), horizons)
+    return work
 
-        return cls(features, models_dir, concurrently(spark, fit, horizons))
 
-    def scoring_table(self, requests: DataFrame) -> DataFrame:
-        return examples.scoring_table(requests, self.features, DEFAULT_PERIOD.next_month)
+def _store_scoring_table(spark: SparkSession, tables_dir: str, work: str) -> str:
+    requests, features = read_table(spark, tables_dir, REQUESTS), feature_table(spark, work).read()
+    table = scoring_table(spark, work)
+    table.replace(examples.scoring_table(requests, features, DEFAULT_PERIOD.next_month))
+    return table.path
 
 
 def score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The scoring job: every request's chances of repair, and its decisions, which are written as CSV."""
-    deployment = Deployment.of(spark, tables_dir)
-    table = feature_jobs.scoring_table(spark, scratch_folder(spark))
-    table.replace(deployment.scoring_table(read_table(spark, tables_dir, REQUESTS)))
+    work = store_features_and_models(spark, tables_dir)
     requests_path = Deliveries(spark, as_deliveries(spark, tables_dir, [REQUESTS])).folder(REQUESTS)
-    return scoring.score_requests(spark, deployment.models_dir, table.path, requests_path, scratch_folder(spark))
+    return scoring.score_requests(spark, work, _store_scoring_table(spark, tables_dir, work), requests_path, work)
 
 
 def explain_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For the repair planner: the three features that push each request's one-month forecast up the most."""
-    deployment = Deployment.of(spark, tables_dir, [MONTH])
-    requests = deployment.scoring_table(read_table(spark, tables_dir, REQUESTS))
-    explained = explain.explain(deployment.models[0], requests.select("seq", "wagnum", examples.feature_list()))
-    return explain.strongest_reasons(explained).select(
-        "seq", "place", "wagnum", F.col("probability").alias(MONTH.score), "feature", "feature_value", "attribution"
-    )
+    work = store_features_and_models(spark, tables_dir, [MONTH])
+    return explaining.explain_requests(spark, _store_scoring_table(spark, tables_dir, work), MONTH, work, work)
 
 
 def forecast_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from axlecast.domain import DEFAULT_PERIOD
-from axlecast.queries.modelling import Deployment
+from axlecast.queries.modelling import store_features_and_models
 from axlecast.sources.replay import as_inbox
 from axlecast.sources.schemas import CARGO, LABELS, MOVEMENTS, READINGS, REQUESTS, RUNNING_REPAIRS, SCORES
 from axlecast.sources.scratch import scratch_folder
-from axlecast.sources.snapshot import read_table
+from axlecast.sources.snapshot import table_path
 from axlecast.streaming import forecasts, mileage, reports
 
 
@@ -27,8 +27,8 @@ def stream_monthly_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_enrich_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The distinct movement reports with their cargo's attributes."""
-    movements, cargo = as_inbox(spark, tables_dir, MOVEMENTS), read_table(spark, tables_dir, CARGO)
-    return reports.enriched_movements(spark, movements, cargo, scratch_folder(spark)).catch_up()
+    movements, cargo_path = as_inbox(spark, tables_dir, MOVEMENTS), table_path(tables_dir, CARGO)
+    return reports.enriched_movements(spark, movements, cargo_path, scratch_folder(spark)).catch_up()
 
 
 def stream_running_repair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,9 +39,9 @@ def stream_running_repair_counts(spark: SparkSession, tables_dir: str) -> DataFr
 
 def stream_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests answered as they arrive, from stored features and the two saved models."""
-    features, models_dir, _ = Deployment.of(spark, tables_dir)
+    work = store_features_and_models(spark, tables_dir)
     requests, month = as_inbox(spark, tables_dir, REQUESTS), DEFAULT_PERIOD.next_month
-    return forecasts.scored_requests(spark, requests, features, models_dir, month, scratch_folder(spark)).catch_up()
+    return forecasts.scored_requests(spark, requests, work, work, month, work).catch_up()
 
 
 def stream_forecast_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,8 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from axlecast.sources.schemas import FLEET_SOURCES, FleetData, Source
 
 
+def table_path(tables_dir: str, source: Source) -> str:
+    return f"{tables_dir}/{source.name}.parquet"
+
+
+def read_parquet(spark: SparkSession, path: str, source: Source) -> DataFrame:
+    return source.conform(spark.read.schema(source.schema).parquet(path))
+
+
 def read_table(spark: SparkSession, tables_dir: str, source: Source) -> DataFrame:
-    return source.conform(spark.read.schema(source.schema).parquet(f"{tables_dir}/{source.name}.parquet"))
+    return read_parquet(spark, table_path(tables_dir, source), source)
 
 
 def read_tables(spark: SparkSession, tables_dir: str, *sources: Source) -> list[DataFrame]:

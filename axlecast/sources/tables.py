@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from axlecast.operators.dedup import keep_last
+from axlecast.operators.joins import lookup_small
 from axlecast.sources.versions import Version, VersionedFolder
 
 MAX_UNMERGED_UPSERTS = 16
@@ -54,12 +55,14 @@ class KeyedTable(Table):
         super().__init__(spark, path, partition_by)
         self.key = list(key)
 
-    def read(self) -> DataFrame:
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """All rows, or only those ``matching`` a frame of distinct values of some key columns."""
         versions = self.current()
-        rows = self._read(versions)
+        stored = self._read(versions)
+        rows = stored if matching is None else lookup_small(stored, matching, matching.columns, "left_semi")
         if len(versions) > 1:
-            rows = keep_last(rows, self.key, "version").select(*rows.columns)
-        return rows.drop("version")
+            rows = keep_last(rows, self.key, "version")
+        return rows.select(*stored.columns).drop("version")
 
     def upsert(self, rows: DataFrame, tag: str = "") -> None:
         """Insert or replace ``rows`` by key. Now and then the table is rewritten, to keep reading cheap."""

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from axlecast.functions.ratios import decision_quality
+from axlecast.jobs.features import feature_table
 from axlecast.models.forecast import forecast
 from axlecast.models.store import BASE_VERSION, ModelStore
 from axlecast.operators.confusion import OUTCOMES
@@ -25,7 +26,7 @@ from axlecast.streaming.sinks import FILED_UNDER, StreamJob, filed_by, monthly_t
 def scored_requests(
     spark: SparkSession,
     requests: Inbox,
-    features: DataFrame,
+    features_dir: str,
     models_dir: str,
     prediction_month: date,
     output_dir: str,
@@ -33,8 +34,9 @@ def scored_requests(
 ) -> StreamJob:
     """Append each request's probabilities and decisions to ``<output_dir>/scored_requests``.
 
-    ``features`` are monthly features; they are read for every micro-batch, so pass a stored table.
+    The models and ``<features_dir>/monthly_features`` are used as they stand when the job is created.
     """
+    features = feature_table(spark, features_dir).read()
     models = ModelStore(spark, models_dir).load_all(version)
     table = Table(spark, f"{output_dir}/scored_requests")
 

@@ -53,6 +53,6 @@ def monthly_usage(spark: SparkSession, readings: Inbox, period: Period, output_d
         stale_readings = lookup_small(read_same_months(history, stale), stale, stale.columns, "left_semi")
         summaries.upsert(summarize_months(stale_readings, period), tag)
         wagons = touched.where(F.col(FILED_UNDER).isNull()).select("wagnum")
-        usage.upsert(usage_from_summaries(summaries.read(), wagons, period), tag)
+        usage.upsert(usage_from_summaries(summaries.read(matching=wagons), wagons, period), tag)
 
     return StreamJob(readings.stream(spark, READINGS), absorb, usage)

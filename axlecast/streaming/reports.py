@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from axlecast.plans import cleaning
 from axlecast.plans.cleaning import WAGON_MONTH
 from axlecast.sources.inbox import Inbox
-from axlecast.sources.schemas import MOVEMENTS, RUNNING_REPAIRS
+from axlecast.sources.schemas import CARGO, MOVEMENTS, RUNNING_REPAIRS
+from axlecast.sources.snapshot import read_parquet
 from axlecast.sources.tables import KeyedTable
 from axlecast.streaming.sinks import FILED_UNDER, StreamJob, append_unseen, monthly_table
 
 
-def enriched_movements(spark: SparkSession, movements: Inbox, cargo: DataFrame, output_dir: str) -> StreamJob:
+def enriched_movements(spark: SparkSession, movements: Inbox, cargo_path: str, output_dir: str) -> StreamJob:
     """Append each distinct report, with its cargo's attributes, once to ``<output_dir>/enriched_movements``."""
+    cargo = read_parquet(spark, cargo_path, CARGO)
     table = monthly_table(spark, f"{output_dir}/enriched_movements")
 
     def absorb(arrived: DataFrame, tag: str) -> None:
@@ -33,7 +35,7 @@ def running_repair_counts(spark: SparkSession, repairs: Inbox, output_dir: str)
         fresh = seen.read_part(tag).groupBy("wagnum", F.col(FILED_UNDER).alias("month"))
         changed = fresh.agg(F.count("*").alias("repair_count"))
         if counts.exists():
-            earlier = counts.read().withColumnRenamed("repair_count", "earlier")
+            earlier = counts.read(matching=changed.select(*WAGON_MONTH)).withColumnRenamed("repair_count", "earlier")
             total = (F.col("repair_count") + F.coalesce("earlier", F.lit(0))).alias("repair_count")
             changed = changed.join(earlier, WAGON_MONTH, "left").select(*WAGON_MONTH, total)
         counts.upsert(changed, tag)

@@ -13,7 +13,8 @@ from axlecast.models.boosting import Settings
 from axlecast.queries.definitions import definition
 from axlecast.sources.csv_files import read_csv
 from axlecast.sources.deliveries import Deliveries
-from axlecast.sources.schemas import FLEET_SOURCES, READINGS, REQUESTS
+from axlecast.sources.replay import as_deliveries
+from axlecast.sources.schemas import FLEET_SOURCES, READINGS, REQUESTS, RUNNING_REPAIRS
 from axlecast.sources.snapshot import read_table
 from axlecast.sources.tables import Table
 from tests.comparison import assert_same_rows, run_sql
@@ -68,6 +69,14 @@ def test_features_follow_the_batches_as_they_arrive(spark, odd_tables, tmp_path)
     assert_same_rows(stored, run_sql(definition("monthly_features"), odd_tables).drop_columns("month_to_predict"))
 
 
+def test_a_stream_can_follow_a_sources_delivery_folders(spark, odd_tables, tmp_path):
+    raw_dir = as_deliveries(spark, odd_tables, [RUNNING_REPAIRS])
+    run("stream-repairs", repairs=f"{raw_dir}/{RUNNING_REPAIRS.name}", output_dir=tmp_path / "streamed")
+    run("query", name="ingestion.running_repair_counts", tables_dir=odd_tables, output_dir=tmp_path / "whole")
+    streamed, whole = (Table(spark, f"{tmp_path}/{way}/running_repair_counts").read() for way in ("streamed", "whole"))
+    assert_same_rows(streamed, whole.drop("curr_repair_count"))
+
+
 def test_grading_pairs_lines_by_key(spark, tmp_path):
     (tmp_path / "truth.csv").write_text(
         "wagnum,month,target_month,target_day\n1,2023-01-01,1,1\n2,2023-01-01,1,0\n3,2023-01-01,0,0\n"

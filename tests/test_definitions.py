@@ -23,6 +23,7 @@ DEFINITIONS = {
     features.fill_mileage_past_only: "fill_mileage_past_only",
     features.daily_panel: "daily_panel",
     features.monthly_usage: "monthly_usage",
+    features.monthly_usage_past_only: "monthly_usage_past_only",
     features.monthly_payload: "monthly_payload",
     features.monthly_repair_counts: "monthly_repair_counts",
     features.monthly_wagon_attributes: "monthly_wagon_attributes",

@@ -21,26 +21,13 @@ def beside(estimates, exact_sql, tables, on):
 
 
 def test_wagons_per_cargo(spark, tables):
-    exact = """
-        SELECT fr_id, coalesce(strftime(plan_date, '%Y-%m'), 'all') AS period,
-               count(*) AS report_count, count(DISTINCT wagnum) AS wagons
-        FROM wagon_movements
-        WHERE isload = 1 AND wagnum IS NOT NULL AND fr_id IS NOT NULL
-          AND plan_date BETWEEN DATE '2022-08-01' AND DATE '2023-02-28'
-        GROUP BY fr_id, ROLLUP (strftime(plan_date, '%Y-%m'))
-    """
+    exact = definition("wagons_per_cargo")
     rows = beside(reports.approx_wagons_per_cargo(spark, tables), exact, tables, ["fr_id", "period", "report_count"])
     assert ((rows.wagons_estimate - rows.wagons).abs() <= np.maximum(0.05 * rows.wagons, 2)).all()
 
 
 def test_distance_quantiles(spark, tables):
-    exact = f"""
-        SELECT rod_id, date_trunc('month', repdate)::DATE AS month,
-               count(*) AS moving_days, list(distance ORDER BY distance) AS distances
-        FROM ({definition("fill_daily_mileage")}) LEFT JOIN ({definition("latest_wagon_params")}) USING (wagnum)
-        WHERE distance > 0
-        GROUP BY ALL
-    """
+    exact = definition("sorted_distances")
     rows = beside(reports.approx_distance_quantiles(spark, tables), exact, tables, ["rod_id", "month", "moving_days"])
     for row in rows.itertuples():
         for estimate, quantile in ((row.p50, 0.5), (row.p90, 0.9), (row.p99, 0.99)):

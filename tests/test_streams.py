@@ -10,7 +10,7 @@ from axlecast.session import small_frame
 from axlecast.sources.inbox import Inbox
 from axlecast.sources.replay import as_inbox
 from axlecast.sources.schemas import CARGO, LABELS, MOVEMENTS, READINGS, RUNNING_REPAIRS, SCORES
-from axlecast.sources.snapshot import read_table
+from axlecast.sources.snapshot import table_path
 from axlecast.streaming import forecasts, mileage, reports
 from tests.comparison import assert_same_rows, run_sql
 from tests.stopping import stopped_at
@@ -40,7 +40,7 @@ def test_monthly_usage(spark, inbox, assert_resumes_to, tmp_path):
 
 
 def test_enriched_movements(spark, odd_tables, inbox, assert_resumes_to, tmp_path):
-    job = reports.enriched_movements(spark, inbox(MOVEMENTS), read_table(spark, odd_tables, CARGO), str(tmp_path))
+    job = reports.enriched_movements(spark, inbox(MOVEMENTS), table_path(odd_tables, CARGO), str(tmp_path))
     assert_resumes_to(job, "distinct_movements")
 
 
