@@ -10,20 +10,27 @@ from pyspark.sql import functions as F
 from axlecast.operators.joins import union_all
 from axlecast.plans.grading import grade
 from axlecast.session import small_frame
-from axlecast.sources.csv_files import read_csv, read_list
+from axlecast.sources.csv_files import has_quoted_line_breaks, read_csv, read_list
 from axlecast.sources.schemas import FORECAST, LABELS, SUBMISSIONS, Source
 from axlecast.sources.tables import Table
 
 _FORECAST_AS_WRITTEN = Source("forecast", {name: SUBMISSIONS.columns[name] for name in FORECAST.columns})
 
 
-def _read_lines(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """A forecast's lines. One task reads a file from top to bottom, so rising row ids give their order within it."""
-    lines = read_csv(spark, path, _FORECAST_AS_WRITTEN, lenient=True, multi_line=True)
-    order = F.struct(F.input_file_name(), F.monotonically_increasing_id())
+def _read_lines(spark: SparkSession, name: str, path: str, multi_line: bool) -> DataFrame:
+    """A forecast's lines. A task reads its block of a file from top to bottom, so row ids give their order there."""
+    lines = read_csv(spark, path, _FORECAST_AS_WRITTEN, lenient=True, multi_line=multi_line)
+    order = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id())
     return lines.withColumns({"file_name": F.lit(name), "seq": order})
 
 
+def _read_submissions(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    if not paths:
+        return small_frame(spark, [], SUBMISSIONS.schema)
+    multi_line = has_quoted_line_breaks(spark, list(paths.values()))
+    return union_all(_read_lines(spark, name, path, multi_line) for name, path in paths.items())
+
+
 def grade_submissions(
     spark: SparkSession, truth_path: str, forecast_paths: Mapping[str, str], output_dir: str
 ) -> DataFrame:
@@ -31,7 +38,6 @@ def grade_submissions(
 
     ``forecast_paths`` gives by name each forecast's CSV file, or its folder of consecutive files.
     """
-    forecasts = [_read_lines(spark, name, path) for name, path in forecast_paths.items()]
-    submissions = union_all(forecasts or [small_frame(spark, [], SUBMISSIONS.schema)])
+    submissions = _read_submissions(spark, forecast_paths)
     labels = read_list(spark, truth_path, LABELS, lenient=True)
     return Table(spark, f"{output_dir}/grades").replace(grade(submissions, labels))

@@ -16,8 +16,8 @@ from axlecast.models.store import BASE_VERSION, ModelStore, SavedModel
 from axlecast.operators.confusion import OUTCOMES, classification_report
 from axlecast.operators.ranking import as_tallies, average_precision, summarize_folds
 from axlecast.plans.examples import feature_matrix, split_examples
+from axlecast.scratch import checkpoint, materialize
 from axlecast.session import concurrently, small_frame
-from axlecast.sources.scratch import checkpoint, materialize
 from axlecast.sources.tables import Table
 
 _QUALITY_COLUMNS = (

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from axlecast.domain import SEED
 from axlecast.functions.arrays import running_sums
 from axlecast.operators.sampling import balancing_weights
+from axlecast.scratch import checkpoint
 from axlecast.session import shuffle_partitions
-from axlecast.sources.scratch import checkpoint
 
 # MLlib takes no missing values, so they rank above all real ones. Ranked lowest, a wagon of which
 # nothing is known would look as if it had no mileage left, and be sent to repair.

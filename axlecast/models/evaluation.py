@@ -16,8 +16,8 @@ from axlecast.operators.joins import union_all
 from axlecast.operators.ranking import as_tallies, average_precision
 from axlecast.operators.sampling import FOLDS
 from axlecast.operators.thresholds import best_thresholds, threshold_sweep
+from axlecast.scratch import checkpoint
 from axlecast.session import concurrently, small_frame
-from axlecast.sources.scratch import checkpoint
 
 _BACKTEST_SCHEMA = "seq bigint, wagnum bigint, label_month date, label int, train_rows bigint, probability double"
 

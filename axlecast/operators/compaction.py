@@ -12,7 +12,7 @@ from pyspark.sql.types import IntegralType, StringType
 from axlecast.functions.checks import first_that_applies
 from axlecast.operators.joins import lookup_small
 from axlecast.operators.ordered import number_rows
-from axlecast.sources.scratch import checkpoint
+from axlecast.scratch import checkpoint
 
 _INTEGER_LIMITS = {"tinyint": np.iinfo(np.int8), "smallint": np.iinfo(np.int16), "int": np.iinfo(np.int32)}
 _INTEGER_TYPES = (*_INTEGER_LIMITS, "bigint")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from axlecast.operators.joins import lookup_small
 from axlecast.operators.ordered import number_rows, scan
-from axlecast.sources.scratch import checkpoint
+from axlecast.scratch import checkpoint
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

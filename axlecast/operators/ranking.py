@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from axlecast.functions.ratios import f1, ratio_or_zero
 from axlecast.operators.joins import lookup_small
 from axlecast.operators.ordered import scan
-from axlecast.sources.scratch import checkpoint
+from axlecast.scratch import checkpoint
 
 SUMMARY_BINS = 8_192
 _UNIFORM_STEPS = 2**53

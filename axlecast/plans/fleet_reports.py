@@ -13,7 +13,7 @@ from axlecast.operators.ranking import as_tallies, ranking_quality
 from axlecast.plans import cleaning, panel
 from axlecast.plans.cleaning import WAGON_MONTH
 from axlecast.plans.examples import labelled_by_horizon, with_previous_month
-from axlecast.sources.scratch import checkpoint
+from axlecast.scratch import checkpoint
 
 _PACE_DAYS = 30
 # 2**13 registers give a standard error of about 1.1 %, in 8 KB per group.

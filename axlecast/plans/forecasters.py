@@ -14,7 +14,7 @@ from axlecast.operators.ranking import average_precision, summarize_folds
 from axlecast.plans import cleaning
 from axlecast.plans.cleaning import WAGON_MONTH
 from axlecast.plans.examples import per_horizon
-from axlecast.sources.scratch import checkpoint
+from axlecast.scratch import checkpoint
 
 FORECASTER = ["model", "horizon"]
 

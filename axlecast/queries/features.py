@@ -11,10 +11,10 @@ from axlecast.domain import DEFAULT_PERIOD, Period
 from axlecast.jobs import features as jobs
 from axlecast.plans import examples, features, panel
 from axlecast.plans.cleaning import WAGON_MONTH
+from axlecast.scratch import scratch_folder
 from axlecast.sources.deliveries import Deliveries
 from axlecast.sources.replay import as_deliveries
 from axlecast.sources.schemas import FLEET_SOURCES, LABELS, MOVEMENTS, PARAMS, READINGS, REQUESTS
-from axlecast.sources.scratch import scratch_folder
 from axlecast.sources.snapshot import read_fleet, read_table, read_tables
 
 

@@ -8,10 +8,10 @@ from axlecast.jobs import grading, scoring
 from axlecast.operators import confusion, ranking, thresholds
 from axlecast.plans import forecasters
 from axlecast.plans.forecasters import FORECASTER
+from axlecast.scratch import scratch_folder
 from axlecast.sources.deliveries import Deliveries
 from axlecast.sources.replay import as_deliveries, as_forecast_files
 from axlecast.sources.schemas import LABELS, PARAMS, SCORES, SUBMISSIONS
-from axlecast.sources.scratch import scratch_folder
 from axlecast.sources.snapshot import read_table, read_tables
 
 

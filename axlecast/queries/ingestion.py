@@ -10,9 +10,9 @@ from axlecast.jobs import loading
 from axlecast.operators.compaction import numeric_ranges
 from axlecast.operators.joins import union_all
 from axlecast.plans import cleaning
+from axlecast.scratch import scratch_folder
 from axlecast.sources import schemas
 from axlecast.sources.replay import as_deliveries
-from axlecast.sources.scratch import scratch_folder
 from axlecast.sources.snapshot import read_table, read_tables
 
 

@@ -16,11 +16,11 @@ from axlecast.operators.joins import union_all
 from axlecast.operators.sampling import with_class_weights
 from axlecast.plans import examples
 from axlecast.queries.features import monthly_features, store_training_table
+from axlecast.scratch import checkpoint, scratch_folder
 from axlecast.session import concurrently
 from axlecast.sources.deliveries import Deliveries
 from axlecast.sources.replay import as_deliveries
 from axlecast.sources.schemas import FLEET_SOURCES, LABELS, READINGS, REQUESTS
-from axlecast.sources.scratch import checkpoint, scratch_folder
 from axlecast.sources.snapshot import read_table, read_tables
 
 # Each query fits its models afresh, so they get a short budget: later trees add little held-out

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from axlecast.domain import DEFAULT_PERIOD
 from axlecast.queries.modelling import store_features_and_models
+from axlecast.scratch import scratch_folder
 from axlecast.sources.replay import as_inbox
 from axlecast.sources.schemas import CARGO, LABELS, MOVEMENTS, READINGS, REQUESTS, RUNNING_REPAIRS, SCORES
-from axlecast.sources.scratch import scratch_folder
 from axlecast.sources.snapshot import table_path
 from axlecast.streaming import forecasts, mileage, reports
 

@@ -7,7 +7,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from axlecast.sources import files
+from axlecast import files
 
 _choosing_folder = Lock()
 

@@ -36,6 +36,11 @@ def read_csv(
     return source.conform(rows)
 
 
+def has_quoted_line_breaks(spark: SparkSession, paths: list[str]) -> bool:
+    """Whether any line leaves a quote open, so that the files must be read as ``multi_line``."""
+    return spark.read.text(paths).where(F.regexp_count("value", F.lit('"')) % 2 == 1).count() > 0
+
+
 def read_list(spark: SparkSession, path: str, source: Source, *, lenient: bool = False) -> DataFrame:
     """``read_csv`` for labels or requests, which fails at once if the header lacks a column.
 

@@ -12,8 +12,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from axlecast import files
 from axlecast.session import concurrently, small_frame
-from axlecast.sources import files
 from axlecast.sources.csv_files import DIALECT, read_csv
 from axlecast.sources.schemas import FLEET_SOURCES, DeliveryError, FleetData, Source
 

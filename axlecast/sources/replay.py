@@ -7,13 +7,13 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
+from axlecast import files
+from axlecast.scratch import scratch_folder
 from axlecast.session import concurrently
-from axlecast.sources import files
 from axlecast.sources.csv_files import folder_name, write_csv
 from axlecast.sources.deliveries import writer
 from axlecast.sources.inbox import Inbox
 from axlecast.sources.schemas import Source
-from axlecast.sources.scratch import scratch_folder
 from axlecast.sources.snapshot import read_table
 
 

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from axlecast.sources import files
+from axlecast import files
 
 
 class Version(NamedTuple):

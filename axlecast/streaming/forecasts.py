@@ -16,9 +16,9 @@ from axlecast.operators.joins import lookup_small, union_all
 from axlecast.plans.cleaning import WAGON_MONTH
 from axlecast.plans.examples import scoring_table
 from axlecast.plans.forecasters import FORECASTER, at_fixed_thresholds, scored_labels
+from axlecast.scratch import checkpoint
 from axlecast.sources.inbox import Inbox
 from axlecast.sources.schemas import LABELS, REQUESTS, SCORES
-from axlecast.sources.scratch import checkpoint
 from axlecast.sources.tables import Table
 from axlecast.streaming.sinks import FILED_UNDER, StreamJob, filed_by, monthly_table, read_same_months
 

@@ -10,9 +10,9 @@ from axlecast.operators.joins import lookup_small, union_all
 from axlecast.plans import cleaning
 from axlecast.plans.cleaning import WAGON_MONTH
 from axlecast.plans.month_ends import summarize_months, usage_from_summaries
+from axlecast.scratch import checkpoint
 from axlecast.sources.inbox import Inbox
 from axlecast.sources.schemas import READINGS
-from axlecast.sources.scratch import checkpoint
 from axlecast.sources.tables import KeyedTable
 from axlecast.streaming.sinks import FILED_UNDER, StreamJob, filed_by, monthly_table, read_same_months
 

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from axlecast.functions.checks import month_of
 from axlecast.operators.joins import join_null_safe
-from axlecast.sources.scratch import checkpoint
+from axlecast.scratch import checkpoint
 from axlecast.sources.tables import Table
 
 FILED_UNDER = "filed_under"

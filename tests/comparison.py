@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 
 
 def run_sql(sql: str, tables_dir: str) -> pa.Table:
-    with duckdb.connect() as database:
+    # The SQL multiplies out repeated days. Should that outgrow memory, it fails rather than fill the disk.
+    with duckdb.connect(config={"temp_directory": "", "memory_limit": "8GB"}) as database:
         for table in Path(tables_dir).glob("*.parquet"):
             database.read_parquet(str(table)).create_view(table.stem)
         return database.sql(sql).to_arrow_table()

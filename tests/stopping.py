@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from axlecast.sources import files
+from axlecast import files
 
 
 @contextmanager

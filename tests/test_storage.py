@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from axlecast.domain import DEFAULT_PERIOD
 from axlecast.jobs import features, loading, scoring
+from axlecast.scratch import scratch_folder
 from axlecast.session import small_frame
 from axlecast.sources import schemas, tables
 from axlecast.sources.csv_files import read_csv, read_list
 from axlecast.sources.deliveries import Deliveries
 from axlecast.sources.replay import as_deliveries
 from axlecast.sources.schemas import DeliveryError
-from axlecast.sources.scratch import scratch_folder
 from axlecast.sources.snapshot import read_table
 from axlecast.sources.tables import KeyedTable, Table
 from tests.comparison import assert_same_rows
