@@ -14,12 +14,3 @@ def count_at_most(ascending: Column, value: Column, max_length: int) -> Column:
         return F.when(F.try_element_at(ascending, passed + stride) <= value, passed + stride).otherwise(passed)
 
     return F.aggregate(strides, F.lit(0), advance)
-
-
-def running_sums(values: Column) -> Column:
-    """For each position in an array of doubles, the sum of the elements up to it."""
-
-    def extend(sums: Column, value: Column) -> Column:
-        return F.array_append(sums, F.coalesce(F.try_element_at(sums, F.lit(-1)), F.lit(0.0)) + value)
-
-    return F.aggregate(values, F.array().cast("array<double>"), extend)

@@ -12,11 +12,10 @@ from math import ceil
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from axlecast.domain import SEED
-from axlecast.functions.arrays import running_sums
 from axlecast.operators.sampling import balancing_weights
 from axlecast.scratch import checkpoint
 from axlecast.session import shuffle_partitions
@@ -111,12 +110,14 @@ class BoostedTrees:
     def score_by_round(self, examples: DataFrame) -> DataFrame:
         """Each example once per ``round_no``, with its ``log_odds`` after that many trees; each tree is run once."""
         leaf_values = F.from_json(F.lit(json.dumps(self._leaf_values())), "array<array<double>>")
-        steps = F.transform("_output", lambda leaf, tree: leaf_values[tree][leaf.cast("int")])
+        step = leaf_values[F.col("_tree")][F.col("_leaf").cast("int")]
+        so_far = Window.partitionBy("seq").orderBy("_tree").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        # The examples are shuffled before they multiply, which leaves the window nothing to shuffle.
         return (
-            self._apply(examples, "leafCol")
-            .select(*examples.columns, F.posexplode(running_sums(steps)).alias("_tree", "_margin"))
-            .withColumns({"round_no": F.col("_tree") + 1, "log_odds": _log_odds(F.col("_margin"))})
-            .drop("_tree", "_margin")
+            self._apply(examples.repartition("seq"), "leafCol")
+            .select(*examples.columns, F.posexplode("_output").alias("_tree", "_leaf"))
+            .withColumns({"round_no": F.col("_tree") + 1, "log_odds": _log_odds(F.sum(step).over(so_far))})
+            .drop("_tree", "_leaf")
         )
 
     def truncated(self, rounds: int) -> BoostedTrees:
@@ -130,14 +131,14 @@ class BoostedTrees:
         return BoostedTrees(GBTClassificationModel(shorter))
 
     def _apply(self, examples: DataFrame, output_param: str) -> DataFrame:
-        """Run the model for just one of its vector outputs, returned as the array ``_output``."""
-        columns = dict.fromkeys(("predictionCol", "probabilityCol", "rawPredictionCol", "leafCol"), "")
-        columns |= {"featuresCol": "_vector", output_param: "_output"}
+        """Add one of the model's vector outputs as the array ``_output``. The dropped label is never computed."""
+        columns = dict.fromkeys(("probabilityCol", "rawPredictionCol", "leafCol"), "")
+        columns |= {"featuresCol": "_vector", "predictionCol": "_label", output_param: "_output"}
         applied = self.model.transform(
             examples.withColumn("_vector", array_to_vector(without_missing())),
             {self.model.getParam(name): column for name, column in columns.items()},
         )
-        return applied.withColumn("_output", vector_to_array("_output")).drop("_vector")
+        return applied.withColumn("_output", vector_to_array("_output")).drop("_vector", "_label")
 
     def _leaf_values(self) -> list[list[float]]:
         """Each tree's weighted leaf values. Its text lists them in the order in which MLlib numbers leaves."""

@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from axlecast.functions.checks import month_of
-from axlecast.operators.joins import join_null_safe
+from axlecast.operators.joins import join_null_safe, lookup_small
 from axlecast.scratch import checkpoint
 from axlecast.sources.tables import Table
 
 FILED_UNDER = "filed_under"
 
+_SMALL_BATCH_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -73,5 +75,9 @@ def append_unseen(table: Table, distinct_rows: DataFrame, day: str, tag: str) ->
     fresh = filed_by(distinct_rows, day)
     if table.exists():
         fresh = checkpoint(fresh)
-        fresh = join_null_safe(fresh, read_same_months(table, fresh), distinct_rows.columns, "left_anti")
+        seen = read_same_months(table, fresh)
+        if fresh.count() <= _SMALL_BATCH_ROWS:
+            # Picking out the matches first spares a small micro-batch the shuffle of whole stored months.
+            seen = lookup_small(seen, fresh, distinct_rows.columns, "left_semi", null_safe=True)
+        fresh = join_null_safe(fresh, seen, distinct_rows.columns, "left_anti")
     table.append(fresh, tag)
