@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, as other file system libraries need it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     system, location = _locate(spark, pattern)
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
@@ -63,3 +69,15 @@ def make_transient_folder(spark: SparkSession, parent: str) -> str:
     system.mkdirs(location)
     system.deleteOnExit(location)
     return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder with a fresh name, which goes away when the ``with`` block ends."""
+    path = make_transient_folder(spark, parent)
+    system, location = _locate(spark, path)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)

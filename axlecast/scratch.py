@@ -3,7 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from pathlib import Path
 from threading import Lock
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +25,7 @@ def _shared_folder(spark: SparkSession) -> str:
         if not folder:
             if context.master.partition("[")[0] != "local":
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-            folder = tempfile.mkdtemp(prefix="axlecast-")
+            folder = files.make_transient_folder(spark, f"file:{Path(tempfile.gettempdir()).as_posix()}")
         if not context.getCheckpointDir():
             context.setCheckpointDir(folder)
     return folder
@@ -39,7 +44,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute wide rows once, as Parquet, so that later readers can skip the columns they don't need."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return Workspace(rows.sparkSession, scratch_folder(rows.sparkSession)).store(rows)
+
+
+@dataclass(frozen=True)
+class Workspace:
+    """A scratch folder for the intermediate tables of one computation."""
+
+    spark: SparkSession
+    folder: str
+
+    def new_path(self) -> str:
+        return f"{self.folder}/{uuid4().hex}"
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        path = self.new_path()
+        rows.write.parquet(path, compression="zstd")
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Workspace]:
+    """A workspace that is given up when the ``with`` block ends. No result may still read from it then."""
+    with files.temporary_folder(spark, _shared_folder(spark)) as folder:
+        yield Workspace(spark, folder)
