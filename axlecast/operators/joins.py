@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from axlecast.operators.sieve import sieve
 from axlecast.operators.skew import find_cuts, key_hash
+from axlecast.scratch import Workspace
 
 MAX_BROADCAST_BYTES = 32 * 1024**2
 
@@ -68,11 +71,39 @@ def lookup(
     return salted_join(facts, dimension, on, how, salt_count(facts, on), null_safe=null_safe)
 
 
+class Dimension(NamedTuple):
+    """A table that is usually small, with its measured size in bytes."""
+
+    rows: DataFrame
+    size: int
+
+    @classmethod
+    def measure(cls, rows: DataFrame) -> Dimension:
+        """For rows that are cheap to compute a second time."""
+        return cls(rows, rows.select(_total_size()).first()[0])
+
+    @classmethod
+    def store(cls, rows: DataFrame, work: Workspace) -> Dimension:
+        """Compute the rows once, and measure them while they are written."""
+        measured = Observation()
+        stored = work.store(rows.observe(measured, _total_size()))
+        return cls(stored, measured.get["size"])
+
+    def join_to(self, facts: DataFrame, on: Sequence[str], how: str = "left", *, null_safe: bool = False) -> DataFrame:
+        """A broadcast join if the dimension fits. Else ``lookup``, sparing the shuffle of facts that it would drop."""
+        if self.size <= MAX_BROADCAST_BYTES:
+            return salted_join(facts, F.broadcast(self.rows), on, how, None, null_safe=null_safe)
+        if how in ("inner", "left_semi"):
+            facts = sieve(facts, self.rows, on)
+        return lookup(facts, self.rows, on, how, null_safe=null_safe)
+
+
 def lookup_small(
     facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left", *, null_safe: bool = False
 ) -> DataFrame:
     """``lookup`` for a dimension that is usually small: it is measured, and broadcast if it fits."""
-    size = dimension.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size > MAX_BROADCAST_BYTES:
-        return lookup(facts, dimension, on, how, null_safe=null_safe)
-    return salted_join(facts, F.broadcast(dimension), on, how, None, null_safe=null_safe)
+    return Dimension.measure(dimension).join_to(facts, on, how, null_safe=null_safe)
+
+
+def _total_size() -> Column:
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0)).alias("size")
