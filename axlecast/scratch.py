@@ -13,6 +13,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from axlecast import files
+from axlecast.session import shuffle_partitions
+
+MIN_FILE_BYTES = 2 * 1024**2
 
 _choosing_folder = Lock()
 
@@ -44,7 +47,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute wide rows once, as Parquet, so that later readers can skip the columns they don't need."""
-    return Workspace(rows.sparkSession, scratch_folder(rows.sparkSession)).store(rows)
+    return Workspace.lasting(rows.sparkSession).store(rows)
 
 
 @dataclass(frozen=True)
@@ -54,12 +57,17 @@ class Workspace:
     spark: SparkSession
     folder: str
 
+    @classmethod
+    def lasting(cls, spark: SparkSession) -> Workspace:
+        """One that lasts as long as the application, for tables that a lazy result still reads."""
+        return cls(spark, scratch_folder(spark))
+
     def new_path(self) -> str:
         return f"{self.folder}/{uuid4().hex}"
 
     def store(self, rows: DataFrame) -> DataFrame:
         path = self.new_path()
-        rows.write.parquet(path, compression="zstd")
+        _in_few_files(rows).write.parquet(path, compression="zstd")
         return self.spark.read.schema(rows.schema).parquet(path)
 
 
@@ -68,3 +76,20 @@ def workspace(spark: SparkSession) -> Iterator[Workspace]:
     """A workspace that is given up when the ``with`` block ends. No result may still read from it then."""
     with files.temporary_folder(spark, _shared_folder(spark)) as folder:
         yield Workspace(spark, folder)
+
+
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    """Unless Spark merges small shuffle partitions itself, a small table would become a tiny file for each of them.
+
+    The rows are computed in all partitions as before, and only then gathered for writing.
+    """
+    spark = rows.sparkSession
+    if all(spark.conf.get(f"spark.sql.adaptive.{name}") == "true" for name in ("enabled", "coalescePartitions.enabled")):
+        return rows
+    execution = rows._jdf.queryExecution()
+    inputs = execution.optimizedPlan().collectLeaves()
+    input_bytes = sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
+    file_count = input_bytes // MIN_FILE_BYTES + 1
+    if 2 * file_count < shuffle_partitions(spark) and "hashpartitioning" in execution.executedPlan().toString():
+        return rows.repartition(file_count)
+    return rows
