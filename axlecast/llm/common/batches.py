@@ -6,11 +6,16 @@ from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
 CHUNK_BYTES = 4 * 1024**2
 
+_LONG_WORD_BYTES = 48
+_LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+
 
 def spans(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive runs of items. A run's sizes add up to less than ``limit`` plus its last item's."""
@@ -41,6 +46,39 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return (words, owners) if is_word.all() else (words.filter(is_word), owners[is_word])
 
 
+def hash_words(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word. All words are hashed side by side, eight bytes at a time."""
+    sizes = byte_sizes(words)
+    starts = offsets(sizes)[:-1]
+    content = pa.concat_arrays([words, pa.array([" " * 8], words.type)]).buffers()[2]
+    eights = np.ndarray(sizes.sum() + 1, "<u8", content, strides=(1,))
+    hashes = mixed(eights[starts] & _LOW_BYTES[np.minimum(sizes, 8)]) + sizes.view(np.uint64)
+    longer = np.flatnonzero(sizes > 8)
+    for done in range(8, _LONG_WORD_BYTES, 8):
+        left = sizes[longer] - done
+        hashes[longer] = mixed(hashes[longer] ^ (eights[starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)]))
+        longer = longer[left > 8]
+    hashes[longer] = [xxh3_64_intdigest(words[index].as_buffer()) for index in longer]
+    return hashes
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Scramble 64-bit values in place, one to one, by the finaliser of SplitMix64."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values ^= values >> shift
+        values *= np.uint64(factor)
+    values ^= values >> 31
+    return values
+
+
+def distinct_words(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The different words, told apart by their hashes, and for each of ``words`` its index among them."""
+    codes, hashes = pd.factorize(hash_words(words), size_hint=len(words) // 4)
+    examples = np.empty(len(hashes), np.intp)
+    examples[codes] = np.arange(len(codes))
+    return words.take(examples), codes
+
+
 def offsets(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths)])

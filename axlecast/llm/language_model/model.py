@@ -77,7 +77,7 @@ def _score_listed(
         log_counts = np.log10(encoded.counts + 1)
         in_family = encoded.word_symbols < FAMILIES
         shares = log_counts[in_family] - np.log10(family_totals)[encoded.word_symbols[in_family]]
-        likelihoods = Trellis(table.value, encoded.symbols, encoded.lengths).log10_likelihoods()
+        likelihoods = Trellis(encoded.symbols, encoded.lengths).log10_likelihoods(table.value)
         n_unlisted = per_text(encoded.owners[encoded.counts == 0])
         yield pa.record_batch(
             {

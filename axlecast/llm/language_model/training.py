@@ -27,7 +27,7 @@ TRELLIS_BYTES = 2**20
 _LIKELIHOOD_ROW = -1
 
 
-def train_language_model(docs: DataFrame, themes: int = 6, iterations: int = 6, seed: int = 0) -> LanguageModel:
+def train_language_model(docs: DataFrame, themes: int = 6, iterations: int = 4, seed: int = 0) -> LanguageModel:
     """Fit a hidden Markov model with ``2 * themes + 1`` states to all words of all texts.
 
     A text is its words, with A to Z in lower case, and then an end. Null counts as empty, long texts are taken
@@ -101,8 +101,7 @@ def _count_expected(batches: Iterable[pa.RecordBatch], table: Broadcast, states:
     counts = np.zeros((len(table.value) + 1, len(states)))
     for chunk in chunks(batches, "symbols", TRELLIS_BYTES):
         symbols = np.frombuffer(b"".join(chunk["symbols"].to_pylist()), np.uint16)
-        trellis = Trellis(table.value, symbols, byte_sizes(chunk["symbols"]) // symbols.itemsize)
-        counts[_LIKELIHOOD_ROW, 0] += trellis.log10_likelihoods().sum()
-        counts[:_LIKELIHOOD_ROW] += trellis.into_expected_counts()
+        trellis = Trellis(symbols, byte_sizes(chunk["symbols"]) // symbols.itemsize)
+        counts[_LIKELIHOOD_ROW, 0] += trellis.add_expected_counts(table.value, counts[:_LIKELIHOOD_ROW])
     used = np.flatnonzero(counts.any(axis=1))
     yield pa.record_batch([used, *np.ascontiguousarray(counts[used].T, np.float32)], names=["row", *states])

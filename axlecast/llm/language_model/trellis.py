@@ -8,6 +8,9 @@ import numpy as np
 
 from axlecast.llm.common.batches import offsets
 
+# Counts are added up in blocks that fit the processor's cache.
+_CACHED_TOKENS = 2_048
+
 
 def split_table(table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Views of the start, transition and emission parts of a table of parameters or counts.
@@ -20,15 +23,12 @@ def split_table(table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 class Trellis:
-    """Non-empty symbol sequences after the forward pass.
+    """Non-empty symbol sequences, laid out by time step with the longest first.
 
-    Their tokens are laid out by time step, longest sequence first, so that each step is one matrix product
-    over the sequences that are still running.
+    Each step of a recursion is then one matrix product over the sequences that are still running.
     """
 
-    def __init__(self, table: np.ndarray, symbols: np.ndarray, lengths: np.ndarray) -> None:
-        start, self._transition, emission = split_table(table)
-        self._shape = table.shape
+    def __init__(self, symbols: np.ndarray, lengths: np.ndarray) -> None:
         self._firsts = offsets(lengths)[:-1]
         running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
         step_starts = offsets(running)
@@ -39,38 +39,46 @@ class Trellis:
         self._symbols = np.empty(len(symbols), np.intp)
         self._symbols[self._places] = symbols
 
-        self._emitted = emission.take(self._symbols, axis=0)
-        self._alpha = self._emitted.copy()
-        self._scale = np.empty((len(symbols), 1), table.dtype)
-        ones = np.ones((len(start), 1), table.dtype)
-        prior = start[None, :]
-        for low, high in pairwise(self._step_starts):
-            alpha = self._alpha[low:high]
-            alpha *= prior[: high - low]
-            alpha /= alpha.dot(ones, self._scale[low:high])
-            prior = alpha.dot(self._transition)
-
-    def log10_likelihoods(self) -> np.ndarray:
+    def log10_likelihoods(self, table: np.ndarray) -> np.ndarray:
         """Each sequence's probability, summed over all paths of states. It is the product of its scale factors."""
-        return np.add.reduceat(np.log10(self._scale[self._places, 0], dtype=np.float64), self._firsts)
+        scale = self._forward(table, self._emitted(table))
+        return np.add.reduceat(np.log10(scale[self._places, 0]), self._firsts)
 
-    def into_expected_counts(self) -> np.ndarray:
-        """Run the backward pass, in place, and return how often each parameter is expected to have been used."""
-        counts = np.zeros(self._shape)
+    def add_expected_counts(self, table: np.ndarray, counts: np.ndarray) -> float:
+        """Add to ``counts`` how often each parameter is expected to have been used. Returns the log10 likelihood."""
         starts, moves, emissions = split_table(counts)
-        evidence, posterior = self._emitted, self._alpha
-        evidence /= self._scale
-        backwards = np.ascontiguousarray(self._transition.T)
-        ahead = evidence[:0]
+        transition = split_table(table)[1]
+        evidence = self._emitted(table)
+        posterior = evidence.copy()
+        scale = self._forward(table, posterior)
+        evidence /= scale
+        ahead, passed = evidence[:0], np.zeros_like(transition)
         for high, low in pairwise(reversed(self._step_starts)):
             going_on = posterior[low : low + len(ahead)]
-            moves += going_on.T.dot(ahead)
-            beta = ahead.dot(backwards)
+            passed += going_on.T.dot(ahead)
+            beta = ahead.dot(transition.T)
             going_on *= beta
-            evidence[low : low + len(ahead)] *= beta
             ahead = evidence[low:high]
-        moves *= self._transition
+            ahead[: len(beta)] *= beta
         starts += posterior[: len(self._firsts)].sum(axis=0)
-        for state in range(len(starts)):
-            emissions[:, state] = np.bincount(self._symbols, posterior[:, state], len(emissions))
-        return counts
+        moves += passed * transition
+        for first in range(0, len(posterior), _CACHED_TOKENS):
+            block = slice(first, first + _CACHED_TOKENS)
+            cells = self._symbols[block, None] * len(starts) + np.arange(len(starts))
+            np.add.at(emissions.reshape(-1), cells.ravel(), posterior[block].astype(counts.dtype).ravel())
+        return float(np.log10(scale).sum(dtype=np.float64))
+
+    def _emitted(self, table: np.ndarray) -> np.ndarray:
+        return split_table(table)[2].take(self._symbols, axis=0)
+
+    def _forward(self, table: np.ndarray, emitted: np.ndarray) -> np.ndarray:
+        """Turn each token's emission probabilities into its scaled forward probabilities, and return the scales."""
+        start, transition, _ = split_table(table)
+        scale, ones = np.empty((len(emitted), 1), table.dtype), np.ones((len(start), 1), table.dtype)
+        prior = start[None, :]
+        for low, high in pairwise(self._step_starts):
+            alpha = emitted[low:high]
+            alpha *= prior[: high - low]
+            alpha /= alpha.dot(ones, scale[low:high])
+            prior = alpha.dot(transition)
+        return scale

@@ -11,12 +11,13 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from axlecast.llm.common.batches import chunks, offsets, split_words
+from axlecast.llm.common.batches import CHUNK_BYTES, chunks, distinct_words, hash_words, offsets, split_words
 from axlecast.scratch import materialize
 
 # Symbols: the families, then the end of a text, then the words that have their own.
@@ -35,10 +36,10 @@ _SENTENCE_ENDS = np.frombuffer(b".!?", np.uint8)
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """``counts`` has every ``word`` with its ``family`` and ``count``; ``listed`` has the commonest, in order."""
+    """``counts`` has every ``word`` with its ``family`` and ``count``; ``listed`` has the commonest by hash."""
 
     counts: DataFrame
-    listed: pa.Table
+    listed: pd.DataFrame
     texts: int
     distinct_words: int
     symbol_counts: np.ndarray
@@ -59,8 +60,8 @@ class Vocabulary:
 
     def ends_sentence(self) -> np.ndarray:
         """For each symbol, whether its words end in a full stop or the like."""
-        own = self.listed.filter(pc.greater(self.listed["symbol"], END))
-        return np.concatenate([np.arange(FAMILIES), [0], own["family"].to_numpy()]) % 2 == 1
+        own_families = self.listed["family"][self.listed["symbol"] > END]
+        return np.concatenate([np.arange(FAMILIES), [0], own_families]) % 2 == 1
 
 
 def count_words(texts: DataFrame) -> Vocabulary:
@@ -74,15 +75,16 @@ def count_words(texts: DataFrame) -> Vocabulary:
     distinct_words = int(words.sum())
 
     is_common = (F.col("count") >= MIN_LISTED_SHARE * int(tokens.sum())) & (F.octet_length("word") <= MAX_LISTED_BYTES)
-    listed = counts.where(is_common).orderBy(F.desc("count"), "word").limit(LISTED_WORDS).toArrow().combine_chunks()
+    listed = counts.where(is_common).orderBy(F.desc("count"), "word").limit(LISTED_WORDS).toArrow()
     families, listed_counts = listed["family"].to_numpy(), listed["count"].to_numpy()
     own = min(OWN_SYMBOLS, int((listed_counts >= MIN_OWN_COUNT).sum()))
     np.subtract.at(tokens, families[:own], listed_counts[:own])
     np.subtract.at(words, families[:own], 1)
     symbols = np.concatenate([END + 1 + np.arange(own), families[own:]]).astype(np.uint16)
+    hashes = hash_words(listed["word"].combine_chunks())
     return Vocabulary(
         counts=counts.where(F.isnotnull("word")),
-        listed=listed.append_column("symbol", pa.array(symbols)),
+        listed=pd.DataFrame({"family": families, "count": listed_counts, "symbol": symbols}, hashes),
         texts=int(tokens[END]),
         distinct_words=distinct_words,
         symbol_counts=np.concatenate([tokens, listed_counts[:own]]),
@@ -96,9 +98,9 @@ class Encoded:
     For each word, ``owners`` has the index of its text and ``counts`` its count, or 0 if it isn't listed.
     """
 
-    def __init__(self, texts: pa.Array, listed: pa.Table) -> None:
+    def __init__(self, texts: pa.Array, listed: pd.DataFrame) -> None:
         words, self.owners = split_words(pc.ascii_lower(texts))
-        rank = pc.index_in(words, listed["word"]).fill_null(-1).to_numpy()
+        rank = listed.index.get_indexer(hash_words(words))
         self.counts = np.append(listed["count"].to_numpy(), 0)[rank]
         self.unlisted = words.filter(rank < 0)
         self.word_symbols = np.append(listed["symbol"].to_numpy(), np.uint16(0))[rank]
@@ -120,7 +122,7 @@ def _families(words: pa.Array) -> np.ndarray:
 
 def _tally_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema({"word": pa.string(), "family": pa.int32(), "count": pa.int64()})
-    for chunk in chunks(batches, "text"):
-        words, counts = split_words(pc.ascii_lower(chunk["text"]))[0].value_counts().flatten()
-        yield pa.record_batch([words, _families(words), counts], schema=schema)
+    for chunk in chunks(batches, "text", 3 * CHUNK_BYTES):
+        words, codes = distinct_words(split_words(pc.ascii_lower(chunk["text"]))[0])
+        yield pa.record_batch([words, _families(words), np.bincount(codes)], schema=schema)
         yield pa.record_batch([[None], [END], [chunk.num_rows]], schema=schema)
