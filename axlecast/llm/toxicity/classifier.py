@@ -16,14 +16,15 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from axlecast.llm.common.batches import rows_as_lists
+from axlecast.llm.common.batches import CHUNK_BYTES, byte_sizes, rows_as_lists, spans
 from axlecast.llm.common.columns import or_empty, pack, unpack
+from axlecast.llm.near_dedup.signatures import shingle_sets
 from axlecast.llm.toxicity.features import FEATURES, feature_matrix
 from axlecast.llm.toxicity.lexicon import FOLDS, learn_lexicon
 from axlecast.scratch import workspace
 
 THRESHOLD = 0.3
-MAX_EXAMPLES = 200_000
+MAX_EXAMPLES = 100_000
 EXAMPLES_PER_PARTITION = 20_000
 # With fewer examples of either class in the calibration fold, all folds serve both the trees and the calibration.
 MIN_CALIBRATION_EXAMPLES = 30
@@ -74,10 +75,7 @@ def train_toxicity_model(
     """
     spark = docs.sparkSession
     with workspace(spark) as work:
-        chosen = work.store(_chosen_labels(labels, max_examples, seed))
-        labelled = docs.select("doc_id", or_empty("text").alias("text")).join(F.broadcast(chosen), "doc_id")
-        # Folds go by text, so that no example is judged with a lexicon that was learnt from a copy of it.
-        examples = work.store(labelled.withColumn("fold", F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(FOLDS))))
+        examples = _distinct_examples(docs, work.store(_chosen_labels(labels, max_examples, seed)), work)
         counts = np.zeros((2, FOLDS), int)
         for label, fold, count in examples.groupBy("label", "fold").count().collect():
             counts[label, fold] = count
@@ -110,6 +108,25 @@ def _chosen_labels(labels: DataFrame, max_examples: int, seed: int) -> DataFrame
     return thinned.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label")).orderBy(draw).limit(max_examples)
 
 
+def _distinct_examples(docs: DataFrame, labels: DataFrame, work: Workspace) -> DataFrame:
+    """The documents of a bounded list of labels, each with a ``fold``; of those that share a fingerprint, the first.
+
+    Otherwise every rare word of a much-copied toxic text would look like an insult.
+    """
+    fingerprint = F.arrow_udf(_least_shingle, "long")("text")
+    labelled = docs.select("doc_id", or_empty("text").alias("text")).join(F.broadcast(labels), "doc_id")
+    examples = work.store(labelled.withColumn("fingerprint", fingerprint))
+    firsts = work.store(examples.groupBy("fingerprint", "label").agg(F.min("doc_id").alias("doc_id")))
+    fold = F.pmod(F.xxhash64("fingerprint"), F.lit(FOLDS))
+    return examples.join(F.broadcast(firsts), "doc_id", "left_semi").withColumn("fold", fold)
+
+
+def _least_shingle(texts: pa.Array) -> pa.Array:
+    """A hash that a text most likely shares with its near copies."""
+    sets = (members for span in spans(byte_sizes(texts), CHUNK_BYTES) for members in shingle_sets(texts[span], 3))
+    return pa.array([int(members[:1].sum()) >> 1 for members in sets], pa.int64())
+
+
 def _features(lexicon: Broadcast, weights_column: Column) -> Column:
     """The feature vector of ``text``, under the lexicon weights that each row names."""
 

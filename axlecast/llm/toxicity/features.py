@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from itertools import product
 from string import ascii_lowercase, punctuation
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from axlecast.llm.common.batches import CHUNK_BYTES, byte_sizes, spans, split_words
+from axlecast.llm.common.batches import CHUNK_BYTES, byte_sizes, distinct_words, offsets, spans, split_words
 
 # Pronouns of the second person in English, German, French and Spanish.
 SECOND_PERSON = (
@@ -21,13 +21,14 @@ SECOND_PERSON = (
 )
 # Digits and signs that are written in place of letters to get past word filters.
 LOOKALIKES = str.maketrans("013457@$!", "oieastasi", "._-*")
-STEM_LETTERS = 4
+STEM_LETTERS = (3, 4, 5, 6)
 NEAR_WORDS = 5
 STRONG_WEIGHT = 0.6
 
+LEXICONS = ("associated", "decisive")
 FEATURES = (
     "log_words",
-    *(f"{kind}_{name}" for kind in ("word", "stem") for name in ("density", "strong_density", "strong_hits", "peak")),
+    *map("_".join, product(LEXICONS, ("word", "stem"), ("density", "strong_density", "strong_hits", "peak"))),
     "second_person_density",
     "second_person_proximity",
     "aimed_hit_density",
@@ -49,54 +50,55 @@ class Words:
 
     def __init__(self, texts: pa.Array) -> None:
         words, self.owners = split_words(texts)
-        coded = words.dictionary_encode()
         self.texts = len(texts)
-        self.codes = coded.indices.to_numpy().astype(np.intp)
-        self.spellings = coded.dictionary
+        self.counts = np.bincount(self.owners, minlength=len(texts))
+        self.spellings, self.codes = distinct_words(words)
         cores = pc.utf8_trim(pc.utf8_lower(self.spellings), _EDGES)
         self.is_obfuscated = pc.match_substring_regex(cores, _OBFUSCATED)
-        plain = [_STRETCHED.sub(r"\1", _unmasked(core)) for core in cores.filter(self.is_obfuscated).to_pylist()]
+        plain = [_STRETCHED.sub(r"\1", core.translate(LOOKALIKES)) for core in cores.filter(self.is_obfuscated).to_pylist()]
         self.forms = pc.replace_with_mask(cores, self.is_obfuscated, pa.array(plain, cores.type))
 
-    def terms(self) -> dict[str, pa.Array]:
-        """For each spelling, what to look up in a lexicon: its plain form, and its first letters followed by a space."""
-        stems = pc.utf8_replace_slice(self.forms, STEM_LETTERS, np.iinfo(np.int32).max, " ")
-        return {"word": self.forms, "stem": stems}
+    def terms(self) -> list[pa.Array]:
+        """For each spelling, what to look up in a lexicon: its plain form, and its stems, marked with their length."""
+        end = np.iinfo(np.int32).max
+        return [self.forms, *(pc.utf8_replace_slice(self.forms, size, end, f" {size}") for size in STEM_LETTERS)]
 
-    def total(self, per_spelling: pa.Array | np.ndarray) -> np.ndarray:
-        """For each text, the sum over its words."""
-        return np.bincount(self.owners, np.asarray(per_spelling, np.float64)[self.codes], self.texts)
+    def look_up(self, terms: pa.Array) -> np.ndarray:
+        """For each of a spelling's terms, in a column, its index in ``terms`` or -1."""
+        return np.array([pc.index_in(own, terms).fill_null(-1) for own in self.terms()])
 
-
-def words_in_chunks(texts: pa.Array) -> Iterator[Words]:
-    return (Words(texts[span]) for span in spans(byte_sizes(texts), CHUNK_BYTES))
+    def per_text(self, per_spelling: pa.Array | np.ndarray, combine: np.ufunc = np.add) -> np.ndarray:
+        """For each text, the values of its words combined; 0 if it has none."""
+        combined, has_words = np.zeros(self.texts), self.counts > 0
+        per_word = np.asarray(per_spelling, np.float32).take(self.codes)
+        combined[has_words] = combine.reduceat(per_word, offsets(self.counts)[:-1][has_words])
+        return combined
 
 
 def feature_matrix(texts: pa.Array, terms: pa.Array, weights: np.ndarray) -> np.ndarray:
-    """One row of ``FEATURES`` per non-null text, for a lexicon of ``terms`` with ``weights`` from 0 to 1."""
-    blocks = (_features(words, terms, np.append(weights, 0)) for words in words_in_chunks(texts))
+    """One row of ``FEATURES`` per non-null text. Each of the ``terms`` has ``weights`` in the two ``LEXICONS``."""
+    or_zero = np.vstack([weights, np.zeros(len(LEXICONS))])
+    blocks = (_features(Words(texts[span]), terms, or_zero) for span in spans(byte_sizes(texts), 2 * CHUNK_BYTES))
     return np.vstack([np.empty((0, len(FEATURES))), *blocks])
 
 
 def _features(words: Words, terms: pa.Array, weights: np.ndarray) -> np.ndarray:
-    n_words = np.bincount(words.owners, minlength=words.texts)
+    n_words = np.maximum(words.counts, 1)
     lengths = pc.utf8_length(words.spellings).to_numpy()
-    n_chars = np.maximum(words.total(lengths), 1)
+    n_chars = np.maximum(words.per_text(lengths), 1)
 
     def rate(per_spelling: pa.Array | np.ndarray) -> np.ndarray:
-        return words.total(per_spelling) / np.maximum(n_words, 1)
+        return words.per_text(per_spelling) / n_words
 
-    found = {"log_words": np.log1p(n_words)}
-    is_hit = np.zeros(len(lengths), bool)
-    for kind, own_terms in words.terms().items():
-        weight = weights[pc.index_in(own_terms, terms).fill_null(-1).to_numpy()]
+    found = {"log_words": np.log(n_words)}
+    is_hit, entries = np.zeros(len(lengths), bool), words.look_up(terms)
+    for (column, lexicon), (unit, own) in product(enumerate(LEXICONS), [("word", entries[:1]), ("stem", entries[1:])]):
+        kind, weight = f"{lexicon}_{unit}", weights[:, column][own].max(axis=0)
         is_hit |= weight >= STRONG_WEIGHT
-        listed = np.flatnonzero((weight > 0)[words.codes])
         found[f"{kind}_density"] = rate(weight)
-        found[f"{kind}_strong_hits"] = words.total(weight >= STRONG_WEIGHT)
-        found[f"{kind}_strong_density"] = found[f"{kind}_strong_hits"] / np.maximum(n_words, 1)
-        found[f"{kind}_peak"] = np.zeros(words.texts)
-        np.maximum.at(found[f"{kind}_peak"], words.owners[listed], weight[words.codes[listed]])
+        found[f"{kind}_strong_hits"] = words.per_text(weight >= STRONG_WEIGHT)
+        found[f"{kind}_strong_density"] = found[f"{kind}_strong_hits"] / n_words
+        found[f"{kind}_peak"] = words.per_text(weight, np.maximum)
 
     is_pronoun = np.asarray(pc.is_in(words.forms, pa.array(SECOND_PERSON)))
     is_obfuscated = np.asarray(words.is_obfuscated)
@@ -108,10 +110,10 @@ def _features(words: Words, terms: pa.Array, weights: np.ndarray) -> np.ndarray:
     found |= {
         "second_person_density": rate(is_pronoun),
         "second_person_proximity": proximity,
-        "aimed_hit_density": aimed / np.maximum(n_words, 1),
-        "capital_rate": words.total(pc.count_substring_regex(words.spellings, r"\p{Lu}")) / n_chars,
+        "aimed_hit_density": aimed / n_words,
+        "capital_rate": words.per_text(pc.count_substring_regex(words.spellings, r"\p{Lu}")) / n_chars,
         "shouted_word_rate": rate(np.asarray(pc.utf8_is_upper(words.spellings)) & (lengths > 2)),
-        "punctuation_rate": words.total(pc.count_substring_regex(words.spellings, r"[\pP\pS]")) / n_chars,
+        "punctuation_rate": words.per_text(pc.count_substring_regex(words.spellings, r"[\pP\pS]")) / n_chars,
         "exclamation_rate": rate(pc.count_substring(words.spellings, "!")),
         "obfuscation_rate": rate(is_obfuscated),
         "obfuscated_hit_density": rate(is_obfuscated & is_hit),
@@ -119,10 +121,6 @@ def _features(words: Words, terms: pa.Array, weights: np.ndarray) -> np.ndarray:
     return np.column_stack([found[name] for name in FEATURES])
 
 
-def _unmasked(core: str) -> str:
-    return core.translate(LOOKALIKES)
-
-
 def _closeness(hits: np.ndarray, pronouns: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """For each hit, one over its distance in words from the nearest pronoun of the same text; 0 if there is none."""
     if not len(pronouns):

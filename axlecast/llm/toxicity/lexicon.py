@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -11,13 +12,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from axlecast.llm.common.batches import chunks
+from axlecast.llm.common.batches import CHUNK_BYTES, chunks, distinct_words
 from axlecast.llm.toxicity.features import Words
 
 FOLDS = 5
 MAX_TERMS = 50_000
 MAX_TERM_BYTES = 64
-MIN_TOXIC_TEXTS = 2
+# A text is evidence for a term once per different word that has it, but at most so often: too little on its own.
+MAX_EVIDENCE_PER_TEXT = 3
 # A term is listed if its weight closes this share of the gap between the rate of toxic texts and certainty.
 MIN_LIFT = 0.2
 CONFIDENCE_SIGMAS = 2
@@ -25,39 +27,54 @@ CONFIDENCE_SIGMAS = 2
 _TALLIES = [f"{label}_{fold}" for label in ("clean", "toxic") for fold in range(FOLDS)]
 
 
-def learn_lexicon(examples: DataFrame, toxic_rate: float, known_words: Sequence[str] = ()) -> tuple[pa.Array, np.ndarray]:
-    """At most ``MAX_TERMS`` terms from examples with ``text``, ``label`` and ``fold``, after any ``known_words``.
+def learn_lexicon(examples: DataFrame, toxic_rate: float, known_words: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
+    """The ``known_words`` and at most ``MAX_TERMS`` terms from examples with ``text``, ``label`` and ``fold``.
 
-    A term's weight is a lower confidence bound on the share of toxic texts among those that have it. Column f of
-    the weights is learnt without fold f, so that an example's features never depend on its own label. The last
-    column is learnt from all folds. Known words weigh 1 throughout.
+    A term's *associated* weight is a lower confidence bound on the toxic share of its evidence. Harmless words get
+    one too if they happen to go with insults. So a term has that weight as a *decisive* one only if it is the
+    weightiest of some toxic text. Known words weigh 1 throughout.
+
+    Weights are indexed by term, fold and lexicon. Those of a fold are learnt without it, so that an example's
+    features never depend on its own label. After the folds come the weights from all examples.
     """
+    examples = examples.select("text", "label", "fold")
+    terms, associated = _associated_terms(examples, toxic_rate)
+    decisive = np.zeros_like(associated)
+    votes = examples.where(F.col("label") == 1).mapInArrow(
+        partial(_weightiest_terms, terms=terms, weights=associated), "term long, fold long"
+    )
+    chosen = tuple(column.to_numpy() for column in votes.distinct().toArrow().columns)
+    decisive[chosen] = associated[chosen]
+
+    known = Words(pa.array(known_words, pa.string())).forms
+    weights = np.stack([associated, decisive], axis=2)
+    return pa.concat_arrays([known, terms]), np.vstack([np.ones((len(known), *weights.shape[1:])), weights])
+
+
+def _associated_terms(examples: DataFrame, toxic_rate: float) -> tuple[pa.Array, np.ndarray]:
     schema = ", ".join(["term string", *(f"{name} int" for name in _TALLIES)])
-    tallies = examples.select("text", "label", "fold").mapInArrow(_tally_terms, schema)
-    counts = tallies.groupBy("term").agg(*(F.sum(name).alias(name) for name in _TALLIES))
+    counts = examples.mapInArrow(_tally_terms, schema).groupBy("term").sum(*_TALLIES).toDF("term", *_TALLIES)
 
     def weight(left_out: int) -> Column:
-        clean, toxic = (_texts(label, left_out) for label in ("clean", "toxic"))
+        clean, toxic = (_evidence(label, left_out) for label in ("clean", "toxic"))
         bound = _wilson_lower_bound(toxic, clean)
-        is_listed = (toxic >= MIN_TOXIC_TEXTS) & (bound >= toxic_rate + MIN_LIFT * (1 - toxic_rate))
+        is_listed = (toxic > MAX_EVIDENCE_PER_TEXT) & (bound >= toxic_rate + MIN_LIFT * (1 - toxic_rate))
         return F.when(is_listed, bound).otherwise(0.0)
 
     learnt = (
-        counts.where(_texts("toxic", FOLDS) >= MIN_TOXIC_TEXTS)
+        counts.where(_evidence("toxic", FOLDS) > MAX_EVIDENCE_PER_TEXT)
         .select("term", F.array(*map(weight, range(FOLDS + 1))).alias("weights"))
         .withColumn("best", F.array_max("weights"))
         .where(F.col("best") > 0)
-        .orderBy(F.desc("best"), "term")
+        .orderBy(F.desc("best"), F.desc("term"))
         .limit(MAX_TERMS)
         .toArrow()
     )
-    known = Words(pa.array(known_words, pa.string())).forms
     weights = pc.list_flatten(learnt["weights"]).to_numpy().reshape(-1, FOLDS + 1)
-    terms = pa.concat_arrays([known, *learnt["term"].cast(pa.string()).chunks])
-    return terms, np.vstack([np.ones((len(known), FOLDS + 1)), weights])
+    return learnt["term"].cast(pa.string()).combine_chunks(), weights
 
 
-def _texts(label: str, left_out: int) -> Column:
+def _evidence(label: str, left_out: int) -> Column:
     return sum(F.col(f"{label}_{fold}") for fold in range(FOLDS) if fold != left_out)
 
 
@@ -68,15 +85,31 @@ def _wilson_lower_bound(successes: Column, failures: Column) -> Column:
 
 
 def _tally_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each term, the number of texts that have it, by label and fold."""
-    for chunk in chunks(batches, "text"):
+    """For each term, its evidence by label and fold."""
+    for chunk in chunks(batches, "text", 2 * CHUNK_BYTES):
         words = Words(chunk["text"])
         tally_of_text = chunk["label"].to_numpy() * FOLDS + chunk["fold"].to_numpy()
-        for terms in words.terms().values():
-            coded = terms.dictionary_encode()
-            occurrences = coded.indices.to_numpy().astype(np.int64)[words.codes] * words.texts + words.owners
-            term, text = np.divmod(pd.unique(occurrences), words.texts)
-            cells = len(coded.dictionary) * len(_TALLIES)
-            tallies = np.bincount(tally_of_text[text] * len(coded.dictionary) + term, minlength=cells).astype(np.int32)
-            batch = pa.record_batch([coded.dictionary, *np.split(tallies, len(_TALLIES))], names=["term", *_TALLIES])
-            yield batch.filter(pc.less_equal(pc.binary_length(batch["term"]), MAX_TERM_BYTES))
+        form_codes = distinct_words(words.forms)[1]
+        first_spellings = np.unique(form_codes, return_index=True)[1][form_codes]
+        spellings, owners = np.divmod(pd.unique(first_spellings[words.codes] * words.texts + words.owners), words.texts)
+        for terms in words.terms():
+            distinct, codes = distinct_words(terms)
+            pairs, forms = np.unique(codes[spellings] * words.texts + owners, return_counts=True)
+            term, text = np.divmod(pairs, words.texts)
+            cells, evidence = tally_of_text[text] * len(distinct) + term, np.minimum(forms, MAX_EVIDENCE_PER_TEXT)
+            tallies = np.bincount(cells, evidence, len(distinct) * len(_TALLIES)).astype(np.int32)
+            batch = pa.record_batch([distinct, *np.split(tallies, len(_TALLIES))], names=["term", *_TALLIES])
+            yield batch.filter(pc.less_equal(pc.binary_length(distinct), MAX_TERM_BYTES))
+
+
+def _weightiest_terms(batches: Iterable[pa.RecordBatch], terms: pa.Array, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """For each fold's weights, the terms that are the weightiest of a text outside that fold. Earlier terms win ties."""
+    for chunk in chunks(batches, "text"):
+        words = Words(chunk["text"])
+        entries = words.look_up(terms)
+        for fold, own_weights in enumerate(weights.T):
+            ascending = np.argsort(-own_weights, kind="stable")[::-1]
+            ranks = np.append(np.argsort(ascending) + 1, 0)
+            highest = words.per_text(ranks[entries].max(axis=0), np.maximum).astype(int)
+            winners = ascending[np.unique(highest[(highest > 0) & (chunk["fold"].to_numpy() != fold)]) - 1]
+            yield pa.record_batch({"term": winners, "fold": np.full(len(winners), fold)})
