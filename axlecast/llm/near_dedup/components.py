@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from axlecast.operators.joins import lookup
+from axlecast.operators.joins import Dimension
 from axlecast.scratch import Workspace
 
 
@@ -20,11 +20,11 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     edges = work.store(downwards.where(F.col("high") > F.col("low")).distinct())
     while not _is_stars(edges):
         # Each edge moves from its lower node to that node's lowest neighbour.
-        lowest = work.store(_lowest_neighbours(edges)).withColumnRenamed("high", "low")
-        edges = work.store(lookup(edges, lowest, ["low"]).select("high", F.coalesce("lowest", "low").alias("low")))
+        lowest = Dimension.store(_lowest_neighbours(edges).withColumnRenamed("high", "low"), work)
+        edges = work.store(lowest.join_to(edges, ["low"]).select("high", F.coalesce("lowest", "low").alias("low")))
         # Each node keeps the edge to its lowest neighbour, and hands its other lower neighbours over to that one.
         handed_over = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-        joined = lookup(edges, work.store(_lowest_neighbours(edges)), ["high"], "inner")
+        joined = Dimension.store(_lowest_neighbours(edges), work).join_to(edges, ["high"], "inner")
         edges = work.store(joined.select(handed_over.alias("high"), F.col("lowest").alias("low")).distinct())
     return edges.union(edges.select("low", "low").distinct()).toDF("node", "component")
 

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from axlecast.llm.common.batches import as_lists, chunks
 from axlecast.llm.common.columns import nulls_last, or_empty, pack, unpack
-from axlecast.llm.common.sieve import sieve
 from axlecast.llm.near_dedup.components import connected_components
 from axlecast.llm.near_dedup.links import Verifier, form_circles
 from axlecast.llm.near_dedup.signatures import MinMaxHasher, shingle_sets
-from axlecast.operators.joins import lookup, lookup_small
+from axlecast.operators.joins import Dimension, lookup_small
+from axlecast.operators.sieve import sieve
 from axlecast.scratch import materialize, workspace
 
 # Small enough for a chunk's shingles to stay in the processor's cache through all permutations.
@@ -49,9 +49,8 @@ def find_near_duplicates(
             .withColumn("node", F.monotonically_increasing_id())
         )
         circles = form_circles(nodes, work)
-        needed = work.store(nodes.select("node", "digest").join(circles, "node", "left_semi"))
-        fetched = sieve(texts, needed, ["digest"]).groupBy("digest").agg(F.first("text").alias("text"))
-        node_texts = work.store(fetched.join(needed, "digest").select("node", "text"))
+        needed = Dimension.store(nodes.select("node", "digest").join(circles, "node", "left_semi"), work)
+        node_texts = work.store(needed.join_to(texts, ["digest"], "inner").groupBy("node").agg(F.first("text").alias("text")))
         components = connected_components(Verifier(width, percent, **tile_limits).links(circles, node_texts, work), work)
 
         grouped = work.store(
@@ -60,11 +59,11 @@ def find_near_duplicates(
             .select("digest", "doc_id", "copies", F.coalesce("component", "node").alias("component"))
         )
         summary = F.min(nulls_last("doc_id", "digest")).alias("first"), F.sum("copies").alias("group_size")
-        groups = work.store(grouped.groupBy("component").agg(*summary))
-        by_digest = work.store(lookup(grouped, groups, ["component"]).select("digest", "first", "group_size"))
+        described = Dimension.store(grouped.groupBy("component").agg(*summary), work).join_to(grouped, ["component"])
+        by_digest = Dimension.store(described.select("digest", "first", "group_size"), work)
         first = F.coalesce("first", nulls_last("doc_id", "digest"))
         return materialize(
-            lookup(sketches.drop("buckets"), by_digest, ["digest"]).select(
+            by_digest.join_to(sketches.drop("buckets"), ["digest"]).select(
                 "doc_id",
                 F.col("size").alias("n_shingles"),
                 first["doc_id"].alias("component_id"),

@@ -11,25 +11,23 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from axlecast.llm.common.sieve import sieve
 from axlecast.llm.near_dedup.tiles import COMPARED, compare_tile
-from axlecast.operators.joins import lookup, union_all
+from axlecast.operators.joins import Dimension, union_all
 from axlecast.scratch import Workspace
 
 
 def form_circles(nodes: DataFrame, work: Workspace) -> DataFrame:
     """``hub``, ``node`` and ``size`` for every member of every circle, the hub too, of ``nodes`` with ``buckets``."""
     entries = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
-    shared = work.store(entries.groupBy("bucket").count().where(F.col("count") > 1))
-    members = work.store(lookup(sieve(entries, shared, ["bucket"]), shared, ["bucket"], "inner"))
+    shared = Dimension.store(entries.groupBy("bucket").count().where(F.col("count") > 1), work)
+    members = work.store(shared.join_to(entries, ["bucket"], "inner"))
     # The text that copies were made from shares more buckets with more texts than any of its copies does.
-    centrality = work.store(members.groupBy("node").agg(F.sum("count").alias("centrality")))
-    most_central = F.max(F.struct("centrality", "node"))["node"].alias("hub")
-    hubs = work.store(members.join(centrality, "node").groupBy("bucket").agg(most_central))
-    return work.store(lookup(members, hubs, ["bucket"], "inner").select("hub", "node", "size").distinct())
+    rated = members.withColumn("centrality", F.sum("count").over(Window.partitionBy("node")))
+    hubs = rated.groupBy("bucket").agg(F.max(F.struct("centrality", "node"))["node"].alias("hub"))
+    return work.store(Dimension.store(hubs, work).join_to(members, ["bucket"]).select("hub", "node", "size").distinct())
 
 
 @dataclass(frozen=True)
@@ -43,8 +41,8 @@ class Verifier:
 
     def links(self, circles: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
         """Pairs of ``node`` and ``root`` that connect exactly what all links within the circles would."""
-        shapes = work.store(circles.groupBy("hub").agg(self._blocks().alias("blocks"), F.min("size").alias("smallest")))
-        members = work.store(lookup(circles, shapes, ["hub"], "inner"))
+        shapes = circles.groupBy("hub").agg(self._blocks().alias("blocks"), F.min("size").alias("smallest"))
+        members = Dimension.store(shapes, work).join_to(circles, ["hub"], "inner")
         is_hub, is_split = F.col("node") == F.col("hub"), F.col("blocks") > 1
         own_blocks = F.when(is_hub, _every_block("blocks")).otherwise(F.array(_own_block("blocks")))
         tiles = members.join(texts, "node").withColumn("tile", F.explode(own_blocks)).withColumn("wants_novel", is_split)
@@ -82,11 +80,11 @@ class Verifier:
 
     def _stray_tiles(self, members: DataFrame, strays: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
         """A tile for each block of a circle's strays with each block of its members."""
-        counts = work.store(strays.groupBy("hub").agg(self._blocks().alias("stray_blocks")))
+        counts = Dimension.store(strays.groupBy("hub").agg(self._blocks().alias("stray_blocks")), work)
 
         def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
             return (
-                lookup(rows, counts, ["hub"], "inner")
+                counts.join_to(rows, ["hub"], "inner")
                 .join(texts, "node")
                 .withColumn(own, _own_block(own))
                 .withColumn(other, F.explode(_every_block(other)))

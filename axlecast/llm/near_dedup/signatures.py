@@ -12,9 +12,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from xxhash import xxh3_64_intdigest
 
-from axlecast.llm.common.batches import offsets, split_words
+from axlecast.llm.common.batches import hash_words, mixed, offsets, split_words
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -22,15 +21,11 @@ _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Each text's distinct runs of ``width`` words as sorted 64-bit hashes. Fewer words, but not none, make one run."""
     words, owners = split_words(pc.ascii_lower(texts))
-    coded = words.cast(pa.binary()).dictionary_encode()
-    spellings = coded.dictionary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-
     # Blanks after each text keep its runs from reaching into the next one, and fill up a run that is too short.
     lengths = np.bincount(owners, minlength=len(texts))
     firsts = offsets(lengths + width - 1)
     padded = np.zeros(firsts[-1] + width, np.uint64)
-    padded[np.arange(len(owners)) + owners * (width - 1)] = hashes[coded.indices.to_numpy()]
+    padded[np.arange(len(owners)) + owners * (width - 1)] = hash_words(words)
     runs = _hash_rows(np.lib.stride_tricks.sliding_window_view(padded, width))
     counts = np.maximum(lengths - width + 1, lengths > 0)
     return [_distinct(runs[first : first + count]) for first, count in zip(firsts.tolist(), counts.tolist())]
@@ -78,10 +73,9 @@ class MinMaxHasher:
 def _hash_rows(rows: np.ndarray) -> np.ndarray:
     hashed = np.zeros(len(rows), np.uint64)
     for column in rows.T:
-        hashed += column
         hashed *= _ODD_MULTIPLIER
-        hashed ^= hashed >> 32
-    return hashed
+        hashed += column
+    return mixed(hashed)
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
