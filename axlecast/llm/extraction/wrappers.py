@@ -20,7 +20,7 @@ from axlecast.llm.common.columns import or_empty
 from axlecast.llm.extraction.content import content_nodes
 from axlecast.llm.extraction.dom import Page
 from axlecast.llm.extraction.matching import name_slots
-from axlecast.operators.joins import lookup, lookup_small
+from axlecast.operators.joins import Dimension, lookup_small
 from axlecast.scratch import Workspace, materialize, workspace
 
 # A text is constant if its slot shows it with so many different articles, and with this share of the host's.
@@ -66,10 +66,10 @@ def induce_wrappers(parsed: DataFrame) -> DataFrame:
     with workspace(parsed.sparkSession) as work:
         layouts = _aligned_layouts(parsed, work)
         nodes = layouts.select("layout", "host", F.posexplode("slots").alias("node", "slot"))
-        usage = work.store(_slot_usage(parsed, nodes, work))
+        usage = Dimension.store(_slot_usage(parsed, nodes, work), work)
         described = F.struct("node", F.struct(*_USAGE).alias("usage"), F.coalesce("constants", F.array()).alias("constants"))
         per_layout = (
-            lookup(nodes, usage, ["host", "slot"])
+            usage.join_to(nodes, ["host", "slot"])
             .fillna(0, list(_USAGE))
             .groupBy("layout")
             .agg(F.sort_array(F.collect_list(described)).alias("nodes"))
@@ -93,9 +93,10 @@ def _aligned_layouts(parsed: DataFrame, work: Workspace) -> DataFrame:
     """The distinct layouts, each with the ``slots`` of its nodes."""
     layouts = work.store(parsed.groupBy("host", "layout", "labels", "parents").count())
     commonest = F.struct("count", (-F.size("labels")).alias("brevity"), "layout")
-    models = work.store(layouts.groupBy("host").agg(F.max_by(F.struct("labels", "parents"), commonest).alias("model")))
+    models = layouts.groupBy("host").agg(F.max_by(F.struct("labels", "parents"), commonest).alias("model"))
+    paired = Dimension.store(models, work).join_to(layouts, ["host"])
     slots = F.arrow_udf(_align, "array<long>")("labels", "parents", "model.labels", "model.parents")
-    return work.store(lookup(layouts, models, ["host"]).select("host", "layout", "labels", "parents", slots.alias("slots")))
+    return work.store(paired.select("host", "layout", "labels", "parents", slots.alias("slots")))
 
 
 def _slot_usage(parsed: DataFrame, nodes: DataFrame, work: Workspace) -> DataFrame:
@@ -114,7 +115,7 @@ def _slot_usage(parsed: DataFrame, nodes: DataFrame, work: Workspace) -> DataFra
     )
     pages = work.store(parsed.select("host", "layout", F.sort_array(measured, asc=False).alias("blocks")))
     pages = pages.withColumn("article", F.xxhash64(F.slice("blocks.text", 1, 2)))
-    hosts = work.store(pages.where(F.size("blocks") > 0).groupBy("host").agg(F.count_distinct("article").alias("all")))
+    hosts = pages.where(F.size("blocks") > 0).groupBy("host").agg(F.count_distinct("article").alias("all"))
     blocks = pages.select("layout", "article", F.inline("blocks"))
     texts = (
         lookup_small(blocks, nodes, ["layout", "node"], "inner")
@@ -123,7 +124,8 @@ def _slot_usage(parsed: DataFrame, nodes: DataFrame, work: Workspace) -> DataFra
     )
     is_constant = F.col("articles") >= F.greatest(F.lit(MIN_CONSTANT_ARTICLES), MIN_CONSTANT_SHARE * F.col("all"))
     return (
-        lookup_small(texts, hosts, ["host"], "inner")
+        Dimension.store(hosts, work)
+        .join_to(texts, ["host"], "inner")
         .groupBy("host", "slot", "all")
         .agg(
             (F.sum(F.col("chars") * F.col("articles")) / F.col("all")).alias("chars"),

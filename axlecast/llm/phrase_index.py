@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from axlecast.llm.common.columns import ascii_lower, or_empty
-from axlecast.llm.common.sieve import sieve
-from axlecast.operators.joins import lookup_small
+from axlecast.operators.joins import Dimension
+from axlecast.operators.sieve import sieve
 from axlecast.scratch import Workspace, materialize, workspace
 
 RAREST_TERMS = 2
@@ -72,28 +72,27 @@ class PositionalIndex:
         A phrase without terms occurs nowhere.
         """
         with workspace(self.spark) as work:
-            slots = work.store(
-                phrases.select("phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
-            )
-            vocabulary = work.store(slots.select("term").distinct())
+            spelt = phrases.select("phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
+            slots = Dimension.store(spelt, work)
+            vocabulary = Dimension.store(slots.rows.select("term").distinct(), work)
             shift = F.explode(F.sequence(F.lit(0), F.lit(slop)))
-            candidates = work.store(self._intersect(self._rarest(slots, vocabulary, work), shift))
+            candidates = work.store(self._intersect(self._rarest(slots.rows, vocabulary, work), shift))
             return materialize(self._confirm(candidates, slots, vocabulary, shift))
 
-    def _rarest(self, slots: DataFrame, vocabulary: DataFrame, work: Workspace) -> DataFrame:
+    def _rarest(self, slots: DataFrame, vocabulary: Dimension, work: Workspace) -> Dimension:
         """Each phrase's slots with the shortest posting lists. Phrases with a term that occurs nowhere are left out."""
-        frequencies = lookup_small(self.postings(), vocabulary, ["term"], "left_semi").groupBy("term").count()
+        frequencies = vocabulary.join_to(self.postings(), ["term"], "left_semi").groupBy("term").count()
         by_rarity = Window.partitionBy("phrase").orderBy(F.asc_nulls_first("count"), "offset")
-        ranked = lookup_small(slots, work.store(frequencies), ["term"]).withColumns(
+        ranked = Dimension.store(frequencies, work).join_to(slots, ["term"]).withColumns(
             {"rank": F.row_number().over(by_rarity), "fewest": F.first("count").over(by_rarity)}
         )
         is_chosen = (F.col("rank") <= RAREST_TERMS) & F.isnotnull("fewest")
-        return work.store(ranked.where(is_chosen).select(*slots.columns, "rank"))
+        return Dimension.store(ranked.where(is_chosen).select(*slots.columns, "rank"), work)
 
-    def _intersect(self, rarest: DataFrame, shift: Column) -> DataFrame:
+    def _intersect(self, rarest: Dimension, shift: Column) -> DataFrame:
         """The starts on which the lists of a phrase's rarest terms agree."""
         return (
-            lookup_small(self.postings(), rarest, ["term"], "inner")
+            rarest.join_to(self.postings(), ["term"], "inner")
             .withColumn("shift", shift)
             .withColumn("start", F.col("position") - F.col("offset") - F.col("shift"))
             .groupBy(*_MATCH, "length")
@@ -102,13 +101,13 @@ class PositionalIndex:
             .select(*_MATCH)
         )
 
-    def _confirm(self, candidates: DataFrame, slots: DataFrame, vocabulary: DataFrame, shift: Column) -> DataFrame:
+    def _confirm(self, candidates: DataFrame, slots: Dimension, vocabulary: Dimension, shift: Column) -> DataFrame:
         expected = (
-            lookup_small(candidates, slots, ["phrase"], "inner")
+            slots.join_to(candidates, ["phrase"], "inner")
             .withColumn("shift", shift)
             .withColumn("position", F.col("start") + F.col("offset") + F.col("shift"))
         )
-        nearby = lookup_small(sieve(self.postings(), candidates, ["doc"]), vocabulary, ["term"], "left_semi")
+        nearby = vocabulary.join_to(sieve(self.postings(), candidates, ["doc"]), ["term"], "left_semi")
         return (
             expected.join(nearby, ["doc", "position", "term"], "left_semi")
             .groupBy(*_MATCH, "length")
