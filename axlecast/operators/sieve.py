@@ -20,7 +20,7 @@ def sieve(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     for nth in range(BITS_PER_KEY):
         place = F.shiftrightunsigned(hashed, 58 - 6 * nth).bitwiseAND(63).cast("int")
         bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
-    keys = wanted.select(*(F.col(key).try_cast(rows.schema[key].dataType) for key in on))
+    keys = wanted.select(*(F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in on))
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     is_listed = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
     return rows.join(F.broadcast(words), is_listed, "left_semi")
