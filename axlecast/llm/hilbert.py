@@ -14,6 +14,8 @@ from itertools import product
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from axlecast.functions.arrays import let
+
 MAX_DIMENSIONS = 6
 
 
@@ -25,13 +27,16 @@ def hilbert_index(coordinates: Sequence[Column], bits: int) -> Column:
     corners = 1 << dimensions
     moves = F.from_json(F.lit(json.dumps(list(_moves(dimensions)))), "array<struct<visit: int, orientation: int>>")
 
-    def descend(cube: Column, level: Column) -> Column:
-        corner = sum(F.getbit(value, level).cast("int") * (1 << axis) for axis, value in enumerate(coordinates))
-        move = moves[cube["orientation"] * corners + corner]
-        return _cube(cube["index"] * corners + move["visit"], move["orientation"])
+    def locate(point: Column) -> Column:
+        def descend(cube: Column, level: Column) -> Column:
+            corner = sum(F.getbit(point[axis], level).cast("int") * (1 << axis) for axis in range(dimensions))
+            move = moves[cube["orientation"] * corners + corner]
+            return _cube(cube["index"] * corners + move["visit"], move["orientation"])
+
+        levels = F.sequence(F.lit(bits - 1), F.lit(0))
+        return F.aggregate(levels, _cube(F.lit(0).cast("long"), F.lit(0)), descend)["index"]
 
-    levels = F.sequence(F.lit(bits - 1), F.lit(0))
-    return F.aggregate(levels, _cube(F.lit(0).cast("long"), F.lit(0)), descend)["index"]
+    return let(F.array(*coordinates), locate)
 
 
 def _cube(index: Column, orientation: Column) -> Column:
