@@ -5,40 +5,100 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from axlecast import files
 from axlecast.operators.dedup import keep_last
 from axlecast.operators.joins import lookup_small
 from axlecast.sources.versions import Version, VersionedFolder
 
-MAX_UNMERGED_UPSERTS = 16
+MAX_CURRENT_VERSIONS = 16
+BUCKETS = 1_024
+
+_BUCKET = "_bucket"
 
 
 class Table(VersionedFolder):
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Rows are sorted by a hash of the column ``cluster_by``, if any, so that reading a few keys skips most pages.
+
+    In a table that is ``streamed``, only the newest tag can come again, so no older one is looked for.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        *,
+        cluster_by: str | None = None,
+        streamed: bool = False,
+    ) -> None:
         super().__init__(spark, path)
         self.partition_by = list(partition_by)
+        self.cluster_by = cluster_by
+        self.streamed = streamed
+
+    def has(self, tag: str) -> bool:
+        return self.ends_with(tag) if self.streamed else super().has(tag)
 
-    def read(self) -> DataFrame:
-        return self._read(self.current()).drop("version")
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """All rows, or only those ``matching`` a stored frame of distinct values of some columns."""
+        versions = self.current()
+        rows = self._read(versions)
+        if matching is not None:
+            nearby = rows.where(self._may_match(matching))
+            rows = lookup_small(nearby, matching, matching.columns, "left_semi").select(*rows.columns)
+        return self._combine(rows, versions)
 
     def read_part(self, tag: str) -> DataFrame:
-        """The rows that were written under one tag."""
-        return self._read([version for version in self.versions() if version.tag == tag]).drop("version")
+        """The rows that were appended under one tag."""
+        part = [next(found for found in self._newest_first() if found.tag == tag and found.since == found.number)]
+        return self._combine(self._read(part), part)
 
     def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        self._write(rows, tag, replaces_earlier=True)
+        self._write(rows, tag, since=0)
         return self.read()
 
     def append(self, rows: DataFrame, tag: str) -> None:
         """Add ``rows``, unless the table already holds the work named by ``tag``."""
         if not self.has(tag):
-            self._write(rows, tag, replaces_earlier=False)
-
-    def _write(self, rows: DataFrame, tag: str, *, replaces_earlier: bool) -> None:
-        with self.new_version(tag, rows.schema.json(), replaces_earlier=replaces_earlier) as path:
+            self._write(rows, tag, since=None)
+        if len(versions := self.current()) > MAX_CURRENT_VERSIONS:
+            self._merge_newest(versions)
+
+    def _merge_newest(self, versions: list[Version]) -> None:
+        """Rewrite the newest versions as one. An older one joins only once the newer ones have grown as large."""
+        sizes = [files.footprint(self.spark, version.path)[1] for version in versions]
+        first = len(versions) - 2
+        while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        merged = versions[first:]
+        self._write(self._combine(self._read(merged), merged), merged[-1].tag, since=merged[0].since)
+
+    def _combine(self, rows: DataFrame, versions: Sequence[Version]) -> DataFrame:
+        return rows.drop("version", _BUCKET)
+
+    def _may_match(self, matching: DataFrame) -> Column:
+        """A filter on partitions and buckets, which reaches the scan."""
+        places = {name: F.col(name) for name in self.partition_by if name in matching.columns}
+        if self.cluster_by in matching.columns:
+            places[_BUCKET] = self._bucket()
+        touched = matching.select(*map(F.collect_set, places.values())).first() if places else ()
+        condition = F.lit(True)
+        for name, values in zip(places, touched):
+            condition &= F.col(name).isin(values)
+        return condition
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(self.cluster_by), F.lit(BUCKETS))
+
+    def _write(self, rows: DataFrame, tag: str, *, since: int | None) -> None:
+        if self.cluster_by:
+            rows = rows.withColumn(_BUCKET, self._bucket()).sortWithinPartitions(*self.partition_by, _BUCKET)
+        with self.new_version(tag, rows.schema.json(), since=since) as path:
             rows.write.parquet(path, partitionBy=self.partition_by or None)
 
     def _read(self, versions: Sequence[Version]) -> DataFrame:
@@ -51,21 +111,19 @@ class Table(VersionedFolder):
 class KeyedTable(Table):
     """A table with one row per non-null key, where an upsert writes only the rows that it changes."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], partition_by: Sequence[str] = ()) -> None:
-        super().__init__(spark, path, partition_by)
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], **layout) -> None:
+        super().__init__(spark, path, **layout)
         self.key = list(key)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """All rows, or only those ``matching`` a frame of distinct values of some key columns."""
-        versions = self.current()
-        stored = self._read(versions)
-        rows = stored if matching is None else lookup_small(stored, matching, matching.columns, "left_semi")
-        if len(versions) > 1:
-            rows = keep_last(rows, self.key, "version")
-        return rows.select(*stored.columns).drop("version")
-
     def upsert(self, rows: DataFrame, tag: str = "") -> None:
-        """Insert or replace ``rows`` by key. Now and then the table is rewritten, to keep reading cheap."""
+        """Insert or replace ``rows`` by key."""
         self.append(rows, tag)
-        if len(self.current()) > MAX_UNMERGED_UPSERTS:
-            self.replace(self.read())
+
+    def _combine(self, rows: DataFrame, versions: Sequence[Version]) -> DataFrame:
+        """Only the changes are shuffled. The oldest version is merely filtered by their keys, while these are few."""
+        if len(versions) > 1:
+            is_change = F.col("version") > versions[0].number
+            changes = rows.where(is_change)
+            unchanged = lookup_small(rows.where(~is_change), changes.select(*self.key), self.key, "left_anti")
+            rows = unchanged.unionByName(keep_last(changes, self.key, "version")).select(*rows.columns)
+        return super()._combine(rows, versions)

@@ -9,18 +9,25 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from math import inf
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 from axlecast import files
 
+# Markers are filed in pages, so that finding the current versions doesn't list a long history.
+MARKERS_PER_PAGE = 100
+
 
 class Version(NamedTuple):
-    """A finished write. ``tag`` names the work it holds, such as a delivery, so that it isn't done twice."""
+    """A finished write, which replaces the versions from number ``since`` on.
+
+    ``tag`` names the work it holds, such as a delivery, so that it isn't done twice.
+    """
 
     number: int
-    replaces_earlier: bool
+    since: int
     tag: str
     path: str
     marker: str
@@ -32,41 +39,59 @@ class VersionedFolder:
         self.path = path.rstrip("/")
 
     def versions(self) -> list[Version]:
-        """The finished versions, oldest first."""
-        found = []
-        for marker in files.glob(self.spark, f"{self.path}/_finished/[0-9]*"):
-            number, kind, tag = marker.rpartition("/")[2].split("-", 2)
-            found.append(Version(int(number), kind == "whole", tag, f"{self.path}/version={number}", marker))
-        return sorted(found)
+        """All finished versions, oldest first."""
+        return sorted(self._newest_first())
 
     def exists(self) -> bool:
-        return bool(self.versions())
+        return any(self._newest_first())
 
     def has(self, tag: str) -> bool:
-        return bool(tag) and any(version.tag == tag for version in self.versions())
+        return bool(tag) and any(version.tag == tag for version in self._newest_first())
 
     def ends_with(self, tag: str) -> bool:
         """Whether the newest version has the tag."""
-        return [version.tag for version in self.versions()[-1:]] == [tag]
+        return bool(tag) and next((version.tag for version in self._newest_first()), None) == tag
 
     def current(self) -> list[Version]:
-        """The last version that replaced all earlier ones, and those added to it since."""
-        versions = self.versions()
-        if not versions:
+        """The versions that no later one has replaced, oldest first."""
+        found, replaced_from = [], inf
+        for page in self._pages():
+            for version in self._listed(page) if page < replaced_from else ():
+                if version.number < replaced_from:
+                    found.append(version)
+                    replaced_from = version.since
+        if not found:
             raise FileNotFoundError(f"Nothing has been stored at {self.path}")
-        start = max((at for at, version in enumerate(versions) if version.replaces_earlier), default=0)
-        return versions[start:]
+        return found[::-1]
 
     def description(self, version: Version) -> str:
         return files.read_text(self.spark, version.marker)
 
     @contextmanager
-    def new_version(self, tag: str = "", description: str = "", *, replaces_earlier: bool = True) -> Iterator[str]:
-        """Yield an unused path to write to, and mark it finished if the block succeeds."""
+    def new_version(self, tag: str = "", description: str = "", *, since: int | None = 0) -> Iterator[str]:
+        """Yield an unused path to write to, and mark it finished if the block succeeds.
+
+        By default it replaces all earlier versions, and with ``since=None`` none.
+        """
         if "/" in tag or ":" in tag:
             raise ValueError(f"The tag {tag!r} cannot be part of a file name")
-        started = [int(path.rpartition("=")[2]) for path in files.glob(self.spark, f"{self.path}/version=*")]
-        number = max(started, default=0) + 1
+        number = next((version.number for version in self._newest_first()), 0) + 1
+        while files.exists(self.spark, f"{self.path}/version={number}"):
+            number += 1
         yield f"{self.path}/version={number}"
-        kind = "whole" if replaces_earlier else "part"
-        files.write_text(self.spark, f"{self.path}/_finished/{number}-{kind}-{tag}", description)
+        page, since = number - number % MARKERS_PER_PAGE, number if since is None else since
+        files.write_text(self.spark, f"{self.path}/_finished/{page}/{number}-{since}-{tag}", description)
+
+    def _newest_first(self) -> Iterator[Version]:
+        return (version for page in self._pages() for version in self._listed(page))
+
+    def _pages(self) -> list[int]:
+        pages = files.glob(self.spark, f"{self.path}/_finished/[0-9]*")
+        return sorted((int(page.rpartition("/")[2]) for page in pages), reverse=True)
+
+    def _listed(self, page: int) -> list[Version]:
+        found = []
+        for marker in files.glob(self.spark, f"{self.path}/_finished/{page}/[0-9]*"):
+            number, since, tag = marker.rpartition("/")[2].split("-", 2)
+            found.append(Version(int(number), int(since), tag, f"{self.path}/version={number}", marker))
+        return sorted(found, reverse=True)

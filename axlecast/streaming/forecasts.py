@@ -7,20 +7,23 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from axlecast.domain import Horizon
+from axlecast.functions.checks import is_binary
+from axlecast.functions.decisions import decide
 from axlecast.functions.ratios import decision_quality
 from axlecast.jobs.features import feature_table
 from axlecast.models.forecast import forecast
 from axlecast.models.store import BASE_VERSION, ModelStore
 from axlecast.operators.confusion import OUTCOMES
-from axlecast.operators.joins import lookup_small, union_all
+from axlecast.operators.joins import union_all
 from axlecast.plans.cleaning import WAGON_MONTH
-from axlecast.plans.examples import scoring_table
-from axlecast.plans.forecasters import FORECASTER, at_fixed_thresholds, scored_labels
+from axlecast.plans.examples import per_horizon, scoring_table
+from axlecast.plans.forecasters import FORECASTER
 from axlecast.scratch import checkpoint
 from axlecast.sources.inbox import Inbox
 from axlecast.sources.schemas import LABELS, REQUESTS, SCORES
 from axlecast.sources.tables import Table
-from axlecast.streaming.sinks import FILED_UNDER, StreamJob, filed_by, monthly_table, read_same_months
+from axlecast.streaming.sinks import FILED_UNDER, StreamJob, filed_by, monthly_table
 
 
 def scored_requests(
@@ -38,7 +41,7 @@ def scored_requests(
     """
     features = feature_table(spark, features_dir).read()
     models = ModelStore(spark, models_dir).load_all(version)
-    table = Table(spark, f"{output_dir}/scored_requests")
+    table = Table(spark, f"{output_dir}/scored_requests", streamed=True)
 
     def absorb(arrived: DataFrame, tag: str) -> None:
         table.append(forecast(scoring_table(arrived, features, prediction_month), models), tag)
@@ -49,19 +52,19 @@ def scored_requests(
 def forecast_quality(spark: SparkSession, scores: Inbox, labels: Inbox, output_dir: str) -> StreamJob:
     """Keep each forecaster's monthly outcome counts and F1 in ``<output_dir>/forecast_quality``.
 
-    A pair of a score and a label is counted by the micro-batch that brings the later of the two.
+    A pair of a score and a label is counted by the micro-batch that brings the later of the two. Both are kept
+    only as counts of yes and no, so a key takes a few rows however often it is repeated.
     """
     log = monthly_table(spark, f"{output_dir}/scores_and_labels")
-    quality = Table(spark, f"{output_dir}/forecast_quality")
+    quality = Table(spark, f"{output_dir}/forecast_quality", streamed=True)
     keys = [*FORECASTER, "month"]
 
     def absorb(arrived: DataFrame, tag: str) -> None:
-        log.append(filed_by(arrived, "month").withColumn("arrival", F.lit(tag)), tag)
+        log.append(filed_by(_count_answers(arrived), "month").withColumn("arrival", F.lit(tag)), tag)
         if quality.has(tag):
             return
         touched = checkpoint(log.read_part(tag).select(*WAGON_MONTH, FILED_UNDER).distinct())
-        rows = checkpoint(lookup_small(read_same_months(log, touched), touched, touched.columns, "left_semi"))
-        parts = [at_fixed_thresholds(_new_pairs(rows, F.col("arrival") == tag), keys)]
+        parts = [_new_outcomes(log.read(matching=touched), F.col("arrival") == tag)]
         if quality.exists():
             parts.append(quality.read())
         totals = union_all(parts).groupBy(*keys).agg(*(F.sum(outcome).alias(outcome) for outcome in OUTCOMES))
@@ -71,8 +74,30 @@ def forecast_quality(spark: SparkSession, scores: Inbox, labels: Inbox, output_d
     return StreamJob(both.dropna(subset=WAGON_MONTH), absorb, quality)
 
 
-def _new_pairs(rows: DataFrame, is_new: Column) -> DataFrame:
-    is_score = F.col("model").isNotNull()
-    new_scores, old_scores = (rows.where(is_score & side).select(*SCORES.columns) for side in (is_new, ~is_new))
-    labels = rows.where(~is_score)
-    return union_all([scored_labels(new_scores, labels), scored_labels(old_scores, labels.where(is_new))])
+def _count_answers(rows: DataFrame) -> DataFrame:
+    """Per wagon, month, forecaster and horizon, how many valid rows say ``yes`` and ``no``. Labels have no forecaster."""
+
+    def answer(horizon: Horizon) -> dict[str, Column]:
+        score = F.col(horizon.score)
+        return {"answer": F.when(score.between(0, 1), decide(score, horizon.threshold)).otherwise(F.col(horizon.target))}
+
+    answers = rows.select(*WAGON_MONTH, "model", per_horizon(answer)).where(is_binary("answer"))
+    counts = (F.count_if(F.col("answer") == value).alias(name) for name, value in (("yes", 1), ("no", 0)))
+    return answers.groupBy(*WAGON_MONTH, *FORECASTER).agg(*counts)
+
+
+def _new_outcomes(answers: DataFrame, is_new: Column) -> DataFrame:
+    """Each key's pairs by outcome, less those that it had before the new answers."""
+
+    def totals(is_counted: Column) -> Column:
+        return F.struct(*(F.sum(F.when(is_counted, F.col(name)).otherwise(0)).alias(name) for name in ("yes", "no")))
+
+    sides = answers.groupBy(*WAGON_MONTH, *FORECASTER).agg(
+        F.struct(totals(F.lit(True)).alias("now"), totals(~is_new).alias("before")).alias("said")
+    )
+    labels = sides.where(F.isnull("model")).select(*WAGON_MONTH, "horizon", F.col("said").alias("was"))
+    gains = {
+        outcome: F.expr(f"said.now.{said} * was.now.{was} - said.before.{said} * was.before.{was}")
+        for outcome, said, was in (("tp", "yes", "yes"), ("fp", "yes", "no"), ("fn", "no", "yes"), ("tn", "no", "no"))
+    }
+    return sides.where(F.isnotnull("model")).join(labels, [*WAGON_MONTH, "horizon"]).withColumns(gains)

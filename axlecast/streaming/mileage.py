@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from axlecast.domain import Period
-from axlecast.operators.joins import lookup_small, union_all
+from axlecast.operators.joins import union_all
 from axlecast.plans import cleaning
 from axlecast.plans.cleaning import WAGON_MONTH
 from axlecast.plans.month_ends import summarize_months, usage_from_summaries
 from axlecast.scratch import checkpoint
 from axlecast.sources.inbox import Inbox
 from axlecast.sources.schemas import READINGS
-from axlecast.sources.tables import KeyedTable
-from axlecast.streaming.sinks import FILED_UNDER, StreamJob, filed_by, monthly_table, read_same_months
+from axlecast.streaming.sinks import FILED_UNDER, StreamJob, filed_by, monthly_table, wagon_table
 
 
 def latest_mileage(spark: SparkSession, readings: Inbox, period: Period, output_dir: str) -> StreamJob:
@@ -22,7 +21,7 @@ def latest_mileage(spark: SparkSession, readings: Inbox, period: Period, output_
 
     The state is one row per wagon, so it is left to Spark's streaming aggregate.
     """
-    table = KeyedTable(spark, f"{output_dir}/latest_mileage", ["wagnum"])
+    table = wagon_table(spark, f"{output_dir}/latest_mileage", ["wagnum"])
     latest = (
         cleaning.known_readings(readings.stream(spark, READINGS), period)
         .groupBy("wagnum")
@@ -40,8 +39,8 @@ def monthly_usage(spark: SparkSession, readings: Inbox, period: Period, output_d
     to the wagon's other months follows from their stored summaries.
     """
     history = monthly_table(spark, f"{output_dir}/reading_history")
-    summaries = KeyedTable(spark, f"{output_dir}/month_summaries", WAGON_MONTH)
-    usage = KeyedTable(spark, f"{output_dir}/monthly_usage", WAGON_MONTH)
+    summaries = wagon_table(spark, f"{output_dir}/month_summaries", WAGON_MONTH)
+    usage = wagon_table(spark, f"{output_dir}/monthly_usage", WAGON_MONTH)
 
     def absorb(arrived: DataFrame, tag: str) -> None:
         # An unusable reading still makes its wagon known, as a row without a date.
@@ -50,8 +49,7 @@ def monthly_usage(spark: SparkSession, readings: Inbox, period: Period, output_d
 
         touched = checkpoint(history.read_part(tag).select("wagnum", FILED_UNDER).distinct())
         stale = touched.where(F.col(FILED_UNDER).isNotNull())
-        stale_readings = lookup_small(read_same_months(history, stale), stale, stale.columns, "left_semi")
-        summaries.upsert(summarize_months(stale_readings, period), tag)
+        summaries.upsert(summarize_months(checkpoint(history.read(matching=stale)), period), tag)
         wagons = touched.where(F.col(FILED_UNDER).isNull()).select("wagnum")
         usage.upsert(usage_from_summaries(summaries.read(matching=wagons), wagons, period), tag)
 

@@ -5,39 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from axlecast.functions.checks import month_of
 from axlecast.plans import cleaning
 from axlecast.plans.cleaning import WAGON_MONTH
 from axlecast.sources.inbox import Inbox
 from axlecast.sources.schemas import CARGO, MOVEMENTS, RUNNING_REPAIRS
 from axlecast.sources.snapshot import read_parquet
-from axlecast.sources.tables import KeyedTable
-from axlecast.streaming.sinks import FILED_UNDER, StreamJob, append_unseen, monthly_table
+from axlecast.streaming.sinks import StreamJob, filed_by, monthly_table, wagon_table
 
 
 def enriched_movements(spark: SparkSession, movements: Inbox, cargo_path: str, output_dir: str) -> StreamJob:
-    """Append each distinct report, with its cargo's attributes, once to ``<output_dir>/enriched_movements``."""
+    """Append each distinct report, with its cargo's attributes, once to ``<output_dir>/enriched_movements``.
+
+    The reports seen so far are keyed state, so a micro-batch never reads the table.
+    """
     cargo = read_parquet(spark, cargo_path, CARGO)
     table = monthly_table(spark, f"{output_dir}/enriched_movements")
 
-    def absorb(arrived: DataFrame, tag: str) -> None:
-        append_unseen(table, cleaning.enrich_movements(arrived, cargo).drop("first_seq"), "repdate", tag)
+    def absorb(unseen: DataFrame, tag: str) -> None:
+        if table.has(tag):
+            # A micro-batch that comes again still has to run, to rebuild the state.
+            unseen.write.format("noop").mode("append").save()
+        else:
+            table.append(filed_by(cleaning.with_cargo(unseen, cargo), "repdate"), tag)
 
-    return StreamJob(movements.stream(spark, MOVEMENTS), absorb, table)
+    reports = cleaning.movement_reports(movements.stream(spark, MOVEMENTS))
+    return StreamJob(reports.drop("seq").dropDuplicates(), absorb, table)
 
 
 def running_repair_counts(spark: SparkSession, repairs: Inbox, output_dir: str) -> StreamJob:
-    """Keep the number of distinct unplanned repairs per wagon and month in ``<output_dir>/running_repair_counts``."""
-    seen = monthly_table(spark, f"{output_dir}/seen_repairs")
-    counts = KeyedTable(spark, f"{output_dir}/running_repair_counts", WAGON_MONTH)
-
-    def absorb(arrived: DataFrame, tag: str) -> None:
-        append_unseen(seen, cleaning.distinct_running_repairs(arrived), "rem_month", tag)
-        fresh = seen.read_part(tag).groupBy("wagnum", F.col(FILED_UNDER).alias("month"))
-        changed = fresh.agg(F.count("*").alias("repair_count"))
-        if counts.exists():
-            earlier = counts.read(matching=changed.select(*WAGON_MONTH)).withColumnRenamed("repair_count", "earlier")
-            total = (F.col("repair_count") + F.coalesce("earlier", F.lit(0))).alias("repair_count")
-            changed = changed.join(earlier, WAGON_MONTH, "left").select(*WAGON_MONTH, total)
-        counts.upsert(changed, tag)
-
-    return StreamJob(repairs.stream(spark, RUNNING_REPAIRS), absorb, counts)
+    """Keep the number of distinct unplanned repairs per wagon and month in ``<output_dir>/running_repair_counts``.
+
+    The repairs seen so far and their counts are keyed state, so a micro-batch never reads the table.
+    """
+    table = wagon_table(spark, f"{output_dir}/running_repair_counts", WAGON_MONTH)
+    counts = (
+        cleaning.distinct_running_repairs(repairs.stream(spark, RUNNING_REPAIRS))
+        .groupBy("wagnum", month_of("rem_month").alias("month"))
+        .agg(F.count("*").alias("repair_count"))
+    )
+    # Untagged: a micro-batch that comes again has to run to rebuild the state, and its totals can be upserted twice.
+    return StreamJob(counts, lambda changed, _tag: table.upsert(changed), table, output_mode="update")

@@ -3,29 +3,26 @@
 After a stop, Spark offers the unfinished micro-batch again, with the same number and rows. Every
 write is tagged with that number, and a table skips a tag that it already holds.
 
-No row is too late for these streams, so no watermark could ever free Spark's state store. What a
-stream must remember of past rows is therefore kept in tables that are partitioned by month, and a
-micro-batch reads only the months that it touches.
+No row is too late for these streams, so nothing that they remember expires. What is small per key is
+state in RocksDB. Rows that have to be sorted in with later ones are filed by month and wagon, and a
+micro-batch reads only the months and buckets of wagons that it touches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from axlecast.functions.checks import month_of
-from axlecast.operators.joins import join_null_safe, lookup_small
-from axlecast.scratch import checkpoint
-from axlecast.sources.tables import Table
+from axlecast.session import small_frame
+from axlecast.sources.tables import KeyedTable, Table
+from axlecast.streaming.state import disk_backed_state
 
 FILED_UNDER = "filed_under"
 
-_SMALL_BATCH_ROWS = 100_000
-
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -39,45 +36,32 @@ class StreamJob:
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as ``"1 minute"``, or by default stop after those present."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.stream.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.table.path}/_progress")
-            .foreachBatch(lambda rows, number: self.absorb(rows, f"micro-batch-{number}"))
-            .trigger(**trigger)
-            .start()
-        )
+        with disk_backed_state(self.table.spark):
+            return (
+                self.stream.writeStream.outputMode(self.output_mode)
+                .option("checkpointLocation", f"{self.table.path}/_progress")
+                .foreachBatch(lambda rows, number: self.absorb(rows, f"micro-batch-{number}"))
+                .trigger(**trigger)
+                .start()
+            )
 
     def catch_up(self) -> DataFrame:
-        """Take in all files that have arrived since the last run, and return the table."""
+        """Take in all files that have arrived since the last run, and return the table, which may be empty."""
         self.start().awaitTermination()
+        if not self.table.exists():
+            self.absorb(small_frame(self.table.spark, [], self.stream.schema.toDDL()), "nothing-yet")
         return self.table.read().drop(FILED_UNDER)
 
 
 def monthly_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, partition_by=[FILED_UNDER])
+    """A stream's rows, filed by month and wagon."""
+    return Table(spark, path, partition_by=[FILED_UNDER], cluster_by="wagnum", streamed=True)
 
 
-def filed_by(rows: DataFrame, day: str) -> DataFrame:
-    return rows.withColumn(FILED_UNDER, month_of(day))
+def wagon_table(spark: SparkSession, path: str, key: Sequence[str]) -> KeyedTable:
+    """A stream's result per wagon, or per wagon and month."""
+    return KeyedTable(spark, path, key, cluster_by="wagnum", streamed=True)
 
 
-def read_same_months(table: Table, rows: DataFrame) -> DataFrame:
-    """The partitions of a ``monthly_table`` that ``rows`` fall in."""
-    month = F.col(FILED_UNDER).cast("string")
-    touched = [row[0] for row in rows.select(FILED_UNDER).distinct().select(month).collect()]
-    return table.read().where(month.isin(touched) | (month.isNull() & F.lit(None in touched)))
-
-
-def append_unseen(table: Table, distinct_rows: DataFrame, day: str, tag: str) -> None:
-    """Append to a ``monthly_table`` those of the rows that it doesn't hold yet; null equals null."""
-    if table.has(tag):
-        return
-    fresh = filed_by(distinct_rows, day)
-    if table.exists():
-        fresh = checkpoint(fresh)
-        seen = read_same_months(table, fresh)
-        if fresh.count() <= _SMALL_BATCH_ROWS:
-            # Picking out the matches first spares a small micro-batch the shuffle of whole stored months.
-            seen = lookup_small(seen, fresh, distinct_rows.columns, "left_semi", null_safe=True)
-        fresh = join_null_safe(fresh, seen, distinct_rows.columns, "left_anti")
-    table.append(fresh, tag)
+def filed_by(rows: DataFrame, day: str) -> DataFrame:
+    return rows.withColumn(FILED_UNDER, month_of(day))

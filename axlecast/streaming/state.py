@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -16,16 +17,18 @@ _ROCKSDB = {
     f"{_STORE}.rocksdb.boundedMemoryUsage": "true",
     f"{_STORE}.rocksdb.allowFAllocate": "false",
 }
+_starting = Lock()
 
 
 @contextmanager
 def disk_backed_state(spark: SparkSession) -> Iterator[None]:
-    """Streams started in the ``with`` block keep their state in RocksDB. What the session has set itself is left alone."""
-    added = {key: value for key, value in _ROCKSDB.items() if spark.conf.get(key, None) is None}
-    for key, value in added.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in added:
-            spark.conf.unset(key)
+    """Streams started in the ``with`` block keep their state in RocksDB. The session's own settings are left alone."""
+    with _starting:
+        added = {key: value for key, value in _ROCKSDB.items() if spark.conf.get(key, None) is None}
+        for key, value in added.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key in added:
+                spark.conf.unset(key)

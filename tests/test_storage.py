@@ -1,16 +1,18 @@
 """Stored tables survive stops and reruns, and malformed deliveries are refused."""
 
+import re
 from datetime import date
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from axlecast import files
 from axlecast.domain import DEFAULT_PERIOD
 from axlecast.jobs import features, loading, scoring
-from axlecast.scratch import scratch_folder
+from axlecast.scratch import scratch_folder, workspace
 from axlecast.session import small_frame
-from axlecast.sources import schemas, tables
+from axlecast.sources import schemas, tables, versions
 from axlecast.sources.csv_files import read_csv, read_list
 from axlecast.sources.deliveries import Deliveries
 from axlecast.sources.replay import as_deliveries
@@ -19,6 +21,7 @@ from axlecast.sources.snapshot import read_table
 from axlecast.sources.tables import KeyedTable, Table
 from tests.comparison import assert_same_rows
 from tests.stopping import stopped_at
+from tests.test_plans import physical_plan
 
 
 def ids(rows):
@@ -50,13 +53,58 @@ def test_partition_columns_keep_their_place_and_type(spark, tmp_path, rows):
 
 
 def test_upserts_replace_by_key_also_across_a_rewrite(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_UNMERGED_UPSERTS", 2)
+    monkeypatch.setattr(tables, "MAX_CURRENT_VERSIONS", 2)
     table = KeyedTable(spark, str(tmp_path), ["id"])
     changes = {"a": [(1, "one"), (2, "two")], "b": [(2, None)], "c": [(3, "three")], "d": [(1, "uno")]}
     for tag in [*changes, "a"]:
         table.upsert(small_frame(spark, changes[tag], "id int, name string"), tag)
     assert dict(table.read().collect()) == {1: "uno", 2: None, 3: "three"}
-    assert len(table.current()) == 2
+    assert len(table.current()) <= 2 and len(table.versions()) > len(changes)
+
+
+def test_many_appends_leave_few_versions_to_read_and_few_markers_to_list(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_CURRENT_VERSIONS", 3)
+    monkeypatch.setattr(versions, "MARKERS_PER_PAGE", 2)
+    table = Table(spark, str(tmp_path), streamed=True)
+    table.replace(spark.range(100, 100_000))
+    for number in range(12):
+        for _ in range(2):
+            table.append(spark.range(number, number + 1, numPartitions=1), f"batch-{number}")
+        assert len(table.current()) <= 3
+    assert ids(table.read().where("id < 101")) == [*range(12), 100]
+    assert table.current()[0].number == 1
+
+    listed, glob = [], files.glob
+    monkeypatch.setattr(files, "glob", lambda *where: listed.append(where) or glob(*where))
+    assert table.current() and not table.has("batch-12")
+    assert len(listed) <= 6
+
+
+def test_reading_some_keys_prunes_the_scan_and_shuffles_only_changes(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id", "part"], partition_by=["part"], cluster_by="id")
+    table.replace(spark.range(1_000).selectExpr("id", "id % 4 AS part", "'old' AS state"))
+    table.upsert(small_frame(spark, [(5, 1, "new")], "id long, part long, state string"))
+    found = table.read(matching=small_frame(spark, [(5, 1), (9, 1)], "id long, part long"))
+    plan = physical_plan(found)
+    assert "In(_bucket" in plan and re.search(r"PartitionFilters: .*part#\d+L = 1", plan)
+    assert physical_plan(table.read()).count("hashpartitioning") == 1
+    assert sorted(found.collect()) == [(5, 1, "new"), (9, 1, "old")]
+
+
+def test_the_compact_table_holds_the_same_values_in_narrower_types(spark, tmp_path):
+    rows = [(date(2023, 1, 1), 5_000_000_000, 126, 127, 0.5), (date(2023, 2, 1), 1, None, 0, None)]
+    schema = "label_month date, wagnum long, small long, edge long, share double"
+    Table(spark, f"{tmp_path}/wide").replace(small_frame(spark, rows, schema))
+    features.compact_table(spark, f"{tmp_path}/wide", str(tmp_path))
+    stored = features.training_table(spark, str(tmp_path)).read()
+    assert [kind for _, kind in stored.dtypes] == ["date", "bigint", "tinyint", "smallint", "float"]
+    assert sorted(stored.collect()) == rows
+
+
+def test_a_workspace_is_gone_after_use(spark):
+    with workspace(spark) as work:
+        assert ids(work.store(spark.range(2))) == [0, 1]
+    assert not files.exists(spark, work.folder)
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -67,7 +115,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_loading_resumes_without_doubling_a_batch(spark, odd_tables, tmp_path):
     raw_dir = as_deliveries(spark, odd_tables, schemas.FLEET_SOURCES)
-    with stopped_at("running_repairs/_finished/2-"):
+    with stopped_at("running_repairs/_finished/0/2-"):
         loading.load_deliveries(spark, raw_dir, str(tmp_path))
     for _ in range(2):
         loading.load_deliveries(spark, raw_dir, str(tmp_path))

@@ -6,7 +6,8 @@ import pytest
 
 from axlecast.domain import DEFAULT_PERIOD
 from axlecast.queries.definitions import definition
-from axlecast.session import small_frame
+from axlecast.session import concurrently, small_frame
+from axlecast.sources import tables
 from axlecast.sources.inbox import Inbox
 from axlecast.sources.replay import as_inbox
 from axlecast.sources.schemas import CARGO, LABELS, MOVEMENTS, READINGS, RUNNING_REPAIRS, SCORES
@@ -24,7 +25,7 @@ def inbox(spark, odd_tables):
 @pytest.fixture
 def assert_resumes_to(odd_tables):
     def check(job, name):
-        with stopped_at(f"{job.table.path}/_finished/2-"):
+        with stopped_at(f"{job.table.path}/_finished/0/2-"):
             job.catch_up()
         assert_same_rows(job.catch_up(), run_sql(definition(name), odd_tables))
 
@@ -62,3 +63,28 @@ def test_a_late_file_is_counted_but_does_not_replace_a_newer_day(spark, tmp_path
 
     deliver(1, date(2023, 1, 5), 100.0)
     assert deliver(2, date(2022, 9, 1), 900.0).collect() == [(7, date(2023, 1, 5), 1, 100.0, 2)]
+
+
+def test_an_empty_inbox_gives_an_empty_typed_table(spark, odd_tables, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    empty, output = Inbox(f"{tmp_path}/inbox"), str(tmp_path)
+    jobs = {
+        "latest_mileage": mileage.latest_mileage(spark, empty, DEFAULT_PERIOD, output),
+        "monthly_distance": mileage.monthly_usage(spark, empty, DEFAULT_PERIOD, output),
+        "distinct_movements": reports.enriched_movements(spark, empty, table_path(odd_tables, CARGO), output),
+        "distinct_repair_counts": reports.running_repair_counts(spark, empty, output),
+        "monthly_forecast_quality": forecasts.forecast_quality(spark, empty, empty, output),
+    }
+    for name, rows in zip(jobs, concurrently(spark, lambda job: job.catch_up(), jobs.values())):
+        assert_same_rows(rows, run_sql(definition(name), odd_tables).slice(0, 0))
+
+
+def test_many_micro_batches_never_read_the_table_and_leave_few_versions(spark, odd_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_CURRENT_VERSIONS", 3)
+    repairs = as_inbox(spark, odd_tables, RUNNING_REPAIRS, deliveries=7)
+    job = reports.running_repair_counts(spark, repairs, str(tmp_path))
+    with monkeypatch.context() as patch:
+        patch.delattr(tables.Table, "read")
+        job.start().awaitTermination()
+    assert len(job.table.current()) <= 3 < 7 < len(job.table.versions())
+    assert_same_rows(job.table.read(), run_sql(definition("distinct_repair_counts"), odd_tables))
