@@ -152,11 +152,8 @@ def cross_validate(
 
 
 def monthly_backtest(
-    spark: SparkSession, table_path: str, horizon: Horizon, reports_dir: str, settings: Settings
+    spark: SparkSession, table_path: str, horizon: Horizon, reports_dir: str, settings: Settings = Settings()
 ) -> DataFrame:
-    """Store each month's scores by a model of the earlier months as ``<reports_dir>/<horizon>/backtest``.
-
-    These fits have nothing to stop early on, so set ``max_rounds`` to about the size of the saved model.
-    """
+    """Store each month's scores by a model of the earlier months as ``<reports_dir>/<horizon>/backtest``."""
     scores = evaluation.backtest(feature_matrix(Table(spark, table_path).read(), [horizon]), settings)
     return report_table(spark, reports_dir, horizon, "backtest").replace(scores)

@@ -12,13 +12,12 @@ from math import ceil
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from axlecast.domain import SEED
 from axlecast.operators.sampling import balancing_weights
 from axlecast.scratch import checkpoint
-from axlecast.session import shuffle_partitions
 
 # MLlib takes no missing values, so they rank above all real ones. Ranked lowest, a wagon of which
 # nothing is known would look as if it had no mileage left, and be sent to repair.
@@ -28,6 +27,8 @@ MISSING = 1e30
 _BINS = 128
 _MIN_PARTITION_ROWS = 20_000
 _MAX_PARTITION_ROWS = 2_000_000
+# Up to so many partitions are kept small, for the sake of parallelism; then they grow.
+_SMALL_PARTITIONS = 256
 # Scores that differ only by the order in which their trees were summed are rounded to a tie.
 _LOG_ODDS_RESOLUTION = 1e10
 
@@ -58,8 +59,8 @@ def _log_odds(margin: Column) -> Column:
 def training_set(examples: DataFrame) -> DataFrame:
     """Weight and lay out examples for any number of fits.
 
-    MLlib samples by partition and position. Both are made to depend on ``seq`` alone, so that the
-    same examples always give the same model.
+    MLlib samples by partition and position. Both are made to depend on the examples alone, and on
+    no setting of the session, so that the same examples and seed always give the same model.
     """
     sizes = dict(examples.groupBy("label").count().collect())
     if not sizes:
@@ -68,8 +69,7 @@ def training_set(examples: DataFrame) -> DataFrame:
     weight = F.when(F.col("label") == 1, weights.get(1, 1.0)).otherwise(weights.get(0, 1.0))
 
     rows = sum(sizes.values())
-    busy_cluster = min(ceil(rows / _MIN_PARTITION_ROWS), shuffle_partitions(examples.sparkSession))
-    partitions = max(busy_cluster, ceil(rows / _MAX_PARTITION_ROWS))
+    partitions = max(min(ceil(rows / _MIN_PARTITION_ROWS), _SMALL_PARTITIONS), ceil(rows / _MAX_PARTITION_ROWS))
     laid_out = examples.repartition(partitions, "seq").sortWithinPartitions("seq")
     vector = array_to_vector(without_missing())
     return checkpoint(laid_out.select(vector.alias("vector"), "label", weight.alias("weight")))
@@ -107,18 +107,19 @@ class BoostedTrees:
         scored = self._apply(examples, "rawPredictionCol").withColumn("log_odds", _log_odds(F.col("_output")[1]))
         return scored.withColumn(probability, 1 / (1 + F.exp(-F.col("log_odds")))).drop("_output")
 
-    def score_by_round(self, examples: DataFrame) -> DataFrame:
-        """Each example once per ``round_no``, with its ``log_odds`` after that many trees; each tree is run once."""
+    def score_by_round(self, examples: DataFrame, first_round: int = 1) -> DataFrame:
+        """Each example once per ``round_no`` from ``first_round``, with its ``log_odds`` after that many trees."""
         leaf_values = F.from_json(F.lit(json.dumps(self._leaf_values())), "array<array<double>>")
-        step = leaf_values[F.col("_tree")][F.col("_leaf").cast("int")]
-        so_far = Window.partitionBy("seq").orderBy("_tree").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        # The examples are shuffled before they multiply, which leaves the window nothing to shuffle.
-        return (
-            self._apply(examples.repartition("seq"), "leafCol")
-            .select(*examples.columns, F.posexplode("_output").alias("_tree", "_leaf"))
-            .withColumns({"round_no": F.col("_tree") + 1, "log_odds": _log_odds(F.sum(step).over(so_far))})
-            .drop("_tree", "_leaf")
+        steps = F.transform("_output", lambda leaf, tree: leaf_values[tree][leaf.cast("int")])
+        first_margin = F.aggregate(F.slice("_steps", 1, first_round), F.lit(0.0), lambda total, step: total + step)
+        margins = F.aggregate(
+            F.slice("_steps", first_round + 1, self.rounds),
+            F.array(first_margin),
+            lambda sums, step: F.concat(sums, F.array(F.element_at(sums, -1) + step)),
         )
+        stepped = self._apply(examples, "leafCol").withColumn("_steps", steps)
+        staged = stepped.select(*examples.columns, F.posexplode(margins).alias("round_no", "log_odds"))
+        return staged.withColumns({"round_no": F.col("round_no") + first_round, "log_odds": _log_odds(F.col("log_odds"))})
 
     def truncated(self, rounds: int) -> BoostedTrees:
         """The model as it stood after ``rounds`` trees. Only the JVM class can be built from given trees."""

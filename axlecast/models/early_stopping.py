@@ -2,7 +2,7 @@
 
 MLlib can only stop on its own loss, without patience, and cannot continue a fitted model. So a batch
 of trees is grown, all its stages are scored in one pass, and only if the rule hasn't fired yet is a
-longer model grown. With the same seed, that one starts with the same trees.
+longer model grown. With the same seed, that one starts with the same trees, whose stages aren't scored again.
 """
 
 from __future__ import annotations
@@ -25,11 +25,13 @@ class Fold(NamedTuple):
     """The training rows of one horizon, with one fold held out of the fit."""
 
     training: DataFrame
+    fitted: DataFrame
     held_out: DataFrame
 
     @classmethod
     def of(cls, examples: DataFrame, fold: int) -> Fold:
-        return cls(training_set(examples.where(F.col("fold") != fold)), examples.where(F.col("fold") == fold))
+        fitted = examples.where(F.col("fold") != fold)
+        return cls(training_set(fitted), fitted, examples.where(F.col("fold") == fold))
 
 
 class StoppedFit(NamedTuple):
@@ -55,19 +57,30 @@ def stopping_round(curve: Sequence[float], patience: int = PATIENCE) -> int | No
 
 def precision_by_round(trees: BoostedTrees, examples: DataFrame, first_round: int = 1) -> list[float]:
     """The unweighted average precision on the examples after each round from ``first_round`` on."""
-    stages = trees.score_by_round(examples).where(F.col("round_no") >= first_round)
-    measured = average_precision(as_tallies(stages, "log_odds"), ["round_no"])
+    measured = average_precision(as_tallies(trees.score_by_round(examples, first_round), "log_odds"), ["round_no"])
     by_round = {row.round_no: row.average_precision for row in measured.collect()}
     # Rounding keeps the order of summation from passing for an improvement.
     return [round(by_round.get(round_no, 0.0), 12) for round_no in range(first_round, trees.rounds + 1)]
 
 
-def fit_with_early_stopping(fold: Fold, settings: Settings, patience: int = PATIENCE) -> StoppedFit:
-    """Grow trees until ``patience`` rounds bring no better held-out average precision, and keep the best round."""
-    for budget in (*(size for size in _BUDGETS if size < settings.max_rounds), settings.max_rounds):
-        trees = fit(fold.training, settings, budget)
-        curve = precision_by_round(trees, fold.held_out)
-        if stop := stopping_round(curve, patience):
-            curve = curve[:stop]
-            break
+def final_precision(trees: BoostedTrees, examples: DataFrame) -> float:
+    """The same after the last round alone, which takes one row per example."""
+    return precision_by_round(trees, examples, trees.rounds)[0]
+
+
+def grow(fold: Fold, settings: Settings, rounds: int, so_far: StoppedFit | None = None) -> StoppedFit:
+    """Take a fit on to ``rounds`` trees, or to the round before that at which the stopping rule ends it."""
+    curve = so_far.curve if so_far else []
+    if len(curve) >= rounds or stopping_round(curve):
+        return so_far
+    trees = fit(fold.training, settings, rounds)
+    curve = curve + precision_by_round(trees, fold.held_out, first_round=len(curve) + 1)
+    curve = curve[: stopping_round(curve)]
     return StoppedFit(trees.truncated(best_round(curve)), curve)
+
+
+def fit_with_early_stopping(fold: Fold, settings: Settings, so_far: StoppedFit | None = None) -> StoppedFit:
+    """Grow trees until ``PATIENCE`` rounds bring no better held-out average precision, and keep the best round."""
+    for budget in (*_BUDGETS, settings.max_rounds):
+        so_far = grow(fold, settings, min(budget, settings.max_rounds), so_far)
+    return so_far

@@ -66,14 +66,18 @@ def cross_validation_scores(examples: DataFrame, settings: Settings) -> DataFram
 def backtest(examples: DataFrame, settings: Settings) -> DataFrame:
     """Score each label month but the first by a model fitted to all ``train_rows`` of the earlier months.
 
-    Nothing is held out, so there is no early stop and every fit takes ``settings.max_rounds``.
+    The number of trees is found by stopping early on a fifth of those rows. Then the model is fitted to all of them.
     """
     spark = examples.sparkSession
-    sizes = dict(sorted(examples.groupBy("label_month").count().collect()))
-    earlier_rows = dict(zip(list(sizes)[1:], accumulate(sizes.values())))
+    examples = examples.withColumn("fold", F.pmod(F.xxhash64(F.lit(settings.seed), "seq"), F.lit(FOLDS)))
+    sizes = sorted(examples.groupBy("label_month").agg(F.count("*"), F.count_if(F.col("fold") != 0)).collect())
+    months = [month for month, _, _ in sizes[1:]]
+    earlier_rows, fitted_rows = (dict(zip(months, accumulate(size[kind] for size in sizes))) for kind in (1, 2))
 
     def fit_and_score(month: date) -> DataFrame:
-        trees = fit(training_set(examples.where(F.col("label_month") < month)), settings, settings.max_rounds)
+        earlier = examples.where(F.col("label_month") < month)
+        rounds = fit_with_early_stopping(Fold.of(earlier, 0), settings).trees.rounds if fitted_rows[month] else 1
+        trees = fit(training_set(earlier), settings, rounds)
         train_rows = F.lit(earlier_rows[month]).cast("bigint").alias("train_rows")
         scored = trees.score(examples.where(F.col("label_month") == month))
         return scored.select("seq", "wagnum", "label_month", "label", train_rows, "probability")

@@ -8,14 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from axlecast.domain import FEATURES, MONTH, TEN_DAYS
-from axlecast.models import early_stopping
+from axlecast.jobs import training as jobs
+from axlecast.models import boosting, early_stopping, tuning
 from axlecast.models.boosting import Settings, fit, training_set
-from axlecast.models.early_stopping import Fold, best_round, fit_with_early_stopping, stopping_round
+from axlecast.models.early_stopping import Fold, StoppedFit, best_round, fit_with_early_stopping, stopping_round
 from axlecast.models.evaluation import backtest
 from axlecast.models.explain import explain
 from axlecast.models.store import FeatureMismatch, ModelStore
 from axlecast.models.tuning import Trial, best_third, best_trial
-from axlecast.session import small_frame
+from axlecast.session import concurrently, small_frame
+from axlecast.sources.tables import Table
 from tests.by_hand import average_precision_by_hand
 from tests.comparison import assert_same_rows
 
@@ -64,6 +66,58 @@ def test_the_model_does_not_depend_on_the_layout_of_its_examples(examples, trees
     assert probabilities(refitted, examples) == probabilities(trees, examples)
 
 
+def test_the_model_does_not_depend_on_the_sessions_partitions(spark, examples, monkeypatch):
+    monkeypatch.setattr(boosting, "_MIN_PARTITION_ROWS", 150)
+
+    def fitted_with(partitions):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        training = training_set(session.createDataFrame(examples.toArrow()))
+        assert training.rdd.getNumPartitions() == 4
+        return probabilities(fit(training, SHALLOW, rounds=4), examples)
+
+    assert fitted_with(1) == fitted_with(8)
+
+
+def test_training_keeps_the_model_of_the_curve_however_late_its_best_round(spark, tmp_path):
+    """The label depends on all features alike, so each further stump has something to add."""
+    random = Random(3)
+    values = [[random.random() for _ in FEATURES] for _ in range(12_000)]
+    rows = [(seq, seq, date(2023, 1, 1), int(sum(own) > 14), *own) for seq, own in enumerate(values)]
+    columns = ["seq long, wagnum long, label_month date, target_month int", *(f"{name} double" for name in FEATURES)]
+    Table(spark, f"{tmp_path}/table").replace(small_frame(spark, rows, ", ".join(columns)))
+
+    def run(job):
+        folder = f"{tmp_path}/{job.__name__}"
+        result = job(spark, f"{tmp_path}/table", MONTH, folder, folder, Settings(depth=1, max_rounds=40))
+        return result, ModelStore(spark, folder).load(MONTH)
+
+    (_, trained), (curve, stopped) = concurrently(spark, run, [jobs.train_and_evaluate, jobs.early_stopping_curve])
+    assert trained.trees.rounds == stopped.trees.rounds == curve.where("is_best").first().round_no > 32
+    assert_same_rows(trained.held_out_scores(spark), stopped.held_out_scores(spark))
+
+
+def test_the_winner_need_not_lead_on_the_first_fold(examples, monkeypatch):
+    """Settings are stood in for by their made-up scores on three folds."""
+    grown = []
+
+    def grow(fold, scores, rounds, so_far=None):
+        grown.append((scores[0], fold.training, rounds))
+        return StoppedFit(None, [scores[fold.training]])
+
+    monkeypatch.setattr(tuning, "grow", grow)
+    monkeypatch.setattr(tuning, "fit_with_early_stopping", lambda fold, scores, so_far=None: grow(fold, scores, 500))
+    monkeypatch.setattr(tuning, "final_precision", lambda trees, rows: 1.0)
+    folds = [Fold(number, examples, examples) for number in range(3)]
+    scores = {0: [0.9, 0.2, 0.2], 1: [0.8, 0.8, 0.8], **{number: [1 / number, 1.0, 1.0] for number in range(2, 9)}}
+
+    raced = tuning.race_trials(folds, scores)
+    assert [len(trial.stage_scores) for trial in raced] == [2, 2, 2, 1, 1, 1, 1, 1, 1]
+    assert {(fold, rounds) for first_score, fold, rounds in grown if first_score < 0.8} == {(0, 1), (0, 3)}
+    assert (best_trial(raced).number, best_trial(raced).train_scores) == (1, [1.0] * 3)
+    assert best_trial(tuning.run_trials(folds, {number: scores[number] for number in range(3)}, [])).number == 1
+
+
 def test_each_stage_equals_the_truncated_model_and_a_shorter_fit(examples, trees):
     stages = trees.score_by_round(examples)
     for count in (1, 3, 4):
