@@ -7,6 +7,7 @@ from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -37,6 +38,12 @@ def footprint(spark: SparkSession, path: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
+def fingerprint(spark: SparkSession, path: str) -> int | None:
+    """A number that changes when any data file below a path is added, removed, renamed or written again."""
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return listing.select(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     with closing(system.open(location)) as stream:

@@ -2,20 +2,23 @@
 
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
 from axlecast.domain import MONTH
-from axlecast.jobs import scoring, tuning
+from axlecast.jobs import scoring, training, tuning
 from axlecast.jobs.end_to_end import forecast_end_to_end
-from axlecast.jobs.features import training_table
+from axlecast.jobs.features import scoring_table, training_table
 from axlecast.models import boosting, early_stopping
 from axlecast.models.store import TUNED_VERSION, ModelStore
 from axlecast.models.tuning import draw_settings
 from axlecast.queries.features import store_training_table
 from axlecast.sources.replay import as_deliveries
-from axlecast.sources.schemas import FLEET_SOURCES, LABELS, REQUESTS
+from axlecast.sources.schemas import FLEET_SOURCES, LABELS, READINGS, REQUESTS
 from axlecast.sources.snapshot import read_table
+from axlecast.sources.tables import Table
 from tests.comparison import assert_same_rows
 from tests.stopping import stopped_at
 
@@ -24,9 +27,9 @@ from tests.stopping import stopped_at
 def fitted_settings(monkeypatch):
     fitted = []
 
-    def fit_stumps(training, settings, rounds):
+    def fit_stumps(examples, settings, rounds):
         fitted.append(settings)
-        return boosting.fit(training, replace(settings, depth=1), rounds)
+        return boosting.fit(examples, replace(settings, depth=1), rounds)
 
     monkeypatch.setattr(early_stopping, "fit", fit_stumps)
     return fitted
@@ -54,12 +57,38 @@ def test_the_whole_run_resumes_at_the_first_unfinished_stage(spark, small_tables
     assert [line.split(",")[0] for lines in parts for line in lines[1:]] == [str(row.wagnum or "") for row in requested]
 
 
+def test_a_correction_of_the_same_size_starts_a_new_run(spark, small_tables, tmp_path, monkeypatch):
+    raw_dir = Path(urlparse(as_deliveries(spark, small_tables, FLEET_SOURCES)).path)
+    wagnum = read_table(spark, small_tables, READINGS).dropna().first().wagnum
+
+    def write(source, text):
+        (raw_dir / source.name).mkdir(exist_ok=True)
+        (raw_dir / source.name / "list.csv").write_text(text)
+
+    def tables_after(source, text):
+        """The run is stopped after its first stage. The later ones go by the same name of the run."""
+        write(source, text)
+        with pytest.raises(InterruptedError):
+            forecast_end_to_end(spark, str(raw_dir), *[str(tmp_path)] * 3)
+
+    def label(target):
+        return f"wagnum,month,target_month,target_day\n{wagnum},2023-01-01,{target},0\n"
+
+    monkeypatch.setattr(training, "train_and_evaluate", Mock(side_effect=InterruptedError))
+    write(LABELS, label(0))
+    tables_after(REQUESTS, "wagnum,month\n111,2023-03-01\n")
+    tables_after(REQUESTS, "wagnum,month\n222,2023-03-01\n")
+    assert scoring_table(spark, str(tmp_path)).read().first().wagnum == 222
+    tables_after(LABELS, label(1))
+    assert training_table(spark, str(tmp_path)).read().first().target_month == 1
+
+
 def test_the_search_resumes_after_its_finished_trials(spark, small_tables, tmp_path, fitted_settings, monkeypatch):
     monkeypatch.setattr(tuning, "TRIALS_PER_WAVE", 2)
     table_path = store_training_table(spark, small_tables)
 
-    def search():
-        return tuning.tune_and_select_model(spark, table_path, MONTH, f"{tmp_path}/models", str(tmp_path), trials=3)
+    def search(**budget):
+        return tuning.tune_and_select_model(spark, table_path, MONTH, f"{tmp_path}/models", str(tmp_path), 3, **budget)
 
     with stopped_at("from-2"):
         search()
@@ -71,3 +100,9 @@ def test_the_search_resumes_after_its_finished_trials(spark, small_tables, tmp_p
     assert all(fitted_settings.count(draw_settings(MONTH, row.trial)) == row.selected for row in trials[:2])
     assert ModelStore(spark, f"{tmp_path}/models").load(MONTH, TUNED_VERSION).trees.rounds >= 1
     assert [folder.name for folder in (tmp_path / "models" / MONTH.name).iterdir()] == [TUNED_VERSION]
+
+    with pytest.raises(ValueError, match="at most 500 rounds, not with"):
+        search(max_rounds=7)
+    Table(spark, table_path).replace(Table(spark, table_path).read().where("seq % 2 = 0"))
+    with pytest.raises(ValueError, match="use a new folder"):
+        search()
