@@ -2,42 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from axlecast.operators.joins import union_all
 from axlecast.plans.grading import grade
-from axlecast.session import small_frame
-from axlecast.sources.csv_files import has_quoted_line_breaks, read_csv, read_list
-from axlecast.sources.schemas import FORECAST, LABELS, SUBMISSIONS, Source
+from axlecast.sources.arrival import file_path
+from axlecast.sources.csv_files import read_list
+from axlecast.sources.schemas import FORECAST, LABELS, SUBMISSIONS
 from axlecast.sources.tables import Table
 
-_FORECAST_AS_WRITTEN = Source("forecast", {name: SUBMISSIONS.columns[name] for name in FORECAST.columns})
+_FIELDS = ", ".join(f"{name} {SUBMISSIONS.columns[name]}" for name in FORECAST.columns)
+_HEADER = r"\A\x{FEFF}?" + ",".join(f' *"?{name}"? *' for name in FORECAST.columns) + r"\z"
 
 
-def _read_lines(spark: SparkSession, name: str, path: str, multi_line: bool) -> DataFrame:
-    """A forecast's lines. A task reads its block of a file from top to bottom, so row ids give their order there."""
-    lines = read_csv(spark, path, _FORECAST_AS_WRITTEN, lenient=True, multi_line=multi_line)
-    order = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id())
-    return lines.withColumns({"file_name": F.lit(name), "seq": order})
+def grade_submissions(spark: SparkSession, truth_path: str, forecast_paths: Sequence[str], output_dir: str) -> DataFrame:
+    """Grade forecast files against the label files, and store one row for each as ``<output_dir>/grades``.
 
-
-def _read_submissions(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    if not paths:
-        return small_frame(spark, [], SUBMISSIONS.schema)
-    multi_line = has_quoted_line_breaks(spark, list(paths.values()))
-    return union_all(_read_lines(spark, name, path, multi_line) for name, path in paths.items())
-
-
-def grade_submissions(
-    spark: SparkSession, truth_path: str, forecast_paths: Mapping[str, str], output_dir: str
-) -> DataFrame:
-    """Grade forecasts against the label files, and store one row for each as ``<output_dir>/grades``.
-
-    ``forecast_paths`` gives by name each forecast's CSV file, or its folder of consecutive files.
+    ``forecast_paths`` are CSV files, patterns or folders to search. Each file is a forecast, named by its path;
+    the ``part-`` files of a folder are one, named by the folder. Each line is a record, so a stray quote spoils
+    only its own. A forecast without the expected header has all its lines rejected.
     """
-    submissions = _read_submissions(spark, forecast_paths)
     labels = read_list(spark, truth_path, LABELS, lenient=True)
-    return Table(spark, f"{output_dir}/grades").replace(grade(submissions, labels))
+    return Table(spark, f"{output_dir}/grades").replace(grade(_read_lines(spark, forecast_paths), labels))
+
+
+def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """All lines in one splittable scan. A task reads its block from top to bottom, so row ids give the order there."""
+    line = F.col("value")
+    fields = F.when(F.regexp_count(line, F.lit('"')) % 2 == 0, F.from_csv(line, _FIELDS, {"escape": '"'}))
+    lines = spark.read.text(list(paths), recursiveFileLookup=True).where(line != "")
+    return lines.select(
+        F.regexp_replace(file_path(), "/part-[^/]*$", "").alias("file_name"),
+        F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id()).alias("seq"),
+        line.rlike(_HEADER).alias("is_header"),
+        fields.alias("fields"),
+    ).select("file_name", "seq", "is_header", "fields.*")

@@ -23,22 +23,12 @@ DIALECT = {
 }
 
 
-def read_csv(
-    spark: SparkSession, path: str, source: Source, *, lenient: bool = False, multi_line: bool = False
-) -> DataFrame:
-    """Read a file or a folder of files; a header that differs from the schema fails the read.
+def read_csv(spark: SparkSession, path: str, source: Source, *, lenient: bool = False) -> DataFrame:
+    """Read a file or a folder of files, one record per line; a header that differs from the schema fails the read.
 
-    So does a field of the wrong type, unless ``lenient`` turns it into null. ``multi_line`` allows
-    line breaks within quoted fields, at the price that one file can't be divided among tasks.
+    So does a field of the wrong type, unless ``lenient`` turns it into null.
     """
-    mode = "PERMISSIVE" if lenient else "FAILFAST"
-    rows = spark.read.csv(path, source.schema, mode=mode, multiLine=multi_line, **DIALECT)
-    return source.conform(rows)
-
-
-def has_quoted_line_breaks(spark: SparkSession, paths: list[str]) -> bool:
-    """Whether any line leaves a quote open, so that the files must be read as ``multi_line``."""
-    return spark.read.text(paths).where(F.regexp_count("value", F.lit('"')) % 2 == 1).count() > 0
+    return source.conform(spark.read.csv(path, source.schema, mode="PERMISSIVE" if lenient else "FAILFAST", **DIALECT))
 
 
 def read_list(spark: SparkSession, path: str, source: Source, *, lenient: bool = False) -> DataFrame:
@@ -57,7 +47,10 @@ def read_list(spark: SparkSession, path: str, source: Source, *, lenient: bool =
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    rows.write.options(**DIALECT).partitionBy(*partition_by).csv(path)
+    """Line breaks within fields are written as backslash escapes, so that a file can be split at any line."""
+    texts = [name for name, kind in rows.dtypes if kind == "string" and name not in partition_by]
+    escaped = {name: F.regexp_replace(F.regexp_replace(name, "\n", r"\\n"), "\r", r"\\r") for name in texts}
+    rows.withColumns(escaped).write.options(**DIALECT).partitionBy(*partition_by).csv(path)
 
 
 def publish_csv(rows: DataFrame, path: str, tag: str = "", partition_by: Sequence[str] = ()) -> str:

@@ -2,7 +2,7 @@
 
     <raw>/<source>/batch=<n>/*.parquet     the six fleet sources
     <raw>/repair_labels/batch=<n>/*.csv
-    <raw>/forecast_requests/*.csv
+    <raw>/forecast_requests/*.csv            or in batch folders too
 """
 
 from __future__ import annotations
@@ -11,10 +11,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from axlecast import files
 from axlecast.session import concurrently, small_frame
-from axlecast.sources.csv_files import DIALECT, read_csv
+from axlecast.sources.csv_files import DIALECT, read_list
 from axlecast.sources.schemas import FLEET_SOURCES, DeliveryError, FleetData, Source
 
 
@@ -28,11 +29,13 @@ class Deliveries:
     spark: SparkSession
     root: str
 
+    def has(self, source: Source) -> bool:
+        return files.exists(self.spark, f"{self.root}/{source.name}")
+
     def folder(self, source: Source) -> str:
-        path = f"{self.root}/{source.name}"
-        if not files.exists(self.spark, path):
+        if not self.has(source):
             raise DeliveryError(f"The source {source.name} is missing from {self.root}")
-        return path
+        return f"{self.root}/{source.name}"
 
     def batches(self, source: Source) -> list[int]:
         return sorted(int(path.rpartition("=")[2]) for path in files.glob(self.spark, f"{self.folder(source)}/batch=*"))
@@ -56,11 +59,15 @@ class Deliveries:
     def fleet(self) -> FleetData:
         return FleetData(*concurrently(self.spark, self.read, FLEET_SOURCES))
 
-    def add(self, source: Source, batch: int, rows: DataFrame) -> DataFrame:
-        """Write a new batch, or the one request list, and return it as read back. Fails if it exists."""
-        root = f"{self.root}/{source.name}"
-        has_batches = "batch" in source.columns
-        with files.creating(self.spark, f"{root}/batch={batch}" if has_batches else root) as draft:
+    def last_arrival(self, source: Source) -> tuple[int | None, int | None]:
+        """A source's highest batch and highest ``seq``, as far as it has any."""
+        if not (batches := self.has(source) and self.batches(source)):
+            return None, None
+        root = self.folder(source)
+        rows = read_list(self.spark, root, source) if source.is_csv else self.spark.read.schema("seq long").parquet(root)
+        return batches[-1], rows.select(F.max("seq")).first()[0]
+
+    def add(self, source: Source, batch: int, rows: DataFrame) -> None:
+        """Write a new batch. Fails if it exists."""
+        with files.creating(self.spark, f"{self.root}/{source.name}/batch={batch}") as draft:
             writer(source, rows.drop("batch")).save(draft)
-        stored = read_csv(self.spark, root, source) if source.is_csv else self.read(source, [batch])
-        return stored.where(stored.batch == batch) if has_batches else stored

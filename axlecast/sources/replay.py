@@ -13,8 +13,8 @@ from axlecast.session import concurrently
 from axlecast.sources.csv_files import folder_name, write_csv
 from axlecast.sources.deliveries import writer
 from axlecast.sources.inbox import Inbox
-from axlecast.sources.schemas import Source
-from axlecast.sources.snapshot import read_table
+from axlecast.sources.schemas import EXPORTED_SOURCES, Source
+from axlecast.sources.snapshot import read_export, read_table
 
 
 def as_deliveries(spark: SparkSession, tables_dir: str, sources: Iterable[Source]) -> str:
@@ -37,10 +37,25 @@ def as_inbox(spark: SparkSession, tables_dir: str, source: Source, deliveries: i
     return Inbox(path, files_per_batch=ceil(len(files.glob(spark, f"{path}/part-*")) / deliveries))
 
 
-def as_forecast_files(submissions: DataFrame) -> dict[str, str]:
-    """Write each handed-in file's lines as CSV, in their order, and return the path of each by its name."""
+def as_exports(spark: SparkSession, tables_dir: str) -> str:
+    """Write the exported rows as the files that they came in, where only their order tells their place."""
+    exports_dir = scratch_folder(spark)
+
+    def export(source: Source) -> None:
+        file, path = ["batch", "file_name"], f"{exports_dir}/{source.name}"
+        rows = read_export(spark, tables_dir, source).orderBy(*file, "place").drop("place")
+        if source.is_csv:
+            write_csv(rows, path, file)
+        else:
+            rows.write.parquet(path, partitionBy=file)
+
+    concurrently(spark, export, EXPORTED_SOURCES)
+    return exports_dir
+
+
+def as_forecast_files(submissions: DataFrame) -> str:
+    """Write each handed-in file's lines as CSV, in their order, to ``<result>/name=<its folder_name>``."""
     root = f"{scratch_folder(submissions.sparkSession)}/forecasts"
-    lines = submissions.withColumn("file_name", folder_name("file_name")).orderBy("file_name", "seq")
-    write_csv(lines.drop("seq"), root, ["file_name"])
-    names = submissions.select("file_name").distinct().select("file_name", folder_name("file_name"))
-    return {name: f"{root}/file_name={folder}" for name, folder in names.collect()}
+    lines = submissions.withColumn("name", folder_name("file_name")).orderBy("name", "seq")
+    write_csv(lines.drop("seq", "file_name"), root, ["name"])
+    return root

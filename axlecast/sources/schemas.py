@@ -32,6 +32,11 @@ class Source:
     def schema(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
+    @property
+    def data_columns(self) -> dict[str, str]:
+        """The columns that the source system itself writes."""
+        return {name: kind for name, kind in self.columns.items() if name not in ("seq", "batch")}
+
     def check_columns(self, path: str, present: Sequence[str], required: Sequence[str] | None = None) -> None:
         """By default all columns are required but the optional ones and ``batch``, which folder names give."""
         required = required or [name for name in self.columns if name != "batch" and name not in self.optional]
@@ -75,6 +80,9 @@ PARAMS = Source(
     optional=("design",),
 )
 
+# The day on which each version of the attributes came into force, by the version's seq.
+PARAM_DATES = Source("wagon_param_dates", {"seq": "bigint", "valid_from": "date"})
+
 # Wagons sent to planned repair. Here rem_month is a day, despite its name.
 PLANNED_REPAIRS = Source(
     "planned_repairs",
@@ -165,6 +173,7 @@ WAGONS = Source(
 FORECAST = Source("forecast", {"wagnum": "bigint", "month": "date", "target_month": "int", "target_day": "int"})
 
 FLEET_SOURCES = (READINGS, PARAMS, PLANNED_REPAIRS, RUNNING_REPAIRS, MOVEMENTS, CARGO)
+EXPORTED_SOURCES = (*FLEET_SOURCES, LABELS, REQUESTS)
 
 
 class FleetData(NamedTuple):

@@ -3,9 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from axlecast.sources import schemas
 from axlecast.sources.schemas import FLEET_SOURCES, FleetData, Source
 
+# The tables that hold the exports of several sources, with a column that names each row's.
+_SHARED_EXPORTS = {
+    **dict.fromkeys([schemas.PARAMS, schemas.PLANNED_REPAIRS, schemas.RUNNING_REPAIRS], "wagon_records"),
+    **dict.fromkeys([schemas.LABELS, schemas.REQUESTS], "wagon_months"),
+}
+
 
 def table_path(tables_dir: str, source: Source) -> str:
     return f"{tables_dir}/{source.name}.parquet"
@@ -25,3 +33,10 @@ def read_tables(spark: SparkSession, tables_dir: str, *sources: Source) -> list[
 
 def read_fleet(spark: SparkSession, tables_dir: str) -> FleetData:
     return FleetData(*read_tables(spark, tables_dir, *FLEET_SOURCES))
+
+
+def read_export(spark: SparkSession, tables_dir: str, source: Source) -> DataFrame:
+    """A source's later rows as exported, loosely typed, with the ``batch``, ``file_name`` and ``place`` of each."""
+    rows = spark.read.parquet(f"{tables_dir}/export_{_SHARED_EXPORTS.get(source, source.name)}.parquet")
+    own = rows.where(F.col("source") == source.name) if source in _SHARED_EXPORTS else rows
+    return own.select("batch", "file_name", "place", *source.data_columns)
