@@ -13,21 +13,27 @@ from typing import get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 
 from axlecast.domain import HORIZONS, Horizon, Period
-from axlecast.jobs import end_to_end, explaining, features, grading, intake, loading, scoring, training, tuning
+from axlecast.jobs import (
+    comparing,
+    end_to_end,
+    explaining,
+    features,
+    grading,
+    intake,
+    loading,
+    monthly_run,
+    scoring,
+    training,
+    tuning,
+)
 from axlecast.models.boosting import Settings
 from axlecast.session import build_session
 from axlecast.sources.inbox import Inbox
-from axlecast.sources.schemas import FLEET_SOURCES, LABELS, REQUESTS, Source
 from axlecast.sources.tables import Table
 from axlecast.streaming import forecasts, mileage, reports
 from axlecast.streaming.sinks import StreamJob
 
 
-def grade(spark: SparkSession, truth_path: str, forecast_paths: Sequence[str], output_dir: str) -> DataFrame:
-    """Grade forecast files against the label files, and store one row for each as ``<output_dir>/grades``."""
-    return grading.grade_submissions(spark, truth_path, {path: path for path in forecast_paths}, output_dir)
-
-
 def query(spark: SparkSession, name: str, tables_dir: str, output_dir: str) -> DataFrame:
     """Run a query such as ``reports.reading_gaps`` on a snapshot, and store it under its name in ``output_dir``."""
     module, _, function = name.partition(".")
@@ -36,7 +42,7 @@ def query(spark: SparkSession, name: str, tables_dir: str, output_dir: str) -> D
 
 
 JOBS: dict[str, Callable[..., DataFrame | StreamJob]] = {
-    "admit": intake.admit_export,
+    "admit": intake.admit_exports,
     "load": loading.load_deliveries,
     "load-labels": loading.load_label_files,
     "merge-wagons": loading.upsert_wagon_params,
@@ -51,11 +57,14 @@ JOBS: dict[str, Callable[..., DataFrame | StreamJob]] = {
     "backtest": training.monthly_backtest,
     "tune": tuning.tune_and_select_model,
     "prune": tuning.prune_trials,
+    "search": tuning.search_with_pruning,
+    "compare": comparing.compare_model_versions,
     "explain": explaining.explain_examples,
     "explain-requests": explaining.explain_requests,
     "score": scoring.score_requests,
     "forecast": end_to_end.forecast_end_to_end,
-    "grade": grade,
+    "roll": monthly_run.roll_forecast_forward,
+    "grade": grading.grade_submissions,
     "stream-mileage": mileage.latest_mileage,
     "stream-usage": mileage.monthly_usage,
     "stream-movements": reports.enriched_movements,
@@ -75,13 +84,8 @@ def settings(text: str) -> Settings:
     return Settings(**{name: json.loads(value) for name, value in (pair.split("=") for pair in text.split(","))})
 
 
-def _one_of(choices: Sequence[Horizon | Source]) -> dict:
-    names = [choice.name for choice in choices]
-
-    def name(text: str) -> Horizon | Source:
-        return choices[names.index(text)]
-
-    return {"type": name, "metavar": "{" + ",".join(names) + "}"}
+def horizon(text: str) -> Horizon:
+    return HORIZONS[[choice.name for choice in HORIZONS].index(text)]
 
 
 # How to read the types of parameter that aren't plain text.
@@ -89,11 +93,10 @@ _OPTIONS = {
     int: {"type": int},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Sequence[str]: {"nargs": "+"},
-    Horizon: _one_of(HORIZONS),
+    Horizon: {"type": horizon, "metavar": "{" + ",".join(choice.name for choice in HORIZONS) + "}"},
     Inbox: {"type": Inbox, "metavar": "FOLDER"},
     Period: {"type": period, "metavar": "FIRST_DAY..LAST_DAY"},
     Settings: {"type": settings, "metavar": "depth=7,max_rounds=100,..."},
-    Source: _one_of([*FLEET_SOURCES, LABELS, REQUESTS]),
 }
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from axlecast.domain import Period
-from axlecast.functions.checks import first_that_applies
+from axlecast.functions.checks import first_that_applies, month_of
 from axlecast.functions.mileage import fall
 from axlecast.operators.joins import union_all
 from axlecast.operators.ordered import OrderedGroups
@@ -32,7 +32,8 @@ class DailySeries(NamedTuple):
 class FallingCounter:
     """Names the columns of a counter's readings, and the column for its ``usage``.
 
-    ``order`` is non-null and sorts a day's readings.
+    ``order`` is non-null and sorts a day's readings. Unless it ``sees_later_months``, a gap is filled only from
+    what is known by the end of its month.
     """
 
     entity: str
@@ -40,6 +41,7 @@ class FallingCounter:
     order: str
     value: str
     usage: str
+    sees_later_months: bool = True
 
     def timelines(self, readings: DataFrame) -> OrderedGroups:
         """Each entity's rows in time order. It serves for any rows that add at most a few per day to these."""
@@ -64,9 +66,10 @@ class FallingCounter:
         timeline = self._timeline(timelines, readings, entities, period, day_facts)
         day, value, offset = F.col(self.day), F.col(self.value), F.col("_offset")
 
+        may_look_ahead = F.lit(True) if self.sees_later_months else F.date_add(day, offset) >= F.col("_next_month")
         sources = {
             "reading": F.when(offset == 0, value),
-            "next": F.col("_next_known"),
+            "next": F.when(may_look_ahead, F.col("_next_known")),
             "previous": F.coalesce(value, "_last_known"),
         }
         filled = F.coalesce(*sources.values())
@@ -119,7 +122,10 @@ class FallingCounter:
             facts = F.struct(day, *self._fact_names(day_facts))
             parts.append(day_facts.select(self.entity, self.day, facts.alias("_facts")))
             previous["_last_facts"] = F.col("_facts")
-        return timelines.scan(union_all(parts), previous=previous, following={"_next_known": value, "_next_day": day})
+        following = {"_next_known": value, "_next_day": day}
+        if not self.sees_later_months:
+            following["_next_month"] = F.when(value.isNotNull(), month_of(self.day))
+        return timelines.scan(union_all(parts), previous=previous, following=following)
 
     def _spread_over_days(self, timeline: DataFrame, period: Period) -> DataFrame:
         """Repeat a day's last row for the empty days up to the next row, counted by ``_offset``.

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from axlecast.functions.ratios import f1, ratio_or_zero
-from axlecast.operators.joins import lookup_small
+from axlecast.operators.joins import Dimension, lookup_small
 from axlecast.operators.ordered import scan
-from axlecast.scratch import checkpoint
+from axlecast.scratch import Workspace, checkpoint
 
 SUMMARY_BINS = 8_192
 _UNIFORM_STEPS = 2**53
@@ -72,16 +72,19 @@ def ranking_quality(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def approx_average_precision(tallies: DataFrame, keys: Sequence[str], bins: int = SUMMARY_BINS) -> DataFrame:
+def approx_average_precision(
+    tallies: DataFrame, keys: Sequence[str], bins: int = SUMMARY_BINS, *, positives: DataFrame | None = None
+) -> DataFrame:
     """``average_precision`` from a histogram of about ``bins`` rows per group; scores are never sorted or shuffled.
 
     Bin edges are the scores of randomly drawn positives, so however the scores cluster, a bin holds
     about 1 / ``bins`` of the positives. Only their order within a bin is lost, and the error is of the
     order of log(``bins``) / ``bins``. The draw hashes whole rows, so tallies should differ in some column.
+    Only the edges are stored. They are drawn from ``positives`` if that is a cheaper way to the tallies that have any.
     """
-    draw = F.xxhash64(*tallies.columns).alias("_draw")
-    tallies = checkpoint(tallies.select(*keys, "score", "positives", "negatives", draw))
-    binned = lookup_small(tallies, checkpoint(_bin_edges(tallies, keys, bins)), keys, null_safe=True)
+    drawn_from = tallies if positives is None else positives
+    edges = _bin_edges(drawn_from.withColumn("_draw", F.xxhash64(*drawn_from.columns)), keys, bins)
+    binned = Dimension.store(edges, Workspace.lasting(tallies.sparkSession)).join_to(tallies, keys, null_safe=True)
     # A binary search as a chain of projections stays in generated code, which doesn't copy the edges per row.
     binned = binned.withColumn("_bin", F.lit(0))
     for bit in reversed(range(bins.bit_length())):

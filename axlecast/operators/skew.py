@@ -19,7 +19,8 @@ MIN_SLICE_ROWS = 10_000
 SLICES_PER_PARTITION = 8
 # With fewer slices than this, one task gets through all rows sooner than they could be divided.
 MIN_SLICES = 10
-MAX_SLICES = 8_192
+# Beyond this many slices, their number grows only as fast as that of the shuffle partitions.
+MANY_SLICES = 8_192
 SAMPLES_PER_SLICE = 32
 
 
@@ -39,11 +40,12 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -
 
     A slice is a fraction of what one shuffle partition holds on average. Keys smaller than a slice
     get no cut, so evenly spread data gives an empty list. Cuts come sorted by keys and order,
-    with those columns as JSON in ``position``, and ``MAX_SLICES`` bounds their number.
+    with those columns as JSON in ``position``, and are fewer than the slices.
     """
     spark = rows.sparkSession
     min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-    max_slices = min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
+    partitions = shuffle_partitions(spark)
+    max_slices = max(min(SLICES_PER_PARTITION * partitions, MANY_SLICES), partitions)
     fraction = min(SAMPLES_PER_SLICE / min_slice_rows, 1.0)
 
     # One scan gives both a sample of bounded size, one row from each urn, and an estimate of the row count.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from axlecast.domain import Period
@@ -50,6 +50,24 @@ def latest_params(params: DataFrame) -> DataFrame:
     return keep_last(versions, ["wagnum"], "seq", F.count("*").alias("versions"))
 
 
+def attribute_history(params: DataFrame, param_dates: DataFrame) -> DataFrame:
+    """Each wagon's dated attributes as adjoining periods from ``valid_from`` to ``valid_to``, which is null for the last.
+
+    Of a day's versions the last to arrive counts, and one that changes nothing starts no period. That leaves a
+    wagon one row per day at most, so no window can be large.
+    """
+    dated = with_wagon(params).drop("batch").join(param_dates.where(F.col("valid_from").isNotNull()), "seq")
+    in_time = Window.partitionBy("wagnum").orderBy("valid_from")
+    attributes = F.struct(*WAGON_ATTRIBUTES)
+    return (
+        keep_last(dated, ["wagnum", "valid_from"], "seq")
+        .withColumn("is_change", ~attributes.eqNullSafe(F.lag(attributes).over(in_time)))
+        .where("is_change")
+        .withColumn("valid_to", F.date_sub(F.lead("valid_from").over(in_time), 1))
+        .select("wagnum", "valid_from", "valid_to", "seq", *WAGON_ATTRIBUTES)
+    )
+
+
 def merge_params(stored: DataFrame, delivered: DataFrame, batch: int) -> DataFrame:
     """The wagon table after one more delivery, with each wagon's first and last batch and its ``changes``."""
     attributes, old, new = F.struct(*WAGON_ATTRIBUTES), F.col("old"), F.col("new")

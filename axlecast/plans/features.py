@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +12,11 @@ from axlecast.domain import BUILD_FEATURES, FEATURES, USAGE_FEATURES, WEAR_FEATU
 from axlecast.functions.checks import month_of
 from axlecast.functions.decisions import flag
 from axlecast.functions.mileage import full_mileage, speed, years_between
-from axlecast.operators.joins import lookup_small, union_all
+from axlecast.operators.joins import Dimension, union_all
 from axlecast.plans import cleaning, panel
 from axlecast.plans.cleaning import WAGON_DAY, WAGON_MONTH
 from axlecast.plans.month_ends import month_end_mileage
+from axlecast.scratch import Workspace
 from axlecast.sources.schemas import FleetData
 
 
@@ -62,7 +64,7 @@ def monthly_usage_past_only(readings: DataFrame, params: DataFrame, period: Peri
 
 def _usage_features(entries: DataFrame, params: DataFrame, period: Period) -> DataFrame:
     months = _by_month(entries, _usage(F.lit(1)), _closing_mileage(period))
-    return _with_attributes(months, params).select(*WAGON_MONTH, *USAGE_FEATURES)
+    return _with_attributes(months, cleaning.latest_params(params)).select(*WAGON_MONTH, *USAGE_FEATURES)
 
 
 def monthly_payload(readings: DataFrame, movements: DataFrame, period: Period) -> DataFrame:
@@ -84,10 +86,11 @@ def rows_per_day(readings: DataFrame, reports: DataFrame, cargo: DataFrame) -> D
 
 def monthly_repair_counts(fleet: FleetData, period: Period) -> DataFrame:
     """Planned repair days, the panel rows that they cover, and unplanned repairs; 0 where there were none."""
-    repair_days = cleaning.planned_repair_days(fleet.planned_repairs, period)
+    work = Workspace.lasting(fleet.readings.sparkSession)
+    repair_days = Dimension.store(cleaning.planned_repair_days(fleet.planned_repairs, period), work)
 
     def on_repair_days(rows: DataFrame) -> DataFrame:
-        return lookup_small(rows, repair_days, WAGON_DAY, "left_semi")
+        return repair_days.join_to(rows, WAGON_DAY, "left_semi")
 
     day_rows = rows_per_day(
         on_repair_days(cleaning.usable_readings(fleet.readings, period)),
@@ -95,7 +98,7 @@ def monthly_repair_counts(fleet: FleetData, period: Period) -> DataFrame:
         fleet.cargo,
     )
     planned = _by_month(
-        repair_days.join(day_rows, WAGON_DAY, "left"),
+        repair_days.rows.join(day_rows, WAGON_DAY, "left"),
         {"repair_days": F.count("*"), "plan_repair_count_month": F.sum(panel.at_least_one("panel_rows"))},
     )
     months = cleaning.wagon_months(cleaning.distinct_wagons(fleet.readings), period)
@@ -108,13 +111,14 @@ def _with_running_repairs(months: DataFrame, running_repairs: DataFrame) -> Data
     return months.join(counts, WAGON_MONTH, "left").fillna(0, ["curr_repair_count"])
 
 
-def _with_attributes(months: DataFrame, params: DataFrame) -> DataFrame:
-    """Add the wagon's latest attributes, and what follows from them and the month's closing mileage."""
+def _with_attributes(months: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Add attributes per wagon, or per wagon and month, and what follows from them and the month's closing mileage."""
+    key = [name for name in WAGON_MONTH if name in attributes.columns]
     # Set before the join, is_probeg stays null for a wagon without attributes.
-    attributes = cleaning.latest_params(params).withColumn("is_probeg", flag(F.col("norma_km") == 0))
+    attributes = attributes.withColumn("is_probeg", flag(F.col("norma_km") == 0))
     mileage_left = F.coalesce("month_ost_prob", full_mileage(F.col("norma_km")), F.lit(0.0))
     life_left = years_between("month", "srok_sl")
-    return months.join(attributes, "wagnum", "left").withColumns(
+    return months.join(attributes, key, "left").withColumns(
         {
             "max_ost_prob": mileage_left,
             "ost_percent": F.when(F.col("is_probeg") == 1, 1.0).otherwise(F.try_divide(mileage_left, "norma_km")),
@@ -127,7 +131,7 @@ def _with_attributes(months: DataFrame, params: DataFrame) -> DataFrame:
 
 def mileage_and_attributes(readings: DataFrame, params: DataFrame, period: Period) -> DataFrame:
     """The month-end mileage ``max_ost_prob`` and the twelve attribute features, without the daily panel."""
-    months = _with_attributes(month_end_mileage(readings, period), params)
+    months = _with_attributes(month_end_mileage(readings, period), cleaning.latest_params(params))
     return months.select(*WAGON_MONTH, "max_ost_prob", *BUILD_FEATURES, *WEAR_FEATURES)
 
 
@@ -138,7 +142,10 @@ def daily_measures(fleet: FleetData, period: Period) -> DataFrame:
     produced, so one aggregate over the mileage entries gives all measures.
     """
     events = panel.day_events(panel.period_reports(fleet.movements, period), fleet, period)
-    entries = panel.mileage_series(fleet.readings, period, day_facts=events).entries
+    return _measures(panel.mileage_series(fleet.readings, period, day_facts=events).entries, period)
+
+
+def _measures(entries: DataFrame, period: Period) -> DataFrame:
     panel_rows = panel.at_least_one("movement_rows")
     repairs = {"plan_repair_count_month": F.sum(F.when(F.col("planned_repair"), panel_rows))}
     return _by_month(entries, {**_usage(panel_rows), **repairs, **_payload()}, _closing_mileage(period))
@@ -146,10 +153,34 @@ def daily_measures(fleet: FleetData, period: Period) -> DataFrame:
 
 def complete_features(measures: DataFrame, fleet: FleetData) -> DataFrame:
     """Add to ``daily_measures`` the features that come from attributes and unplanned repairs."""
-    return _with_running_repairs(_with_attributes(measures, fleet.params), fleet.running_repairs)
+    with_attributes = _with_attributes(measures, cleaning.latest_params(fleet.params))
+    return _with_running_repairs(with_attributes, fleet.running_repairs)
 
 
 def monthly_features(fleet: FleetData, period: Period) -> DataFrame:
     """All features per fleet wagon and month, and the ``month_to_predict`` with them."""
-    features = complete_features(daily_measures(fleet, period), fleet)
+    return _feature_columns(complete_features(daily_measures(fleet, period), fleet))
+
+
+def past_only_features(fleet: FleetData, param_dates: DataFrame, period: Period) -> DataFrame:
+    """``monthly_features`` as each month's could be known on its last day, for all months in one pass.
+
+    A wagon joins the fleet in the month of its first dated reading. A gap at a month's end takes the value before
+    it, and the attributes are those then in force.
+    """
+    first_days = cleaning.with_wagon(fleet.readings).groupBy("wagnum").agg(F.min("repdate").alias("first_day"))
+    events = panel.day_events(panel.period_reports(fleet.movements, period), fleet, period)
+    counter = replace(panel.MILEAGE, sees_later_months=False)
+    entries = counter.fill_days(cleaning.usable_readings(fleet.readings, period), first_days, period, events).entries
+    measures = _measures(entries.where(F.col("first_day") <= F.last_day("repdate")), period)
+
+    def ends_in_force(month: Column) -> Column:
+        return F.last_day(month).between(F.col("valid_from"), F.coalesce("valid_to", F.last_day(month)))
+
+    history = cleaning.attribute_history(fleet.params, param_dates)
+    in_force = history.withColumn("month", F.explode(F.filter(period.months(), ends_in_force)))
+    return _feature_columns(_with_running_repairs(_with_attributes(measures, in_force), fleet.running_repairs))
+
+
+def _feature_columns(features: DataFrame) -> DataFrame:
     return features.select(*WAGON_MONTH, *FEATURES, F.add_months("month", 1).alias("month_to_predict"))

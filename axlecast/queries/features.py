@@ -14,7 +14,7 @@ from axlecast.plans.cleaning import WAGON_MONTH
 from axlecast.scratch import scratch_folder
 from axlecast.sources.deliveries import Deliveries
 from axlecast.sources.replay import as_deliveries
-from axlecast.sources.schemas import FLEET_SOURCES, LABELS, MOVEMENTS, PARAMS, READINGS, REQUESTS
+from axlecast.sources.schemas import FLEET_SOURCES, LABELS, MOVEMENTS, PARAM_DATES, PARAMS, READINGS, REQUESTS
 from axlecast.sources.snapshot import read_fleet, read_table, read_tables
 
 
@@ -64,6 +64,12 @@ def monthly_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.monthly_features(read_fleet(spark, tables_dir), DEFAULT_PERIOD)
 
 
+def past_only_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All 28 features from what was known by the end of each month, so that training sees no more than a forecast."""
+    param_dates = read_table(spark, tables_dir, PARAM_DATES)
+    return features.past_only_features(read_fleet(spark, tables_dir), param_dates, DEFAULT_PERIOD)
+
+
 def labelled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rows of the training table, straight from the snapshot."""
     return examples.training_table(read_table(spark, tables_dir, LABELS), monthly_features(spark, tables_dir))

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from axlecast.domain import MONTH, TEN_DAYS
 from axlecast.jobs import grading, scoring
 from axlecast.operators import confusion, ranking, thresholds
 from axlecast.plans import forecasters
 from axlecast.plans.forecasters import FORECASTER
 from axlecast.scratch import scratch_folder
+from axlecast.sources.csv_files import folder_name
 from axlecast.sources.deliveries import Deliveries
 from axlecast.sources.replay import as_deliveries, as_forecast_files
 from axlecast.sources.schemas import LABELS, PARAMS, SCORES, SUBMISSIONS
@@ -32,7 +35,10 @@ def average_precision(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_average_precision(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each forecaster's average precision, estimated from a histogram of bounded size."""
-    estimated = ranking.approx_average_precision(_scored_labels(spark, tables_dir), FORECASTER)
+    scores, labels = read_tables(spark, tables_dir, SCORES, LABELS)
+    repairs = forecasters.scored_labels(scores, labels.where((F.col(MONTH.target) == 1) | (F.col(TEN_DAYS.target) == 1)))
+    tallies = forecasters.scored_labels(scores, labels)
+    estimated = ranking.approx_average_precision(tallies, FORECASTER, positives=repairs)
     return estimated.withColumnsRenamed({"examples": "pair_count", "average_precision": "ap_estimate"})
 
 
@@ -75,5 +81,8 @@ def threshold_carryover(spark: SparkSession, tables_dir: str) -> DataFrame:
 def grade_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The grading job: each handed-in file's faults, and its mean F1 over both horizons."""
     truth_path = Deliveries(spark, as_deliveries(spark, tables_dir, [LABELS])).folder(LABELS)
-    forecast_paths = as_forecast_files(read_table(spark, tables_dir, SUBMISSIONS))
-    return grading.grade_submissions(spark, truth_path, forecast_paths, scratch_folder(spark))
+    submissions = read_table(spark, tables_dir, SUBMISSIONS)
+    grades = grading.grade_submissions(spark, truth_path, [as_forecast_files(submissions)], scratch_folder(spark))
+    by_folder = grades.withColumn("folder", F.substring_index("file_name", "=", -1)).drop("file_name")
+    names = submissions.select("file_name").distinct().withColumn("folder", folder_name("file_name"))
+    return by_folder.join(names, "folder").select(*grades.columns)

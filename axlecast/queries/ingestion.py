@@ -6,16 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from axlecast.domain import DEFAULT_PERIOD
-from axlecast.jobs import loading
+from axlecast.jobs import intake, loading
 from axlecast.operators.compaction import numeric_ranges
 from axlecast.operators.joins import union_all
 from axlecast.plans import cleaning
 from axlecast.scratch import scratch_folder
 from axlecast.sources import schemas
-from axlecast.sources.replay import as_deliveries
+from axlecast.sources.replay import as_deliveries, as_exports
 from axlecast.sources.snapshot import read_table, read_tables
 
 
+def admit_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The intake job: every exported row, numbered by delivery, file and place, and cast to its declared types."""
+    return intake.admit_exports(spark, as_exports(spark, tables_dir), scratch_folder(spark))
+
+
 def load_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the six fleet sources batch by batch, and count the rows and keys that each batch brought."""
     raw_dir = as_deliveries(spark, tables_dir, schemas.FLEET_SOURCES)
@@ -44,6 +49,11 @@ def latest_wagon_params(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.latest_params(read_table(spark, tables_dir, schemas.PARAMS))
 
 
+def wagon_attribute_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each wagon's attributes as periods of validity, so that any day can be given those of its own time."""
+    return cleaning.attribute_history(*read_tables(spark, tables_dir, schemas.PARAMS, schemas.PARAM_DATES))
+
+
 def upsert_wagon_params(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The wagon table after merging the deliveries of attributes one by one, with each wagon's changes."""
     raw_dir = as_deliveries(spark, tables_dir, [schemas.PARAMS])

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from axlecast.domain import DEFAULT_PERIOD, HORIZONS, MONTH, Horizon
-from axlecast.jobs import end_to_end, explaining, scoring, training, tuning
+from axlecast.domain import DEFAULT_PERIOD, HORIZONS, MONTH, Horizon, Period
+from axlecast.jobs import comparing, end_to_end, explaining, monthly_run, scoring, training, tuning
 from axlecast.jobs.features import feature_table, scoring_table, training_table
 from axlecast.models import explain
-from axlecast.models.boosting import Settings
 from axlecast.models.evaluation import in_subset
 from axlecast.operators.joins import union_all
 from axlecast.operators.sampling import with_class_weights
@@ -19,13 +19,11 @@ from axlecast.queries.features import monthly_features, store_training_table
 from axlecast.scratch import checkpoint, scratch_folder
 from axlecast.session import concurrently
 from axlecast.sources.deliveries import Deliveries
-from axlecast.sources.replay import as_deliveries
+from axlecast.sources.replay import as_deliveries, as_exports
 from axlecast.sources.schemas import FLEET_SOURCES, LABELS, READINGS, REQUESTS
 from axlecast.sources.snapshot import read_table, read_tables
 
-# Each query fits its models afresh, so they get a short budget: later trees add little held-out
-# precision. The jobs themselves default to the full one.
-SHORT_FIT = Settings(max_rounds=24)
+_TRIAL = ("horizon", "trial", "depth", "learning_rate", "feature_share")
 
 
 def _example_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,14 +52,14 @@ def _for_each_horizon(spark: SparkSession, tables_dir: str, job: Callable[[str,
 
 
 def _save_model(spark: SparkSession, table_path: str, horizon: Horizon, models_dir: str) -> None:
-    training.fit_and_save(training.load_examples(spark, table_path, horizon), horizon, models_dir, SHORT_FIT)
+    training.fit_and_save(training.load_examples(spark, table_path, horizon), horizon, models_dir)
 
 
 def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The modelling job: fit, test, explain and save a model per horizon; every example's score and decision."""
 
     def job(table_path: str, horizon: Horizon, work: str) -> DataFrame:
-        return training.train_and_evaluate(spark, table_path, horizon, work, work, SHORT_FIT)
+        return training.train_and_evaluate(spark, table_path, horizon, work, work)
 
     return _for_each_horizon(spark, tables_dir, job)
 
@@ -80,7 +78,7 @@ def cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Out-of-fold scores of the training examples, with each fold's quality and the tuning objective."""
 
     def job(table_path: str, horizon: Horizon, work: str) -> DataFrame:
-        return training.cross_validate(spark, table_path, horizon, work, SHORT_FIT)
+        return training.cross_validate(spark, table_path, horizon, work)
 
     return _for_each_horizon(spark, tables_dir, job)
 
@@ -98,9 +96,30 @@ def tune_and_select_model(spark: SparkSession, tables_dir: str, trials: int = 3)
     """The tuning job with a short search: every trial's settings and scores, and which one was saved."""
 
     def job(table_path: str, horizon: Horizon, work: str) -> DataFrame:
-        return tuning.tune_and_select_model(spark, table_path, horizon, work, work, trials, SHORT_FIT.max_rounds)
+        return tuning.tune_and_select_model(spark, table_path, horizon, work, work, trials)
 
-    return _for_each_horizon(spark, tables_dir, job).drop("row_share", "min_leaf_rows")
+    return _for_each_horizon(spark, tables_dir, job).select(*_TRIAL, "valid_scores", "objective", "pruned", "selected")
+
+
+def search_with_pruning(spark: SparkSession, tables_dir: str, trials: int = 9) -> DataFrame:
+    """A short search that abandons weak trials early: how far each came, and the survivors' scores on all folds."""
+
+    def job(table_path: str, horizon: Horizon, work: str) -> DataFrame:
+        return tuning.search_with_pruning(spark, table_path, horizon, work, work, trials)
+
+    results = ("stage_scores", "pruned", "train_scores", "valid_scores", "objective", "selected")
+    return _for_each_horizon(spark, tables_dir, job).select(*_TRIAL, *results)
+
+
+def compare_model_versions(spark: SparkSession, tables_dir: str, trials: int = 3) -> DataFrame:
+    """The base and the tuned model of each horizon on the same held-out examples, and which of them should score."""
+
+    def job(table_path: str, horizon: Horizon, work: str) -> DataFrame:
+        fits = (_save_model, partial(tuning.tune_and_select_model, study_dir=work, trials=trials))
+        concurrently(spark, lambda fit: fit(spark, table_path, horizon, work), fits)
+        return comparing.compare_model_versions(spark, table_path, horizon, work, work)
+
+    return _for_each_horizon(spark, tables_dir, job)
 
 
 def prune_trials(spark: SparkSession, tables_dir: str, trials: int = 9) -> DataFrame:
@@ -127,7 +146,7 @@ def top_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def job(table_path: str, horizon: Horizon, work: str) -> DataFrame:
         labelled = training.load_examples(spark, table_path, horizon)
-        model, _ = training.fit_and_save(labelled, horizon, work, SHORT_FIT)
+        model, _ = training.fit_and_save(labelled, horizon, work)
         return explain.top_features(explain.explain(model, in_subset(labelled, "test")))
 
     return _for_each_horizon(spark, tables_dir, job)
@@ -136,7 +155,7 @@ def top_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The forecast tested as it is used: each month scored by a model that saw earlier months only."""
     table_path = store_training_table(spark, tables_dir)
-    return training.monthly_backtest(spark, table_path, MONTH, scratch_folder(spark), SHORT_FIT)
+    return training.monthly_backtest(spark, table_path, MONTH, scratch_folder(spark))
 
 
 def store_features_and_models(spark: SparkSession, tables_dir: str, horizons: Sequence[Horizon] = HORIZONS) -> str:
@@ -173,4 +192,14 @@ def forecast_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages in one run, from delivery folders to the lines of the forecast file."""
     raw_dir, work = as_deliveries(spark, tables_dir, [*FLEET_SOURCES, LABELS, REQUESTS]), scratch_folder(spark)
     folders = (f"{work}/{name}" for name in ("processed", "models", "output"))
-    return end_to_end.forecast_end_to_end(spark, raw_dir, *folders, settings=SHORT_FIT)
+    return end_to_end.forecast_end_to_end(spark, raw_dir, *folders)
+
+
+def roll_forecast_forward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two monthly runs, before and after the exports arrive: the log of both forecasts, with the outcomes so far."""
+    raw_dir, work = as_deliveries(spark, tables_dir, [*FLEET_SOURCES, LABELS]), scratch_folder(spark)
+    models_dir = store_features_and_models(spark, tables_dir)
+    month = DEFAULT_PERIOD.next_month
+    monthly_run.roll_forecast_forward(spark, scratch_folder(spark), raw_dir, work, models_dir, month, work)
+    exports_dir, month_after = as_exports(spark, tables_dir), Period(month, month).next_month
+    return monthly_run.roll_forecast_forward(spark, exports_dir, raw_dir, work, models_dir, month_after, work)
