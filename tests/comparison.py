@@ -10,11 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def run_sql(sql: str, tables_dir: str) -> pa.Table:
+def run_sql(sql: str, tables_dir: str, **stand_ins: pa.Table) -> pa.Table:
     # The SQL multiplies out repeated days. Should that outgrow memory, it fails rather than fill the disk.
     with duckdb.connect(config={"temp_directory": "", "memory_limit": "8GB"}) as database:
         for table in Path(tables_dir).glob("*.parquet"):
-            database.read_parquet(str(table)).create_view(table.stem)
+            is_replaced = table.stem in stand_ins
+            rows = database.from_arrow(stand_ins[table.stem]) if is_replaced else database.read_parquet(str(table))
+            rows.create_view(table.stem)
         return database.sql(sql).to_arrow_table()
 
 

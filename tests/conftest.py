@@ -34,15 +34,21 @@ def slicing_spark(spark: SparkSession) -> SparkSession:
     return session
 
 
+def _snapshot(name: str) -> str:
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the snapshots sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(root, name)
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _snapshot("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
     """The smallest snapshot with enough repairs to learn from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _snapshot("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
-from datetime import date, timedelta
-from math import nan
+from datetime import date, datetime, timedelta
+from math import inf, nan
 from pathlib import Path
 from random import Random
 
@@ -39,6 +39,7 @@ _THRESHOLDS = [1.0, 0.701702, 0.655656, 7 * (1 / 999)]
 _MISWRITTEN_MONTHS = [" 2022-09-01 ", "2022-09-01\n", "2022-13-01", "2022-9-1"]
 _MISWRITTEN_FLAGS = ["", "1.0", "01", "1\t", "1\n", "1\r", "\r\n0", "1\0", "１", '"1"', 'a,"b"\\', "x" * 3000]
 _NAMES = ["plain", "Plain", "01", "with space (ö).csv", "a/b=c%2F*", "", "ж" * 300]
+_FILE_NAMES = ["Yard", "unit (två)", "unit-10", "unit-2", "unit+%41=[1]", "007"]
 
 
 def write_table(folder: Path, source: Source, rows: Iterable[Mapping]) -> None:
@@ -137,4 +138,30 @@ def write_odd_fleet(folder: Path, seed: int = 1) -> str:
         target_month=flag_text,
         target_day=flag_text,
     )
+
+    versions = pq.read_table(folder / f"{schemas.PARAMS.name}.parquet")["seq"].to_pylist()
+    write_table(folder, schemas.PARAM_DATES, ({"seq": seq, "valid_from": day()} for seq in [*versions[5:], 1, 2]))
+
+    def export(name: str, *sources: Source) -> None:
+        """Types are loose: dates come as timestamps or text, and integers other than keys as doubles."""
+        stamp = mostly(lambda: datetime(2023, 3, random.randint(1, 31), 13), None, datetime(1969, 12, 31, 23))
+        text = mostly(lambda: str(random.choice(_MONTHS)), None, "", "2023-02-30", "0000-00-00", *_MISWRITTEN_MONTHS)
+        whole = mostly(one_of(0.0, 1.0, 3.0), None, nan, inf, 0.5, -0.0, 2.0**31, 2.0**63, -(2.0**31))
+        loose = {"date": text, "int": whole, "bigint": wagon, "double": size, "string": one_of(None, "", 'a,"b"\n')}
+        special = dict.fromkeys([("repdate", "date"), ("rem_month", "date"), ("plan_date", "date")], stamp)
+        special["month", "bigint"] = whole
+        rows = [
+            {"place": place, "file_name": random.choice(_FILE_NAMES)}
+            | ({"source": source.name} if len(sources) > 1 else {})
+            | {column: special.get((column, kind), loose[kind])() for column, kind in source.data_columns.items()}
+            for place, source in zip(random.sample(range(10_000), 200), random.choices(sources, k=200))
+        ]
+        table = pa.Table.from_struct_array(pa.array(rows))
+        batches = pa.array(random.choices([9, 10], k=len(rows)), pa.int32())
+        pq.write_table(table.append_column("batch", batches), folder / f"export_{name}.parquet")
+
+    for alone in (schemas.READINGS, schemas.MOVEMENTS, schemas.CARGO):
+        export(alone.name, alone)
+    export("wagon_records", schemas.PARAMS, schemas.PLANNED_REPAIRS, schemas.RUNNING_REPAIRS)
+    export("wagon_months", schemas.LABELS, schemas.REQUESTS)
     return str(folder)

@@ -38,23 +38,21 @@ def test_options_are_read_as_the_jobs_types():
 
 
 def test_exports_are_typed_and_numbered_by_batch_file_and_row(spark, tmp_path):
-    for path, values in {"late/a": [4], "early/b": [3], "early/a": [1, 2]}.items():
+    for path, values in {"batch=2/a": [4], "batch=1/b": [3], "batch=1/a": [1, 2]}.items():
         rows = [{"ost_prob": n, "repdate": datetime(2022, 8, 1), "wagnum": 7, "month": 8, "note": "x"} for n in values]
-        (tmp_path / path).parent.mkdir(exist_ok=True)
-        pq.write_table(pa.Table.from_pylist(rows), tmp_path / f"{path}.parquet")
-    for batch, export in [(2, "late"), (1, "early")]:
-        run("admit", export_path=tmp_path / export, source=READINGS.name, batch=batch, raw_dir=tmp_path / "raw")
+        (tmp_path / READINGS.name / path).parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(pa.Table.from_pylist(rows), tmp_path / READINGS.name / f"{path}.parquet")
+    run("admit", exports_dir=tmp_path, raw_dir=tmp_path / "raw")
 
-    admitted = Deliveries(spark, f"{tmp_path}/raw").read(READINGS).orderBy("seq").drop("seq")
-    assert admitted.collect() == [(batch, 7, date(2022, 8, 1), 8, n) for batch, n in [(1, 1), (1, 2), (1, 3), (2, 4)]]
-    with pytest.raises(Exception, match="already exists"):
-        run("admit", export_path=tmp_path / "late", source=READINGS.name, batch=1, raw_dir=tmp_path / "raw")
+    admitted = Deliveries(spark, f"{tmp_path}/raw").read(READINGS).orderBy("seq").collect()
+    assert admitted == [(n, batch, 7, date(2022, 8, 1), 8, n) for batch, n in [(1, 1), (1, 2), (1, 3), (2, 4)]]
 
 
 def test_requests_are_numbered_by_line(spark, tmp_path):
-    (tmp_path / "asked.csv").write_text("month,wagnum\n2023-03-01,9\n2023-03-01,3\n")
-    run("admit", export_path=tmp_path / "asked.csv", source=REQUESTS.name, batch=0, raw_dir=tmp_path)
-    requests = read_csv(spark, f"{tmp_path}/{REQUESTS.name}", REQUESTS)
+    (tmp_path / REQUESTS.name / "batch=1").mkdir(parents=True)
+    (tmp_path / REQUESTS.name / "batch=1/asked.csv").write_text("month,wagnum\n2023-03-01,9\n2023-03-01,3\n")
+    run("admit", exports_dir=tmp_path, raw_dir=tmp_path / "raw")
+    requests = read_csv(spark, f"{tmp_path}/raw/{REQUESTS.name}", REQUESTS)
     assert sorted(requests.collect()) == [(1, 9, date(2023, 3, 1)), (2, 3, date(2023, 3, 1))]
 
 

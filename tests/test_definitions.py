@@ -1,5 +1,7 @@
 """Every query whose result SQL can state is compared with that SQL."""
 
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 from axlecast.queries import features, forecasters, ingestion, modelling, reports, streams
@@ -8,11 +10,13 @@ from tests.comparison import assert_same_rows, run_sql
 from tests.running import run_ahead
 
 DEFINITIONS = {
+    ingestion.admit_exports: "admitted_exports",
     ingestion.load_deliveries: "load_deliveries",
     ingestion.load_label_files: "load_label_files",
     ingestion.validate_readings: "validate_readings",
     ingestion.validate_submissions: "validate_submissions",
     ingestion.latest_wagon_params: "latest_wagon_params",
+    ingestion.wagon_attribute_history: "wagon_attribute_history",
     ingestion.upsert_wagon_params: "upsert_wagon_params",
     ingestion.clean_planned_repairs: "clean_planned_repairs",
     ingestion.running_repair_counts: "running_repair_counts",
@@ -88,3 +92,18 @@ def test_odd_rows_with_hot_keys(query, on_odd_tables, odd_tables):
     expected = run_sql(definition(DEFINITIONS[query]), odd_tables)
     assert expected.num_rows > 0
     assert_same_rows(on_odd_tables(query), expected)
+
+
+def test_past_only_features_are_the_features_of_the_tables_as_they_stood(slicing_spark, odd_tables):
+    def as_of(cutoff):
+        in_force = f"""SELECT p.* FROM wagon_params p JOIN wagon_param_dates USING (seq) WHERE valid_from <= '{cutoff}'
+                       QUALIFY row_number() OVER (PARTITION BY wagnum ORDER BY valid_from DESC, seq DESC) = 1"""
+        return run_sql(
+            f"FROM ({definition('monthly_features')}) WHERE last_day(month) = '{cutoff}'",
+            odd_tables,
+            mileage_readings=run_sql(f"FROM mileage_readings WHERE repdate <= '{cutoff}'", odd_tables),
+            wagon_params=run_sql(in_force, odd_tables),
+        )
+
+    expected = pa.concat_tables(map(as_of, pd.date_range("2022-08-01", "2023-02-28", freq="ME").date))
+    assert_same_rows(features.past_only_features(slicing_spark, odd_tables), expected)

@@ -3,12 +3,18 @@
 from math import ceil
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 
-from axlecast.domain import FEATURES, HORIZONS
+from axlecast.domain import FEATURES, HORIZONS, MONTH
+from axlecast.jobs import training
+from axlecast.models.boosting import Settings
 from axlecast.models.early_stopping import best_round, stopping_round
 from axlecast.queries import modelling, streams
 from axlecast.queries.definitions import definition
+from axlecast.queries.features import store_training_table
+from axlecast.session import concurrently
+from axlecast.sources.schemas import FLEET_SOURCES, LABELS
 from tests.by_hand import average_precision_by_hand, best_threshold_by_hand
 from tests.comparison import assert_same_rows, run_sql
 from tests.running import run_ahead
@@ -18,6 +24,9 @@ QUERIES = [
     modelling.train_and_evaluate,
     modelling.cross_validate,
     modelling.tune_and_select_model,
+    modelling.search_with_pruning,
+    modelling.compare_model_versions,
+    modelling.roll_forecast_forward,
     modelling.evaluate_saved_model,
     modelling.early_stopping_curve,
     modelling.prune_trials,
@@ -98,11 +107,42 @@ def test_tuning(horizon_rows):
     assert rows.depth.isin([6, 7]).all()
     assert list(rows.valid_scores.map(len)) == [1 if pruned else 5 for pruned in rows.pruned]
     assert (rows.objective.isna() == rows.pruned).all()
+    assert rows.objective.count() >= 2
     (selected,) = rows[rows.selected].itertuples()
     assert selected.objective == rows.objective.max()
     assert selected.objective == pytest.approx(selected.valid_scores.mean() - selected.valid_scores.std())
 
 
+def test_search(horizon_rows):
+    rows = horizon_rows(modelling.search_with_pruning).set_index("trial").sort_index()
+    remaining = list(range(9))
+    for stage, going_on in enumerate([3, 2]):
+        assert list(rows.index[rows.stage_scores.map(len) > stage]) == remaining
+        remaining = sorted(sorted(remaining, key=lambda trial: -rows.stage_scores[trial][stage])[:going_on])
+    assert list(rows.index[~rows.pruned]) == remaining
+    assert rows[rows.pruned][["train_scores", "valid_scores", "objective"]].isna().all(axis=None)
+    for row in rows[~rows.pruned].itertuples():
+        assert row.stage_scores[0] <= row.stage_scores[1] <= row.valid_scores[0]
+        assert len(row.train_scores) == len(row.valid_scores) == 5 and row.train_scores.mean() > row.valid_scores.mean()
+        assert row.objective == pytest.approx(row.valid_scores.mean() - row.valid_scores.std())
+    assert list(rows.index[rows.selected]) == [rows.objective.idxmax()]
+
+
+def test_comparison_of_versions(horizon_rows):
+    rows = horizon_rows(modelling.compare_model_versions)
+    held_out = horizon_rows(modelling.train_and_evaluate).query("subset != 'train'")
+    assert len(rows[rows.version == "v1"].merge(held_out)) == len(held_out) == len(rows) / 2
+    for (version, _), part in rows.groupby(["version", "subset"]):
+        valid = rows[(rows.version == version) & (rows.subset == "valid")]
+        assert set(part.threshold) == {best_threshold_by_hand(valid.probability, valid.label)}
+        said = part.probability > part.threshold
+        np.testing.assert_allclose(part.f1_score, 2 * part.label[said].sum() / max(said.sum() + part.label.sum(), 1))
+        np.testing.assert_allclose(part.average_precision, average_precision_by_hand(part.probability, part.label))
+        assert_beats_chance(rows[rows.version == version])
+    winner = rows[rows.subset == "valid"].groupby("version").f1_score.first().idxmax()
+    assert (rows.chosen == (rows.version == winner)).all()
+
+
 def test_pruning(horizon_rows):
     remaining = list(range(9))
     rows = horizon_rows(modelling.prune_trials)
@@ -175,3 +215,64 @@ def test_the_whole_run_decides_by_each_models_own_threshold(rows_of):
         expected[horizon.target] = (expected[horizon.score] > thresholds[horizon.name]).astype(int)
     lines = rows_of(modelling.forecast_end_to_end).to_pandas()
     assert sorted(map(str, lines.values)) == sorted(map(str, expected[lines.columns].values))
+
+
+def test_each_monthly_run_logs_the_features_of_its_own_time(rows_of, medium_tables):
+    def with_exports(source):
+        later = {"seq": f"seq + (SELECT max(seq) FROM {source.name})"} | ({"month": "month_date"} if source.is_csv else {})
+        columns = ", ".join(later.get(name, name) for name in source.columns)
+        exported = f"SELECT {columns} FROM ({definition('admitted_exports')}) WHERE source = '{source.name}'"
+        return run_sql(f"SELECT {', '.join(source.columns)} FROM {source.name} UNION ALL {exported}", medium_tables)
+
+    log, scored = rows_of(modelling.roll_forecast_forward), ["wagnum", *FEATURES]
+    extended = {source.name: with_exports(source) for source in FLEET_SOURCES}
+    for month, last_day, sources in [(3, "2023-02-28", {}), (4, "2023-03-31", extended)]:
+        features = definition("monthly_features").replace("2023-02-28", last_day)
+        expected = run_sql(f"FROM ({features}) WHERE last_day(month) = '{last_day}'", medium_tables, **sources)
+        assert_same_rows(log.filter(pc.equal(pc.month(log["month"]), month)).select(scored), expected.select(scored))
+
+    log, requested = log.to_pandas(), rows_of(modelling.score_requests).to_pandas()
+    first_run = log[log.month == log.month.min()]
+    assert len(first_run.merge(requested)) == len(first_run.merge(requested, on=["wagnum", "month"])) > 0
+    labels = with_exports(LABELS).to_pandas().query("target_month in (0, 1) and target_day in (0, 1)")
+    beside = log.merge(labels.sort_values("seq").groupby(["wagnum", "month"]).last(), "left", ["wagnum", "month"])
+    np.testing.assert_array_equal(beside[["actual_month", "actual_day"]], beside[["target_month_y", "target_day_y"]])
+    assert_beats_chance(log.assign(probability=log.p_month, label=log.actual_month).dropna(subset="label"))
+
+
+def test_the_stored_reports_describe_the_returned_scores(spark, medium_tables, tmp_path):
+    table_path, folder = store_training_table(spark, medium_tables), str(tmp_path)
+    shallow = Settings(depth=2, max_rounds=4)
+    jobs = [
+        lambda: training.train_and_evaluate(spark, table_path, MONTH, folder, folder, shallow),
+        lambda: training.cross_validate(spark, table_path, MONTH, folder, shallow),
+    ]
+    rows, out_of_fold = concurrently(spark, lambda job: job().toArrow().to_pandas(), jobs)
+    valid, test = (rows[rows.subset == subset] for subset in ("valid", "test"))
+
+    def report(name):
+        return training.report_table(spark, folder, MONTH, name).read().toArrow().to_pandas()
+
+    def precision_of(part):
+        return pytest.approx(average_precision_by_hand(part.probability, part.label))
+
+    curve = report("threshold_curve")
+    assert len(curve) == 1_000
+    assert list(curve.tp) == [valid.label[valid.probability > threshold].sum() for threshold in curve.threshold]
+    quality = report("quality").set_index("subset").average_precision
+    assert quality.to_dict() == {"valid": precision_of(valid), "test": precision_of(test)}
+    classes = report("classification_report").set_index("entry")
+    assert (classes.support["1"], classes.recall["1"]) == (test.label.sum(), test.decision[test.label == 1].mean())
+    assert classes.f1_score["accuracy"] == pytest.approx((test.decision == test.label).mean())
+
+    explained = report("attributions").merge(test)
+    shares = np.stack(explained.attributions)
+    assert len(explained) == len(test)
+    np.testing.assert_allclose(1 / (1 + np.exp(-explained.base_value - shares.sum(axis=1))), explained.probability)
+    leading = report("top_features").sort_values("place").importance
+    np.testing.assert_allclose(leading, np.sort(np.abs(shares).mean(axis=0))[::-1][:15])
+
+    fits = report("cross_validation").query("not held_out").set_index("held_out_fold").sort_index()
+    assert list(fits.examples) == [(out_of_fold.fold != fold).sum() for fold in range(5)]
+    assert fits.average_precision[0] == precision_of(rows[rows.seq.isin(out_of_fold.seq[out_of_fold.fold != 0])])
+    np.testing.assert_allclose(fits.mean_ap, fits.average_precision.mean())

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from axlecast.queries import features, forecasters, reports
+from axlecast.sources.schemas import FLEET_SOURCES
 
 
 def physical_plan(rows):
@@ -21,6 +22,13 @@ def test_no_python_no_cross_join_and_no_single_task(spark, small_tables, query):
 def test_features_sort_the_daily_rows_once_and_read_only_what_they_need(spark, small_tables):
     plan = physical_plan(features.monthly_features(spark, small_tables))
     assert len(re.findall(r"^\(\d+\) Window", plan, re.MULTILINE)) == 1
+    # The second scan of the readings takes only the column that names the fleet.
+    assert [plan.count(f"/{source.name}.parquet") for source in FLEET_SOURCES] == [2, 1, 1, 1, 1, 1]
     assert "GreaterThanOrEqual(repdate,2022-08-01)" in plan
     assert "GreaterThanOrEqual(plan_date,2022-08-01)" in plan
     assert not re.findall(r"ReadSchema: .*\b(st_id|st_id_rem|design):", plan)
+
+
+def test_the_estimate_of_average_precision_bins_the_scores_as_it_reads_them(spark, small_tables):
+    plan = physical_plan(forecasters.approx_average_precision(spark, small_tables))
+    assert plan.count("/outside_scores.parquet") == 1 and "ExistingRDD" not in plan
