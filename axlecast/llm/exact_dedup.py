@@ -16,8 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from axlecast import files
 from axlecast.llm.common.columns import nulls_last, or_empty, single_spaced
-from axlecast.operators.joins import lookup, union_all
-from axlecast.operators.sieve import sieve
+from axlecast.operators.joins import Dimension, lookup, union_all
 from axlecast.scratch import Workspace, materialize, workspace
 from axlecast.session import small_frame
 from axlecast.streaming.state import disk_backed_state
@@ -55,18 +54,17 @@ class StreamingDeduplicator:
         """Take in new files at an interval such as ``"5 minutes"``, or by default those that are there now."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         reader = self.spark.readStream.schema(_DOCUMENTS).option("maxBytesPerTrigger", self.max_batch_bytes)
-        arrivals = (
-            # Files count however old their timestamps are.
-            reader.option("maxFileAge", "36500d")
-            .parquet(self._pattern())
-            .select("doc_id", _locator(), self.digest(_content()).alias("digest"))
-            # Both branches below read this shuffle of narrow rows, so texts are read and digested once.
-            .repartition("locator")
+        # Files count however old their timestamps are.
+        docs = reader.option("maxFileAge", "36500d").parquet(self._pattern()).select("doc_id", "text", _locator())
+        # The time is that of the micro-batch, so a digest's first document never changes.
+        state = (
+            docs.withColumns({"arrived": F.current_timestamp(), "document": nulls_last("doc_id", "locator")})
+            .groupBy(self.digest(_content()).alias("digest"))
+            .agg(F.min(F.struct("arrived", "document"))["document"].alias("first"), F.count("*").alias("seen"))
+            .select("first.doc_id", "first.locator", "digest", "seen")
         )
-        # The time is that of the micro-batch, so an entry of the state never changes once it is made.
-        timed = arrivals.withColumns({"arrived": F.current_timestamp(), "document": nulls_last("doc_id", "locator")})
-        state = timed.groupBy("digest").agg(F.min(F.struct("arrived", "document"))["document"].alias("first"))
-        writer = union_all([arrivals, state]).writeStream.outputMode("update").foreachBatch(self._take_batch)
+        # A micro-batch is the entries of the state that it touched, and a list of its documents without their texts.
+        writer = union_all([state, docs.drop("text")]).writeStream.outputMode("update").foreachBatch(self._take_batch)
         with disk_backed_state(self.spark):
             return writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/state").start()
 
@@ -117,29 +115,32 @@ class StreamingDeduplicator:
             rows = work.store(batch)
             if files.exists(self.spark, target):
                 return
-            arrivals = rows.where(F.isnull("first")).drop("first")
-            entries = rows.where(F.isnotnull("first")).select(
-                "digest", F.col("first.doc_id").alias("first_id"), F.col("first.locator").alias("first_locator")
-            )
-            is_hit = F.col("locator") != F.col("first_locator")
-            hits = work.store(lookup(arrivals, entries, ["digest"], "inner").where(is_hit))
-            copies = work.store(self._with_equal_bytes(hits, work))
-            new = arrivals.join(copies, "locator", "left_anti").withColumns(
-                {"first_id": F.col("doc_id"), "first_locator": F.col("locator")}
+            met = work.store(
+                rows.groupBy("doc_id", "locator").agg(
+                    F.max("digest").alias("digest"), F.max("seen").alias("seen"), F.max(F.isnull("seen")).alias("is_new")
+                )
             )
+            firsts = met.where(F.col("is_new") & F.isnotnull("seen"))
+            own_links = firsts.selectExpr("doc_id", "locator", "digest", "doc_id AS first_id", "locator AS first_locator")
+            hits_and_their_firsts = met.where(~F.col("seen").eqNullSafe(1))
             with files.creating(self.spark, target) as draft:
-                new.unionByName(copies).write.parquet(draft)
+                own_links.unionByName(self._check_hits(hits_and_their_firsts, work)).write.parquet(draft)
 
-    def _with_equal_bytes(self, hits: DataFrame, work: Workspace) -> DataFrame:
-        """The hits whose text really is that of the first document. Only files that hold either text are read."""
-        wanted = hits.select(F.explode(F.array("locator", "first_locator")).alias("locator"))
-        groups = wanted.select(F.collect_set(_file_group("locator.file"))).first()[0]
+    def _check_hits(self, documents: DataFrame, work: Workspace) -> DataFrame:
+        """Link each hit to its digest's first document if their bytes are equal. Only their files are read."""
+        wanted = Dimension.store(documents.select("locator", F.isnull("seen").alias("is_hit")), work)
+        groups = wanted.rows.select(F.collect_set(_file_group("locator.file"))).first()[0]
         stored = self.spark.read.schema(_DOCUMENTS).parquet(self._pattern())
-        texts = stored.where(_file_group("_metadata.file_path").isin(groups)).select(_locator(), "text")
-        contents = work.store(sieve(texts, wanted, ["locator"]).select("locator", _content().alias("content")))
-        beside_first = lookup(hits, contents.toDF("first_locator", "first_content"), ["first_locator"], "inner")
-        is_equal = F.col("content") == F.col("first_content")
-        return beside_first.join(contents, "locator").where(is_equal).select(*hits.columns)
+        docs = stored.where(_file_group("_metadata.file_path").isin(groups)).select("doc_id", "text", _locator())
+        fetched = wanted.join_to(docs, ["locator"], "inner").withColumn("content", _content()).drop("text")
+        contents = work.store(fetched.withColumn("digest", self.digest(F.col("content"))))
+
+        document = F.struct("doc_id", "locator", "content")
+        firsts = contents.where(~F.col("is_hit")).select("digest", document.alias("first"))
+        first = F.when(F.col("content") == F.col("first.content"), F.col("first")).otherwise(document)
+        return lookup(contents.where("is_hit"), firsts, ["digest"]).select(
+            "doc_id", "locator", "digest", first["doc_id"].alias("first_id"), first["locator"].alias("first_locator")
+        )
 
 
 def _content() -> Column:
