@@ -44,8 +44,9 @@ class Verifier:
         shapes = circles.groupBy("hub").agg(self._blocks().alias("blocks"), F.min("size").alias("smallest"))
         members = Dimension.store(shapes, work).join_to(circles, ["hub"], "inner")
         is_hub, is_split = F.col("node") == F.col("hub"), F.col("blocks") > 1
-        own_blocks = F.when(is_hub, _every_block("blocks")).otherwise(F.array(_own_block("blocks")))
-        tiles = members.join(texts, "node").withColumn("tile", F.explode(own_blocks)).withColumn("wants_novel", is_split)
+        dealt = members.where(~is_hub).select("hub", _own_block("blocks").alias("tile"), is_split.alias("wants_novel"), "node")
+        hubs = dealt.withColumn("node", F.col("hub")).distinct()
+        tiles = dealt.union(hubs).join(texts, "node")
         compared = work.store(self._compare(tiles))
 
         found = [compared]
