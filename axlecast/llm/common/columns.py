@@ -15,6 +15,11 @@ def or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def decodable(name: str) -> Column:
+    """``or_empty``, with any bytes that aren't UTF-8 replaced by U+FFFD."""
+    return F.make_valid_utf8(or_empty(name))
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z only, which every language and library does alike."""
     return F.translate(text, ascii_uppercase, ascii_lowercase)

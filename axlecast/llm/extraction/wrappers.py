@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from axlecast.llm.common.batches import chunks
-from axlecast.llm.common.columns import or_empty
+from axlecast.llm.common.columns import decodable, or_empty
 from axlecast.llm.extraction.content import content_nodes
 from axlecast.llm.extraction.dom import Page
 from axlecast.llm.extraction.matching import name_slots
@@ -55,7 +55,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Each page's layout and blocks. ``host`` and ``layout`` are hashes, the latter unique across hosts."""
-    raw = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), or_empty("html").alias("html"))
+    raw = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), decodable("html").alias("html"))
     host = F.xxhash64(F.lower(F.regexp_extract(or_empty("url"), r"^\s*(?:[^/?#]*//)?(?:[^/?#]*@)?([^/?#:]*)", 1)))
     parsed = raw.mapInArrow(_parse, from_arrow_schema(_PARSED)).withColumn("host", host)
     return parsed.withColumn("layout", F.xxhash64("host", "labels", "parents"))

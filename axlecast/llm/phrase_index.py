@@ -8,6 +8,7 @@ only at the places that remain. The long lists of common words are thus never pa
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -54,13 +55,17 @@ class PositionalIndex:
         entries.sortWithinPartitions(F.hash("term")).write.parquet(path, compression="zstd")
         return cls(docs.sparkSession, path)
 
+    @cached_property
+    def _entries(self) -> DataFrame:
+        return self.spark.read.parquet(self.path)
+
     def postings(self) -> DataFrame:
         """``term``, ``doc`` and ``position``, from 0."""
-        return self.spark.read.parquet(self.path).where(F.isnotnull("term")).drop("ends")
+        return self._entries.where(F.isnotnull("term")).drop("ends")
 
     def documents(self) -> DataFrame:
         """``doc``, ``doc_id``, ``text_hash`` and ``n_words`` of every indexed row."""
-        ends = self.spark.read.parquet(self.path).where(F.isnotnull("ends.doc"))
+        ends = self._entries.where(F.isnotnull("ends.doc"))
         return ends.select("ends.*", F.col("position").cast("long").alias("n_words"))
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from axlecast.llm.common.batches import chunks
-from axlecast.llm.common.columns import or_empty
+from axlecast.llm.common.columns import decodable
 from axlecast.llm.common.ranges import running_totals
 from axlecast.scratch import materialize, workspace
 from axlecast.session import small_frame
@@ -50,7 +50,7 @@ def length_histogram(docs: DataFrame, vocabulary: str | None = None) -> DataFram
     with open(path, "rb") as file:
         content = spark.sparkContext.broadcast(file.read())
     tally = partial(_tally_lengths, load=load, vocabulary=content)
-    tallies = docs.select(or_empty("text").alias("text")).mapInArrow(tally, "n_tokens long, documents long")
+    tallies = docs.select(decodable("text").alias("text")).mapInArrow(tally, "n_tokens long, documents long")
     return merge_histograms(tallies)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from axlecast.llm.common.batches import CHUNK_BYTES, byte_sizes, rows_as_lists, spans
-from axlecast.llm.common.columns import or_empty, pack, unpack
+from axlecast.llm.common.columns import decodable, pack, unpack
 from axlecast.llm.near_dedup.signatures import shingle_sets
 from axlecast.llm.toxicity.features import FEATURES, feature_matrix
 from axlecast.llm.toxicity.lexicon import FOLDS, learn_lexicon
@@ -87,7 +87,8 @@ def train_toxicity_model(
         described = work.store(examples.select("doc_id", "label", "fold", _features(lexicon, F.col("fold"))))
         # The learner samples per partition, so the layout is fixed by the examples alone.
         partitions = int(counts.sum()) // EXAMPLES_PER_PARTITION + 1
-        described = described.repartition(partitions, "doc_id").sortWithinPartitions("doc_id", "features")
+        dealt = described.repartitionById(partitions, F.pmod(F.hash("doc_id"), F.lit(partitions)))
+        described = dealt.sortWithinPartitions("doc_id", "features")
         for_trees = for_calibration = described
         if counts[:, _CALIBRATION_FOLD].min() >= MIN_CALIBRATION_EXAMPLES and counts[:, 1:].any(axis=1).all():
             is_set_aside = F.col("fold") == _CALIBRATION_FOLD
@@ -114,7 +115,7 @@ def _distinct_examples(docs: DataFrame, labels: DataFrame, work: Workspace) -> D
     Otherwise every rare word of a much-copied toxic text would look like an insult.
     """
     fingerprint = F.arrow_udf(_least_shingle, "long")("text")
-    labelled = docs.select("doc_id", or_empty("text").alias("text")).join(F.broadcast(labels), "doc_id")
+    labelled = docs.select("doc_id", decodable("text").alias("text")).join(F.broadcast(labels), "doc_id")
     examples = work.store(labelled.withColumn("fingerprint", fingerprint))
     firsts = work.store(examples.groupBy("fingerprint", "label").agg(F.min("doc_id").alias("doc_id")))
     fold = F.pmod(F.xxhash64("fingerprint"), F.lit(FOLDS))
@@ -139,4 +140,4 @@ def _features(lexicon: Broadcast, weights_column: Column) -> Column:
         return rows_as_lists(matrix)
 
     # Otherwise the optimizer would compute the features a second time for a filter on the score.
-    return array_to_vector(describe.asNondeterministic()(or_empty("text"), weights_column)).alias("features")
+    return array_to_vector(describe.asNondeterministic()(decodable("text"), weights_column)).alias("features")
