@@ -17,7 +17,7 @@ from axlecast.operators.joins import join_null_safe
 from axlecast.session import shuffle_partitions
 
 SAMPLES_PER_RANGE = 32
-MIN_RANGE_ROWS = 2_000
+MIN_RANGE_ROWS = 10_000
 
 _RANGE = "_range"
 
@@ -28,10 +28,10 @@ def bounds_passed(bounds: Sequence[str], columns: StructType) -> Column:
     return count_at_most(parsed, F.struct(*columns.names), len(bounds))
 
 
-def range_number(keys: DataFrame, order: Sequence[str], ranges: int, row_count: int) -> Column:
-    """A row's range, from 0, when the ``row_count`` rows of ``keys`` are sorted and cut into about equal ranges."""
-    stride = max(row_count // (ranges * SAMPLES_PER_RANGE), 1)
-    sampled = keys.where(F.pmod(F.xxhash64(*order), F.lit(stride)) == 0)
+def range_number(keys: DataFrame, order: Sequence[str], ranges: int, total: int, size: Column | int = 1) -> Column:
+    """A row's range, from 0, when ``keys`` are sorted and cut into about equal shares of their ``total`` size."""
+    stride = max(total // (ranges * SAMPLES_PER_RANGE), 1)
+    sampled = keys.where(F.pmod(F.xxhash64(*order), F.lit(stride)) < size)
     in_order = F.sort_array(F.collect_set(F.struct(*order)))
     sample = sampled.select(F.transform(in_order, lambda key: F.to_json(key))).first()[0]
     bounds = [sample[len(sample) * cut // ranges] for cut in range(1, ranges)] if sample else []
@@ -45,17 +45,18 @@ def running_totals(
     *,
     by: Sequence[str] = (),
     keys: DataFrame | None = None,
+    size: Column | int = 1,
 ) -> DataFrame:
     """Sort by ``by`` and ``order``, nulls first, and sum each of ``totals`` up to and including the row.
 
     Sums start anew in each group of ``by``. A group of any size is spread over ranges that are summed in
-    parallel. ``rows`` are shuffled once and read several times, unless ``keys`` holds the same rows with
-    just the columns needed for sorting and summing.
+    parallel, and that are balanced by the rows' ``size``. ``rows`` are shuffled once and read several times,
+    unless ``keys`` holds the same rows with just the columns needed for sorting and summing.
     """
     keys = rows if keys is None else keys
-    row_count = keys.count()
+    row_count, total = keys.select(F.count("*"), F.sum(F.lit(size))).first()
     ranges = min(shuffle_partitions(rows.sparkSession), row_count // MIN_RANGE_ROWS + 1)
-    number = range_number(keys, [*by, *order], ranges, row_count)
+    number = range_number(keys, [*by, *order], ranges, total or 0, size)
 
     sums = keys.groupBy(number.alias(_RANGE), *by).agg(*(F.sum(value).alias(name) for name, value in totals.items()))
     earlier_ranges = Window.partitionBy(*by).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)

@@ -18,6 +18,8 @@ from axlecast.llm.hilbert import hilbert_index
 from axlecast.scratch import materialize, workspace
 
 ID_BYTES = 8
+# About what a row takes in a sort besides its text.
+ROW_BYTES = 200
 
 
 def stored_size() -> Column:
@@ -51,7 +53,7 @@ def assign_shards(
     """
     axes = {f"axis_{number}": F.col(name) for number, name in enumerate(dimensions)}
     weight = {"rows": F.lit(1), "bytes": stored_size()}[balance]
-    rows = pack(docs, keep, doc_id=F.col("doc_id"), checksum=text_checksum(), weight=weight, **axes)
+    rows = pack(docs, keep, doc_id=F.col("doc_id"), checksum=text_checksum(), size=stored_size(), weight=weight, **axes)
     keys = materialize(rows.drop(PACKED))
     row_count, total_weight = keys.select(F.count("*"), F.coalesce(F.sum("weight"), F.lit(1))).first()
     cells = _quantile_cells(keys, list(axes), row_count, bits)
@@ -61,7 +63,8 @@ def assign_shards(
 
     def cut(points: DataFrame) -> DataFrame:
         totals = {"place": F.lit(1), "weight_so_far": F.col("weight")}
-        ordered = running_totals(on_curve(points), ["curve_index", "checksum", "doc_id"], totals, keys=on_curve(keys))
+        order = ["curve_index", "checksum", "doc_id"]
+        ordered = running_totals(on_curve(points), order, totals, keys=on_curve(keys), size=F.col("size") + ROW_BYTES)
         shard = F.expr(f"cast(weight_so_far - weight AS decimal(20)) * {shards} DIV {total_weight}")
         return ordered.withColumn("shard", shard.cast("int"))
 
