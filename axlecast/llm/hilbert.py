@@ -27,16 +27,18 @@ def hilbert_index(coordinates: Sequence[Column], bits: int) -> Column:
     corners = 1 << dimensions
     moves = F.from_json(F.lit(json.dumps(list(_moves(dimensions)))), "array<struct<visit: int, orientation: int>>")
 
-    def locate(point: Column) -> Column:
+    def locate(given: Column) -> Column:
+        point = given["point"]
+
         def descend(cube: Column, level: Column) -> Column:
             corner = sum(F.getbit(point[axis], level).cast("int") * (1 << axis) for axis in range(dimensions))
-            move = moves[cube["orientation"] * corners + corner]
+            move = given["moves"][cube["orientation"] * corners + corner]
             return _cube(cube["index"] * corners + move["visit"], move["orientation"])
 
         levels = F.sequence(F.lit(bits - 1), F.lit(0))
         return F.aggregate(levels, _cube(F.lit(0).cast("long"), F.lit(0)), descend)["index"]
 
-    return let(F.array(*coordinates), locate)
+    return let(F.struct(F.array(*coordinates).alias("point"), moves.alias("moves")), locate)
 
 
 def _cube(index: Column, orientation: Column) -> Column:
