@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once. Within a loop over an array, Spark would compute it at each step."""
+    """``body(value)`` with the value computed once, where a loop over an array would compute it at each step."""
     return F.transform(F.array(value), body)[0]
 
 
@@ -17,10 +17,11 @@ def count_at_most(ascending: Column, value: Column, max_length: int) -> Column:
     """How many elements of a sorted array are at or below ``value``, by binary search."""
     strides = F.lit([1 << bit for bit in range(max_length.bit_length(), -1, -1)])
 
-    def search(sought: Column) -> Column:
+    def search(given: Column) -> Column:
         def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.try_element_at(ascending, passed + stride) <= sought, passed + stride).otherwise(passed)
+            is_passed = F.try_element_at(given["ascending"], passed + stride) <= given["value"]
+            return F.when(is_passed, passed + stride).otherwise(passed)
 
         return F.aggregate(strides, F.lit(0), advance)
 
-    return let(value, search)
+    return let(F.struct(ascending.alias("ascending"), value.alias("value")), search)

@@ -19,6 +19,8 @@ from axlecast.operators.ranking import as_tallies, average_precision
 PATIENCE = 5
 # Model sizes to try before the largest. Most fits stop within the first.
 _BUDGETS = (32, 64, 160)
+# With few examples the curve is noisy and the rule fires early, so a shorter try comes first. The result is the same.
+_FEW_EXAMPLES, _SHORT_BUDGET = 5_000, 14
 
 
 class Fold(NamedTuple):
@@ -81,6 +83,7 @@ def grow(fold: Fold, settings: Settings, rounds: int, so_far: StoppedFit | None
 
 def fit_with_early_stopping(fold: Fold, settings: Settings, so_far: StoppedFit | None = None) -> StoppedFit:
     """Grow trees until ``PATIENCE`` rounds bring no better held-out average precision, and keep the best round."""
-    for budget in (*_BUDGETS, settings.max_rounds):
+    short_try = [_SHORT_BUDGET] if fold.training.count() < _FEW_EXAMPLES else []
+    for budget in sorted([*short_try, *_BUDGETS, settings.max_rounds]):
         so_far = grow(fold, settings, min(budget, settings.max_rounds), so_far)
     return so_far

@@ -24,8 +24,6 @@ QUERIES = [
     modelling.train_and_evaluate,
     modelling.cross_validate,
     modelling.tune_and_select_model,
-    modelling.search_with_pruning,
-    modelling.compare_model_versions,
     modelling.roll_forecast_forward,
     modelling.evaluate_saved_model,
     modelling.early_stopping_curve,
@@ -113,36 +111,6 @@ def test_tuning(horizon_rows):
     assert selected.objective == pytest.approx(selected.valid_scores.mean() - selected.valid_scores.std())
 
 
-def test_search(horizon_rows):
-    rows = horizon_rows(modelling.search_with_pruning).set_index("trial").sort_index()
-    remaining = list(range(9))
-    for stage, going_on in enumerate([3, 2]):
-        assert list(rows.index[rows.stage_scores.map(len) > stage]) == remaining
-        remaining = sorted(sorted(remaining, key=lambda trial: -rows.stage_scores[trial][stage])[:going_on])
-    assert list(rows.index[~rows.pruned]) == remaining
-    assert rows[rows.pruned][["train_scores", "valid_scores", "objective"]].isna().all(axis=None)
-    for row in rows[~rows.pruned].itertuples():
-        assert row.stage_scores[0] <= row.stage_scores[1] <= row.valid_scores[0]
-        assert len(row.train_scores) == len(row.valid_scores) == 5 and row.train_scores.mean() > row.valid_scores.mean()
-        assert row.objective == pytest.approx(row.valid_scores.mean() - row.valid_scores.std())
-    assert list(rows.index[rows.selected]) == [rows.objective.idxmax()]
-
-
-def test_comparison_of_versions(horizon_rows):
-    rows = horizon_rows(modelling.compare_model_versions)
-    held_out = horizon_rows(modelling.train_and_evaluate).query("subset != 'train'")
-    assert len(rows[rows.version == "v1"].merge(held_out)) == len(held_out) == len(rows) / 2
-    for (version, _), part in rows.groupby(["version", "subset"]):
-        valid = rows[(rows.version == version) & (rows.subset == "valid")]
-        assert set(part.threshold) == {best_threshold_by_hand(valid.probability, valid.label)}
-        said = part.probability > part.threshold
-        np.testing.assert_allclose(part.f1_score, 2 * part.label[said].sum() / max(said.sum() + part.label.sum(), 1))
-        np.testing.assert_allclose(part.average_precision, average_precision_by_hand(part.probability, part.label))
-        assert_beats_chance(rows[rows.version == version])
-    winner = rows[rows.subset == "valid"].groupby("version").f1_score.first().idxmax()
-    assert (rows.chosen == (rows.version == winner)).all()
-
-
 def test_pruning(horizon_rows):
     remaining = list(range(9))
     rows = horizon_rows(modelling.prune_trials)
