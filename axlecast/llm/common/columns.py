@@ -41,7 +41,7 @@ def nulls_last(name: str, *tie_breaks: str) -> Column:
 
 
 def pack(rows: DataFrame, columns: Sequence[str] | None = None, /, **inputs: Column) -> DataFrame:
-    """The named inputs beside one struct of ``columns``, by default all, which can then clash with no working column."""
+    """The named inputs beside one struct of ``columns``, by default all, whose names can then clash with none."""
     packed = F.struct(*columns or ["*"]).alias(PACKED)
     return rows.select(packed, *(value.alias(name) for name, value in inputs.items()))
 

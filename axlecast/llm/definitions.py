@@ -1,4 +1,4 @@
-"""Some corpus queries' results, stated once more as plain DuckDB SQL, which is written to be obvious and not to scale."""
+"""Some corpus queries' results, stated once more as plain DuckDB SQL: obviously right, but not made to scale."""
 
 from __future__ import annotations
 

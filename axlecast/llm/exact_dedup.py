@@ -115,13 +115,10 @@ class StreamingDeduplicator:
             rows = work.store(batch)
             if files.exists(self.spark, target):
                 return
-            met = work.store(
-                rows.groupBy("doc_id", "locator").agg(
-                    F.max("digest").alias("digest"), F.max("seen").alias("seen"), F.max(F.isnull("seen")).alias("is_new")
-                )
-            )
-            firsts = met.where(F.col("is_new") & F.isnotnull("seen"))
-            own_links = firsts.selectExpr("doc_id", "locator", "digest", "doc_id AS first_id", "locator AS first_locator")
+            marked = rows.withColumn("is_new", F.isnull("seen")).groupBy("doc_id", "locator")
+            met = work.store(marked.agg(*(F.max(name).alias(name) for name in ("digest", "seen", "is_new"))))
+            firsts = met.where(F.col("is_new") & F.isnotnull("seen")).select("doc_id", "locator", "digest")
+            own_links = firsts.withColumns({"first_id": F.col("doc_id"), "first_locator": F.col("locator")})
             hits_and_their_firsts = met.where(~F.col("seen").eqNullSafe(1))
             with files.creating(self.spark, target) as draft:
                 own_links.unionByName(self._check_hits(hits_and_their_firsts, work)).write.parquet(draft)

@@ -67,7 +67,8 @@ def induce_wrappers(parsed: DataFrame) -> DataFrame:
         layouts = _aligned_layouts(parsed, work)
         nodes = layouts.select("layout", "host", F.posexplode("slots").alias("node", "slot"))
         usage = Dimension.store(_slot_usage(parsed, nodes, work), work)
-        described = F.struct("node", F.struct(*_USAGE).alias("usage"), F.coalesce("constants", F.array()).alias("constants"))
+        constants = F.coalesce("constants", F.array()).alias("constants")
+        described = F.struct("node", F.struct(*_USAGE).alias("usage"), constants)
         per_layout = (
             usage.join_to(nodes, ["host", "slot"])
             .fillna(0, list(_USAGE))
@@ -75,8 +76,8 @@ def induce_wrappers(parsed: DataFrame) -> DataFrame:
             .agg(F.sort_array(F.collect_list(described)).alias("nodes"))
         )
         is_content = F.arrow_udf(_choose_content, "array<boolean>")("labels", "parents", "nodes.usage")
-        wrappers = layouts.join(per_layout, "layout").select("layout", is_content.alias("is_content"), "nodes.constants")
-        return materialize(wrappers)
+        judged = layouts.join(per_layout, "layout").withColumn("is_content", is_content)
+        return materialize(judged.select("layout", "is_content", "nodes.constants"))
 
 
 def apply_wrappers(parsed: DataFrame, wrappers: DataFrame) -> DataFrame:
@@ -150,4 +151,5 @@ def _align(labels: pa.Array, parents: pa.Array, model_labels: pa.Array, model_pa
 
 
 def _choose_content(labels: pa.Array, parents: pa.Array, usage: pa.Array) -> pa.Array:
-    return pa.array(map(content_nodes, labels.to_pylist(), parents.to_pylist(), usage.to_pylist()), pa.list_(pa.bool_()))
+    choices = map(content_nodes, labels.to_pylist(), parents.to_pylist(), usage.to_pylist())
+    return pa.array(choices, pa.list_(pa.bool_()))

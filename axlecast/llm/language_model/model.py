@@ -25,7 +25,7 @@ _PARTIAL_SCORES = "doc_id long, n_tokens long, n_listed long, log_counts double,
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``table`` holds the parameters, and ``history`` the training texts' log10 likelihood before each round."""
+    """``table`` holds the parameters, and ``history`` the training texts' log10 likelihood before each pass."""
 
     vocabulary: Vocabulary
     listed: Broadcast
@@ -44,7 +44,8 @@ class LanguageModel:
         score = partial(_score_listed, listed=self.listed, table=table, family_totals=vocabulary.family_totals())
         texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
         with workspace(docs.sparkSession) as work:
-            scored = work.store(texts.mapInArrow(score, _PARTIAL_SCORES).withColumn("row", F.monotonically_increasing_id()))
+            partly_scored = texts.mapInArrow(score, _PARTIAL_SCORES)
+            scored = work.store(partly_scored.withColumn("row", F.monotonically_increasing_id()))
             # A word's share of its family is the same in every state, so it factors out of the recursion.
             unlisted = scored.select("row", F.explode("unlisted").alias("word"))
             rare = (

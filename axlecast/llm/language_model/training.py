@@ -1,4 +1,4 @@
-"""Baum-Welch training. Each round, every task adds up the expected counts of its texts, and Spark adds up the tasks'."""
+"""Baum-Welch training. In each pass, tasks add up their texts' expected counts, and Spark adds up the tasks'."""
 
 from __future__ import annotations
 
@@ -52,7 +52,7 @@ def train_language_model(docs: DataFrame, themes: int = 6, iterations: int = 4,
 
 
 def _first_guess(vocabulary: Vocabulary, unigram: np.ndarray, themes: int, seed: int) -> np.ndarray:
-    """Parameters from which few rounds find both the subjects or languages of texts and their sentences.
+    """Parameters from which few passes find both the subjects or languages of texts and their sentences.
 
     Each theme is a random taste in words, held by two states that rarely leave it: one within sentences and one
     at their ends. The last state ends the text. Nothing is ruled out, so training may use the states otherwise.

@@ -34,9 +34,9 @@ class Mix:
     seed: int
 
     def report(self) -> DataFrame:
-        """Per document: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``copies`` and words ``taken``."""
-        taken = (F.col("copies") * F.col("size")).alias("taken")
-        return self._with_copies(self.sizes).select("doc_id", "source", "size", "source_size", "target", "copies", taken)
+        """Per document: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``copies``, words ``taken``."""
+        counted = self._with_copies(self.sizes).withColumn("taken", F.col("copies") * F.col("size"))
+        return counted.select("doc_id", "source", "size", "source_size", "target", "copies", "taken")
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The rows that the mix was planned for, with all their columns, each as often as it is taken."""
@@ -46,7 +46,8 @@ class Mix:
     def _with_copies(self, rows: DataFrame) -> DataFrame:
         last_epoch = F.col("last_turn.epoch")
         copies = last_epoch + (_draw(self.seed, last_epoch) <= F.col("last_turn.draw")).cast("int")
-        return lookup_small(rows, self.sources, ["source"], null_safe=True).withColumn("copies", F.nvl(copies, F.lit(0)))
+        beside_source = lookup_small(rows, self.sources, ["source"], null_safe=True)
+        return beside_source.withColumn("copies", F.coalesce(copies, F.lit(0)))
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, budget_share: float = 1.0, max_epochs: int = 1, seed: int = 0) -> Mix:
@@ -105,7 +106,8 @@ def _targets(
     # Suppose that a source and all that last longer stay open, and the rest give all they can. Each such
     # guess yields a level that is at most the true one, and the right guess yields exactly that.
     lasting = sources.where(has_weight).withColumn("lasts", -capacity / F.col("weight"))
-    still_open = running_totals(lasting, ["lasts", "source"], {"open_weight": F.col("weight"), "open_capacity": capacity})
+    sums = {"open_weight": F.col("weight"), "open_capacity": capacity}
+    still_open = running_totals(lasting, ["lasts", "source"], sums)
     left_over = F.col("open_capacity") + (budget - (all_capacity or 0))
     level = still_open.select(F.max(left_over / F.col("open_weight"))).first()[0] or 0.0
     return sources.select("source", "source_size", F.least(level * F.col("weight"), capacity).alias("target")), budget

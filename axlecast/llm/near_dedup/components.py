@@ -1,7 +1,7 @@
 """Connected components by alternating large-star and small-star steps (Kiveris and others, 2014).
 
 Each step is an aggregate and a join, so the neighbours of a busy node never meet in one task, and the number of
-rounds grows with the logarithm of the longest path.
+steps grows with the logarithm of the longest path.
 """
 
 from __future__ import annotations

@@ -50,8 +50,9 @@ def find_near_duplicates(
         )
         circles = form_circles(nodes, work)
         needed = Dimension.store(nodes.select("node", "digest").join(circles, "node", "left_semi"), work)
-        node_texts = work.store(needed.join_to(texts, ["digest"], "inner").groupBy("node").agg(F.first("text").alias("text")))
-        components = connected_components(Verifier(width, percent, **tile_limits).links(circles, node_texts, work), work)
+        fetched = needed.join_to(texts, ["digest"], "inner").groupBy("node").agg(F.first("text").alias("text"))
+        links = Verifier(width, percent, **tile_limits).links(circles, work.store(fetched), work)
+        components = connected_components(links, work)
 
         grouped = work.store(
             nodes.join(components, "node", "left")

@@ -32,7 +32,7 @@ def form_circles(nodes: DataFrame, work: Workspace) -> DataFrame:
 
 @dataclass(frozen=True)
 class Verifier:
-    """Confirms the links within circles. A tile holds about ``tile_texts`` texts and ``tile_shingles`` shingles at most."""
+    """Confirms the links within circles, in blocks of about ``tile_texts`` texts or ``tile_shingles`` shingles."""
 
     width: int
     percent: int
@@ -44,7 +44,8 @@ class Verifier:
         shapes = circles.groupBy("hub").agg(self._blocks().alias("blocks"), F.min("size").alias("smallest"))
         members = Dimension.store(shapes, work).join_to(circles, ["hub"], "inner")
         is_hub, is_split = F.col("node") == F.col("hub"), F.col("blocks") > 1
-        dealt = members.where(~is_hub).select("hub", _own_block("blocks").alias("tile"), is_split.alias("wants_novel"), "node")
+        tile = _own_block("blocks").alias("tile")
+        dealt = members.where(~is_hub).select("hub", tile, is_split.alias("wants_novel"), "node")
         hubs = dealt.withColumn("node", F.col("hub")).distinct()
         tiles = dealt.union(hubs).join(texts, "node")
         compared = work.store(self._compare(tiles))

@@ -77,8 +77,8 @@ class PositionalIndex:
         A phrase without terms occurs nowhere.
         """
         with workspace(self.spark) as work:
-            spelt = phrases.select("phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
-            slots = Dimension.store(spelt, work)
+            slot = F.posexplode("terms").alias("offset", "term")
+            slots = Dimension.store(phrases.select("phrase", F.size("terms").alias("length"), slot), work)
             vocabulary = Dimension.store(slots.rows.select("term").distinct(), work)
             shift = F.explode(F.sequence(F.lit(0), F.lit(slop)))
             candidates = work.store(self._intersect(self._rarest(slots.rows, vocabulary, work), shift))

@@ -28,13 +28,13 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's log10 probability under a hidden Markov model, and under word counts, of six sevenths of them."""
+    """Every document's log10 probability under a hidden Markov model and under word counts; a seventh is held out."""
     docs = read_table(spark, tables_dir, "documents")
     held_out = recipe.is_held_out(recipe.LANGUAGE_MODEL_FOLDS)
     model = train_language_model(docs.where(~held_out))
     train_tokens = F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens")
-    scores = model.score(docs)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scores = model.score(docs).withColumn("held_out", held_out)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +66,8 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's calibrated chance of being toxic, learnt from three quarters of the labels."""
-    scored = recipe.toxicity_model(spark, tables_dir).score(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = recipe.toxicity_model(spark, tables_dir).score(docs)
     return scored.select("doc_id", recipe.is_held_out(recipe.TOXICITY_FOLDS).alias("held_out"), "score", "predicted")
 
 
@@ -77,7 +78,7 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hilbert_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document's shard and slot, when equally many go to each along a curve through source, language and length."""
+    """Each document's shard and slot, in equal runs along a curve through source, language and length."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", *recipe.SHARD_DIMENSIONS)
     measured = docs.withColumns({"size": stored_size(), "text_crc32": text_checksum()})
     return recipe.shards(measured, keep=["doc_id", "size", "text_crc32"]).select(

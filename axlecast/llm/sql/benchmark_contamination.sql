@@ -3,10 +3,12 @@ WITH worded AS (
     SELECT is_item, id,
            regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
                               '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)
 ), runs AS (
     SELECT is_item, id, width, unnest(generate_series(1, len(words) - width + 1)) AS start,
-           unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN generate_series(1, len(words) - width + 1)]) AS run
+           unnest([array_to_string(words[i:i + width - 1], ' ')
+                   FOR i IN generate_series(1, len(words) - width + 1)]) AS run
     FROM worded
     JOIN (SELECT DISTINCT least(len(words), 13) AS width FROM worded WHERE is_item AND len(words) > 0)
       ON NOT is_item OR width = least(len(words), 13)

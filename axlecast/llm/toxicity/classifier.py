@@ -21,7 +21,7 @@ from axlecast.llm.common.columns import decodable, pack, unpack
 from axlecast.llm.near_dedup.signatures import shingle_sets
 from axlecast.llm.toxicity.features import FEATURES, feature_matrix
 from axlecast.llm.toxicity.lexicon import FOLDS, learn_lexicon
-from axlecast.scratch import workspace
+from axlecast.scratch import Workspace, workspace
 
 THRESHOLD = 0.3
 MAX_EXAMPLES = 100_000
@@ -93,7 +93,9 @@ def train_toxicity_model(
         if counts[:, _CALIBRATION_FOLD].min() >= MIN_CALIBRATION_EXAMPLES and counts[:, 1:].any(axis=1).all():
             is_set_aside = F.col("fold") == _CALIBRATION_FOLD
             for_trees, for_calibration = described.where(~is_set_aside), described.where(is_set_aside)
-        booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.2, maxBins=128, minInstancesPerNode=3, seed=seed)
+        booster = GBTClassifier(
+            maxIter=trees, maxDepth=depth, stepSize=0.2, maxBins=128, minInstancesPerNode=3, seed=seed
+        )
         forest = booster.fit(for_trees)
         calibration = IsotonicRegression(featuresCol="probability", featureIndex=1, predictionCol="score")
         return ToxicityModel(lexicon, PipelineModel([forest, calibration.fit(forest.transform(for_calibration))]))

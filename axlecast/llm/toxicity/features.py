@@ -55,7 +55,8 @@ class Words:
         self.spellings, self.codes = distinct_words(words)
         cores = pc.utf8_trim(pc.utf8_lower(self.spellings), _EDGES)
         self.is_obfuscated = pc.match_substring_regex(cores, _OBFUSCATED)
-        plain = [_STRETCHED.sub(r"\1", core.translate(LOOKALIKES)) for core in cores.filter(self.is_obfuscated).to_pylist()]
+        masked = cores.filter(self.is_obfuscated).to_pylist()
+        plain = [_STRETCHED.sub(r"\1", core.translate(LOOKALIKES)) for core in masked]
         self.forms = pc.replace_with_mask(cores, self.is_obfuscated, pa.array(plain, cores.type))
 
     def terms(self) -> list[pa.Array]:

@@ -102,8 +102,10 @@ def _tally_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.filter(pc.less_equal(pc.binary_length(distinct), MAX_TERM_BYTES))
 
 
-def _weightiest_terms(batches: Iterable[pa.RecordBatch], terms: pa.Array, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """For each fold's weights, the terms that are the weightiest of a text outside that fold. Earlier terms win ties."""
+def _weightiest_terms(
+    batches: Iterable[pa.RecordBatch], terms: pa.Array, weights: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """For each fold's weights, the weightiest term of each text outside that fold. Earlier terms win ties."""
     for chunk in chunks(batches, "text"):
         words = Words(chunk["text"])
         entries = words.look_up(terms)

@@ -17,8 +17,9 @@ from axlecast.session import concurrently, small_frame
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING_NAMES = (
-    *("packed_row", "_range", "_metadata", "size", "digest", "Shard", "slot", "score", "predicted", "features", "label"),
-    *("count", "node", "doc", "term", "ticket", "copies", "target", "weight", "layout", "host", "payload", "odd.name"),
+    *("packed_row", "_range", "_metadata", "size", "digest", "Shard", "slot", "score", "predicted", "features"),
+    *("label", "count", "node", "doc", "term", "ticket", "copies", "target", "weight", "layout", "host", "payload"),
+    "odd.name",
 )
 ODD_ROWS = [
     (9001, None),

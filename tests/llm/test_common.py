@@ -54,6 +54,7 @@ def test_a_hot_group_is_summed_in_order_across_tasks(spark):
     result = summed.withColumn("task", F.spark_partition_id()).collect()
 
     in_order = sorted(rows, key=lambda row: (row[0] or "", row[1]))
-    totals = [total for _, group in groupby(in_order, lambda row: row[0]) for total in accumulate(row[2] for row in group)]
+    groups = groupby(in_order, lambda row: row[0])
+    totals = [total for _, group in groups for total in accumulate(row[2] for row in group)]
     assert [tuple(row[:4]) for row in result] == [(*row, total) for row, total in zip(in_order, totals)]
     assert np.bincount([row.task for row in result]).max() < len(rows) / 4

@@ -51,7 +51,8 @@ def test_hits_are_the_words_inside_windows(runs):
         9006: (3, 2, [(1, 3)], [3], True),
     }
     assert bag([row.doc_id] for row in runs.report) == bag([row.doc_id] for row in runs.given)
-    assert [(row.n_words, row.contaminated) for row in runs.report if row.doc_id in (9001, 9002, 9003)] == [(0, False)] * 3
+    wordless = [row for row in runs.report if row.doc_id in (9001, 9002, 9003)]
+    assert [(row.n_words, row.contaminated) for row in wordless] == [(0, False)] * 3
 
 
 def test_each_row_is_dropped_by_its_own_text(runs):

@@ -47,7 +47,7 @@ def test_state_outlives_batches_restarts_and_a_stop(stream, deliver, monkeypatch
     assert stream().links().count() == 6
 
     resumed = stream().catch_up()
-    assert {row.doc_id: row.first_id for row in resumed.links().collect() if row.doc_id in (3, 7, 8)} == {3: 7, 7: 7, 8: 7}
+    assert [row.first_id for row in resumed.links().collect() if row.doc_id in (3, 7, 8)] == [7, 7, 7]
     assert groups(resumed) == bag(
         [
             *[(3, 3, 3, True), (7, 3, 3, False), (8, 3, 3, False), (9, 9, 1, True)],

@@ -35,7 +35,8 @@ def named_site(number, body):
     """Everything around the article varies too, and the comments outweigh it."""
     other = prose(number + 5_000, 150)
     return (
-        f"<!DOCTYPE html><head><title>{other}</title><script>if (a < b) '</p>'</script></head><header><h1>Site</h1></header>"
+        f"<!DOCTYPE html><head><title>{other}</title><script>if (a < b) '</p>'</script></head>"
+        "<header><h1>Site</h1></header>"
         f"<div class='wrap has-sidebar'><nav>{other}</nav><div id=cookieNotice>{other}</div><main>"
         f"<article class='post-{number} tag-social'>{body}<div class=ad-slot>{other}</div><!-- <p>{other} --></article>"
         f"<section id=comments><article><p>{other}</article></section></main><aside>{other}</aside></div>"
@@ -46,11 +47,13 @@ def named_site(number, body):
 def sectioned_site(number, body):
     """The article is in several parts, and the whole page in a form."""
     parts = body.replace("<p>", "<div class=part><p>").replace("</p>", "</p></div>")
-    return f"<form><div class=a>Page {number}</div><div class=b>{parts}</div><div class=c><p>{prose(-number, 12)}</div></form>"
+    teaser = f"<div class=c><p>{prose(-number, 12)}</div>"
+    return f"<form><div class=a>Page {number}</div><div class=b>{parts}</div>{teaser}</form>"
 
 
 SITES = {"unnamed": unnamed_site, "named": named_site, "sectioned": sectioned_site}
 LONG = prose(0, 100_000)
+MARKED_UP = "<article><p>a&amp;b &#x1F527;&nbsp;\n in<b>line</b><br>next<p>1 < 2"
 CASES = [
     *(
         (number, f"https://{host}.test/{number}", site(number, article(number)[0]), article(number)[1])
@@ -59,7 +62,7 @@ CASES = [
     ),
     (20, "http://alone.test/", named_site(20, article(20)[0]), article(20)[1]),
     *((30, "http://copies.test/", f"<div>{article(30)[0]}</div>", article(30)[1]) for _ in range(5)),
-    (40, "http://a.test/", "<article><p>a&amp;b &#x1F527;&nbsp;\n in<b>line</b><br>next<p>1 < 2", "a&b \U0001f527 inline next 1 < 2"),
+    (40, "http://a.test/", MARKED_UP, "a&b \U0001f527 inline next 1 < 2"),
     (41, "http://b.test/", f"<article>{f'<p>{LONG}' * 3}", " ".join([LONG] * 3)),
     (42, "http://c.test/", "<div>" * 5_000 + "deep", "deep"),
     (43, None, None, ""),
@@ -88,7 +91,7 @@ def test_layouts_ignore_the_length_of_articles_and_the_numbers_in_names():
     assert (short.labels, short.parents) == (long.labels, long.parents) == (["body", "div post-", "p"], [-1, 0, 1])
 
 
-@given(st.lists(st.sampled_from(["<p", "<li>", "</div>", "<td a='", ">", "<!--", "-->", "<script>", "<![x", "&#", "9", "<"])))
+@given(st.lists(st.sampled_from("<p|<li>|</div>|<td a='|>|<!--|-->|<script>|<![x|&#|9|<".split("|"))))
 def test_any_markup_can_be_read(pieces):
     page = Page("".join(pieces))
     assert all(parent < node for node, parent in enumerate(page.parents))

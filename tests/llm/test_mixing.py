@@ -20,19 +20,20 @@ ROWS = [
 
 @pytest.fixture(scope="module")
 def runs(spark):
-    def planning(docs, weights=None, **options):
+    def planning(docs, weights=None, budget_share=1.5):
         def run():
-            mix = plan_mix(docs, weights or cycle_weights(docs, [5, 2, 1]), **{"budget_share": 1.5, "max_epochs": 2} | options)
+            mix = plan_mix(docs, weights or cycle_weights(docs, [5, 2, 1]), budget_share, max_epochs=2)
             return mix.report().collect(), mix.schedule.collect(), mix.apply(docs).collect()
 
         return run
 
+    only_a = small_frame(spark, [("a", 1), ("b", 0)], "source string, weight int")
     return side_by_side(
         spark,
         plain=planning(documents(spark, ROWS)),
         shuffled=planning(documents(spark, ROWS[::-1]).repartition(3)),
         odd=planning(documents(spark, [*ODD_ROWS, (1, prose(1, 100_000))]), budget_share=9),
-        one_source=planning(documents(spark, ROWS), small_frame(spark, [("a", 1), ("b", 0)], "source string, weight int"), budget_share=0.3),
+        one_source=planning(documents(spark, ROWS), only_a, budget_share=0.3),
         empty=planning(documents(spark, [])),
     )
 
@@ -53,7 +54,8 @@ def test_turns_come_in_the_order_of_their_virtual_finish(runs):
     schedule, served = sorted(runs.plain[1], key=lambda turn: turn.mixed_words), Counter()
     for turn in schedule:
         served[turn.source] += turn.size
-        assert (turn.finish, turn.mixed_words) == (pytest.approx(served[turn.source] / TARGETS[turn.source]), served.total())
+        assert turn.finish == pytest.approx(served[turn.source] / TARGETS[turn.source])
+        assert turn.mixed_words == served.total()
     assert [turn.finish for turn in schedule] == sorted(turn.finish for turn in schedule)
     epochs = [[turn.doc_id for turn in schedule if (turn.source, turn.epoch) == ("Z", epoch)] for epoch in (0, 1)]
     assert epochs[0] != epochs[1] != sorted(epochs[1]) == sorted(epochs[0])
@@ -78,5 +80,6 @@ def test_a_source_without_weight_gives_nothing(runs):
 def test_odd_rows_are_all_taken_from_an_ample_budget(spark, runs):
     given = documents(spark, [*ODD_ROWS, (1, prose(1, 100_000))]).collect()
     assert bag(runs.odd[2]) == bag(given * 2)
-    assert bag((row.doc_id, row.size) for row in runs.odd[0]) == bag((row.doc_id, len(words_of(row.text))) for row in given)
+    sizes = bag((row.doc_id, row.size) for row in runs.odd[0])
+    assert sizes == bag((row.doc_id, len(words_of(row.text))) for row in given)
     assert runs.empty == ([], [], [])

@@ -36,7 +36,8 @@ ROWS = [
     # A chain whose ends have nothing in common.
     *((460 - step, numbered(6 * step, 6 * step + 100)) for step in range(20)),
     # 17 of 20 shingles are exactly 85 %, and 16 of 20 are 80 %.
-    *[(1, numbered(1_000, 1_024)), (2, numbered(1_000, 1_021)), (3, numbered(2_000, 2_024)), (4, numbered(2_000, 2_020))],
+    *[(1, numbered(1_000, 1_024)), (2, numbered(1_000, 1_021))],
+    *[(3, numbered(2_000, 2_024)), (4, numbered(2_000, 2_020))],
     *[(5, LONG), (6, edited(LONG, 6, 50)), (7, LONG[: len(LONG) // 2]), (8, "One id"), (9, None), (None, BASE)],
     *ODD_ROWS,
 ]

@@ -70,7 +70,8 @@ def test_the_mix_shares_out_its_budget(beside_table):
 
 def test_shards_hold_equally_many_rows(beside_table):
     rows = beside_table(queries.hilbert_shards)
-    assert list(zip(rows["size"], rows.text_crc32)) == [(len(text.encode()) + 8, crc32(text.encode())) for text in rows.text]
+    assert list(rows["size"]) == [len(text.encode()) + 8 for text in rows.text]
+    assert list(rows.text_crc32) == [crc32(text.encode()) for text in rows.text]
     counts = rows.shard.value_counts()
     assert sorted(counts.index) == list(range(24)) and counts.max() - counts.min() <= 1
     assert set(rows.law) == {"rows"} and rows.grown_shard.isna().all()

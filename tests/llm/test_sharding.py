@@ -16,7 +16,7 @@ from tests.llm.corpus import ODD_ROWS, bag, documents, side_by_side
 DIMENSIONS = ["source", "lang", "n_chars"]
 _random = Random(0)
 ROWS = [
-    *((number, "é" * _random.randrange(3_000), f"l{number % 16}", f"s{_random.randrange(16)}") for number in range(3_000)),
+    *((n, "é" * _random.randrange(3_000), f"l{n % 16}", f"s{_random.randrange(16)}") for n in range(3_000)),
     *((number, "one crowded cell", "l3", "s3") for number in range(3_000, 4_500)),
     *ODD_ROWS,
 ]
