@@ -17,7 +17,9 @@ _FIELDS = ", ".join(f"{name} {SUBMISSIONS.columns[name]}" for name in FORECAST.c
 _HEADER = r"\A\x{FEFF}?" + ",".join(f' *"?{name}"? *' for name in FORECAST.columns) + r"\z"
 
 
-def grade_submissions(spark: SparkSession, truth_path: str, forecast_paths: Sequence[str], output_dir: str) -> DataFrame:
+def grade_submissions(
+    spark: SparkSession, truth_path: str, forecast_paths: Sequence[str], output_dir: str
+) -> DataFrame:
     """Grade forecast files against the label files, and store one row for each as ``<output_dir>/grades``.
 
     ``forecast_paths`` are CSV files, patterns or folders to search. Each file is a forecast, named by its path;

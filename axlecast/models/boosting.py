@@ -119,7 +119,8 @@ class BoostedTrees:
         )
         stepped = self._apply(examples, "leafCol").withColumn("_steps", steps)
         staged = stepped.select(*examples.columns, F.posexplode(margins).alias("round_no", "log_odds"))
-        return staged.withColumns({"round_no": F.col("round_no") + first_round, "log_odds": _log_odds(F.col("log_odds"))})
+        round_no = F.col("round_no") + first_round
+        return staged.withColumns({"round_no": round_no, "log_odds": _log_odds(F.col("log_odds"))})
 
     def truncated(self, rounds: int) -> BoostedTrees:
         """The model as it stood after ``rounds`` trees. Only the JVM class can be built from given trees."""

@@ -51,7 +51,7 @@ def latest_params(params: DataFrame) -> DataFrame:
 
 
 def attribute_history(params: DataFrame, param_dates: DataFrame) -> DataFrame:
-    """Each wagon's dated attributes as adjoining periods from ``valid_from`` to ``valid_to``, which is null for the last.
+    """Each wagon's dated attributes as adjoining periods from ``valid_from`` to ``valid_to``, null for the last.
 
     Of a day's versions the last to arrive counts, and one that changes nothing starts no period. That leaves a
     wagon one row per day at most, so no window can be large.

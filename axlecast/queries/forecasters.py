@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from axlecast.domain import MONTH, TEN_DAYS
+from axlecast.domain import TARGETS
 from axlecast.jobs import grading, scoring
 from axlecast.operators import confusion, ranking, thresholds
 from axlecast.plans import forecasters
@@ -36,7 +36,7 @@ def average_precision(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_average_precision(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each forecaster's average precision, estimated from a histogram of bounded size."""
     scores, labels = read_tables(spark, tables_dir, SCORES, LABELS)
-    repairs = forecasters.scored_labels(scores, labels.where((F.col(MONTH.target) == 1) | (F.col(TEN_DAYS.target) == 1)))
+    repairs = forecasters.scored_labels(scores, labels.where(F.array_contains(F.array(*TARGETS), 1)))
     tallies = forecasters.scored_labels(scores, labels)
     estimated = ranking.approx_average_precision(tallies, FORECASTER, positives=repairs)
     return estimated.withColumnsRenamed({"examples": "pair_count", "average_precision": "ap_estimate"})

@@ -26,8 +26,10 @@ WITH exported AS (
            nullif(e.cnsi_probeg_kr, 'NaN') AS cnsi_probeg_kr,
            CASE WHEN e.ownertype = round(e.ownertype) THEN try_cast(e.ownertype AS INT) END AS ownertype,
            nullif(e.norma_km, 'NaN') AS norma_km,
-           CASE WHEN try_cast(e.date_build AS DATE)::VARCHAR = e.date_build THEN try_cast(e.date_build AS DATE) END AS date_build,
-           CASE WHEN try_cast(e.srok_sl AS DATE)::VARCHAR = e.srok_sl THEN try_cast(e.srok_sl AS DATE) END AS srok_sl,
+           CASE WHEN try_cast(e.date_build AS DATE)::VARCHAR = e.date_build
+                THEN try_cast(e.date_build AS DATE) END AS date_build,
+           CASE WHEN try_cast(e.srok_sl AS DATE)::VARCHAR = e.srok_sl
+                THEN try_cast(e.srok_sl AS DATE) END AS srok_sl,
            design,
            e.rem_month::DATE AS rem_month,
            st_id_send,
@@ -45,7 +47,8 @@ WITH exported AS (
            CASE WHEN e.skoroport = round(e.skoroport) THEN try_cast(e.skoroport AS INT) END AS skoroport,
            CASE WHEN e.naval = round(e.naval) THEN try_cast(e.naval AS INT) END AS naval,
            CASE WHEN e.nasip = round(e.nasip) THEN try_cast(e.nasip AS INT) END AS nasip,
-           CASE WHEN try_cast(e.month_date AS DATE)::VARCHAR = e.month_date THEN try_cast(e.month_date AS DATE) END AS month_date,
+           CASE WHEN try_cast(e.month_date AS DATE)::VARCHAR = e.month_date
+                THEN try_cast(e.month_date AS DATE) END AS month_date,
            CASE WHEN e.target_month = round(e.target_month) THEN try_cast(e.target_month AS INT) END AS target_month,
            CASE WHEN e.target_day = round(e.target_day) THEN try_cast(e.target_day AS INT) END AS target_day
     FROM exported e

@@ -17,6 +17,7 @@ from axlecast.session import shuffle_partitions
 
 MIN_FILE_BYTES = 2 * 1024**2
 
+_MERGING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
 _choosing_folder = Lock()
 
 
@@ -84,7 +85,7 @@ def _in_few_files(rows: DataFrame) -> DataFrame:
     The rows are computed in all partitions as before, and only then gathered for writing.
     """
     spark = rows.sparkSession
-    if all(spark.conf.get(f"spark.sql.adaptive.{name}") == "true" for name in ("enabled", "coalescePartitions.enabled")):
+    if all(spark.conf.get(setting) == "true" for setting in _MERGING_SETTINGS):
         return rows
     execution = rows._jdf.queryExecution()
     inputs = execution.optimizedPlan().collectLeaves()

@@ -63,8 +63,8 @@ class Deliveries:
         """A source's highest batch and highest ``seq``, as far as it has any."""
         if not (batches := self.has(source) and self.batches(source)):
             return None, None
-        root = self.folder(source)
-        rows = read_list(self.spark, root, source) if source.is_csv else self.spark.read.schema("seq long").parquet(root)
+        root, only_seq = self.folder(source), self.spark.read.schema("seq long")
+        rows = read_list(self.spark, root, source) if source.is_csv else only_seq.parquet(root)
         return batches[-1], rows.select(F.max("seq")).first()[0]
 
     def add(self, source: Source, batch: int, rows: DataFrame) -> None:

@@ -75,11 +75,12 @@ def forecast_quality(spark: SparkSession, scores: Inbox, labels: Inbox, output_d
 
 
 def _count_answers(rows: DataFrame) -> DataFrame:
-    """Per wagon, month, forecaster and horizon, how many valid rows say ``yes`` and ``no``. Labels have no forecaster."""
+    """Per wagon, month, forecaster and horizon, the valid rows that say ``yes`` and ``no``. Labels have no model."""
 
     def answer(horizon: Horizon) -> dict[str, Column]:
         score = F.col(horizon.score)
-        return {"answer": F.when(score.between(0, 1), decide(score, horizon.threshold)).otherwise(F.col(horizon.target))}
+        decision = F.when(score.between(0, 1), decide(score, horizon.threshold))
+        return {"answer": F.coalesce(decision, horizon.target)}
 
     answers = rows.select(*WAGON_MONTH, "model", per_horizon(answer)).where(is_binary("answer"))
     counts = (F.count_if(F.col("answer") == value).alias(name) for name, value in (("yes", 1), ("no", 0)))

@@ -1,5 +1,6 @@
 """Grading hand-written files. Their stray quotes and wrong headers are made up for the tests."""
 
+from operator import attrgetter
 from pathlib import Path
 
 from axlecast.jobs.grading import grade_submissions
@@ -14,7 +15,8 @@ def graded(spark, folder, entries):
     for name, lines in entries.items():
         (folder / "entries" / name).write_text("\r\n".join(lines), encoding="utf-8")
     grades = grade_submissions(spark, f"{folder}/truth.csv", [f"{folder}/entries"], str(folder)).collect()
-    return {Path(row.file_name).name: (row.rejected, row.matched, row.missing, row.score, row.accepted) for row in grades}
+    verdict = attrgetter("rejected", "matched", "missing", "score", "accepted")
+    return {Path(row.file_name).name: verdict(row) for row in grades}
 
 
 def test_a_stray_quote_costs_one_line_and_a_bad_header_one_file(spark, tmp_path):

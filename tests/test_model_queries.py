@@ -187,7 +187,8 @@ def test_the_whole_run_decides_by_each_models_own_threshold(rows_of):
 
 def test_each_monthly_run_logs_the_features_of_its_own_time(rows_of, medium_tables):
     def with_exports(source):
-        later = {"seq": f"seq + (SELECT max(seq) FROM {source.name})"} | ({"month": "month_date"} if source.is_csv else {})
+        later = {"seq": f"seq + (SELECT max(seq) FROM {source.name})"}
+        later["month"] = "month_date" if source.is_csv else "month"
         columns = ", ".join(later.get(name, name) for name in source.columns)
         exported = f"SELECT {columns} FROM ({definition('admitted_exports')}) WHERE source = '{source.name}'"
         return run_sql(f"SELECT {', '.join(source.columns)} FROM {source.name} UNION ALL {exported}", medium_tables)

@@ -27,11 +27,12 @@ def fleet(spark):
         2: [(JAN_29, 800), (JAN_31, 700), (JAN_31, 700), (FEB_1, 650)],
         3: [(JAN_29, None)],
     }
+    loads = [(2, 7), (2, 8), (5, 7)]
     return fleet_of(
         spark,
         readings=[reading(wagnum, *entry) for wagnum, entries in counters.items() for entry in entries],
         params=[{"wagnum": wagnum, "norma_km": 1000, "rod_id": 1, "ownertype": 0} for wagnum in (1, 2, 4)],
-        movements=[{"wagnum": n, "plan_date": FEB_1, "isload": 1, "fr_id": cargo} for n, cargo in [(2, 7), (2, 8), (5, 7)]],
+        movements=[{"wagnum": n, "plan_date": FEB_1, "isload": 1, "fr_id": cargo} for n, cargo in loads],
         planned_repairs=[{"wagnum": 1, "rem_month": FEB_1, "month": 2}],
         running_repairs=[{"wagnum": 2, "rem_month": JANUARY}],
     )
@@ -53,7 +54,8 @@ def monthly(fleet):
 def tallies(spark):
     scored = {JANUARY: [(0.8, 1, 0), (0.3, 0, 1)], FEBRUARY: [(1.0, 1, 0), (0.92, 0, 3), (0.25, 1, 0)]}
     rows = [("m", "month", month, *tally) for month, own in scored.items() for tally in own]
-    return small_frame(spark, rows, "model string, horizon string, month date, score double, positives long, negatives long")
+    schema = "model string, horizon string, month date, score double, positives long, negatives long"
+    return small_frame(spark, rows, schema)
 
 
 def rows_of(frame):
@@ -184,8 +186,8 @@ def test_label_files(spark, tmp_path):
     checked = loading.load_label_files(spark, str(tmp_path), f"{tmp_path}/out")
     statuses = [status for *_, status in rows_of(checked)]
     assert statuses == ["ok", "null_key", "bad_month", "bad_target", "null_key", "ok", "bad_month"]
-    stored = {name: Table(spark, f"{tmp_path}/out/{name}").read().count() for name in ("labels", "requests", "quarantine")}
-    assert stored == {"labels": 1, "requests": 1, "quarantine": 5}
+    for name, count in {"labels": 1, "requests": 1, "quarantine": 5}.items():
+        assert Table(spark, f"{tmp_path}/out/{name}").read().count() == count
 
 
 def test_submissions_are_quarantined_with_their_original_text(spark, tmp_path):
