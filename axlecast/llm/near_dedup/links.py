@@ -14,10 +14,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from axlecast.llm.common.batches import release_memory
 from axlecast.llm.near_dedup.tiles import COMPARED, compare_tile
 from axlecast.operators.joins import Dimension, union_all
 from axlecast.scratch import Workspace
 
+LARGE_TILE_BYTES = 512 * 1024
+
 
 def form_circles(nodes: DataFrame, work: Workspace) -> DataFrame:
     """``hub``, ``node`` and ``size`` for every member of every circle, the hub too, of ``nodes`` with ``buckets``."""
@@ -102,7 +105,10 @@ class Verifier:
         width, percent = self.width, self.percent
 
         def compare(tile: pa.Table) -> pa.Table:
-            return compare_tile(tile, width, percent)
+            compared = compare_tile(tile, width, percent)
+            if tile.nbytes > LARGE_TILE_BYTES:
+                release_memory()
+            return compared
 
         needed = tiles.select("hub", "tile", "node", "text", "wants_novel")
         return needed.groupBy("hub", "tile").applyInArrow(compare, COMPARED)

@@ -16,7 +16,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from axlecast.llm.common.batches import CHUNK_BYTES, byte_sizes, rows_as_lists, spans
+from axlecast.llm.common.batches import CHUNK_BYTES, byte_sizes, release_memory, rows_as_lists, spans
 from axlecast.llm.common.columns import decodable, pack, unpack
 from axlecast.llm.near_dedup.signatures import shingle_sets
 from axlecast.llm.toxicity.features import FEATURES, feature_matrix
@@ -139,6 +139,7 @@ def _features(lexicon: Broadcast, weights_column: Column) -> Column:
         matrix, wanted = np.empty((len(texts), len(FEATURES))), columns.to_numpy()
         for column in np.unique(wanted):
             matrix[wanted == column] = feature_matrix(texts.filter(wanted == column), terms, weights[:, column])
+        release_memory()
         return rows_as_lists(matrix)
 
     # Otherwise the optimizer would compute the features a second time for a filter on the score.
