@@ -1,6 +1,7 @@
 """The long jobs go on after a stop without repeating finished work. Only that is tested, so trees are stumps."""
 
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
@@ -10,13 +11,16 @@ import pytest
 from axlecast.domain import MONTH
 from axlecast.jobs import scoring, training, tuning
 from axlecast.jobs.end_to_end import forecast_end_to_end
-from axlecast.jobs.features import scoring_table, training_table
+from axlecast.jobs.features import feature_table, scoring_table, training_table
+from axlecast.jobs.monthly_run import roll_forecast_forward
 from axlecast.models import boosting, early_stopping
 from axlecast.models.store import TUNED_VERSION, ModelStore
 from axlecast.models.tuning import draw_settings
 from axlecast.queries.features import store_training_table
-from axlecast.sources.replay import as_deliveries
-from axlecast.sources.schemas import FLEET_SOURCES, LABELS, READINGS, REQUESTS
+from axlecast.queries.modelling import store_features_and_models
+from axlecast.sources.csv_files import read_csv
+from axlecast.sources.replay import as_deliveries, as_exports
+from axlecast.sources.schemas import FLEET_SOURCES, FORECAST, LABELS, READINGS, REQUESTS
 from axlecast.sources.snapshot import read_table
 from axlecast.sources.tables import Table
 from tests.comparison import assert_same_rows
@@ -106,3 +110,19 @@ def test_the_search_resumes_after_its_finished_trials(spark, small_tables, tmp_p
     Table(spark, table_path).replace(Table(spark, table_path).read().where("seq % 2 = 0"))
     with pytest.raises(ValueError, match="use a new folder"):
         search()
+
+
+def test_the_monthly_run_merges_each_delivery_once(spark, small_tables, tmp_path, fitted_settings):
+    inputs = as_exports(spark, small_tables), as_deliveries(spark, small_tables, [*FLEET_SOURCES, LABELS])
+    models_dir, work = store_features_and_models(spark, small_tables), str(tmp_path)
+
+    def run():
+        return roll_forecast_forward(spark, *inputs, work, models_dir, date(2023, 4, 1), work)
+
+    with stopped_at("export-4"):
+        run()
+    log = run()
+    assert [version.tag for version in feature_table(spark, work).versions()] == ["export-3", "export-4"]
+    lines = read_csv(spark, f"{work}/forecasts/2023-04-01/version=1", FORECAST)
+    assert_same_rows(lines, log.select(*FORECAST.columns))
+    assert log.count() == feature_table(spark, work).read().select("wagnum").distinct().count()
