@@ -47,20 +47,23 @@ def find_contamination(
         )
 
 
-def measure_contamination(docs: DataFrame, benchmark: DataFrame, **rule: int) -> DataFrame:
+def measure_contamination(
+    docs: DataFrame, benchmark: DataFrame, *, sort_postings: bool = True, **rule: int
+) -> DataFrame:
     """``find_contamination`` with an index that is built for this one use.
 
     Every row of ``docs`` gets a row, repeats and null ids too, and no rows give none. A null or empty text has
     no words and is clean; a long one is searched to its end. Other columns are ignored.
     """
     with workspace(docs.sparkSession) as work:
-        return find_contamination(PositionalIndex.build(docs, work.new_path()), benchmark, **rule)
+        index = PositionalIndex.build(docs, work.new_path(), sort_postings=sort_postings)
+        return find_contamination(index, benchmark, **rule)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **rule: int) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
     """The rows that ``measure_contamination`` finds clean, with all their columns. Each goes by its own text."""
     key = ["doc_id", "text_hash"]
-    contaminated = measure_contamination(docs, benchmark, **rule).where("contaminated").select(*key).distinct()
+    contaminated = measure_contamination(docs, benchmark, **options).where("contaminated").select(*key).distinct()
     rows = pack(docs, doc_id=F.col("doc_id"), text_hash=text_hash())
     return unpack(lookup_small(rows, contaminated, key, "left_anti", null_safe=True))
 

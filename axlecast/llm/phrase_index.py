@@ -41,8 +41,11 @@ class PositionalIndex:
     path: str
 
     @classmethod
-    def build(cls, docs: DataFrame, path: str) -> PositionalIndex:
-        """Index every term of every row, however long. Null has no terms; repeated rows and null ids count too."""
+    def build(cls, docs: DataFrame, path: str, *, sort_postings: bool = True) -> PositionalIndex:
+        """Index every term of every row, however long. Null has no terms; repeated rows and null ids count too.
+
+        Sorting a segment's postings by term takes all the memory that a task can get. Searches find the same without.
+        """
         identity = F.struct(F.monotonically_increasing_id().alias("doc"), "doc_id", text_hash().alias("text_hash"))
         # A last posting without a term marks each document's end, and is the only one to name it.
         closed = F.concat(terms(or_empty("text")), F.array(F.lit(None).cast("string")))
@@ -51,8 +54,10 @@ class PositionalIndex:
             .select("identity", F.posexplode(closed).alias("position", "term"))
             .select("term", "identity.doc", "position", F.when(F.isnull("term"), F.col("identity")).alias("ends"))
         )
-        # Sorting by one integer brings each term's postings together far sooner than sorting strings would.
-        entries.sortWithinPartitions(F.hash("term")).write.parquet(path, compression="zstd")
+        if sort_postings:
+            # Sorting by one integer brings each term's postings together far sooner than sorting strings would.
+            entries = entries.sortWithinPartitions(F.hash("term"))
+        entries.write.parquet(path, compression="zstd")
         return cls(docs.sparkSession, path)
 
     @cached_property

@@ -28,7 +28,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more is passages of the benchmark."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    # Here the executors still hold the earlier stages' Python workers, and have no memory to spare for a sort.
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), sort_postings=False)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -33,6 +33,7 @@ def runs(spark):
         spark,
         given=docs.collect,
         report=lambda: measure_contamination(docs, benchmark(BENCHMARK)).collect(),
+        unsorted=lambda: measure_contamination(docs, benchmark(BENCHMARK), sort_postings=False).collect(),
         kept=lambda: drop_contaminated(docs, benchmark(BENCHMARK)).collect(),
         no_items=lambda: drop_contaminated(docs, benchmark([])).collect(),
         no_documents=lambda: measure_contamination(documents(spark, []), benchmark(BENCHMARK)).collect(),
@@ -55,6 +56,10 @@ def test_hits_are_the_words_inside_windows(runs):
     assert [(row.n_words, row.contaminated) for row in wordless] == [(0, False)] * 3
 
 
+def test_the_order_of_the_postings_changes_nothing(runs):
+    assert sorted(map(repr, runs.unsorted)) == sorted(map(repr, runs.report))
+
+
 def test_each_row_is_dropped_by_its_own_text(runs):
     dropped = {PLANTED[place][1] for place in (0, 1, 4, 6)} | {"but two texts"}
     assert bag(runs.kept) == bag(row for row in runs.given if row.text not in dropped)
