@@ -57,9 +57,9 @@ def salted_join(
     join = join_null_safe if null_safe else DataFrame.join
     if salts is None:
         return join(facts, dimension, list(on), how)
-    # The salt is a function of the row, so a retried task deals the same way. Exact copies share a
-    # salt; reduce them to one row with a count first.
-    dealt = facts.withColumn(_SALT, F.pmod(F.xxhash64(*facts.columns), salts).cast("int"))
+    # The salt depends on the row and its partition but not on its position, so a retried task deals the same
+    # way, and no more exact copies stay together than one partition held before.
+    dealt = facts.withColumn(_SALT, F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), salts).cast("int"))
     copied = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return join(dealt, copied, [*on, _SALT], how).drop(_SALT)
 

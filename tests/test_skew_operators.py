@@ -90,6 +90,13 @@ def test_lookup_spreads_a_hot_key(fixed_plan_spark, half_on_one_key):
     assert largest_task_share(joins.lookup(half_on_one_key, dimension, ["key"])) < 0.3
 
 
+def test_lookup_spreads_exact_copies_of_one_row(fixed_plan_spark):
+    ids = fixed_plan_spark.range(300_000, numPartitions=64)
+    facts = ids.select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key"))
+    dimension = fixed_plan_spark.range(10).select(F.col("id").alias("key"), F.lit("x").alias("name"))
+    assert largest_task_share(joins.lookup(facts, dimension, ["key"])) < 0.35
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 @pytest.mark.parametrize("null_safe", [False, True])
 def test_salting_changes_no_row(slicing_spark, how, null_safe):
