@@ -20,6 +20,10 @@ DESCRIPTIVE_PREFIXES = ("tag-", "category-", "has-", "with-", "no-", "overflow-"
 # A slot is part of the template if each of its texts is shown on this many different pages, on average.
 TEMPLATE_REUSE = 3
 MAX_LINK_SHARE = 0.5
+# With fewer varying characters per page, what wraps the headline is only the article's head.
+MIN_ARTICLE_CHARS = 300
+
+USAGE = ("chars", "link_chars", "new_chars")
 
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -35,41 +39,83 @@ def content_nodes(labels: list[str], parents: list[int], usage: Sequence[Mapping
     is_furniture = _furniture(labels, parents, _subtree_sums(parents, varying))
     weights = _subtree_sums(parents, [0 if unwanted else own for own, unwanted in zip(varying, is_furniture)])
 
+    is_template = [slot["chars"] >= TEMPLATE_REUSE * slot["new_chars"] for slot in usage]
+    is_headline = [tag == "h1" and weights[node] > 0 and not is_template[node] for node, tag in enumerate(tags)]
+    headlines = _subtree_sums(parents, is_headline)
+
     root = 0
-    while (inner := _inner_root(root, labels, children[root], weights)) is not None:
+    while (inner := _inner_root(root, labels, children, weights, headlines)) is not None:
         root = inner
     is_inside = _inherited(parents, [node == root for node in range(len(tags))])
     in_article = _inherited(parents, [tag == "article" for tag in tags])
-    shown, linked = (_subtree_sums(parents, [slot[name] for slot in usage]) for name in ("chars", "link_chars"))
+    shown, linked, new = (_subtree_sums(parents, [slot[name] for slot in usage]) for name in USAGE)
+    is_insert = _inserts(tags, parents, root, shown, linked, new)
     has_headline = any(tag == "h1" and inside for tag, inside in zip(tags, is_inside))
 
     def is_content(node: int) -> bool:
         if is_furniture[node]:
             return False
-        is_template = usage[node]["chars"] >= TEMPLATE_REUSE * usage[node]["new_chars"]
         if not is_inside[node]:
-            return tags[node] == "h1" and not has_headline and not is_template
+            return is_headline[node] and not has_headline
+        if is_insert[node]:
+            return False
         if in_article[node] or 2 * varying[node] > weights[root]:
             return True
-        return not is_template and linked[node] <= MAX_LINK_SHARE * shown[node]
+        return not is_template[node] and linked[node] <= MAX_LINK_SHARE * shown[node]
 
     return [is_content(node) for node in range(len(tags))]
 
 
-def _inner_root(node: int, labels: list[str], children: list[int], weights: list[float]) -> int | None:
-    """The child that wraps most of a node's varying text, unless the node is already the article as a whole."""
-    wrappers = [child for child in children if weights[child] and tag_of(labels[child]) not in PROSE - {"tr"}]
+def _inner_root(
+    node: int, labels: list[str], children: list[list[int]], weights: list[float], headlines: list[float]
+) -> int | None:
+    """The child that wraps a node's article, unless the node is already the article as a whole.
+
+    That is the one with the headline and running text, else one that the markup declares, else the heaviest.
+    """
+
+    def paragraphs_of(parent: int) -> float:
+        return sum(weights[child] for child in children[parent] if tag_of(labels[child]) == "p")
+
+    wrappers = [child for child in children[node] if weights[child] and tag_of(labels[child]) not in PROSE - {"tr"}]
     if tag_of(labels[node]) == "article" or not wrappers:
         return None
-    declared = [child for child in wrappers if tag_of(labels[child]) in ("main", "article")]
-    heaviest = max(declared or wrappers, key=weights.__getitem__)
-    if declared and 5 * weights[heaviest] < weights[node]:
-        declared, heaviest = [], max(wrappers, key=weights.__getitem__)
-    is_named = labels[heaviest] not in ("div", "td")
-    if is_named and sum(labels[child] == labels[heaviest] for child in wrappers) > 1:
+    titled = [child for child in wrappers if headlines[child] and weights[child] >= MIN_ARTICLE_CHARS]
+    declared = [
+        child
+        for child in titled or wrappers
+        if tag_of(labels[child]) in ("main", "article") and (headlines[child] or 5 * weights[child] >= weights[node])
+    ]
+    chosen = max(declared or titled or wrappers, key=weights.__getitem__)
+    is_named = labels[chosen] not in ("div", "td")
+    if is_named and sum(labels[child] == labels[chosen] for child in wrappers) > 1:
         return None
-    own_paragraphs = sum(weights[child] for child in children if tag_of(labels[child]) == "p")
-    return heaviest if declared or 2 * weights[heaviest] > weights[node] > 10 * own_paragraphs else None
+    if declared:
+        return chosen
+    if titled:
+        # Comments come as records with a wrapper each, but the rest of an article comes as plain paragraphs.
+        rest = sum(paragraphs_of(other) for other in (node, *wrappers) if other != chosen)
+        return chosen if weights[chosen] > max(rest, 10 * paragraphs_of(node)) else None
+    return chosen if 2 * weights[chosen] > weights[node] > 10 * paragraphs_of(node) else None
+
+
+def _inserts(
+    tags: list[str], parents: list[int], root: int, shown: list[float], linked: list[float], new: list[float]
+) -> list[bool]:
+    """Whether a node lies in a minor box of the article that is mostly links, or far more often reused than the rest.
+
+    Tables and listings may well say the same on many pages, so their boxes are exempt, as is the headline's.
+    """
+    is_below_root = _inherited(parents, [parent == root for parent in parents])
+    exempt = _subtree_sums(parents, [tag in ("h1", "table", "pre") for tag in tags])
+
+    def is_insert(node: int) -> bool:
+        if tags[node] not in ("div", "section") or exempt[node] or 2 * new[node] > new[root]:
+            return False
+        is_reused = shown[node] * new[root] > TEMPLATE_REUSE * new[node] * shown[root]
+        return is_below_root[node] and (is_reused or linked[node] > MAX_LINK_SHARE * shown[node])
+
+    return _inherited(parents, [is_insert(node) for node in range(len(tags))])
 
 
 def _furniture(labels: list[str], parents: list[int], varying_below: list[float]) -> list[bool]:

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from axlecast.llm.common.batches import chunks
 from axlecast.llm.common.columns import decodable, or_empty
-from axlecast.llm.extraction.content import content_nodes
+from axlecast.llm.extraction.content import USAGE, content_nodes
 from axlecast.llm.extraction.dom import Page
 from axlecast.llm.extraction.matching import name_slots
 from axlecast.operators.joins import Dimension, lookup_small
@@ -37,7 +37,6 @@ _PARSED = pa.schema(
         "blocks": pa.list_(_BLOCK),
     }
 )
-_USAGE = ("chars", "link_chars", "new_chars")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -68,10 +67,10 @@ def induce_wrappers(parsed: DataFrame) -> DataFrame:
         nodes = layouts.select("layout", "host", F.posexplode("slots").alias("node", "slot"))
         usage = Dimension.store(_slot_usage(parsed, nodes, work), work)
         constants = F.coalesce("constants", F.array()).alias("constants")
-        described = F.struct("node", F.struct(*_USAGE).alias("usage"), constants)
+        described = F.struct("node", F.struct(*USAGE).alias("usage"), constants)
         per_layout = (
             usage.join_to(nodes, ["host", "slot"])
-            .fillna(0, list(_USAGE))
+            .fillna(0, list(USAGE))
             .groupBy("layout")
             .agg(F.sort_array(F.collect_list(described)).alias("nodes"))
         )
@@ -101,7 +100,7 @@ def _aligned_layouts(parsed: DataFrame, work: Workspace) -> DataFrame:
 
 
 def _slot_usage(parsed: DataFrame, nodes: DataFrame, work: Workspace) -> DataFrame:
-    """Per host and slot, the characters of ``_USAGE`` per article, and the hashes of its constant texts.
+    """Per host and slot, the characters of ``USAGE`` per article, and the hashes of its constant texts.
 
     Pages count as the same article if their two longest blocks are the same.
     """

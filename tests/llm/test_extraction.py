@@ -51,7 +51,38 @@ def sectioned_site(number, body):
     return f"<form><div class=a>Page {number}</div><div class=b>{parts}</div>{teaser}</form>"
 
 
-SITES = {"unnamed": unnamed_site, "named": named_site, "sectioned": sectioned_site}
+def discussed_site(number, body):
+    """Up to three comments, which no name gives away, outweigh the article."""
+    remarks = (prose(9_000 + 10 * number + place, 120) for place in range(number % 4))
+    thread = "".join(f"<div class=r><div class=s>{text[:9]}</div><p>{text}</div>" for text in remarks)
+    return f"<main><div class=p>{body}</div><div class=q>{thread}</div></main>"
+
+
+def interrupted_site(number, body):
+    """Within the article element, an unnamed notice comes and goes, and a box links to other pages."""
+    notice = "<div class=n><p>Our offices are closed on Monday.</div>" * (number % 2)
+    links = f"<div class=m><h3>More</h3><ul><li><a href=/{number}>{prose(-number, 8)}</a></ul></div>"
+    return f"<article>{body.replace('</h1>', f'</h1>{notice}')}{links}</article>"
+
+
+def introduced_pages(number):
+    """A long introduction stands with the headline, apart from the rest. The table says the same on most pages."""
+    title, introduction, rest = (prose(8_000 + 10 * number + part, words) for part, words in enumerate((5, 90, 300)))
+    verdict = ("yes", "no")[number % 2]
+    head, table = f"<div class=h><h1>{title}</h1><p>{introduction}</div>", f"<div><table><td>{verdict}</table></div>"
+    return [
+        (number, "http://introduced.test/", f"{head}<div class=i><p>{rest}</div>", f"{title} {introduction} {rest}"),
+        (number, "http://tabled.test/", f"<article>{head}{table}</article>", f"{title} {introduction} {verdict}"),
+    ]
+
+
+SITES = {
+    "unnamed": unnamed_site,
+    "named": named_site,
+    "sectioned": sectioned_site,
+    "discussed": discussed_site,
+    "interrupted": interrupted_site,
+}
 LONG = prose(0, 100_000)
 MARKED_UP = "<article><p>a&amp;b &#x1F527;&nbsp;\n in<b>line</b><br>next<p>1 < 2"
 CASES = [
@@ -60,6 +91,7 @@ CASES = [
         for host, site in SITES.items()
         for number in range(1, 13)
     ),
+    *(case for number in range(1, 13) for case in introduced_pages(number)),
     (20, "http://alone.test/", named_site(20, article(20)[0]), article(20)[1]),
     *((30, "http://copies.test/", f"<div>{article(30)[0]}</div>", article(30)[1]) for _ in range(5)),
     (40, "http://a.test/", MARKED_UP, "a&b \U0001f527 inline next 1 < 2"),
@@ -80,6 +112,14 @@ def runs(spark):
     return side_by_side(spark, cases=extracting(CASES), empty=extracting([]))
 
 
+@pytest.mark.parametrize("host", [*SITES, "introduced", "tabled"])
+def test_each_site_is_stripped_of_its_own_template(runs, host):
+    def texts(rows):
+        return sorted((page_id, text) for page_id, url, text in rows if f"//{host}." in (url or ""))
+
+    assert texts(row[:3] for row in runs.cases) == texts((page_id, url, text) for page_id, url, _, text in CASES)
+
+
 def test_exactly_the_articles_remain(runs):
     assert bag(row[:3] for row in runs.cases) == bag((page_id, url, text) for page_id, url, _, text in CASES)
     assert all(" ".join(row.blocks) == row.text for row in runs.cases)
