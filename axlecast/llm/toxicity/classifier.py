@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from axlecast import files
 from axlecast.llm.common.batches import CHUNK_BYTES, byte_sizes, release_memory, rows_as_lists, spans
 from axlecast.llm.common.columns import decodable, pack, unpack
 from axlecast.llm.near_dedup.signatures import shingle_sets
-from axlecast.llm.toxicity.features import FEATURES, feature_matrix
+from axlecast.llm.toxicity.features import FEATURES, LEXICONS, feature_matrix
 from axlecast.llm.toxicity.lexicon import FOLDS, learn_lexicon
 from axlecast.scratch import Workspace, workspace
 
@@ -37,7 +39,7 @@ class ToxicityModel:
     """``lexicon`` holds the terms and their weights, and ``scorer`` turns a ``features`` vector into a ``score``."""
 
     lexicon: Broadcast
-    scorer: Transformer
+    scorer: PipelineModel
 
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """``docs`` with ``score``, the chance that the text is toxic, and ``predicted``, 1 from ``threshold`` up.
@@ -51,6 +53,24 @@ class ToxicityModel:
         """The rows, with all their columns, whose score is below ``threshold``."""
         return unpack(self._judged(docs, threshold).where(F.col("predicted") == 0))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder, which appears whole or not at all."""
+        terms, weights = self.lexicon.value
+        lexicon = {"features": FEATURES, "terms": terms.to_pylist(), "weights": weights.tolist()}
+        with files.creating(spark, path) as draft:
+            self.scorer.save(f"{draft}/scorer")
+            files.write_text(spark, f"{draft}/lexicon.json", json.dumps(lexicon))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        """A saved model, which scores as it did before. One that was fitted on other features is refused."""
+        stored = json.loads(files.read_text(spark, f"{path}/lexicon.json"))
+        if tuple(stored["features"]) != FEATURES:
+            raise ValueError(f"The model at {path} was fitted on other features; train it again")
+        weights = np.array(stored["weights"], float).reshape(-1, FOLDS + 1, len(LEXICONS))
+        lexicon = spark.sparkContext.broadcast((pa.array(stored["terms"], pa.string()), weights))
+        return cls(lexicon, PipelineModel.load(f"{path}/scorer"))
+
     def _judged(self, docs: DataFrame, threshold: float) -> DataFrame:
         scored = self.scorer.transform(pack(docs, features=_features(self.lexicon, F.lit(FOLDS))))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -82,7 +102,8 @@ def train_toxicity_model(
         toxic_rate = float(counts[1].sum() / max(counts.sum(), 1))
         lexicon = spark.sparkContext.broadcast(learn_lexicon(examples, toxic_rate, known_words))
         if not 0 < toxic_rate < 1:
-            return ToxicityModel(lexicon, SQLTransformer(statement=f"SELECT *, {toxic_rate}D AS score FROM __THIS__"))
+            constant = SQLTransformer(statement=f"SELECT *, {toxic_rate}D AS score FROM __THIS__")
+            return ToxicityModel(lexicon, PipelineModel([constant]))
 
         described = work.store(examples.select("doc_id", "label", "fold", _features(lexicon, F.col("fold"))))
         # The learner samples per partition, so the layout is fixed by the examples alone.

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from axlecast.llm.toxicity.classifier import train_toxicity_model
+from axlecast.llm.toxicity.classifier import ToxicityModel, train_toxicity_model
 from axlecast.llm.toxicity.features import FEATURES, feature_matrix
 from axlecast.session import small_frame
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, side_by_side, with_clashing_columns
@@ -85,6 +85,15 @@ def test_only_toxic_rows_are_dropped(spark, models, docs):
     assert models.full.score(documents(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize("name", ["full", "no_labels"])
+def test_a_saved_model_scores_as_before_and_is_never_overwritten(spark, models, docs, tmp_path, name):
+    model, path = getattr(models, name), str(tmp_path / "model")
+    model.save(spark, path)
+    assert bag(ToxicityModel.load(spark, path).score(docs).collect()) == bag(model.score(docs).collect())
+    with pytest.raises(FileExistsError):
+        model.save(spark, path)
+
+
 @pytest.mark.parametrize("name, score", [("no_labels", 0.0), ("no_documents", 0.0), ("only_toxic", 1.0)])
 def test_without_both_classes_all_texts_score_alike(models, docs, name, score):
     assert {row.score for row in getattr(models, name).score(docs).collect()} == {score}
