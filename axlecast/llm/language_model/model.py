@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -10,13 +11,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from axlecast import files
 from axlecast.llm.common.batches import as_lists, chunks
 from axlecast.llm.common.columns import or_empty
 from axlecast.llm.language_model.trellis import Trellis
-from axlecast.llm.language_model.vocabulary import FAMILIES, Encoded, Vocabulary
+from axlecast.llm.language_model.vocabulary import END, FAMILIES, Encoded, Vocabulary, rank_words
 from axlecast.operators.joins import lookup
 from axlecast.scratch import materialize, workspace
 
@@ -67,6 +69,22 @@ class LanguageModel:
                 )
             )
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the parameters and the counts of all words in a new folder, which appears whole or not at all."""
+        own_symbols = len(self.vocabulary.symbol_counts) - END - 1
+        parameters = {"own_symbols": own_symbols, "table": self.table.tolist(), "history": self.history}
+        with files.creating(spark, path) as draft:
+            self.vocabulary.tallies().write.parquet(f"{draft}/words")
+            files.write_text(spark, f"{draft}/parameters.json", json.dumps(parameters))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """A saved model, which scores as it did before. It goes on reading the counts from ``path``."""
+        stored = json.loads(files.read_text(spark, f"{path}/parameters.json"))
+        vocabulary = rank_words(spark.read.parquet(f"{path}/words"), stored["own_symbols"])
+        listed = spark.sparkContext.broadcast(vocabulary.listed)
+        return cls(vocabulary, listed, np.array(stored["table"]), tuple(stored["history"]))
+
 
 def _score_listed(
     batches: Iterable[pa.RecordBatch], listed: Broadcast, table: Broadcast, family_totals: np.ndarray

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from axlecast.llm.common.batches import CHUNK_BYTES, chunks, distinct_words, hash_words, offsets, split_words
 from axlecast.scratch import materialize
+from axlecast.session import small_frame
 
 # Symbols: the families, then the end of a text, then the words that have their own.
 FAMILIES = 2**11
@@ -31,6 +32,7 @@ MAX_LISTED_BYTES = 64
 MIN_LISTED_SHARE = 1e-7
 MIN_OWN_COUNT = 10
 
+_TALLIES = "word string, family int, count long"
 _SENTENCE_ENDS = np.frombuffer(b".!?", np.uint8)
 
 
@@ -54,6 +56,10 @@ class Vocabulary:
     def distinct_tokens(self) -> int:
         return self.distinct_words + (self.texts > 0)
 
+    def tallies(self) -> DataFrame:
+        """``counts``, and the ends of the texts in a row without a word."""
+        return self.counts.unionByName(small_frame(self.counts.sparkSession, [(None, END, self.texts)], _TALLIES))
+
     def family_totals(self) -> np.ndarray:
         """What a word's count plus one is divided by within its family. One share is left for unseen words."""
         return self.symbol_counts[:FAMILIES] + self.family_words + 1
@@ -66,8 +72,12 @@ class Vocabulary:
 
 def count_words(texts: DataFrame) -> Vocabulary:
     """Count all words of the non-null column ``text``."""
-    tallies = texts.mapInArrow(_tally_words, "word string, family int, count long")
-    counts = materialize(tallies.groupBy("word", "family").agg(F.sum("count").alias("count")))
+    per_chunk = texts.mapInArrow(_tally_words, _TALLIES)
+    return rank_words(materialize(per_chunk.groupBy("word", "family").agg(F.sum("count").alias("count"))), OWN_SYMBOLS)
+
+
+def rank_words(counts: DataFrame, own_symbols: int) -> Vocabulary:
+    """The vocabulary with these ``tallies``, in which at most ``own_symbols`` words have a symbol of their own."""
     totals = np.zeros((2, FAMILIES + 1), np.int64)
     for family, tokens, words in counts.groupBy("family").agg(F.sum("count"), F.count("word")).collect():
         totals[:, family] = tokens, words
@@ -77,7 +87,7 @@ def count_words(texts: DataFrame) -> Vocabulary:
     is_common = (F.col("count") >= MIN_LISTED_SHARE * int(tokens.sum())) & (F.octet_length("word") <= MAX_LISTED_BYTES)
     listed = counts.where(is_common).orderBy(F.desc("count"), "word").limit(LISTED_WORDS).toArrow()
     families, listed_counts = listed["family"].to_numpy(), listed["count"].to_numpy()
-    own = min(OWN_SYMBOLS, int((listed_counts >= MIN_OWN_COUNT).sum()))
+    own = min(own_symbols, int((listed_counts >= MIN_OWN_COUNT).sum()))
     np.subtract.at(tokens, families[:own], listed_counts[:own])
     np.subtract.at(words, families[:own], 1)
     symbols = np.concatenate([END + 1 + np.arange(own), families[own:]]).astype(np.uint16)

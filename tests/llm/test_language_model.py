@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from axlecast.llm.language_model import vocabulary
+from axlecast.llm.language_model.model import LanguageModel
 from axlecast.llm.language_model.training import train_language_model
 from axlecast.llm.language_model.trellis import Trellis, split_table
 from tests.llm.corpus import ODD_ROWS, documents, prose, side_by_side, words_of
@@ -99,5 +100,15 @@ def test_training_learns_what_word_counts_cannot(runs):
     assert by_id[IN_ORDER[0]].score > by_id[MIXED_UP[0]].score + 10
 
 
+@pytest.mark.parametrize("name", ["trained", "untrained"])
+def test_a_saved_model_scores_as_before(spark, runs, tmp_path, name):
+    (model, before), path = getattr(runs, name), str(tmp_path / "model")
+    model.save(spark, path)
+    loaded = LanguageModel.load(spark, path)
+    after = loaded.score(documents(spark, SCORED)).collect()
+    assert loaded.history == model.history
+    np.testing.assert_allclose(*(sorted((row.doc_id or 0, *row[1:]) for row in rows) for rows in (after, before)))
+
+
 def test_no_documents_get_no_scores(spark, runs):
     assert runs.trained[0].score(documents(spark, [])).collect() == []
