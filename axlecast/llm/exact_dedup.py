@@ -41,7 +41,8 @@ class StreamingDeduplicator:
     and long texts are compared whole. A row is known by its file and position, so repeated rows and null ids are
     documents like any other. Other columns are not read. Files must not change once they have arrived.
 
-    A document whose digest is taken by other bytes, or by a file that has since gone, counts as new.
+    Different texts with one digest stay apart, and each still gathers its own copies. If the file with a text's first
+    document has gone, the next copy counts as new and takes its place.
     """
 
     spark: SparkSession
@@ -124,20 +125,41 @@ class StreamingDeduplicator:
                 own_links.unionByName(self._check_hits(hits_and_their_firsts, work)).write.parquet(draft)
 
     def _check_hits(self, documents: DataFrame, work: Workspace) -> DataFrame:
-        """Link each hit to its digest's first document if their bytes are equal. Only their files are read."""
-        wanted = Dimension.store(documents.select("locator", F.isnull("seen").alias("is_hit")), work)
+        """Link each hit to its digest's first document if their bytes are equal."""
+        contents = self._fetch(documents.select("locator", F.isnull("seen").alias("is_hit")), work)
+        checked = work.store(_compare(contents.where("is_hit"), contents.where(~F.col("is_hit"))))
+        refuted = checked.where(F.isnull("first_locator"))
+        if refuted.count() == 0:
+            return checked
+        return checked.unionByName(self._check_refuted(refuted, work)).where(F.isnotnull("first_locator"))
+
+    def _check_refuted(self, hits: DataFrame, work: Workspace) -> DataFrame:
+        """Compare hits that differ from their digest's first document with its other texts, and with each other."""
+        originals = self.links().where(F.col("locator") == F.col("first_locator"))
+        earlier = Dimension.store(hits.select("digest").distinct(), work).join_to(originals, ["digest"], "left_semi")
+        wanted = earlier.unionByName(hits).select("locator", F.isnull("first_locator").alias("is_hit"))
+        contents = self._fetch(wanted, work)
+        precedence = F.struct("is_hit", nulls_last("doc_id", "locator").alias("document"))
+        firsts = contents.groupBy("digest", "content").agg(F.min(precedence)["document"].alias("first"))
+        return _compare(contents.where("is_hit"), firsts.select("digest", "content", "first.*"))
+
+    def _fetch(self, locators: DataFrame, work: Workspace) -> DataFrame:
+        """The rows with the ``doc_id``, ``content`` and ``digest`` at their locators. Only those files are read."""
+        wanted = Dimension.store(locators, work)
         groups = wanted.rows.select(F.collect_set(_file_group("locator.file"))).first()[0]
         stored = self.spark.read.schema(_DOCUMENTS).parquet(self._pattern())
         docs = stored.where(_file_group("_metadata.file_path").isin(groups)).select("doc_id", "text", _locator())
         fetched = wanted.join_to(docs, ["locator"], "inner").withColumn("content", _content()).drop("text")
-        contents = work.store(fetched.withColumn("digest", self.digest(F.col("content"))))
+        return work.store(fetched.withColumn("digest", self.digest(F.col("content"))))
 
-        document = F.struct("doc_id", "locator", "content")
-        firsts = contents.where(~F.col("is_hit")).select("digest", document.alias("first"))
-        first = F.when(F.col("content") == F.col("first.content"), F.col("first")).otherwise(document)
-        return lookup(contents.where("is_hit"), firsts, ["digest"]).select(
-            "doc_id", "locator", "digest", first["doc_id"].alias("first_id"), first["locator"].alias("first_locator")
-        )
+
+def _compare(hits: DataFrame, firsts: DataFrame) -> DataFrame:
+    """A link from each hit to each of the ``firsts`` with its digest, which leads nowhere unless the bytes agree."""
+    by_digest = firsts.select("digest", F.struct("doc_id", "locator", "content").alias("first"))
+    first = F.when(F.col("content") == F.col("first.content"), F.col("first"))
+    return lookup(hits, by_digest, ["digest"]).select(
+        "doc_id", "locator", "digest", first["doc_id"].alias("first_id"), first["locator"].alias("first_locator")
+    )
 
 
 def _content() -> Column:

@@ -58,10 +58,23 @@ def test_state_outlives_batches_restarts_and_a_stop(stream, deliver, monkeypatch
     )
 
 
-def test_equal_digests_do_not_make_different_bytes_equal(stream, deliver):
-    deliver("a", [(1, "cat"), (2, "dog"), (3, "cat")])
-    by_length = stream(digest=lambda content: F.length(content).cast("string")).catch_up()
-    assert groups(by_length) == bag([(1, 1, 2, True), (2, 2, 1, True), (3, 1, 2, False)])
+def test_texts_with_one_digest_stay_apart_and_gather_their_own_copies(stream, deliver):
+    by_length = stream(digest=lambda content: F.length(content).cast("string"))
+    deliver("a", [(1, "cat"), (5, "dog"), (3, "cat"), (6, "dog")])
+    assert groups(by_length.catch_up()) == bag([(1, 1, 2, True), (3, 1, 2, False), (5, 5, 2, True), (6, 5, 2, False)])
+
+    deliver("b", [(2, "dog"), (7, "owl"), (None, "owl"), (8, "cat")])
+    first_ids = {row.doc_id: row.first_id for row in by_length.catch_up().links().collect()}
+    assert first_ids == {1: 1, 3: 1, 8: 1, 2: 5, 5: 5, 6: 5, 7: 7, None: 7}
+    assert by_length.links().count() == 8
+
+
+def test_the_next_copy_stands_in_for_a_first_document_that_has_gone(stream, deliver, tmp_path):
+    deliver("a", [(1, "cat")])
+    stream().catch_up()
+    (tmp_path / "in box/a.parquet").unlink()
+    deliver("b", [(2, "cat"), (3, "cat")])
+    assert groups(stream().catch_up()) == bag([(1, 1, 1, True), (2, 2, 2, True), (3, 2, 2, False)])
 
 
 def test_no_files_and_no_rows_give_no_groups(spark, stream, tmp_path):
