@@ -3,7 +3,7 @@
 Each bucket elects its most central text as *hub*. The buckets of one hub form its *circle*, so any two texts that
 share a bucket meet in a circle, and a text is shipped once per circle, not once per band. A circle is dealt into
 tiles of bounded size, each with a copy of the hub. That settles a small circle, and in a large one every text
-that connects to the hub. Only the rest, the *strays*, still have to meet the other tiles.
+that connects to the hub. Of the rest, the *strays*, only those that no exact bound rules out meet the other tiles.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from axlecast.llm.common.batches import release_memory
+from axlecast.llm.near_dedup.bounds import bridging_strays, hopeful_strays, with_groups
+from axlecast.llm.near_dedup.components import connected_components
 from axlecast.llm.near_dedup.tiles import COMPARED, compare_tile
 from axlecast.operators.joins import Dimension, union_all
 from axlecast.scratch import Workspace
@@ -56,32 +58,18 @@ class Verifier:
         found = [compared]
         split = members.where(is_split)
         if not split.isEmpty():
-            strays = work.store(self._hopeful_strays(split, compared))
+            strays = self._open_strays(split, compared, work)
             found.append(self._compare(self._stray_tiles(split.where(~is_hub), strays, texts, work)))
-        return union_all(found).where(F.col("node") != F.col("root")).select("node", "root")
-
-    def _hopeful_strays(self, members: DataFrame, compared: DataFrame) -> DataFrame:
-        """The strays, but for those with too many shingles of their own to be linked with anything in the circle.
-
-        This exact bound empties the circles of texts that only share boilerplate.
-        """
-        own = (
-            compared.select("hub", "node", F.explode("novel").alias("shingle"))
-            .groupBy("hub", "shingle")
-            .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
-            .where(F.col("holders") == 1)
-            .groupBy("hub", "node")
-            .agg(F.count("*").alias("own"))
-        )
-        strays = compared.where(F.col("root") != F.col("hub")).select("hub", "node")
-        most_common = F.col("size") - F.coalesce("own", F.lit(0))
-        least_union = F.col("size") + F.greatest(F.col("smallest") - most_common, F.lit(0))
-        return (
-            members.join(strays, ["hub", "node"], "left_semi")
-            .join(own, ["hub", "node"], "left")
-            .where(100 * most_common >= self.percent * least_union)
-            .select(*members.columns)
-        )
+        return _links(union_all(found))
+
+    def _open_strays(self, members: DataFrame, compared: DataFrame, work: Workspace) -> DataFrame:
+        """The strays that no bound rules out. While they fit one block, comparing costs less than further bounds."""
+        strays = work.store(hopeful_strays(members, compared, self.percent))
+        is_large = self._blocks() > 1
+        if strays.groupBy("hub").agg(is_large.alias("is_large")).where("is_large").count() == 0:
+            return strays
+        texts = with_groups(members, compared, strays, connected_components(_links(compared), work), work)
+        return work.store(bridging_strays(texts, is_large, self.percent, work).select(*members.columns))
 
     def _stray_tiles(self, members: DataFrame, strays: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
         """A tile for each block of a circle's strays with each block of its members."""
@@ -114,6 +102,10 @@ class Verifier:
         return needed.groupBy("hub", "tile").applyInArrow(compare, COMPARED)
 
 
+def _links(compared: DataFrame) -> DataFrame:
+    return compared.where(F.col("node") != F.col("root")).select("node", "root")
+
+
 def _own_block(blocks: str) -> Column:
     return F.pmod(F.xxhash64("node"), F.col(blocks))
 
