@@ -7,13 +7,21 @@ repeated rows and empty input is what its operator does.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 
+from axlecast import files
 from axlecast.llm import recipe
 from axlecast.llm.decontamination import drop_contaminated
 from axlecast.llm.near_dedup.groups import drop_near_duplicates
-from axlecast.llm.tables import read_table
+from axlecast.llm.sharding import write_shards
+from axlecast.llm.tables import read_table, table_path
 from axlecast.scratch import materialize, workspace
+from axlecast.session import build_session, small_frame
+
+INPUTS = ("documents", "labels", "benchmark")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +67,35 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for stage in earlier:
             docs = work.store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def publish(spark: SparkSession, tables_dir: str, output_dir: str) -> DataFrame:
+    """Store what each stage keeps, and last the shards. Returns every ``stage`` with its ``rows`` and ``path``.
+
+    A stage's folder appears whole or not at all, and a stopped run goes on at the first that is missing. The run's
+    folder is named after the inputs' paths, sizes and times of writing, so a corrected input starts a new run.
+    """
+    fingerprints = [files.fingerprint(spark, table_path(tables_dir, name)) for name in INPUTS]
+    folder = f"{output_dir}/run-{sha256(repr(fingerprints).encode()).hexdigest()[:16]}"
+    docs = read_table(spark, tables_dir, "documents")
+    report = [("documents", docs.count(), table_path(tables_dir, "documents"))]
+    for name, stage in STAGES:
+        path = f"{folder}/{name}"
+        if not files.exists(spark, path):
+            rows = stage(spark, docs, tables_dir)
+            with files.creating(spark, path) as draft:
+                if stage is cut_into_shards:
+                    write_shards(rows, draft)
+                else:
+                    rows.write.parquet(draft, compression="zstd")
+        docs = spark.read.schema(docs.schema).parquet(path)
+        report.append((name, docs.count(), path))
+    return small_frame(spark, report, "stage string, rows long, path string")
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables-dir", required=True, help=f"holds {', '.join(INPUTS)}, each as <name>.parquet")
+    parser.add_argument("--output-dir", required=True)
+    options = parser.parse_args()
+    publish(build_session(), options.tables_dir, options.output_dir).show(truncate=False)
