@@ -17,3 +17,8 @@ def many_rows(spark):
 def test_an_ordered_scan_keeps_its_tasks_small(spark, monkeypatch):
     monkeypatch.setattr(skew, "TASK_ROWS", 2_000, raising=False)
     assert largest_partition(number_rows(many_rows(spark), ["key"], ["id"], "place")) < 4_000
+
+
+def test_clustering_keeps_its_tasks_small(spark, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 2_000, raising=False)
+    assert largest_partition(skew.cluster_if_even(many_rows(spark), ["key"])) < 4_000
