@@ -1,9 +1,13 @@
 """More rows make more tasks, not larger ones, and costly steps see only the rows that need them."""
 
+from datetime import date
+
 from pyspark.sql import functions as F
 
 from axlecast.operators import skew
 from axlecast.operators.ordered import number_rows
+from axlecast.plans import panel
+from axlecast.session import small_frame
 
 
 def largest_partition(rows):
@@ -22,3 +26,12 @@ def test_an_ordered_scan_keeps_its_tasks_small(spark, monkeypatch):
 def test_clustering_keeps_its_tasks_small(spark, monkeypatch):
     monkeypatch.setattr(skew, "TASK_ROWS", 2_000, raising=False)
     assert largest_partition(skew.cluster_if_even(many_rows(spark), ["key"])) < 4_000
+
+
+def test_only_days_with_several_enriched_reports_are_numbered(spark):
+    """Wagon 1 has one report, wagon 2 has two, and wagon 3 has one whose cargo is listed twice."""
+    rows = [(wagnum, date(2023, 1, 1), fr_id) for wagnum, fr_id in [(1, 7), (2, 7), (2, 8), (3, None)]]
+    reports = small_frame(spark, rows, "wagnum bigint, repdate date, fr_id bigint")
+    listed = [(7, 1, 0, 0, 0), (None, 1, 0, 0, 0), (None, 2, 0, 0, 0)]
+    cargo = small_frame(spark, listed, "fr_id bigint, fr_class int, skoroport int, naval int, nasip int")
+    assert sorted(row.wagnum for row in panel._on_crowded_days(reports, cargo).collect()) == [2, 2, 3]
