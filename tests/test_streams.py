@@ -88,3 +88,12 @@ def test_many_micro_batches_never_read_the_table_and_leave_few_versions(spark, o
         job.start().awaitTermination()
     assert len(job.table.current()) <= 3 < 7 < len(job.table.versions())
     assert_same_rows(job.table.read(), run_sql(definition("distinct_repair_counts"), odd_tables))
+
+
+def test_repeated_reports_are_dropped_without_counting_the_state(spark, odd_tables, inbox, tmp_path):
+    job = reports.enriched_movements(spark, inbox(MOVEMENTS), table_path(odd_tables, CARGO), str(tmp_path))
+    running = job.start()
+    running.awaitTermination()
+    (state,) = running.recentProgress[0].stateOperators
+    assert state.numRowsTotal <= 0 < state.numRowsUpdated
+    assert_same_rows(job.catch_up(), run_sql(definition("distinct_movements"), odd_tables))
