@@ -10,7 +10,7 @@ from axlecast.operators.joins import union_all
 from axlecast.plans import cleaning
 from axlecast.plans.cleaning import WAGON_MONTH
 from axlecast.plans.month_ends import summarize_months, usage_from_summaries
-from axlecast.scratch import checkpoint
+from axlecast.scratch import workspace
 from axlecast.sources.inbox import Inbox
 from axlecast.sources.schemas import READINGS
 from axlecast.streaming.sinks import FILED_UNDER, StreamJob, filed_by, monthly_table, wagon_table
@@ -47,10 +47,11 @@ def monthly_usage(spark: SparkSession, readings: Inbox, period: Period, output_d
         rows = union_all([cleaning.usable_readings(arrived, period), cleaning.distinct_wagons(arrived)])
         history.append(filed_by(rows, "repdate"), tag)
 
-        touched = checkpoint(history.read_part(tag).select("wagnum", FILED_UNDER).distinct())
-        stale = touched.where(F.col(FILED_UNDER).isNotNull())
-        summaries.upsert(summarize_months(checkpoint(history.read(matching=stale)), period), tag)
-        wagons = touched.where(F.col(FILED_UNDER).isNull()).select("wagnum")
-        usage.upsert(usage_from_summaries(summaries.read(matching=wagons), wagons, period), tag)
+        with workspace(spark) as work:
+            touched = work.store(history.read_part(tag).select("wagnum", FILED_UNDER).distinct())
+            stale = touched.where(F.col(FILED_UNDER).isNotNull())
+            summaries.upsert(summarize_months(work.store(history.read(matching=stale)), period), tag)
+            wagons = touched.where(F.col(FILED_UNDER).isNull()).select("wagnum")
+            usage.upsert(usage_from_summaries(summaries.read(matching=wagons), wagons, period), tag)
 
     return StreamJob(readings.stream(spark, READINGS), absorb, usage)

@@ -1,6 +1,8 @@
 """A stream that is stopped in the middle of a micro-batch resumes with no row lost or counted twice."""
 
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -97,3 +99,11 @@ def test_repeated_reports_are_dropped_without_counting_the_state(spark, odd_tabl
     (state,) = running.recentProgress[0].stateOperators
     assert state.numRowsTotal <= 0 < state.numRowsUpdated
     assert_same_rows(job.catch_up(), run_sql(definition("distinct_movements"), odd_tables))
+
+
+def test_monthly_usage_leaves_no_copies_of_its_history_behind(spark, inbox, tmp_path):
+    job = mileage.monthly_usage(spark, inbox(READINGS), DEFAULT_PERIOD, str(tmp_path))
+    shared = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(shared.rglob("part-*"))
+    job.catch_up()
+    assert set(shared.rglob("part-*")) <= before
