@@ -98,3 +98,13 @@ def test_one_class_gives_one_score(examples):
 def test_a_training_set_takes_one_byte_per_value(training):
     stored = training.select(F.sum(sum(F.length(name) for name in training.columns))).first()[0]
     assert stored == ROWS * (len(FEATURES) + 1)
+
+
+def test_examples_are_binned_once_for_all_fits(spark, examples, monkeypatch):
+    packed, to_blocks = spark.sparkContext.accumulator(0), binned.to_blocks
+    is_counted = F.udf(lambda labels: packed.add(len(labels)) is None, "boolean")
+    monkeypatch.setattr(binned, "to_blocks", lambda *given: to_blocks(*given).where(is_counted("labels")))
+    training = training_set(examples)
+    for depth in (1, 2):
+        fit(training, replace(SETTINGS, depth=depth), rounds=1)
+    assert packed.value == ROWS
