@@ -30,7 +30,7 @@ def enriched_movements(spark: SparkSession, movements: Inbox, cargo_path: str, o
             table.append(filed_by(cleaning.with_cargo(unseen, cargo), "repdate"), tag)
 
     reports = cleaning.movement_reports(movements.stream(spark, MOVEMENTS))
-    return StreamJob(reports.drop("seq").dropDuplicates(), absorb, table)
+    return StreamJob(reports.drop("seq").dropDuplicates(), absorb, table, count_state_rows=False)
 
 
 def running_repair_counts(spark: SparkSession, repairs: Inbox, output_dir: str) -> StreamJob:

@@ -32,11 +32,12 @@ class StreamJob:
     absorb: Callable[[DataFrame, str], None]
     table: Table
     output_mode: str = "append"
+    count_state_rows: bool = True
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as ``"1 minute"``, or by default stop after those present."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with disk_backed_state(self.table.spark):
+        with disk_backed_state(self.table.spark, count_rows=self.count_state_rows):
             return (
                 self.stream.writeStream.outputMode(self.output_mode)
                 .option("checkpointLocation", f"{self.table.path}/_progress")
