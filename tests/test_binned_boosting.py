@@ -108,3 +108,13 @@ def test_examples_are_binned_once_for_all_fits(spark, examples, monkeypatch):
     for depth in (1, 2):
         fit(training, replace(SETTINGS, depth=depth), rounds=1)
     assert packed.value == ROWS
+
+
+def test_blocks_are_not_cached_anew_for_every_tree(training, monkeypatch):
+    states, measure = [], binned._measure
+    monkeypatch.setattr(binned, "_measure", lambda state, *given: states.append(state) or measure(state, *given))
+    stumps = replace(SETTINGS, depth=1)
+    seldom = fit(training, stumps, rounds=8)
+    assert len(set(states)) == 2
+    monkeypatch.setattr(binned, "_MAX_UNSEEN_TREES", 0)
+    assert all(map(np.array_equal, fit(training, stumps, rounds=8).trees, seldom.trees))
