@@ -1,6 +1,7 @@
 """Examples that fill several partitions: their trees are MLlib's, but each is grown once, from compact blocks."""
 
 from dataclasses import replace
+from itertools import islice
 from math import inf, nan
 from random import Random
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from axlecast.domain import FEATURES, MONTH
-from axlecast.models import binned, boosting, early_stopping, stages
+from axlecast.models import binned, boosting, early_stopping, mllib, stages
 from axlecast.models.boosting import Settings, fit, training_set
 from axlecast.models.early_stopping import Fold, grow, precision_by_round
 from axlecast.models.explain import explain
@@ -118,3 +119,13 @@ def test_blocks_are_not_cached_anew_for_every_tree(training, monkeypatch):
     assert len(set(states)) == 2
     monkeypatch.setattr(binned, "_MAX_UNSEEN_TREES", 0)
     assert all(map(np.array_equal, fit(training, stumps, rounds=8).trees, seldom.trees))
+
+
+def test_feature_draws_are_asked_of_the_jvm_once_for_all_folds(spark, monkeypatch):
+    first = list(islice(mllib.offered_features(1, 2, 28, 0.5), 200))
+    assert len(set(map(tuple, first))) == 200
+    client, sent = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda text, **more: sent.append(text) or send(text, **more))
+    assert list(islice(mllib.offered_features(1, 2, 28, 0.5), 200)) == first
+    assert not any("nextLong" in text for text in sent)
