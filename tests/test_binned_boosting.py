@@ -1,5 +1,6 @@
 """Examples that fill several partitions: their trees are MLlib's, but each is grown once, from compact blocks."""
 
+import gc
 from dataclasses import replace
 from itertools import islice
 from math import inf, nan
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from axlecast.domain import FEATURES, MONTH
-from axlecast.models import binned, boosting, early_stopping, mllib, stages
+from axlecast.models import binned, blocks, boosting, early_stopping, mllib, stages
 from axlecast.models.boosting import Settings, fit, training_set
 from axlecast.models.early_stopping import Fold, grow, precision_by_round
 from axlecast.models.explain import explain
@@ -129,3 +130,13 @@ def test_feature_draws_are_asked_of_the_jvm_once_for_all_folds(spark, monkeypatc
     monkeypatch.setattr(client, "send_command", lambda text, **more: sent.append(text) or send(text, **more))
     assert list(islice(mllib.offered_features(1, 2, 28, 0.5), 200)) == first
     assert not any("nextLong" in text for text in sent)
+
+
+def test_a_task_leaves_its_worker_few_objects_to_collect(training, trees):
+    part, bins = training.first(), binned._bin_counts(binned._layout(training))
+    block = {**blocks.joined([part.bins], [part.labels]), "draws": np.ones(len(part.labels), np.uint8)}
+    try:
+        blocks.histograms(block, [], trees.trees[0], [len(trees.trees[0]) - 1], 0, np.ones(2), bins)
+        assert len(gc.get_objects()) < 1_000
+    finally:
+        gc.unfreeze()
