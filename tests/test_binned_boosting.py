@@ -140,3 +140,17 @@ def test_a_task_leaves_its_worker_few_objects_to_collect(training, trees):
         assert len(gc.get_objects()) < 1_000
     finally:
         gc.unfreeze()
+
+
+def test_held_out_examples_are_binned_once_and_give_the_exact_curve(examples):
+    fold = Fold.of(examples, 0)
+    assert binned.is_binned(fold.held_out_to_rank)
+    stopped = grow(fold._replace(held_out=None), SETTINGS, 2)
+    scored = stopped.trees.score(fold.held_out).select("log_odds", "label").collect()
+    assert stopped.best_ap == pytest.approx(average_precision_by_hand(*zip(*scored)), abs=1e-11)
+
+
+def test_the_curve_does_not_depend_on_blocks_and_copes_with_one_class(examples, trees):
+    assert precision_by_round(trees, examples.coalesce(1)) == precision_by_round(trees, examples.repartition(7))
+    for label in (0, 1):
+        assert precision_by_round(trees, examples.where(F.col("label") == label), 4) == [label]
