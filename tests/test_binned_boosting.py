@@ -4,6 +4,7 @@ import gc
 from dataclasses import replace
 from itertools import islice
 from math import inf, nan
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -154,3 +155,14 @@ def test_the_curve_does_not_depend_on_blocks_and_copes_with_one_class(examples,
     assert precision_by_round(trees, examples.coalesce(1)) == precision_by_round(trees, examples.repartition(7))
     for label in (0, 1):
         assert precision_by_round(trees, examples.where(F.col("label") == label), 4) == [label]
+
+
+def test_layouts_and_curves_leave_no_shuffled_examples_on_disk(spark, examples, trees):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
+
+    before = shuffle_files()
+    precision_by_round(trees, training_set(examples))
+    assert sum(path.stat().st_size for path in shuffle_files() - before) < ROWS
