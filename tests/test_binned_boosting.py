@@ -166,3 +166,25 @@ def test_layouts_and_curves_leave_no_shuffled_examples_on_disk(spark, examples,
     before = shuffle_files()
     precision_by_round(trees, training_set(examples))
     assert sum(path.stat().st_size for path in shuffle_files() - before) < ROWS
+
+
+def test_trees_beyond_the_best_round_are_not_grown_again(trees, monkeypatch):
+    monkeypatch.delattr(binned, "_grow_tree")
+    regained = trees.truncated(1).continued(3)
+    assert regained.rounds == 3
+    assert all(map(np.array_equal, regained.trees, trees.trees))
+
+
+@pytest.mark.parametrize("best, limit, stop, trees_grown", [(3, 500, 8, 12), (33, 500, 38, 38), (90, 40, 40, 40)])
+def test_few_trees_are_grown_beyond_the_stop(examples, training, best, limit, stop, trees_grown, monkeypatch):
+    """The curve is made up: it rises up to the best round and is flat from there."""
+
+    def curve(trees, examples, first_round):
+        return [min(round_no, best) for round_no in range(first_round, trees.rounds + 1)]
+
+    sizes = []
+    monkeypatch.setattr(binned, "add_trees", lambda *given: sizes.append(given[3]) or [None] * given[3])
+    monkeypatch.setattr(early_stopping, "precision_by_round", curve)
+    fold = Fold(training, examples, examples)
+    stopped = early_stopping.fit_with_early_stopping(fold, replace(SETTINGS, max_rounds=limit))
+    assert (stopped.trees.rounds, len(stopped.curve), max(sizes)) == (min(best, limit), stop, trees_grown)
