@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from axlecast.domain import DEFAULT_PERIOD
+from axlecast.plans.features import daily_measures
 from axlecast.queries import features, forecasters, reports
 from axlecast.sources.schemas import FLEET_SOURCES
+from axlecast.sources.snapshot import read_fleet
 
 
 def physical_plan(rows):
@@ -32,3 +35,9 @@ def test_features_sort_the_daily_rows_once_and_read_only_what_they_need(spark, s
 def test_the_estimate_of_average_precision_bins_the_scores_as_it_reads_them(spark, small_tables):
     plan = physical_plan(forecasters.approx_average_precision(spark, small_tables))
     assert plan.count("/outside_scores.parquet") == 1 and "ExistingRDD" not in plan
+
+
+def test_movement_reports_are_shuffled_once_and_never_sorted(spark, odd_tables):
+    plan = physical_plan(daily_measures(read_fleet(spark, odd_tables), DEFAULT_PERIOD))
+    steps = re.findall(r"^\(\d+\) (Exchange|Sort)\nInput .*?: (.*)", plan, re.MULTILINE)
+    assert [step for step, columns in steps if "isload" in columns] == ["Exchange"]
