@@ -16,6 +16,8 @@ from axlecast.jobs.monthly_run import roll_forecast_forward
 from axlecast.models import boosting, early_stopping
 from axlecast.models.store import TUNED_VERSION, ModelStore
 from axlecast.models.tuning import draw_settings
+from axlecast.operators.counters import FallingCounter
+from axlecast.queries import modelling
 from axlecast.queries.features import store_training_table
 from axlecast.queries.modelling import store_features_and_models
 from axlecast.sources.csv_files import read_csv
@@ -126,3 +128,15 @@ def test_the_monthly_run_merges_each_delivery_once(spark, small_tables, tmp_path
     lines = read_csv(spark, f"{work}/forecasts/2023-04-01/version=1", FORECAST)
     assert_same_rows(lines, log.select(*FORECAST.columns))
     assert log.count() == feature_table(spark, work).read().select("wagnum").distinct().count()
+
+
+def test_the_models_and_the_first_monthly_run_share_their_features(spark, odd_tables, fitted_settings, monkeypatch):
+    """The run is stopped when the first exports are due."""
+    passes, fill_days = [], FallingCounter.fill_days
+    monkeypatch.setattr(
+        FallingCounter, "fill_days", lambda *given, **more: passes.append(given) or fill_days(*given, **more)
+    )
+    monkeypatch.setattr(modelling, "as_exports", Mock(side_effect=InterruptedError))
+    with pytest.raises(InterruptedError):
+        modelling.roll_forecast_forward(spark, odd_tables)
+    assert len(passes) == 1
