@@ -188,3 +188,10 @@ def test_few_trees_are_grown_beyond_the_stop(examples, training, best, limit, st
     fold = Fold(training, examples, examples)
     stopped = early_stopping.fit_with_early_stopping(fold, replace(SETTINGS, max_rounds=limit))
     assert (stopped.trees.rounds, len(stopped.curve), max(sizes)) == (min(best, limit), stop, trees_grown)
+
+
+def test_cached_blocks_are_read_without_unpacking_and_may_spill(training, monkeypatch):
+    levels, measure = [], binned._measure
+    monkeypatch.setattr(binned, "_measure", lambda *given: levels.append(given[0].getStorageLevel()) or measure(*given))
+    fit(training, SETTINGS, rounds=1)
+    assert {(level.deserialized, level.useDisk) for level in levels} == {(True, True)}
