@@ -9,6 +9,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from axlecast.domain import FEATURES, MONTH
@@ -17,6 +18,7 @@ from axlecast.models.boosting import Settings, fit, training_set
 from axlecast.models.early_stopping import Fold, grow, precision_by_round
 from axlecast.models.explain import explain
 from axlecast.models.store import ModelStore
+from axlecast.scratch import checkpoint
 from axlecast.session import small_frame
 from tests.by_hand import average_precision_by_hand
 
@@ -195,3 +197,10 @@ def test_cached_blocks_are_read_without_unpacking_and_may_spill(training, monkey
     monkeypatch.setattr(binned, "_measure", lambda *given: levels.append(given[0].getStorageLevel()) or measure(*given))
     fit(training, SETTINGS, rounds=1)
     assert {(level.deserialized, level.useDisk) for level in levels} == {(True, True)}
+
+
+def test_vectors_are_binned_without_a_conversion_of_each_row(examples):
+    vector = array_to_vector(boosting.without_missing()).alias("vector")
+    vectors = checkpoint(examples.select(vector, "label", F.lit(1.0).alias("weight")))
+    packed = binned.to_blocks(vectors, ROWS, [1.0, 1.0], 8, 0)
+    assert "UDF(" not in packed._jdf.queryExecution().executedPlan().toString()
