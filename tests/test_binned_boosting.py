@@ -9,6 +9,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from py4j.protocol import CALL_COMMAND_NAME
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
@@ -204,3 +205,13 @@ def test_vectors_are_binned_without_a_conversion_of_each_row(examples):
     vectors = checkpoint(examples.select(vector, "label", F.lit(1.0).alias("weight")))
     packed = binned.to_blocks(vectors, ROWS, [1.0, 1.0], 8, 0)
     assert "UDF(" not in packed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_trees_seeds_are_fetched_at_once(spark, monkeypatch):
+    draw = spark._jvm.java.util.Random(-77).nextLong
+    expected = [draw() for _ in range(256)][128:]
+    client, sent = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda text, **more: sent.append(text) or send(text, **more))
+    assert mllib._split_seeds(spark._jvm, -77, 128) == expected
+    assert sum(text.startswith(CALL_COMMAND_NAME) for text in sent) <= 3
