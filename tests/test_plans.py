@@ -41,3 +41,8 @@ def test_movement_reports_are_shuffled_once_and_never_sorted(spark, odd_tables):
     plan = physical_plan(daily_measures(read_fleet(spark, odd_tables), DEFAULT_PERIOD))
     steps = re.findall(r"^\(\d+\) (Exchange|Sort)\nInput .*?: (.*)", plan, re.MULTILINE)
     assert [step for step, columns in steps if "isload" in columns] == ["Exchange"]
+
+
+def test_no_nested_row_is_built_for_each_reading(spark, odd_tables):
+    plan = physical_plan(daily_measures(read_fleet(spark, odd_tables), DEFAULT_PERIOD))
+    assert not re.findall(r"struct\([^)]*ost_prob", plan)
